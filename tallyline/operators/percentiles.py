@@ -44,4 +44,4 @@ def approximate_percentiles(
     estimates = F.percentile_approx(value, [percent / 100 for percent in percentiles], accuracy)
     summary = rows.groupBy(*keys).agg(F.count(value).alias("value_count"), estimates.alias("estimates"))
     pairs = F.inline(F.arrays_zip(F.lit(list(percentiles)), "estimates")).alias("percentile", "estimate")
-    return summary.select(*keys, "value_count", pairs)
+    return summary.select("*", pairs).select(*keys, "percentile", "value_count", "estimate")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.times import step_number
 from tallyline.operators.changelog import image_fields, known_operations
-from tallyline.operators.skew import spread_join
 from tallyline.schemas import FAILED, ORDER_FIELDS, ORDER_TABLE, SUCCESS
 from tallyline.sinks.tables import KeyedTable
 
@@ -30,8 +30,8 @@ def order_table(path: str, snapshot: DataFrame) -> KeyedTable:
 
 
 def last_operations(feed: DataFrame, *keys: str) -> DataFrame:
-    """Per key, the ``op`` and the new order fields of its latest feed row."""
-    latest = F.max_by(F.struct("op", *image_fields("new_row")), "seq")
+    """Per key, the ``seq``, the ``op`` and the new order fields of its latest feed row."""
+    latest = F.max_by(F.struct("seq", "op", *image_fields("new_row")), "seq")
     return known_operations(feed).groupBy(*keys).agg(latest.alias("latest")).select(*keys, "latest.*")
 
 
@@ -63,21 +63,24 @@ def archive_due_orders(spark: SparkSession, live: KeyedTable, archive: KeyedTabl
     live.merge_next(due, delete=F.lit(True))
 
 
+def chunk_number(chunk_ids: int) -> Column:
+    """The chunk of ``chunk_ids`` consecutive ids that an order belongs to."""
+    return step_number(F.col("id"), chunk_ids).alias("chunk_no")
+
+
 def hand_off(snapshot: DataFrame, chunks: DataFrame, feeds: DataFrame, chunk_ids: int) -> DataFrame:
-    """Join a snapshot that was read while its tables changed to their feeds, without a gap or an overlap.
+    """Bring a snapshot that was read while its tables changed up to date, without losing a change.
 
-    The snapshot was read in chunks of ``chunk_ids`` consecutive ids. ``chunks`` tells for each ``src``
-    and ``chunk_no`` the feed position ``read_seq`` at which that chunk was read. The result is again a
-    feed: each snapshot row as an insert at its chunk's position, and the feed rows after that position.
+    A large table is read in chunks and without locks, so each chunk shows another moment. ``chunks`` holds
+    for each ``src`` and ``chunk_no`` the feed position ``before_seq`` noted just before its read. Earlier
+    changes are in the chunk already and are skipped. Later ones may be in it too, but they carry whole
+    rows, so applying them again is harmless. ``phase`` tells where each final row came from.
     """
-    chunk_no = F.call_function("div", F.col("id") - F.pmod("id", F.lit(chunk_ids)), F.lit(chunk_ids))
-    keys = ["src", "chunk_no"]
-    inserts = spread_join(snapshot.withColumn("chunk_no", chunk_no), chunks, keys, spread_by=["id"]).select(
-        "src", F.col("read_seq").alias("seq"), F.lit("c").alias("op"), "id", F.struct(*ORDER_FIELDS).alias("new_row")
-    )
-    changes = known_operations(feeds).select("src", "seq", "op", "id", "new_row", chunk_no.alias("chunk_no")).distinct()
-    later = spread_join(changes, chunks, keys, spread_by=["seq"], how="left").where(
-        F.col("read_seq").isNull() | (F.col("seq") > F.col("read_seq"))
+    changes = last_operations(feeds, "src", "id").select("*", chunk_number(chunk_ids))
+    # A chunk has at most chunk_ids orders, so this join cannot be skewed.
+    later = changes.join(chunks, ["src", "chunk_no"], "left").where(
+        F.col("before_seq").isNull() | (F.col("seq") > F.col("before_seq"))
     )
-    phases = inserts.withColumn("phase", F.lit("snapshot"))
-    return phases.unionByName(later.select(*inserts.columns, F.lit("feed").alias("phase")))
+    columns = ["src", "id", *ORDER_FIELDS]
+    untouched = snapshot.join(later, ["src", "id"], "anti").select(*columns, F.lit("snapshot").alias("phase"))
+    return untouched.union(later.where(F.col("op") != "d").select(*columns, F.lit("feed")))

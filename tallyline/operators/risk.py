@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.money import exceeds
 from tallyline.functions.text import double_text, or_null_text
-from tallyline.operators.event_time import RISK_WINDOWS, SlidingWindows
+from tallyline.operators.event_time import RISK_WINDOWS, SlidingWindows, window_totals
 
 # How an alert is stored: key prefix, lifetime, and the JSON name of each column in order.
 STORE_KEY_PREFIX = "risk::"
@@ -89,6 +89,17 @@ def leading_rule_code(rules: Sequence[Rule] = RULES) -> Column:
     return F.coalesce(*[F.when(rule.is_raised(), rule.code) for rule in reversed(rules)])
 
 
+def alerted_panes(payments: DataFrame, rules: Sequence[Rule] = RULES, windows: SlidingWindows = RISK_WINDOWS) -> DataFrame:
+    """Each ``pane`` of a user's alerted windows: a flag per rule code, and the ``alerts`` that start in it."""
+    alerted = window_totals(payments, windows).where(leading_rule_code(rules).isNotNull())
+    spread = alerted.withColumn("offset", F.explode(F.lit(list(windows.offsets))))
+    raised = sum(rule.is_raised().cast("int") for rule in rules)
+    return spread.groupBy("user_id", (F.col("window_start") + F.col("offset")).alias("pane")).agg(
+        F.sum(F.when(F.col("offset") == 0, raised).otherwise(0)).alias("alerts"),
+        *[F.max(rule.is_raised()).alias(rule.code) for rule in rules],
+    )
+
+
 def latest_alerts(alerts: DataFrame) -> DataFrame:
     """Each user's alert with the latest window, and within it the rule that takes precedence."""
     latest = F.max_by(F.struct(*ALERT_JSON_NAMES), F.struct("window_start", "rule_no"))

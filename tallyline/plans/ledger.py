@@ -1,4 +1,4 @@
-"""The channel ledger, recomputed from the full change history without the live job's state expiry."""
+"""The channel ledger, recomputed from the full change history. Unless a job says so, nothing expires."""
 
 from __future__ import annotations
 
@@ -9,17 +9,16 @@ from tallyline.functions.times import utc_date
 from tallyline.operators import ledger
 from tallyline.operators.changelog import SNAPSHOT_SEQ, order_histories
 from tallyline.operators.ledger import MONEY_TOTAL
-from tallyline.operators.order_state import is_accepted, merge_changes
+from tallyline.operators.order_state import STATE_TTL_MS, expiring_state_steps, is_accepted, merge_changes, state_steps
 from tallyline.operators.scan import Frame, nearest
-from tallyline.plans.order_states import stored_steps
 from tallyline.schemas import SUCCESS
 from tallyline.sinks.tables import publish, replace_partitions
-from tallyline.sources.order_tables import stored_order_sources
-from tallyline.workspace import materialize, output_folder
+from tallyline.sources.order_tables import stored_changes
+from tallyline.workspace import Scratch, materialize, output_folder
 
 
 def _bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.bookings(stored_steps(spark, data_dir))
+    return ledger.bookings(state_steps(stored_changes(spark, data_dir)))
 
 
 def channel_deltas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -27,6 +26,12 @@ def channel_deltas(spark: SparkSession, data_dir: str, output: str | None = None
     return publish(_bookings(spark, data_dir).drop("arrival_ms"), output_folder(spark, "journal", output))
 
 
+def live_channel_deltas(spark: SparkSession, data_dir: str, ttl_ms: int = STATE_TTL_MS) -> DataFrame:
+    """The journal as the live job books it, forgetting idle orders, to check or restore that job's output."""
+    steps = expiring_state_steps(stored_changes(spark, data_dir), Scratch(spark), ttl_ms)
+    return ledger.bookings(steps).drop("arrival_ms")
+
+
 def channel_totals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, successes and latency per channel."""
     return ledger.channel_totals(_bookings(spark, data_dir))
@@ -60,7 +65,7 @@ def daily_channel_ledger(spark: SparkSession, data_dir: str, output: str | None
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose bookings disagree with their current state: why the ledger is not the sum of successes."""
-    changes, scan = order_histories(stored_order_sources(spark, data_dir).changes())
+    changes, scan = order_histories(stored_changes(spark, data_dir))
     accepted = merge_changes(changes, scan).where(is_accepted())
     steps = ledger.with_deltas(scan.last_step(accepted, next_seq=nearest(F.col("seq"), Frame.AFTER)))
     ends_in_success = F.col("next_seq").isNull() & (F.col("new_status") == SUCCESS)

@@ -1,9 +1,11 @@
 """What the jobs in ``ledger`` return, in DuckDB SQL."""
 
-from tallyline.plans.common_sql import LEDGER, channel_totals, date_of
+from tallyline.plans.common_sql import EXPIRING_LEDGER, LEDGER, channel_totals, date_of
 
 CHANNEL_DELTAS = f"WITH {LEDGER} SELECT * EXCLUDE (arrival_ms) FROM bookings"
 
+LIVE_CHANNEL_DELTAS = f"WITH RECURSIVE {EXPIRING_LEDGER} SELECT * EXCLUDE (arrival_ms) FROM bookings"
+
 CHANNEL_TOTALS_BACKFILL = f"WITH {LEDGER} SELECT channel, {channel_totals()} FROM bookings GROUP BY channel"
 
 RUNNING_CHANNEL_TOTALS = f"""

@@ -13,36 +13,35 @@ from tallyline.operators.order_state import STATE_TTL_MS, is_accepted
 from tallyline.operators.percentiles import exact_percentiles
 from tallyline.schemas import FAILED, ORDER_FIELDS, PROCESSING, SUCCESS
 from tallyline.sinks.tables import publish
-from tallyline.sources.order_tables import stored_order_sources
+from tallyline.sources.order_tables import stored_changes
 from tallyline.workspace import Scratch, materialize, output_folder
 
 
-def stored_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state step of every stored change, with no order ever forgotten."""
-    return order_state.state_steps(stored_order_sources(spark, data_dir).changes())
+def _steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_state.state_steps(stored_changes(spark, data_dir))
 
 
 def accepted_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that reach the ledger: all but deletes from the live table and stale updates."""
-    return stored_steps(spark, data_dir).where(is_accepted()).select("src", "seq", "id", "op_type", *ORDER_FIELDS)
+    return _steps(spark, data_dir).where(is_accepted()).select("src", "seq", "id", "op_type", *ORDER_FIELDS)
 
 
 def ignored_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that the ledger ignores, with the reason."""
-    skipped = stored_steps(spark, data_dir).where(~is_accepted())
+    skipped = _steps(spark, data_dir).where(~is_accepted())
     named = skipped.withColumnsRenamed({"skipped": "reason", "old_update_time": "stored_update_time"})
     return named.select("src", "seq", "id", "reason", "update_time", "stored_update_time")
 
 
 def order_state_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every version of each order's merged state, for audits and point-in-time lookups."""
-    versions = order_state.state_versions(stored_order_sources(spark, data_dir).changes())
+    versions = order_state.state_versions(stored_changes(spark, data_dir))
     return publish(versions, output_folder(spark, "order_history", output))
 
 
 def state_expiry_events(spark: SparkSession, data_dir: str, ttl_ms: int = STATE_TTL_MS) -> DataFrame:
     """Changes that arrive after the live ledger has forgotten their order, and the revenue booked twice."""
-    changes = stored_order_sources(spark, data_dir).changes()
+    changes = stored_changes(spark, data_dir)
     expired = order_state.expiring_state_steps(changes, Scratch(spark), ttl_ms).where("expired")
     is_rebooked = (F.col("status") == SUCCESS) & (F.col("idle_status") == SUCCESS)
     return expired.select(
@@ -58,7 +57,7 @@ def state_expiry_events(spark: SparkSession, data_dir: str, ttl_ms: int = STATE_
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status step that orders take, including those for which the ledger has no rule."""
     return (
-        stored_steps(spark, data_dir)
+        _steps(spark, data_dir)
         .where(is_accepted())
         .groupBy("old_status", "new_status")
         .agg(
@@ -72,7 +71,7 @@ def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_latencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's current channel and status, and the milliseconds from its creation to its finish."""
     latency = elapsed_ms(F.col("create_time"), F.col("finish_time")).alias("latency_ms")
-    return order_state.current_states(stored_steps(spark, data_dir)).select("id", "channel", "status", latency)
+    return order_state.current_states(_steps(spark, data_dir)).select("id", "channel", "status", latency)
 
 
 def channel_service_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +108,7 @@ def processing_backlog_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(F.col(f"{side}_status") == PROCESSING, change)
 
     hour_start = floor_to(F.col("arrival_ms"), HOUR_MS).alias("hour_start")
-    accepted = stored_steps(spark, data_dir).where(is_accepted())
+    accepted = _steps(spark, data_dir).where(is_accepted())
     moves = accepted.select(hour_start, F.inline(F.array(move("old", -1), move("new", 1)))).dropna(subset="orders")
     hours = moves.groupBy("channel", "hour_start").agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount"))
     # One row per hour is all that the busiest channel brings to this window.

@@ -17,6 +17,7 @@ from tallyline.operators import event_time, risk
 from tallyline.operators.event_time import RISK_WINDOWS
 from tallyline.operators.joins import join_on
 from tallyline.operators.orders import sales
+from tallyline.operators.percentiles import approximate_percentiles
 from tallyline.operators.risk import ALERT_TTL_MS, RULES
 from tallyline.operators.scan import Frame, nearest, running
 from tallyline.operators.timeline import asof_join, merge_intervals
@@ -76,17 +77,6 @@ def trailing_payment_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumn("flagged", risk.leading_rule_code().isNotNull())
 
 
-def _alerted_panes(payments: DataFrame) -> DataFrame:
-    """Each ``pane`` of a user's alerted windows: a flag per rule code, and the ``alerts`` that start in it."""
-    alerted = event_time.window_totals(payments).where(risk.leading_rule_code().isNotNull())
-    spread = alerted.withColumn("offset", F.explode(F.lit(list(RISK_WINDOWS.offsets))))
-    raised = sum(rule.is_raised().cast("int") for rule in RULES)
-    return spread.groupBy("user_id", (F.col("window_start") + F.col("offset")).alias("pane")).agg(
-        F.sum(F.when(F.col("offset") == 0, raised).otherwise(0)).alias("alerts"),
-        *[F.max(rule.is_raised()).alias(rule.code) for rule in RULES],
-    )
-
-
 def _pane() -> Column:
     return RISK_WINDOWS.pane(F.col("event_time")).alias("pane")
 
@@ -95,7 +85,7 @@ def risk_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user's overlapping or touching alerted windows merged into one case, each payment counted once."""
     payments = _payments(spark, data_dir)
     pane_totals = event_time.payment_totals(payments, "user_id", _pane())
-    panes = join_on(_alerted_panes(payments), pane_totals, ["user_id", "pane"], "left").select(
+    panes = join_on(risk.alerted_panes(payments), pane_totals, ["user_id", "pane"], "left").select(
         "user_id",
         F.col("pane").alias("episode_start"),
         (F.col("pane") + RISK_WINDOWS.slide_ms).alias("episode_end"),
@@ -136,6 +126,14 @@ def risk_threshold_sweep(
     return per_user.agg(F.array(*volumes).alias("sweep")).select(F.inline("sweep"))
 
 
+def approx_window_quantiles(spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Estimated daily percentiles of users' window counts and sums, to calibrate the rules' limits."""
+    dated = _window_totals(spark, data_dir).withColumn("window_date", utc_date(F.col("window_start")))
+    measures = dated.unpivot("window_date", ["pay_count", "amount_sum"], "measure", "value")
+    estimates = approximate_percentiles(measures, ["window_date", "measure"], "value", percentiles)
+    return estimates.withColumnRenamed("value_count", "window_count")
+
+
 def risk_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of each rule, and of both together, against the manual fraud verdicts."""
     payments = _payments(spark, data_dir)
@@ -144,7 +142,7 @@ def risk_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = labelled.groupBy("user_id", _pane()).agg(
         F.count_if("is_fraud").alias("fraud"), F.count_if(~F.col("is_fraud")).alias("honest")
     )
-    judged = join_on(verdicts, _alerted_panes(payments), ["user_id", "pane"], "left")
+    judged = join_on(verdicts, risk.alerted_panes(payments), ["user_id", "pane"], "left")
     flags = {rule.code: F.col(rule.code).eqNullSafe(True) for rule in RULES}
     flags["ANY"] = reduce(or_, flags.values())
 

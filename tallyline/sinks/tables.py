@@ -37,7 +37,7 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     still use them.
     """
     spark = rows.sparkSession
-    target = Folder(spark, f"{path}/version={_current_version(spark, path) + 1}")
+    target = Folder(spark, next_version_path(spark, path))
     # Rebalancing merges small partitions into few files and still splits a large one over many tasks.
     arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
     target.create_once(arranged.write.partitionBy(*partition_by).parquet)
@@ -59,6 +59,10 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     return publish(rows, path, partition_by)
 
 
+def next_version_path(spark: SparkSession, path: str) -> str:
+    return f"{path}/version={_current_version(spark, path) + 1}"
+
+
 def _current_version(spark: SparkSession, path: str) -> int:
     return max(map(int, Folder(spark, path).labels("version")), default=0)
 

@@ -57,6 +57,11 @@ def stored_order_sources(
     )
 
 
+def stored_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole stored change history: both snapshots, then both feeds."""
+    return stored_order_sources(spark, data_dir).changes()
+
+
 def read_snapshot(
     spark: SparkSession, address: str, table: str, jdbc_options: Mapping[str, str] | None = None, connections: int = 32
 ) -> DataFrame:

@@ -98,3 +98,8 @@ WHERE deadline_ms < (SELECT max(arrival_ms) FROM hot_order_changes) AND NOT EXIS
       AND stated.arrival_ms <= started.arrival_ms + 1800000
 )
 """
+
+# Spark's watermark starts at 0, which closes all windows up to then from the outset.
+CLOSED_WINDOW_STREAM = f"""
+WITH {payment_windows()} FROM windows WHERE window_end BETWEEN 1 AND (SELECT max(event_time) - 5000 FROM pay_events)
+"""

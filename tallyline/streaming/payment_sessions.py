@@ -25,12 +25,15 @@ _KEY = ["user_id", "first_time"]
 
 
 class PaymentSessions:
-    def __init__(self, output: str, gap_ms: int = MINUTE_MS):
+    """The table of sessions at ``output``, and the job that maintains it."""
+
+    def __init__(self, output: str, run: Run, gap_ms: int = MINUTE_MS):
+        self.run = run
         self._table = KeyedTable(output, _SESSIONS, _KEY, cluster_by="last_time")
         self.gap_ms = gap_ms
 
-    def start(self, spark: SparkSession, payments: DataFrame, run: Run) -> StreamingQuery:
-        run.claim(spark, self._table.path)
+    def start(self, spark: SparkSession, payments: DataFrame) -> StreamingQuery:
+        self.run.claim(spark, self._table.path)
         singles = payments.select(
             "user_id",
             F.col("event_time").alias("first_time"),
@@ -38,7 +41,7 @@ class PaymentSessions:
             F.lit(1).alias("pay_count"),
             to_cents(F.col("amount")).alias("cents"),
         )
-        return run.for_each_batch(singles, self._merge_batch)
+        return self.run.for_each_batch(singles, self._merge_batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._table.read(spark).withColumn("amount_sum", rounded_amount(F.col("cents"))).drop("cents")
@@ -84,6 +87,6 @@ def _combine(fragments: DataFrame, slot: Column) -> DataFrame:
 def payment_sessions_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the stored payments into sessions, and return them."""
     folder = output_folder(spark, "payment_sessions", output)
-    sessions = PaymentSessions(f"{folder}/sessions")
-    sessions.start(spark, stream_table(spark, data_dir, "pay_events"), drain_in(folder)).awaitTermination()
+    sessions = PaymentSessions(f"{folder}/sessions", drain_in(folder))
+    sessions.start(spark, stream_table(spark, data_dir, "pay_events")).awaitTermination()
     return sessions.read(spark)

@@ -6,6 +6,7 @@ import pytest
 
 from tallyline.session import create_session
 from tests.support.awkward import awkward_tables
+from tests.support.replay import Replay
 from tests.support.tables import write_tables
 
 
@@ -50,3 +51,10 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def replay(spark, tmp_path):
+    yield Replay(spark, tmp_path)
+    for query in spark.streams.active:
+        query.stop()
