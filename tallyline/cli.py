@@ -78,11 +78,11 @@ class _Launch:
     def feed(self, src: str) -> DataFrame:
         return stream_feed(self.spark, getattr(self.args, f"{src}_feed"), self.args.kafka_options)
 
+    def snapshot(self, src: str) -> DataFrame:
+        return read_snapshot(self.spark, getattr(self.args, f"{src}_snapshot"), f"{src}_order", self.args.jdbc_options)
+
     def order_tables(self) -> OrderSources:
-        snapshots = {
-            src: read_snapshot(self.spark, getattr(self.args, f"{src}_snapshot"), f"{src}_order", self.args.jdbc_options)
-            for src in (HOT, COLD)
-        }
+        snapshots = {src: self.snapshot(src) for src in (HOT, COLD)}
         feeds = {src: self.feed(src) for src in (HOT, COLD)}
         return OrderSources(union_sources(snapshots), union_sources(feeds), int(self.args.snapshot_ms))
 

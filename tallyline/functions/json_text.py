@@ -20,6 +20,14 @@ _SPACE = r"[ \t\r\n]*+"
 _CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _SCALAR = f'"{_CHARACTERS}"|{_NUMBER}|true|false|null'
+_LEADING_CHARACTERS = {
+    "string": '"',
+    "number": "-0123456789",
+    "boolean": "tf",
+    "null": "n",
+    "object": "{",
+    "array": "[",
+}
 
 # Raw control characters cannot occur inside a token, so one of them can separate tokens.
 _SEPARATOR = "\x01"
@@ -47,32 +55,38 @@ def _spellings(name: str) -> str:
 
 def token_text(token: Column) -> Column:
     """A string token unescaped, a number or boolean as written, and null for a null or missing one."""
-    return (
-        F.when(token.isin("", "null"), F.lit(None))
-        .when(token.contains("\\"), F.get_json_object(F.concat(F.lit("["), token, F.lit("]")), "$[0]"))
-        .otherwise(F.btrim(token, F.lit('"')))
-    )
+    return F.when(token.startswith('"'), _unquoted(token)).when(~token.isin("", "null"), token)
 
 
-def text_double(text: Column) -> Column:
-    """The double that a JSON number or ``NaN`` spells; null for other text or a number out of range."""
-    number = F.when(_is_number(text) | (text == "NaN"), text.try_cast("double"))
-    return F.when(F.abs(number) != float("inf"), number)
+def token_double(token: Column) -> Column:
+    """A number, quoted or not, or ``"NaN"``; 0 if null or missing, and null if unreadable."""
+    return _number_text(token, f"{_NUMBER}|NaN").try_cast("double")
 
 
-def text_long(text: Column) -> Column:
-    """The integer part of a JSON number; null for other text or a number beyond 64 bits."""
-    size = F.abs(text.try_cast("double"))
-    return (
-        F.when(~_is_number(text), F.lit(None))
-        .when(~text.contains("e") & ~text.contains("E"), F.substring_index(text, ".", 1).try_cast("bigint"))
-        .when(size < 1, F.lit(0))
-        .when(size < 1e19, text.try_cast("decimal(38,19)").try_cast("bigint"))
-    )
+def token_long(token: Column) -> Column:
+    """The integer part of a number, quoted or not; 0 if null or missing, and null if unreadable or too large."""
+    without_fraction = F.regexp_replace(_number_text(token, _NUMBER), r"\.\d+\z", "")
+    # Converting a decimal with an enormous negative exponent would take forever, only to give 0.
+    text = F.regexp_replace(without_fraction, r"\A(?:[-.\d]++[eE]-0*+\d{4,}|[-.0]++[eE].*)\z", "0")
+    return F.coalesce(token.try_cast("bigint"), text.try_cast("decimal(38,19)").try_cast("bigint"))
 
 
-def _is_number(text: Column) -> Column:
-    return text.rlike(rf"\A{_NUMBER}\z")
+def token_type(token: Column) -> Column:
+    """The JSON type that a token's first character announces; null for a missing token."""
+    lead = F.substring(token, 1, 1)
+    types = [F.when(lead.isin(list(leads)), name) for name, leads in _LEADING_CHARACTERS.items()]
+    return F.coalesce(*types)
+
+
+def _unquoted(token: Column) -> Column:
+    unescaped = F.get_json_object(F.concat(F.lit("["), token, F.lit("]")), "$[0]")
+    return F.when(token.contains("\\"), unescaped).otherwise(token.substr(F.lit(2), F.length(token) - 2))
+
+
+def _number_text(token: Column, quoted_pattern: str) -> Column:
+    inner = _unquoted(token)
+    quoted = F.when(inner.rlike(rf"\A(?:{quoted_pattern})\z"), inner)
+    return F.when(token.startswith('"'), quoted).when(token.isin("", "null"), "0").otherwise(token)
 
 
 def is_json_object(text: Column) -> Column:
@@ -88,29 +102,30 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(standard_tokens & (alone == 1) & (followed == 2), F.lit(False))
 
 
-def marked_members(json_object: Column) -> Column:
-    """An object's top-level members in order, to be read with ``member_name`` and ``member_type``.
+def member_types(json_object: Column) -> Column:
+    """``field_name`` and ``json_type`` of an object's top-level fields; of a repeated field the last counts.
 
-    ``from_json`` turns every value into text, so strings are first marked by a leading letter.
+    ``from_json`` turns every value into text, so strings are first marked with a leading ``s``. A value that
+    then begins with a quote is a number beyond the range of doubles, which ``from_json`` prints that way.
     """
     marked = F.regexp_replace(json_object, f'"({_CHARACTERS})"', '"s$1"')
-    return F.map_entries(F.from_json(marked, "map<string,string>"))
+    members = F.map_entries(F.from_json(marked, "map<string,string>"))
 
+    def describe(member: Column, place: Column) -> Column:
+        lead = F.translate(F.substring(or_null_text(member["value"]), 1, 1), 's"', '"0')
+        return F.struct(
+            F.substr(member["key"], F.lit(2)).alias("field_name"),
+            place.alias("place"),
+            token_type(lead).alias("json_type"),
+        )
 
-def member_name(member: Column) -> Column:
-    return F.substr(member["key"], F.lit(2))
+    def last_of_each_name(by_name: Column) -> Column:
+        def is_last(member: Column, place: Column) -> Column:
+            return ~member["field_name"].eqNullSafe(F.get(by_name, place + 1)["field_name"])
 
+        return F.transform(F.filter(by_name, is_last), lambda member: member.dropFields("place"))
 
-def member_type(member: Column) -> Column:
-    lead = F.substring(member["value"], 1, 1)
-    return (
-        F.when(lead.isNull(), "null")
-        .when(lead == "s", "string")
-        .when(lead == "{", "object")
-        .when(lead == "[", "array")
-        .when(lead.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+    return F.flatten(F.transform(F.array(F.sort_array(F.transform(members, describe))), last_of_each_name))
 
 
 def string_token(text: Column) -> Column:

@@ -16,17 +16,13 @@ def double_text(value: Column) -> Column:
     A cast has this layout, but before Java 19 it prints surplus digits for some very large and very
     small values (``1.9999999999999998E23`` for ``2.0E23``). For those, shorter forms are tried first.
     """
-    plain = value.cast("string")
     size = F.abs(value)
-    is_ordinary = size.between(1e-3, 1e15) | (size == 0) | (size >= float("inf"))
-    shorter = [_scientific_if_exact(value, digits) for digits in (15, 16, 17)]
-    return F.when(is_ordinary, plain).otherwise(F.coalesce(*shorter, plain))
-
-
-def _scientific_if_exact(value: Column, digits: int) -> Column:
-    text = F.format_string(f"%.{digits - 1}E", value)
-    trimmed = F.regexp_replace(text, r"(\.\d+?)0*E\+?(-?)0*(\d)", "$1E$2$3")
-    return F.when(text.try_cast("double") == value, trimmed)
+    may_be_too_long = ((size > 0) & (size < 1e-3)) | ((size > 1e15) & (size < float("inf")))
+    shorter_forms = ("%.14E", "%.15E")
+    exact_forms = [F.when(F.format_string(form, value).try_cast("double") == value, form) for form in shorter_forms]
+    scientific = F.printf(F.coalesce(*exact_forms, F.lit("%.16E")), value)
+    without_zeros = F.regexp_replace(scientific, r"(\.\d+?)0*E\+?(-?)0*(\d)", "$1E$2$3")
+    return F.when(may_be_too_long, without_zeros).otherwise(value.cast("string"))
 
 
 def or_null_text(text: Column) -> Column:

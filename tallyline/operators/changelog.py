@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.scan import OrderedScan
 from tallyline.schemas import HOT, ORDER_FIELDS
+from tallyline.workspace import Scratch
 
 # The row images of each feed operation, and the changes that images stand for.
 ROW_KINDS = {"c": ["+I"], "u": ["-U", "+U"], "d": ["-D"]}
@@ -76,8 +77,8 @@ def with_src_rank(changes: DataFrame) -> DataFrame:
     return changes.withColumn("src_rank", F.when(is_from_live_table(), 0).otherwise(1))
 
 
-def order_histories(changes: DataFrame) -> tuple[DataFrame, OrderedScan]:
+def order_histories(changes: DataFrame, scratch: Scratch | None = None) -> tuple[DataFrame, OrderedScan]:
     """The changes without redelivered copies, and the scan that walks each order's changes in order."""
     ranked = with_src_rank(changes)
-    scan = OrderedScan.plan(ranked, ["id"], CHANGE_ORDER)
+    scan = OrderedScan.plan(ranked, ["id"], CHANGE_ORDER, scratch)
     return scan.distinct(ranked), scan

@@ -35,7 +35,8 @@ class LinksFrom:
         self._hubs = HotKeys.find(links, [end])
         self._keys = [end, SALT]
         salted = self._hubs.salted(links, spread_by=[other_end])
-        self._links = salted.repartition(shuffle_partitions(links.sparkSession), *self._keys)
+        partitioned = salted.repartition(shuffle_partitions(links.sparkSession), *self._keys)
+        self._links = partitioned.sortWithinPartitions(*self._keys)
 
     def send(self, values: DataFrame) -> DataFrame:
         """Each link whose end has a row in ``values``, with that row's columns."""
@@ -56,33 +57,35 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     node vanish. A new hash per pass shrinks any graph by a constant factor on average, so the number of
     passes is logarithmic however long its chains are (Bögeholz, Brand and Todor, ICDE 2020).
     """
-    merges = []
-    while not merges or not edges.isEmpty():
-        merged = scratch.keep(_lowest_neighbours(edges, seed=len(merges)))
-        merges.append(merged)
-        edges = scratch.keep(_contract(edges, merged))
+    passes: list[tuple[DataFrame, HotKeys]] = []
+    while not passes or not edges.isEmpty():
+        merged = scratch.keep(_lowest_neighbours(edges, seed=len(passes)))
+        hubs = HotKeys.among(merged, ["node"], size="degree")
+        passes.append((merged.drop("degree"), hubs))
+        edges = scratch.keep(_merge_ends(edges, *passes[-1]))
 
-    def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        onward = later.select(F.col("node").alias("component"), F.col("component").alias("onward"))
-        followed = spread_join(earlier, onward, ["component"], spread_by=["node"], how="left")
-        return followed.select("node", F.coalesce("onward", "component").alias("component"))
-
-    return reduce(follow, reversed(merges))
+    labels = passes.pop()[0]
+    for merged, hubs in reversed(passes):
+        followed = hubs.on("component").join(merged, labels.toDF("component", "onward"), ["node"], "left")
+        labels = followed.select("node", F.coalesce("onward", "component").alias("component"))
+    return labels
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Per node, its ``degree`` and the ``component`` it merges into, which may be the node itself."""
+
     def priority(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
 
-    offers = edges.select(F.least(priority("a"), priority("b")).alias("offer"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+    ends = edges.withColumn("node", F.explode(F.array("a", "b")))
+    lowest = F.min(F.least(priority("a"), priority("b")))
+    return ends.groupBy("node").agg(lowest["node"].alias("component"), F.count("*").alias("degree"))
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
-    renamed = edges
+def _merge_ends(edges: DataFrame, merged: DataFrame, hubs: HotKeys) -> DataFrame:
     for end, other_end in ("a", "b"), ("b", "a"):
-        renamed = HotKeys.find(edges, [end]).join(renamed, merged.toDF(end, f"new_{end}"), spread_by=[other_end])
-    between = renamed.where(F.col("new_a") != F.col("new_b"))
+        edges = hubs.on(end).join(edges, merged.toDF(end, f"new_{end}"), spread_by=[other_end])
+    between = edges.where(F.col("new_a") != F.col("new_b"))
     return between.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
 
 

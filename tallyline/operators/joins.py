@@ -7,9 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The bitmap of ``select_by_keys`` has at most this many 64-bit words.
+_BITMAP_WORDS = 2**22
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named columns, keeping the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def select_by_keys(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of a large table that agree with some row of ``wanted`` in all of that row's columns.
+
+    The wanted keys may be too many to broadcast, and a plain semi join would then shuffle the whole table.
+    So a bitmap of their hashes, of bounded size, is broadcast first and discards most rows at the scan.
+    """
+    hashed = F.xxhash64(*wanted.columns)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, F.lit(64)).cast("int"))
+    wanted = wanted.to(stored.select(*wanted.columns).schema.toNullable())
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return join_on(stored.join(F.broadcast(bitmap), is_marked, "semi"), wanted.distinct(), wanted.columns, "semi")

@@ -48,7 +48,11 @@ def with_deltas(steps: DataFrame) -> DataFrame:
 
 def bookings(steps: DataFrame) -> DataFrame:
     """At most one booking per step, on the channel that the order has after it."""
-    booked = with_deltas(steps).where(F.col("amount_delta").isNotNull())
+    return journal_rows(with_deltas(steps))
+
+
+def journal_rows(steps_with_deltas: DataFrame) -> DataFrame:
+    booked = steps_with_deltas.where(F.col("amount_delta").isNotNull())
     return booked.select("src", "seq", "id", "arrival_ms", F.col("new_channel").alias("channel"), *DELTAS)
 
 

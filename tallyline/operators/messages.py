@@ -14,8 +14,8 @@ from tallyline.functions import json_text
 
 REJECTS = "topic string, seq bigint, reason string, payload string"
 
-_NUMBER_READERS = {"double": json_text.text_double, "bigint": json_text.text_long}
-_TOKEN_WRITERS = {"string": json_text.string_token, "double": json_text.double_token, "bigint": json_text.long_token}
+_READERS = {"string": json_text.token_text, "double": json_text.token_double, "bigint": json_text.token_long}
+_WRITERS = {"string": json_text.string_token, "double": json_text.double_token, "bigint": json_text.long_token}
 
 
 class Field(NamedTuple):
@@ -74,23 +74,30 @@ def decode(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     values. Numbers may be quoted; missing or null numbers are 0, and missing text is null.
     """
     fields = message_format.fields
-    # Each one-element generator makes Spark compute its value once per row, where it would otherwise
-    # copy the expression into every filter that is pushed down.
+    values = {field.column: _READERS[field.kind](_token(place)) for place, field in enumerate(fields)}
+    typed = _with_tokens(messages, message_format).withColumns(values)
+    in_range = [F.abs(F.col(field.column).cast("double")) != float("inf") for field in fields if field.kind != "string"]
+    is_valid = reduce(and_, in_range, _is_flat(message_format)).eqNullSafe(True)
+    checked = typed.withColumn("is_valid", _once(is_valid))
+    return checked.withColumn("payload", F.when(~F.col("is_valid"), F.col("payload"))).drop("_tokens")
+
+
+def _once(value: Column) -> Column:
+    """The value, computed once per row. Spark would copy a plain expression into every filter that it pushes down."""
+    return F.explode(F.array(value))
+
+
+def _with_tokens(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
     tokens = json_text.flat_object_tokens(F.col("payload"), message_format.wire_names)
-    texts = [json_text.token_text(F.get("_tokens", place)).alias(field.column) for place, field in enumerate(fields)]
-    split = messages.withColumn("_tokens", F.explode(F.array(tokens))).select(
-        *messages.columns,
-        F.array_size("_tokens").eqNullSafe(len(fields)).alias("is_valid"),
-        F.inline(F.array(F.struct(*texts))),
-    )
-    numbers = {
-        field.column: _NUMBER_READERS[field.kind](F.coalesce(field.column, F.lit("0")))
-        for field in fields
-        if field.kind in _NUMBER_READERS
-    }
-    is_valid = reduce(and_, [F.col(column).isNotNull() for column in numbers], F.col("is_valid"))
-    checked = split.withColumns(numbers).withColumn("is_valid", is_valid)
-    return checked.withColumn("payload", F.when(~F.col("is_valid"), F.col("payload")))
+    return messages.withColumn("_tokens", _once(tokens))
+
+
+def _token(place: int) -> Column:
+    return F.get("_tokens", place)
+
+
+def _is_flat(message_format: MessageFormat) -> Column:
+    return F.array_size("_tokens") == len(message_format.fields)
 
 
 def valid_records(decoded: DataFrame) -> DataFrame:
@@ -120,20 +127,22 @@ def stop_on_rejects(rejected: DataFrame) -> None:
 def encode(message_format: MessageFormat) -> Column:
     """The payload for a typed record; ``decode`` restores the record from it."""
     return json_text.object_text(
-        {field.wire_name: _TOKEN_WRITERS[field.kind](F.col(field.column)) for field in message_format.fields}
+        {field.wire_name: _WRITERS[field.kind](F.col(field.column)) for field in message_format.fields}
     )
 
 
-def field_types(messages: DataFrame) -> DataFrame:
-    """One row per top-level field of each JSON object, valid or not, with ``field_name`` and ``json_type``."""
-    objects = messages.where(json_text.is_json_object(F.col("payload")))
-    listed = objects.withColumn("_members", F.reverse(json_text.marked_members(F.col("payload"))))
-    listed = listed.withColumn("_names", F.col("_members.key"))
-    # The members are reversed, so the first with a name is the one written last, which is the one that counts.
-    last_of_each = F.filter("_members", lambda member, place: F.array_position("_names", member["key"]) == place + 1)
-    members = F.when(F.size(F.array_distinct("_names")) == F.size("_names"), F.col("_members")).otherwise(last_of_each)
-    return listed.select(*messages.columns, F.explode(members).alias("_member")).select(
-        *messages.columns,
-        json_text.member_name(F.col("_member")).alias("field_name"),
-        json_text.member_type(F.col("_member")).alias("json_type"),
+def field_types(messages: DataFrame, message_format: MessageFormat) -> DataFrame:
+    """One row per top-level field of each JSON object, valid or not, with ``field_name`` and ``json_type``.
+
+    Only the few payloads that do not fit the format go through the general, slower parser.
+    """
+    expected = [
+        F.struct(F.lit(name).alias("field_name"), json_text.token_type(_token(place)).alias("json_type"))
+        for place, name in enumerate(message_format.wire_names)
+    ]
+    payload = F.col("payload")
+    members = F.when(_is_flat(message_format), F.array(*expected)).when(
+        json_text.is_json_object(payload), json_text.member_types(payload)
     )
+    fields = _with_tokens(messages, message_format).select(*messages.columns, F.inline(members))
+    return fields.dropna(subset="json_type")

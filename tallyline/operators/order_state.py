@@ -65,21 +65,42 @@ def current_states(steps: DataFrame) -> DataFrame:
     return states.select("id", "state.*")
 
 
-def merge_changes(changes: DataFrame, scan: OrderedScan) -> DataFrame:
-    """The steps of distinct changes, still partitioned for further steps of the same scan."""
+def merge_changes(changes: DataFrame, scan: OrderedScan, life: str | None = None) -> DataFrame:
+    """The steps of distinct changes, still partitioned for further steps of the same scan.
+
+    ``life`` names a column that counts how often the order has been forgotten so far. What was stored in
+    one life is not visible in the next.
+    """
+
+    def dated(value: Column) -> Column:
+        return F.when(value.isNotNull(), F.struct(life, value.alias("value"))) if life else value
+
+    def recalled(stored: str) -> Column:
+        return F.when(F.col(stored)[life] == F.col(life), F.col(stored)["value"]) if life else F.col(stored)
+
     update_time = F.col("update_time")
-    timed = scan.step(changes, old_update_time=highest(F.when(~is_hot_delete(), update_time), Frame.BEFORE))
+    timed = scan.step(changes, old_update_time=highest(dated(F.when(~is_hot_delete(), update_time)), Frame.BEFORE))
     judged = timed.withColumn(
-        "skipped", F.when(is_hot_delete(), "hot_delete").when(update_time < F.col("old_update_time"), "stale")
+        "skipped", F.when(is_hot_delete(), "hot_delete").when(update_time < recalled("old_update_time"), "stale")
     )
     offered = {field: F.when(is_accepted(), F.col(field)) for field in ORDER_FIELDS}
-    fills = {f"old_{field}": nearest(value, Frame.BEFORE) for field, value in offered.items() if field != "update_time"}
-    filled = scan.step(judged, **fills).withColumn("old_amount", F.coalesce("old_amount", F.lit(0)))
-    return filled.withColumns({f"new_{field}": F.coalesce(value, f"old_{field}") for field, value in offered.items()})
+    filled = scan.step(
+        judged,
+        **{f"old_{field}": nearest(dated(offered[field]), Frame.BEFORE) for field in offered if field != "update_time"},
+    )
+    old = {f"old_{field}": recalled(f"old_{field}") for field in ORDER_FIELDS}
+    old["old_amount"] = F.coalesce(old["old_amount"], F.lit(0))
+    new = {f"new_{field}": F.coalesce(offered[field], old[f"old_{field}"]) for field in ORDER_FIELDS}
+    return filled.withColumns(old | new)
 
 
 def expiring_state_steps(changes: DataFrame, scratch: Scratch, ttl_ms: int = STATE_TTL_MS) -> DataFrame:
-    """The steps when an order is forgotten ``ttl_ms`` after the arrival of its last accepted change.
+    """The steps when an order is forgotten ``ttl_ms`` after the arrival of its last accepted change."""
+    return merge_expiring_changes(*order_histories(changes, scratch), scratch, ttl_ms)
+
+
+def merge_expiring_changes(changes: DataFrame, scan: OrderedScan, scratch: Scratch, ttl_ms: int) -> DataFrame:
+    """Like ``merge_changes``, with expiry.
 
     Each step also tells whether its change found the order ``expired``, the ``idle_ms`` since the last
     accepted change, and the ``idle_status`` stored during that time.
@@ -90,16 +111,14 @@ def expiring_state_steps(changes: DataFrame, scratch: Scratch, ttl_ms: int = STA
     an order's first error is exact and the correction mends that error, so the passes reach the
     one-at-a-time result without any task walking a whole history.
     """
-    pending, scan = order_histories(changes)
-    previous = nearest(F.when(~is_hot_delete(), F.col("arrival_ms")), Frame.BEFORE)
-    pending = scan.last_step(pending, _previous_ms=previous)
+    pending = scan.step(changes, _previous_ms=nearest(F.when(~is_hot_delete(), F.col("arrival_ms")), Frame.BEFORE))
     pending = pending.withColumn("_guess", _expires(F.col("_previous_ms"), ttl_ms)).drop("_previous_ms")
     settled = []
     while True:
-        steps = scratch.keep(_steps_under_guess(pending, scan, scratch, ttl_ms))
+        steps = scratch.keep(_steps_under_guess(pending, scan, ttl_ms))
         mistakes = steps.where(F.col("expired") != F.col("_guess"))
         if mistakes.isEmpty():
-            return reduce(DataFrame.unionByName, settled, steps).drop("_guess")
+            return reduce(DataFrame.unionByName, settled, steps).drop("_guess", PIECE)
         mistaken_orders = mistakes.select("id", F.lit(True).alias("_redo")).distinct()
         checked = scan.hot.join(steps, mistaken_orders, spread_by=["seq"], how="left")
         settled.append(checked.where(F.col("_redo").isNull()).drop("_redo"))
@@ -110,24 +129,13 @@ def _expires(last_accepted_ms: Column, ttl_ms: int) -> Column:
     return ~is_hot_delete() & F.coalesce(F.col("arrival_ms") - last_accepted_ms >= ttl_ms, F.lit(False))
 
 
-def _steps_under_guess(changes: DataFrame, scan: OrderedScan, scratch: Scratch, ttl_ms: int) -> DataFrame:
-    """Merge each stretch between guessed expiries as an order of its own, and see what really expired."""
-
-    def cut_lineage(rows: DataFrame) -> DataFrame:
-        # A step of a split scan reads its input twice, which would compound over this many steps.
-        return scratch.keep(rows) if scan.splits else rows
-
-    lives = cut_lineage(scan.last_step(cut_lineage(changes), _life=total(F.col("_guess").cast("int"))))
-    steps = cut_lineage(merge_changes(lives, scan.within(lives, "_life")).drop(PIECE))
-    held = F.when(is_accepted(), F.struct("arrival_ms", "new_status"))
-    return (
-        scan.last_step(steps, _held=nearest(held, Frame.BEFORE))
-        .withColumns(
-            {
-                "expired": _expires(F.col("_held.arrival_ms"), ttl_ms),
-                "idle_ms": F.col("arrival_ms") - F.col("_held.arrival_ms"),
-                "idle_status": F.col("_held.new_status"),
-            }
-        )
-        .drop("_life", "_held")
-    )
+def _steps_under_guess(changes: DataFrame, scan: OrderedScan, ttl_ms: int) -> DataFrame:
+    """Merge the changes as if the guessed expiries were right, and see where the state then expires."""
+    steps = merge_changes(scan.step(changes, _life=total(F.col("_guess").cast("int"))), scan, life="_life")
+    held = nearest(F.when(is_accepted(), F.struct("arrival_ms", "new_status")), Frame.BEFORE)
+    findings = {
+        "expired": _expires(F.col("_held.arrival_ms"), ttl_ms),
+        "idle_ms": F.col("arrival_ms") - F.col("_held.arrival_ms"),
+        "idle_status": F.col("_held.new_status"),
+    }
+    return scan.step(steps, _held=held).withColumns(findings).drop("_life", "_held")

@@ -89,7 +89,9 @@ def leading_rule_code(rules: Sequence[Rule] = RULES) -> Column:
     return F.coalesce(*[F.when(rule.is_raised(), rule.code) for rule in reversed(rules)])
 
 
-def alerted_panes(payments: DataFrame, rules: Sequence[Rule] = RULES, windows: SlidingWindows = RISK_WINDOWS) -> DataFrame:
+def alerted_panes(
+    payments: DataFrame, rules: Sequence[Rule] = RULES, windows: SlidingWindows = RISK_WINDOWS
+) -> DataFrame:
     """Each ``pane`` of a user's alerted windows: a flag per rule code, and the ``alerts`` that start in it."""
     alerted = window_totals(payments, windows).where(leading_rule_code(rules).isNotNull())
     spread = alerted.withColumn("offset", F.explode(F.lit(list(windows.offsets))))

@@ -7,15 +7,19 @@ piece supplies what the other pieces carry into it. Without hot keys the plan is
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import join_on
 from tallyline.operators.skew import SAMPLES_PER_PIECE, HotKeys, constant, key_hash, sample_positions
+from tallyline.workspace import Scratch
 
 PIECE = "_piece"
 
@@ -76,61 +80,68 @@ def nearest(value: Column, frame: Frame = Frame.THROUGH) -> Measure:
 
 @dataclass(frozen=True)
 class OrderedScan:
-    """Where to cut the hot keys of a table. Reusing one scan for several steps lets them share a shuffle."""
+    """Where to cut the hot keys of a table. Reusing one scan for several steps lets them share a shuffle.
+
+    Each step computes the hot keys' rows once more for its summaries. Over many steps that compounds,
+    unless the scan has a ``scratch`` in which to store the summaries as it goes.
+    """
 
     hot: HotKeys
     order: tuple[str, ...]
-    cuts: tuple[tuple[int, ...], ...] = ()
+    cuts: tuple[tuple[int, ...], ...]
+    has_mass_copies: bool
+    scratch: Scratch | None
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedScan:
-        """Choose the cuts. ``order`` names non-null integer columns that tell a key's rows apart."""
+    def plan(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], scratch: Scratch | None = None
+    ) -> OrderedScan:
+        """Choose the cuts. ``order`` names non-null integer columns that tell a key's distinct rows apart."""
         sample = sample_positions(rows, [key_hash(keys), *map(F.col, order)])
         hot = HotKeys.in_sample(sample, keys)
         cuts = {position for position in sample[SAMPLES_PER_PIECE::SAMPLES_PER_PIECE] if position[0] in hot.hashes}
-        return cls(hot, tuple(order), tuple(sorted(cuts)))
-
-    @property
-    def splits(self) -> bool:
-        return bool(self.cuts)
+        has_mass_copies = max(Counter(sample).values(), default=0) > SAMPLES_PER_PIECE // 2
+        return cls(hot, tuple(order), tuple(sorted(cuts)), has_mass_copies, scratch)
 
-    def within(self, rows: DataFrame, subkey: str) -> OrderedScan:
-        """The scan for a finer key. Parts of keys that fit one task fit too, so they need no new sample."""
-        keys = (*self.hot.keys, subkey)
-        return OrderedScan.plan(rows, keys, self.order) if self.splits else OrderedScan(HotKeys(keys), self.order)
+    def without_mass_copies(self, rows: DataFrame) -> DataFrame:
+        """Copies cannot be cut apart, so a large group of them must collapse before it is shuffled."""
+        return rows.distinct() if self.has_mass_copies else rows
 
     def distinct(self, rows: DataFrame) -> DataFrame:
-        """Keep one of the rows that are equal in key and order."""
-        if self.hot:
-            # Copies cannot be cut apart, so they must collapse before the shuffle.
-            return rows.dropDuplicates([*self.hot.keys, *self.order])
-        ordered = Window.partitionBy(*self.hot.keys).orderBy(*self.order)
-        is_first = F.rank().over(ordered) == F.row_number().over(ordered)
-        return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+        """As a first step, keep one of the rows that are equal in key and order, which must be copies."""
+        rows, partition = self._in_pieces(self.without_mass_copies(rows))
+        ordered = Window.partitionBy(*partition).orderBy(*self.order)
+        is_copy = reduce(and_, [F.lag(name).over(ordered).eqNullSafe(F.col(name)) for name in self.order])
+        return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
 
     def step(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure, and keep each row's piece so that a further step needs no shuffle."""
-        keys = self.hot.keys
-        if not self.splits:
-            return rows.withColumns({name: self._over_rows(measure, keys) for name, measure in measures.items()})
-        if PIECE not in rows.columns:
-            rows = rows.withColumn(PIECE, self._piece())
+        rows, partition = self._in_pieces(rows)
+        if not self.cuts:
+            return rows.withColumns({name: self._over_rows(measure, partition) for name, measure in measures.items()})
+        carried = self._carried(rows, measures)
         # One row per piece of a hot key, so fewer than twice MAX_PIECES whatever the input's size.
-        carried = F.broadcast(self._carried(rows, measures))
+        carried = F.broadcast(self.scratch.keep(carried) if self.scratch else carried)
         own = rows.withColumns(
-            {f"_own_{name}": self._over_rows(measure, [*keys, PIECE]) for name, measure in measures.items()}
+            {f"_own_{name}": self._over_rows(measure, partition) for name, measure in measures.items()}
         )
         combined = {
             name: measure.combine(F.col(f"_own_{name}"), F.col(f"_carried_{name}"))
             for name, measure in measures.items()
         }
         parts = [f"_{part}_{name}" for name in measures for part in ("own", "carried")]
-        return join_on(own, carried, [*keys, PIECE], "left").withColumns(combined).drop(*parts)
+        return join_on(own, carried, partition, "left").withColumns(combined).drop(*parts)
 
     def last_step(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure and nothing else."""
         return self.step(rows, **measures).drop(PIECE)
 
+    def _in_pieces(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows with their piece if there are cuts, and the columns that a window partitions them by."""
+        if not self.cuts:
+            return rows, list(self.hot.keys)
+        return rows if PIECE in rows.columns else rows.withColumn(PIECE, self._piece()), [*self.hot.keys, PIECE]
+
     def _over_rows(self, measure: Measure, keys: Sequence[str]) -> Column:
         return measure.aggregate(measure.value).over(measure.frame.window(keys, self.order))
 

@@ -10,7 +10,7 @@ import json
 import math
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,13 +30,17 @@ SALT = "_salt"
 def sample_positions(rows: DataFrame, position: Sequence[Column]) -> list[tuple[int, ...]]:
     """A sorted sample of integer positions, about ``SAMPLES_PER_PIECE`` for each of at most ``MAX_PIECES``."""
     row_count = rows.count()
-    pieces = min(PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_PIECES, row_count // MIN_PIECE_ROWS)
+    pieces = min(_wanted_pieces(rows), row_count // MIN_PIECE_ROWS)
     if pieces < 2:
         return []
     sample = rows.select(*position).sample(fraction=pieces * SAMPLES_PER_PIECE / row_count, seed=0)
     return sorted(tuple(row) for row in sample.collect())
 
 
+def _wanted_pieces(rows: DataFrame) -> int:
+    return min(PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_PIECES)
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """A fixed-width stand-in for a key. Keys that collide are merely spread together."""
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
@@ -65,6 +69,22 @@ class HotKeys:
         hot = frozenset(hashed for hashed, count in hits.items() if count > SAMPLES_PER_PIECE)
         return cls(tuple(keys), hot, math.ceil(max(hits.values(), default=1) / SAMPLES_PER_PIECE))
 
+    @classmethod
+    def among(cls, groups: DataFrame, keys: Sequence[str], size: str) -> HotKeys:
+        """The hot keys according to a table with one row per key, whose ``size`` column counts its rows."""
+        pieces = _wanted_pieces(groups)
+        sizeable = groups.where(F.col(size) > MIN_PIECE_ROWS).select(key_hash(keys), size)
+        largest = sizeable.orderBy(F.desc(size)).head(pieces)
+        if not largest:
+            return cls(tuple(keys))
+        piece_rows = max(groups.agg(F.sum(size)).first()[0] / pieces, MIN_PIECE_ROWS)
+        hot = frozenset(hashed for hashed, rows in largest if rows > piece_rows)
+        return cls(tuple(keys), hot, math.ceil(largest[0][size] / piece_rows))
+
+    def on(self, *keys: str) -> HotKeys:
+        """The same hot values, in other columns of the same types."""
+        return replace(self, keys=keys)
+
     def __bool__(self) -> bool:
         return bool(self.hashes)
 

@@ -54,7 +54,9 @@ WHERE problem IS NOT NULL
 
 ARCHIVE_CONSISTENCY_AUDIT = f"""
 WITH {CHANGES}, {_LAST_CHANGES},
-copies AS (SELECT id, arg_min({_image("new_row")}, seq) AS copied FROM feeds WHERE src = 'cold' AND op = 'c' GROUP BY id)
+copies AS (
+    SELECT id, arg_min({_image("new_row")}, seq) AS copied FROM feeds WHERE src = 'cold' AND op = 'c' GROUP BY id
+)
 SELECT id,
        CASE WHEN hot.op_type <> 'DELETE' THEN if(cold.op_type <> 'DELETE', 'in_both', NULL)
             WHEN cold.op_type IS NULL THEN 'lost'

@@ -72,7 +72,10 @@ VALID_ORDERS = _messages(
     "valid_orders", "order_messages", {"orderId": "order_id", "userId": "user_id", "province": "province"}, ("ts", "ts")
 )
 VALID_PAYMENTS = _messages(
-    "valid_payments", "pay_messages", {"userId": "user_id", "ip": "ip", "country": "country"}, ("eventTime", "event_time")
+    "valid_payments",
+    "pay_messages",
+    {"userId": "user_id", "ip": "ip", "country": "country"},
+    ("eventTime", "event_time"),
 )
 
 SALES = "sales AS (FROM order_events WHERE amount > 0)"

@@ -26,7 +26,8 @@ FROM steps GROUP BY ALL
 """
 
 ORDER_LATENCIES = f"""
-WITH {LEDGER} SELECT id, channel, status, epoch_ms(finish_time) - epoch_ms(create_time) AS latency_ms FROM current_orders
+WITH {LEDGER}
+SELECT id, channel, status, epoch_ms(finish_time) - epoch_ms(create_time) AS latency_ms FROM current_orders
 """
 
 CHANNEL_SERVICE_REPORT = f"""

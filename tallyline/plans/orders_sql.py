@@ -11,7 +11,9 @@ UNION ALL
 SELECT seq, 'provinceGmvEvent', NULL, NULL, province, amount, ts FROM sales
 """
 
-USER_ORDER_TOTALS = f"WITH {SALES} SELECT user_id, count(*) AS order_num, fsum(amount) AS amount FROM sales GROUP BY ALL"
+USER_ORDER_TOTALS = f"""
+WITH {SALES} SELECT user_id, count(*) AS order_num, fsum(amount) AS amount FROM sales GROUP BY ALL
+"""
 
 PROVINCE_GMV = f"WITH {SALES} SELECT province, fsum(amount) AS amount FROM sales GROUP BY ALL"
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.money import rounded_amount
 from tallyline.functions.text import ascii_upper
-from tallyline.functions.times import MINUTE_MS
+from tallyline.functions.times import MINUTE_MS, utc_date
 from tallyline.operators import event_time, risk
 from tallyline.operators.event_time import RISK_WINDOWS
 from tallyline.operators.joins import join_on

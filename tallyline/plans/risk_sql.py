@@ -49,7 +49,8 @@ GROUP BY ALL
 RISK_THRESHOLD_SWEEP = f"""
 WITH {PAYMENT_WINDOWS},
 limits AS (
-    SELECT min_count, unnest([1000, 2500, 5000, 10000]) AS amount_limit FROM unnest([2, 3, 4, 5, 8]) AS counts(min_count)
+    SELECT min_count, unnest([1000, 2500, 5000, 10000]) AS amount_limit
+    FROM unnest([2, 3, 4, 5, 8]) AS counts(min_count)
 ),
 alerted AS (
     SELECT min_count, amount_limit, user_id, count(*) AS user_windows

@@ -70,7 +70,8 @@ def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON fields and value types producers send, how often and since when: shows schema drift."""
 
     def fields(raw: DataFrame, message_format: MessageFormat) -> DataFrame:
-        return messages.field_types(raw).withColumn("known", F.col("field_name").isin(message_format.wire_names))
+        is_known = F.col("field_name").isin(message_format.wire_names)
+        return messages.field_types(raw, message_format).withColumn("known", is_known)
 
     return (
         _over_both_topics(spark, data_dir, fields)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.folders import Folder, OwnFolder
-from tallyline.operators.joins import join_on
+from tallyline.operators.joins import join_on, select_by_keys
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -118,7 +118,7 @@ class KeyedTable:
         def load(chosen: list[tuple[int, str]]) -> DataFrame:
             reader = spark.read.schema(f"{self.schema}, _deleted boolean, _version bigint")
             rows = reader.parquet(*[f"{self.path}/{kind}={version}" for version, kind in chosen])
-            return rows if matching is None else join_on(rows, matching.distinct(), matching.columns, "semi")
+            return rows if matching is None else select_by_keys(rows, matching)
 
         rows = load(parts[:1])
         if parts[1:]:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.operators import ledger
 from tallyline.operators.order_state import STATE_TTL_MS
+from tallyline.schemas import ORDER_FIELDS
 from tallyline.sinks.labelled import LabelledOutput, LabelledTables
 from tallyline.sinks.tables import KeyedTable
 from tallyline.sources.order_tables import OrderSources, stored_order_sources
@@ -42,8 +43,9 @@ class ChannelLedger:
         spark = changes.sparkSession
         is_new = F.col("seq") != STORED_SEQ
         with Scratch(spark) as scratch:
-            steps = self.orders.steps(changes, version, scratch)
-            bookings = ledger.bookings(steps.where(is_new))
+            booked = ledger.with_deltas(self.orders.steps(changes, version, scratch))
+            steps = scratch.keep(booked.drop(*[f"old_{field}" for field in ORDER_FIELDS]))
+            bookings = ledger.journal_rows(steps.where(is_new))
             journal = bookings.unionByName(self._brought_forward(spark, version), allowMissingColumns=True)
             concurrently(
                 spark,

@@ -42,7 +42,9 @@ SELECT 'risk::' || user_id AS store_key, user_id, rule_code, rule_name, window_s
 FROM latest_alerts
 """
 
-CHANNEL_LEDGER_JOB = f"WITH RECURSIVE {EXPIRING_LEDGER} SELECT channel, {channel_totals()} FROM bookings GROUP BY channel"
+CHANNEL_LEDGER_JOB = f"""
+WITH RECURSIVE {EXPIRING_LEDGER} SELECT channel, {channel_totals()} FROM bookings GROUP BY channel
+"""
 
 ORDER_STATE_UPSERT_STREAM = f"WITH {LEDGER} SELECT id, {ORDER_FIELDS}, src AS last_src FROM current_orders"
 
@@ -70,7 +72,8 @@ FROM pay_events WHERE user_id IS NOT NULL AND ip <> '' GROUP BY ALL HAVING user_
 
 PAYMENT_SESSIONS_STREAM = f"""
 WITH marked AS (
-    SELECT *, coalesce(event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) > 60000, true) AS opens
+    SELECT *,
+           coalesce(event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) > 60000, true) AS opens
     FROM pay_events
 )
 SELECT user_id, min(event_time) AS first_time, max(event_time) AS last_time, count(*) AS pay_count,

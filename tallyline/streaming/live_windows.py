@@ -38,7 +38,7 @@ def closed_windows(
 
 
 def start(spark: SparkSession, inputs: Sequence[DataFrame], output: str, run: Run) -> StreamingQuery:
-    """Append closed windows to a Parquet table. The input furthest ahead closes them, so none waits for a silent one."""
+    """Append closed windows to a table. The input furthest ahead closes them, so a silent one delays none."""
     run.claim(spark, output)
     with scoped_settings(spark, {"spark.sql.streaming.multipleWatermarkPolicy": "max"}):
         return run.start(spark, closed_windows(inputs).writeStream.format("parquet").option("path", output))

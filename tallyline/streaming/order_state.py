@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.folders import Folder
-from tallyline.operators.changelog import SNAPSHOT_SEQ, is_from_live_table
-from tallyline.operators.order_state import expiring_state_steps, last_accepted, new_fields, state_steps
-from tallyline.operators.skew import HotKeys
+from tallyline.operators.changelog import CHANGE_ORDER, SNAPSHOT_SEQ, is_from_live_table, with_src_rank
+from tallyline.operators.order_state import last_accepted, merge_changes, merge_expiring_changes, new_fields
+from tallyline.operators.scan import Frame, OrderedScan, highest
 from tallyline.schemas import HOT, ORDER_FIELDS, ORDER_TABLE
 from tallyline.sinks.tables import KeyedTable
 from tallyline.sources.order_tables import OrderSources, stored_order_sources
@@ -42,16 +42,19 @@ class OrderStates:
 
     def steps(self, changes: DataFrame, version: int, scratch: Scratch) -> DataFrame:
         """The steps of a batch's changes, preceded by one at ``STORED_SEQ`` for each order known before."""
-        history = changes.withColumns(
+        fresh = with_src_rank(changes).withColumns(
             {
                 "hot_seq": F.when(is_from_live_table(), F.col("seq")),
                 "cold_seq": F.when(~is_from_live_table(), F.col("seq")),
             }
         )
-        if version > SNAPSHOT_VERSION:
-            stored = scratch.keep(self.table.read(changes.sparkSession, before=version, matching=changes.select("id")))
-            history = scratch.keep(_unseen(history, stored).unionByName(_as_changes(stored)))
-        return state_steps(history) if self.ttl_ms is None else expiring_state_steps(history, scratch, self.ttl_ms)
+        scan = OrderedScan.plan(fresh, ["id"], CHANGE_ORDER, scratch)
+        stored = self.table.read(changes.sparkSession, before=version, matching=changes.select("id"))
+        restored = with_src_rank(_as_changes(scratch.keep(stored) if scan.cuts else stored))
+        history = _without_redeliveries(scan.without_mass_copies(fresh).unionByName(restored), scan)
+        if self.ttl_ms is None or version == SNAPSHOT_VERSION:
+            return merge_changes(history, scan)
+        return merge_expiring_changes(history, scan, scratch, self.ttl_ms)
 
     def save(self, steps: DataFrame, version: int) -> None:
         state = last_accepted(*new_fields(), F.col("src").alias("last_src"), F.col("arrival_ms").alias("accepted_ms"))
@@ -67,13 +70,13 @@ class OrderStates:
         return stored if now_ms is None else stored.where(F.col("accepted_ms") > now_ms - self.ttl_ms)
 
 
-def _unseen(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """Drop the changes that a feed has delivered in an earlier batch."""
-    marks = stored.select("id", F.col("hot_seq").alias("hot_mark"), F.col("cold_seq").alias("cold_mark"))
-    hot = HotKeys.find(changes, ["id"])
-    marked = hot.join(changes.distinct() if hot else changes, marks, spread_by=["seq"], how="left")
+def _without_redeliveries(history: DataFrame, scan: OrderedScan) -> DataFrame:
+    """Drop each change that does not move its order forward in its feed, in this batch or since an earlier one."""
+    marked = scan.step(
+        history, hot_mark=highest(F.col("hot_seq"), Frame.BEFORE), cold_mark=highest(F.col("cold_seq"), Frame.BEFORE)
+    )
     is_seen = F.coalesce(F.col("hot_seq") <= F.col("hot_mark"), F.col("cold_seq") <= F.col("cold_mark"), F.lit(False))
-    return marked.where(~is_seen).select(*changes.columns)
+    return marked.where(~is_seen).drop("hot_mark", "cold_mark")
 
 
 def _as_changes(stored: DataFrame) -> DataFrame:

@@ -56,12 +56,13 @@ class TimeoutMonitor:
         telling = batch.where(F.col("status").isin(PROCESSING, SUCCESS, FAILED))
         stored = self._watches.read(batch.sparkSession, before=batch_id, matching=telling.select("id"))
         restored = stored.withColumns({"arrival_ms": F.col("started_ms"), "status": F.lit(PROCESSING)})
-        rows = telling.unionByName(restored.select(*telling.columns, "is_settled"), allowMissingColumns=True)
-
         scan = OrderedScan.plan(telling, ["id"], ["seq"])
+        rows = scan.without_mass_copies(telling).unionByName(
+            restored.select(*telling.columns, "is_settled"), allowMissingColumns=True
+        )
         is_start = F.col("status") == PROCESSING
         candidate = F.struct("seq", F.col("arrival_ms").alias("started_ms"), "channel", "amount")
-        started = scan.last_step(rows.distinct() if scan.splits else rows, start=lowest(F.when(is_start, candidate)))
+        started = scan.last_step(rows, start=lowest(F.when(is_start, candidate)))
         deadline = F.col("start.started_ms") + self.timeout_ms
         settles = F.coalesce("is_settled", ~is_start & (F.col("arrival_ms") <= deadline))
         watches = (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.times import MINUTE_MS, step_number
-from tallyline.operators.joins import join_on
+from tallyline.operators.joins import select_by_keys
 from tallyline.operators.orders import sales
 from tallyline.operators.timeline import asof_join
 from tallyline.sinks.tables import KeyedTable
@@ -65,17 +65,18 @@ class PaymentMatcher:
 
     def _near(self, stored: DataFrame, stored_time: str, new: DataFrame, new_time: str, direction: int) -> DataFrame:
         """The stored rows of a new row's buyer in its slot of one waiting time, or in the next in a direction."""
-        keys = [*_BUYER, "slot"]
         slot = step_number(F.col(new_time), self.max_wait_ms)
-        wanted = new.select(*_BUYER, F.explode(F.array(slot, slot + direction)).alias("slot")).distinct()
+        wanted = new.select(*_BUYER, F.explode(F.array(slot, slot + direction)).alias("slot"))
         slotted = stored.withColumn("slot", step_number(F.col(stored_time), self.max_wait_ms))
-        return join_on(slotted, wanted, keys, "semi").drop("slot")
+        return select_by_keys(slotted, wanted).drop("slot")
 
     def _first_payments(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
         paired = asof_join(orders, payments, _BUYER, ("ts", "order_seq"), ("event_time", "pay_seq"), forward=True)
         wait = F.try_subtract("match.event_time", "ts")
         in_time = wait <= self.max_wait_ms
-        return paired.withColumns({"pay_seq": F.when(in_time, F.col("match.pay_seq")), "wait_ms": F.when(in_time, wait)})
+        return paired.withColumns(
+            {"pay_seq": F.when(in_time, F.col("match.pay_seq")), "wait_ms": F.when(in_time, wait)}
+        )
 
 
 def order_payment_match_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -65,7 +65,7 @@ class PaymentSessions:
         stretches = singles.groupBy("user_id").agg(
             (F.min("first_time") - self.gap_ms).alias("from_ms"), (F.max("last_time") + self.gap_ms).alias("to_ms")
         )
-        stored = self._table.read(singles.sparkSession, before=batch_id)
+        stored = self._table.read(singles.sparkSession, before=batch_id, matching=singles.select("user_id"))
         overlaps = (F.col("last_time") >= F.col("from_ms")) & (F.col("first_time") <= F.col("to_ms"))
         return join_on(stored, stretches, ["user_id"]).where(overlaps).select(*stored.columns)
 
