@@ -58,7 +58,8 @@ class Replay:
 
 def in_pieces(data_dir, tables, pieces):
     """``(table, row)`` pairs in ``seq`` order. Where rows have copies, each cut falls between two of them."""
-    rows = sorted(((name, row) for name in tables for row in read_rows(data_dir, name)), key=lambda pair: pair[1]["seq"])
+    rows = [(name, row) for name in tables for row in read_rows(data_dir, name)]
+    rows.sort(key=lambda pair: pair[1]["seq"])
     cuts = [0]
     for piece in range(1, pieces):
         even = len(rows) * piece // pieces

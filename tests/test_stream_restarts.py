@@ -114,7 +114,8 @@ def test_order_state(spark, replay, awkward_dir):
         return order_state.start(spark, order_sources(replay, awkward_dir), replay.output, replay.run)
 
     replay.through(start, awkward_dir, *FEEDS)
-    assert_matches_sql(order_state.OrderStates(replay.output).current(spark), awkward_dir, sql.ORDER_STATE_UPSERT_STREAM)
+    orders = order_state.OrderStates(replay.output).current(spark)
+    assert_matches_sql(orders, awkward_dir, sql.ORDER_STATE_UPSERT_STREAM)
 
 
 def test_topic_landing(spark, replay, sample_dir):
@@ -147,7 +148,8 @@ def test_shared_ip_alerts(spark, replay, awkward_dir):
         return shared_ip_alerts.start(spark, replay.stream("pay_events"), replay.output, replay.run)
 
     replay.through(start, awkward_dir, "pay_events")
-    assert_matches_sql(shared_ip_alerts.alert_table(replay.output).read(spark), awkward_dir, sql.SHARED_IP_ALERTS_STREAM)
+    alerts = shared_ip_alerts.alert_table(replay.output).read(spark)
+    assert_matches_sql(alerts, awkward_dir, sql.SHARED_IP_ALERTS_STREAM)
 
 
 def test_payment_sessions(spark, replay, awkward_dir):
@@ -164,7 +166,8 @@ def test_payment_matching(spark, replay, awkward_dir):
         return PaymentMatcher(replay.output, replay.run).start(spark, orders, payments)
 
     replay.through(start, awkward_dir, "order_events", "pay_events")
-    assert_matches_sql(PaymentMatcher(replay.output, replay.run).read(spark), awkward_dir, sql.ORDER_PAYMENT_MATCH_STREAM)
+    matches = PaymentMatcher(replay.output, replay.run).read(spark)
+    assert_matches_sql(matches, awkward_dir, sql.ORDER_PAYMENT_MATCH_STREAM)
 
 
 def test_order_timeouts(spark, replay, awkward_dir):
