@@ -1,9 +1,10 @@
-"""The command line: ``list`` the jobs, ``run`` one on stored tables, or keep a ``stream`` job running."""
+"""The command line: list the jobs, run one on stored tables, or keep a streaming job running."""
 
 from __future__ import annotations
 
 import ast
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.catalog import JOBS
 from tallyline.operators.changelog import union_sources
+from tallyline.plans.compaction import compact_export
 from tallyline.schemas import COLD, HOT, ORDER_EVENTS, PAY_EVENTS
 from tallyline.session import create_session
 from tallyline.sinks.key_value import store_at
@@ -147,6 +149,8 @@ _STREAMS: dict[object, tuple[str, Callable[[_Launch], StreamingQuery]]] = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyline").setLevel(logging.INFO)
     args.command(args)
 
 
@@ -178,6 +182,10 @@ def _run_stream(args: Namespace) -> None:
     args.start(_Launch(_session(), args)).awaitTermination()
 
 
+def _compact(args: Namespace) -> None:
+    compact_export(_session(), args.export, args.output)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyline", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -191,6 +199,11 @@ def _parser() -> ArgumentParser:
     run.add_argument("--save", help="publish the job's result as a table there, instead of showing its first rows")
     run.add_argument("--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="job parameter")
 
+    compact = commands.add_parser("compact", help="turn the order export's text files into a typed table")
+    compact.set_defaults(command=_compact)
+    compact.add_argument("--export", required=True, help="output folder of the order_export job")
+    compact.add_argument("--output", required=True, help="folder of the table")
+
     streams = commands.add_parser("stream", help="run a streaming job").add_subparsers(required=True, metavar="JOB")
     for module, (required, start) in _STREAMS.items():
         stream = streams.add_parser(module.__name__.rpartition(".")[2], help=_summary(module))

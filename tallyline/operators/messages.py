@@ -105,17 +105,22 @@ def valid_records(decoded: DataFrame) -> DataFrame:
 
 
 def rejects(decoded: DataFrame, message_format: MessageFormat) -> DataFrame:
-    """The invalid messages, payload intact, each with the first ``reason`` that applies."""
+    """The invalid messages, payload intact, each with its ``reason``."""
+    return decoded.where(~F.col("is_valid")).select(
+        F.lit(message_format.topic).alias("topic"), "seq", reject_reason(message_format).alias("reason"), "payload"
+    )
+
+
+def reject_reason(message_format: MessageFormat) -> Column:
+    """The first thing that is wrong with an invalid message's payload."""
     payload = F.col("payload")
     unknown_fields = F.array_except(F.json_object_keys(payload), F.lit(message_format.wire_names))
-    reason = (
+    return (
         F.when(payload.isNull() | (F.btrim(payload, F.lit(" \t\r\n")) == ""), "empty")
         .when(~json_text.is_json_object(payload), "malformed")
         .when(F.size(unknown_fields) > 0, "unknown_field")
         .otherwise("bad_value")
     )
-    invalid = decoded.where(~F.col("is_valid"))
-    return invalid.select(F.lit(message_format.topic).alias("topic"), "seq", reason.alias("reason"), "payload")
 
 
 def stop_on_rejects(rejected: DataFrame) -> None:

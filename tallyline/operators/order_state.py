@@ -118,11 +118,15 @@ def merge_expiring_changes(changes: DataFrame, scan: OrderedScan, scratch: Scrat
         steps = scratch.keep(_steps_under_guess(pending, scan, ttl_ms))
         mistakes = steps.where(F.col("expired") != F.col("_guess"))
         if mistakes.isEmpty():
-            return reduce(DataFrame.unionByName, settled, steps).drop("_guess", PIECE)
-        mistaken_orders = mistakes.select("id", F.lit(True).alias("_redo")).distinct()
+            return reduce(DataFrame.unionByName, settled, steps).drop("_guess")
+        mistaken_orders = scratch.keep(mistakes.select("id", F.lit(True).alias("_redo")).distinct())
         checked = scan.hot.join(steps, mistaken_orders, spread_by=["seq"], how="left")
         settled.append(checked.where(F.col("_redo").isNull()).drop("_redo"))
-        pending = checked.where("_redo").withColumn("_guess", F.col("expired")).select(*pending.columns)
+        pending = checked.where("_redo").withColumn("_guess", F.col("expired")).select(*pending.drop(PIECE).columns)
+        if scan.cuts:
+            # A split scan reads its rows several times, and the remaining orders rarely need splitting.
+            pending = scratch.keep(pending)
+            scan = OrderedScan.plan(pending, ["id"], CHANGE_ORDER, scratch)
 
 
 def _expires(last_accepted_ms: Column, ttl_ms: int) -> Column:
@@ -138,4 +142,4 @@ def _steps_under_guess(changes: DataFrame, scan: OrderedScan, ttl_ms: int) -> Da
         "idle_ms": F.col("arrival_ms") - F.col("_held.arrival_ms"),
         "idle_status": F.col("_held.new_status"),
     }
-    return scan.step(steps, _held=held).withColumns(findings).drop("_life", "_held")
+    return scan.last_step(steps, _held=held).withColumns(findings).drop("_life", "_held")

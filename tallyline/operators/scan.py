@@ -151,10 +151,14 @@ class OrderedScan:
         position = F.array(key_hash(self.hot.keys), *[F.col(name).cast("bigint") for name in self.order])
         strides = constant([2**power for power in reversed(range(len(self.cuts).bit_length()))], "array<int>")
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
+        def search(target: Column) -> Column:
+            def advance(passed: Column, stride: Column) -> Column:
+                return F.when(F.get(cuts, passed + stride - 1) <= target, passed + stride).otherwise(passed)
 
-        return F.when(self.hot.holds_row(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+            return F.aggregate(strides, F.lit(0), advance)
+
+        # Passing the position through ``transform`` computes it once instead of at every stride.
+        return F.when(self.hot.holds_row(), F.transform(F.array(position), search)[0]).otherwise(0)
 
     def _carried(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """Per piece of a hot key, each measure over the pieces on the side that its frame looks at."""

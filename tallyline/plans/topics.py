@@ -1,4 +1,4 @@
-"""Jobs on the raw topics and the exported text: decoding, quarantine, monitoring, publishing, compaction."""
+"""Jobs on the raw topics: decoding, quarantine, monitoring and publishing."""
 
 from __future__ import annotations
 
@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 from tallyline.functions.times import utc_date
 from tallyline.operators import messages
 from tallyline.operators.messages import ORDERS, PAYMENTS, MessageFormat
-from tallyline.operators.orders import export_lines, parse_export_lines
 from tallyline.sinks.tables import publish
-from tallyline.sinks.text_files import RollingTextFiles
 from tallyline.sinks.topics import keyed_messages, publish_messages
 from tallyline.sources.tables import read_table
-from tallyline.sources.topics import FolderTopic, topic_at
-from tallyline.streaming.order_export import export_files
-from tallyline.workspace import cached, output_folder
+from tallyline.sources.topics import topic_at
+from tallyline.workspace import output_folder
 
 _TOPIC_TABLES = {ORDERS: "order_messages", PAYMENTS: "pay_messages"}
 
@@ -40,14 +37,20 @@ def payment_json_parse(
 def _parse_topic(
     spark: SparkSession, data_dir: str, message_format: MessageFormat, folder: str, stop_on_invalid: bool
 ) -> DataFrame:
+    """One pass writes both: the records as the partition ``outcome=valid``, the rest as ``outcome=quarantined``."""
     raw = read_table(spark, data_dir, _TOPIC_TABLES[message_format]).select("seq", "payload")
-    with cached(messages.decode(raw, message_format)) as decoded:
-        rejected = messages.rejects(decoded, message_format)
-        if stop_on_invalid:
-            messages.stop_on_rejects(rejected)
-        else:
-            publish(rejected, f"{folder}/quarantine")
-        return publish(messages.valid_records(decoded), f"{folder}/records")
+    decoded = messages.decode(raw, message_format)
+    if stop_on_invalid:
+        messages.stop_on_rejects(messages.rejects(decoded, message_format))
+    sorted_out = decoded.select(
+        "seq",
+        *message_format.columns,
+        F.when(~F.col("is_valid"), messages.reject_reason(message_format)).alias("reason"),
+        "payload",
+        F.when(F.col("is_valid"), "valid").otherwise("quarantined").alias("outcome"),
+    )
+    stored = publish(sorted_out, folder, partition_by=["outcome"])
+    return stored.where(F.col("outcome") == "valid").select("seq", *message_format.columns)
 
 
 def _over_both_topics(
@@ -63,7 +66,8 @@ def _over_both_topics(
 def message_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set aside every invalid message of both topics with its reason, for producers to repair and resend."""
     rejected = _over_both_topics(spark, data_dir, lambda raw, kind: messages.rejects(messages.decode(raw, kind), kind))
-    return publish(rejected, output_folder(spark, "quarantine", output), partition_by=["topic"])
+    in_few_files = rejected.hint("rebalance")
+    return publish(in_few_files, output_folder(spark, "quarantine", output), partition_by=["topic"])
 
 
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,23 +111,5 @@ def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_publish_job(spark: SparkSession, data_dir: str, output: str | None = None, partitions: int = 4) -> DataFrame:
     """Publish the order table as JSON messages keyed by user, to a ``kafka://`` topic or a folder."""
     topic = topic_at(output_folder(spark, ORDERS.topic, output))
-    published = keyed_messages(read_table(spark, data_dir, "order_events"), ORDERS, "user_id", partitions)
-    publish_messages(published, topic)
-    if isinstance(topic, FolderTopic):
-        published = topic.read(spark)
-    return published.select("seq", "partition_no", "msg_key", "payload")
-
-
-def compact_export(spark: SparkSession, files: RollingTextFiles, table: str) -> DataFrame:
-    """Turn the finished files of an order export into a typed table of few files per order date."""
-    orders = parse_export_lines(files.read(spark)).withColumn("order_date", utc_date(F.col("ts")))
-    return publish(orders, table, partition_by=["order_date"])
-
-
-def export_file_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the order table as one text line per order, then compact those files into a typed table."""
-    folder = output_folder(spark, "export_compaction", output)
-    orders = read_table(spark, data_dir, "order_events").withColumn("province", F.translate("province", "\r\n", "  "))
-    files = export_files(folder)
-    files.write(export_lines(orders), batch_id=0)
-    return compact_export(spark, files, f"{folder}/orders")
+    orders = keyed_messages(read_table(spark, data_dir, "order_events"), ORDERS, "user_id", partitions)
+    return publish_messages(orders, topic).select("seq", "partition_no", "msg_key", "payload")

@@ -36,9 +36,3 @@ SELECT topic, partition_no, arrival_date, count(*) AS messages,
        first(msg_key ORDER BY sent DESC, msg_key) AS top_key, max(sent) AS top_key_messages
 FROM counted GROUP BY ALL
 """
-
-EXPORT_FILE_COMPACTION = rf"""
-SELECT nullif(regexp_replace(province, '[\r\n]', ' ', 'g'), 'null') AS province, amount, ts,
-       {date_of("ts")} AS order_date
-FROM order_events
-"""

@@ -38,9 +38,7 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     """
     spark = rows.sparkSession
     target = Folder(spark, next_version_path(spark, path))
-    # Rebalancing merges small partitions into few files and still splits a large one over many tasks.
-    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-    target.create_once(arranged.write.partitionBy(*partition_by).parquet)
+    target.create_once(rows.write.partitionBy(*partition_by).parquet)
     return spark.read.schema(rows.schema).parquet(target.path).select(*rows.columns)
 
 

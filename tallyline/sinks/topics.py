@@ -42,12 +42,12 @@ def keyed_messages(records: DataFrame, message_format: MessageFormat, key: str,
     )
 
 
-def publish_messages(messages: DataFrame, topic: Topic) -> None:
-    """Add messages to a topic so that consumers meet each key's messages in ``seq`` order."""
-    if isinstance(topic, KafkaTopic):
-        kafka_records(messages).write.format("kafka").options(**kafka_writer_options(topic)).save()
-    else:
-        _publish_to_folder(messages, topic)
+def publish_messages(messages: DataFrame, topic: Topic) -> DataFrame:
+    """Add messages to a topic so that consumers meet each key's messages in ``seq`` order, and return them."""
+    if isinstance(topic, FolderTopic):
+        return _publish_to_folder(messages, topic)
+    kafka_records(messages).write.format("kafka").options(**kafka_writer_options(topic)).save()
+    return messages
 
 
 def kafka_records(messages: DataFrame) -> DataFrame:
@@ -66,12 +66,13 @@ def kafka_writer_options(topic: KafkaTopic) -> dict[str, str]:
     return {"kafka.bootstrap.servers": topic.servers, "topic": topic.name, **KAFKA_PRODUCER, **topic.options}
 
 
-def _publish_to_folder(messages: DataFrame, topic: FolderTopic) -> None:
+def _publish_to_folder(messages: DataFrame, topic: FolderTopic) -> DataFrame:
     """Each task writes one range of ``seq``, and consumers see all of the files at once or none."""
     spark = messages.sparkSession
     segment_no = max(map(int, Folder(spark, topic.path).labels("segment")), default=0) + 1
     segment = Folder(spark, f"{topic.path}/segment={segment_no}")
     with_retries(lambda: segment.create_once(messages.orderBy("seq").write.parquet))
+    return FolderTopic(segment.path).read(spark)
 
 
 def with_retries(write: Callable[[], object], retries: int = WRITE_RETRIES) -> None:

@@ -12,7 +12,7 @@ from tallyline.schemas import MESSAGES
 from tallyline.sources.tables import stream_parquet, table_path
 
 KAFKA_SCHEME = "kafka://"
-MAX_KAFKA_PARTITIONS = 65_536
+MAX_TOPIC_PARTITIONS = 65_536
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ def stored_topic(data_dir: str, table: str) -> FolderTopic:
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Kafka records as messages. ``seq`` is unique in the topic and rises within each partition."""
     return records.select(
-        (F.col("offset") * MAX_KAFKA_PARTITIONS + F.col("partition") + 1).alias("seq"),
+        (F.col("offset") * MAX_TOPIC_PARTITIONS + F.col("partition") + 1).alias("seq"),
         F.col("partition").alias("partition_no"),
         F.unix_millis("timestamp").alias("arrival_ms"),
         F.col("key").cast("string").alias("msg_key"),

@@ -26,7 +26,7 @@ def start(
 ) -> StreamingQuery:
     """Report every key with at least ``hot_share`` of all keyed messages so far.
 
-    A sketch that tracks ``1 / error`` keys is off by at most ``error`` times the total, in any arrival
+    A sketch that tracks ``2 / error`` keys is off by at most ``error`` times the total, in any arrival
     order. So no key below ``hot_share - 2 * error`` is reported.
     """
     run.claim(spark, output)

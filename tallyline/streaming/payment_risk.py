@@ -7,6 +7,7 @@ That time is a maximum over all topic partitions, so a silent partition holds no
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from tallyline.sources.topics import Topic, stored_topic
 from tallyline.streaming.runtime import Handover, Run, advance_clock, drain_in
 from tallyline.workspace import cached, output_folder
 
+logger = logging.getLogger(__name__)
+
 _OPEN_WINDOWS = "user_id string, window_start bigint, pay_count bigint, cents double"
 
 
@@ -61,6 +64,7 @@ class RiskMonitor:
         payments = risk.name_unknown_users(valid_records(batch))
         earlier_high = self._handover.clock_after(spark, batch_id - 1)
         high = advance_clock(earlier_high, payments, "event_time")
+        logger.info("batch %d moves the highest event time from %s to %s", batch_id, earlier_high, high)
         watermark = F.try_subtract(F.lit(high).cast("bigint"), F.lit(self.delay_ms))
         is_closed = self.windows.is_closed(F.col("window_start"), watermark)
         still_open = self._handover.rows_after(spark, batch_id - 1, _OPEN_WINDOWS)

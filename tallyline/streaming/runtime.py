@@ -7,6 +7,7 @@ handler here can be repeated, which turns that guarantee into exactly-once resul
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from tallyline.session import scoped_settings, shuffle_partitions
 from tallyline.sinks.tables import AppendTable, empty_table
 from tallyline.workspace import cached
 
+logger = logging.getLogger(__name__)
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 # State on local disk instead of the heap, with only each batch's changes uploaded to the progress folder.
@@ -76,7 +79,8 @@ class Run:
 
         def handle_cached(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                batch.count()
+                row_count = batch.count()
+                logger.info("%s: batch %d has %d rows", self.progress, batch_id, row_count)
                 handle(batch, batch_id)
 
         return self.start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle_cached))
@@ -92,6 +96,7 @@ class Run:
             stop_on_rejects(rejected)
         elif not rejected.isEmpty():
             self.quarantine_table.append(rejected, batch_id)
+            logger.info("the invalid messages of batch %d are in %s", batch_id, self.quarantine_table.path)
 
 
 def drain_in(folder: str) -> Run:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.folders import Folder
 from tallyline.sinks.tables import read_if_present
-from tallyline.sources.topics import FolderTopic, Topic, stored_topic
+from tallyline.sources.topics import MAX_TOPIC_PARTITIONS, FolderTopic, Topic, stored_topic
 from tallyline.streaming.runtime import Run, drain_in
 from tallyline.workspace import output_folder
 
@@ -42,7 +42,8 @@ def _start_positions(spark: SparkSession, topic: FolderTopic, run: Run, attach_m
 
     saved = Folder(spark, f"{run.progress}/start_positions")
     saved.create_once(write)
-    return spark.read.schema("partition_no int, start_seq bigint").parquet(saved.path)
+    positions = spark.read.schema("partition_no int, start_seq bigint").parquet(saved.path)
+    return F.broadcast(positions) if positions.count() <= MAX_TOPIC_PARTITIONS else positions
 
 
 def topic_read_from_latest(

@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 
 from tallyline.cli import main
+from tallyline.plans.topics_sql import ORDER_JSON_PARSE
 from tallyline.sinks.tables import read_published
+from tests.support.compare import assert_matches_sql
 
 _ORDER_TABLES = (
     "--hot-snapshot {data}/hot_order.parquet --cold-snapshot {data}/cold_order.parquet --snapshot-ms 0 "
@@ -51,3 +53,15 @@ def test_stream_runs_a_batch(spark, empty_dir, tmp_path, command):
     arguments = command.format(data=empty_dir, out=tmp_path / "out").split()
     main(["stream", *arguments, "--progress", str(tmp_path / "progress"), "--drain"])
     assert Path(tmp_path, "progress", "checkpoint", "commits", "0").exists()
+
+
+def test_an_export_compacts_back_to_its_orders_and_again_to_the_same_table(spark, awkward_dir, tmp_path):
+    export, table = str(tmp_path / "export"), str(tmp_path / "table")
+    arguments = STREAM_COMMANDS[0].format(data=awkward_dir, out=export).split()
+    main(["stream", *arguments, "--progress", str(tmp_path / "progress"), "--drain"])
+    expected = f"""
+    SELECT nullif(province, 'null') AS province, amount, ts, epoch_ms(ts)::DATE AS order_date FROM ({ORDER_JSON_PARSE})
+    """
+    for _ in range(2):
+        main(["compact", "--export", export, "--output", table])
+        assert_matches_sql(read_published(spark, table), awkward_dir, expected)

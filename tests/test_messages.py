@@ -10,9 +10,9 @@ import pytest
 
 from tallyline.operators import messages
 from tallyline.operators.messages import ORDERS, InvalidMessageError
-from tallyline.plans import topics
+from tallyline.plans import topics, topics_sql
 from tallyline.sinks.tables import read_published
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows
 
 NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 
@@ -110,9 +110,12 @@ def test_field_types_are_those_of_each_fields_last_value(spark, payloads):
 
 def test_parsing_stores_records_and_rejects_side_by_side(spark, awkward_dir, tmp_path):
     topics.order_json_parse(spark, awkward_dir, str(tmp_path))
-    stored = [read_published(spark, f"{tmp_path}/{table}").select("seq") for table in ("records", "quarantine")]
+    stored = read_published(spark, str(tmp_path))
+    quarantined = stored.where(stored.outcome == "quarantined").select("seq", "reason", "payload")
+    expected = f"SELECT seq, reason, payload FROM ({topics_sql.MESSAGE_QUARANTINE}) WHERE topic = 'order_topic'"
+    assert_matches_sql(quarantined, awkward_dir, expected)
     everything = spark.read.parquet(f"{awkward_dir}/order_messages.parquet").select("seq")
-    assert_same_rows(stored[0].union(stored[1]).collect(), everything.collect())
+    assert_same_rows(stored.select("seq").collect(), everything.collect())
 
 
 def test_parsing_can_stop_on_an_invalid_message_before_writing(spark, awkward_dir, tmp_path):

@@ -22,7 +22,6 @@ from tests.support.tables import write_tables
     "name",
     [
         "message_quarantine",
-        "export_file_compaction",
         "risk_alert_history",
         "order_snapshot_load",
         "order_table_replicas",
