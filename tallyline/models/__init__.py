@@ -1 +1,4 @@
 """Models learned from orders and payments: fraud and failure scores, segments and forecasts."""
+
+# By default, models learn from what happened before this time and predict from it on: 2025-03-24 00:00 UTC.
+STORED_CUTOFF_MS = 1_742_774_400_000

@@ -7,9 +7,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Models learn from what happened before this time and score what happens from it on: 2025-03-24 00:00 UTC.
-STORED_CUTOFF_MS = 1_742_774_400_000
-
 _SCORE_STEPS = 10_000
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import HOUR_MS, WEEK_MS, step_number
-from tallyline.models.classifiers import STORED_CUTOFF_MS
+from tallyline.models import STORED_CUTOFF_MS
 from tallyline.operators.orders import sales
 from tallyline.operators.skew import constant
 from tallyline.sources.tables import read_table

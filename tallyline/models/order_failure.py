@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import HOUR_MS, step_number
-from tallyline.models import classifiers
+from tallyline.models import STORED_CUTOFF_MS, classifiers
 from tallyline.models.history import amount_size
 from tallyline.operators.scan import OrderedScan, lowest
 from tallyline.schemas import FAILED, PROCESSING, SUCCESS
@@ -67,7 +67,7 @@ def train(orders: DataFrame, model_path: str) -> None:
 
 
 def order_failure_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff_ms: int = classifiers.STORED_CUTOFF_MS
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff_ms: int = STORED_CUTOFF_MS
 ) -> DataFrame:
     """Learn from the orders that settled before the cutoff, and score all orders created later.
 

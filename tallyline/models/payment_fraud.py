@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import WEEK_MS
-from tallyline.models import classifiers
+from tallyline.models import STORED_CUTOFF_MS, classifiers
 from tallyline.models.history import amount_size, with_history
 from tallyline.operators.risk import fraud_labels
 from tallyline.sinks.tables import next_version_path, publish
@@ -72,7 +72,7 @@ def train(features: DataFrame, labels: DataFrame, model_path: str) -> None:
 
 
 def payment_fraud_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff_ms: int = classifiers.STORED_CUTOFF_MS
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff_ms: int = STORED_CUTOFF_MS
 ) -> DataFrame:
     """Learn from the verdicts on payments before the cutoff, and score all later payments.
 

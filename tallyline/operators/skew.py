@@ -19,9 +19,9 @@ from tallyline.operators.joins import join_on
 from tallyline.session import shuffle_partitions
 
 # A piece is the largest part of one key that a task is given: a fraction of a task's fair share.
-PIECES_PER_PARTITION = 4
-MAX_PIECES = 16_384
+PIECES_PER_PARTITION = 8
 MIN_PIECE_ROWS = 250
+MAX_PIECES = 16_384
 SAMPLES_PER_PIECE = 16
 
 SALT = "_salt"

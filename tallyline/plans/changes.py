@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.times import HOUR_MS, MINUTE_MS, elapsed_ms, floor_to, zone_free_time
 from tallyline.operators import changelog, replication
 from tallyline.operators.changelog import SNAPSHOT_SEQ, image_fields, union_sources
 from tallyline.operators.scan import Frame, OrderedScan, nearest, row_number
@@ -99,6 +100,32 @@ def change_feed_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return chained.select("src", "seq", "id", "op", problem.alias("problem")).dropna(subset="problem")
 
 
+def change_feed_lag_hourly(spark: SparkSession, data_dir: str, max_lag_ms: int = MINUTE_MS) -> DataFrame:
+    """How long each feed's changes took to arrive, per hour, to find stalls and resent stretches.
+
+    While a feed stalls, the other overtakes it and the ledger then skips its changes as stale.
+    """
+    arrived = zone_free_time(F.col("arrival_ms"))
+    stated = stored_order_sources(spark, data_dir).feeds.where(F.col("op").isin("c", "u"))
+    lags = stated.select(
+        "src",
+        "seq",
+        floor_to(F.col("arrival_ms"), HOUR_MS).alias("hour_start"),
+        elapsed_ms(F.col("new_row.update_time"), arrived).alias("lag_ms"),
+    )
+    return (
+        lags.dropna(subset="lag_ms")
+        .distinct()
+        .groupBy("src", "hour_start")
+        .agg(
+            F.count("*").alias("changes"),
+            F.count_if(F.col("lag_ms") > max_lag_ms).alias("delayed_changes"),
+            F.min("lag_ms").alias("lowest_lag_ms"),
+            F.max("lag_ms").alias("highest_lag_ms"),
+        )
+    )
+
+
 def archive_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that archiving lost, left in both tables or copied wrongly. The ledger trusts every move."""
     is_delete = F.col("op") == "d"

@@ -1,6 +1,6 @@
 """What the jobs in ``changes`` return, in DuckDB SQL."""
 
-from tallyline.plans.common_sql import CHANGES, ORDER_FIELDS
+from tallyline.plans.common_sql import CHANGES, ORDER_FIELDS, floor_to
 
 
 def _image(row: str) -> str:
@@ -52,6 +52,14 @@ FROM (SELECT *, lag(left_behind) OVER (PARTITION BY src, id ORDER BY seq) AS hel
 WHERE problem IS NOT NULL
 """
 
+CHANGE_FEED_LAG_HOURLY = f"""
+WITH {CHANGES}
+SELECT src, {floor_to("arrival_ms", 3600000)} AS hour_start, count(*) AS changes,
+       count(*) FILTER (lag_ms > 60000) AS delayed_changes, min(lag_ms) AS lowest_lag_ms, max(lag_ms) AS highest_lag_ms
+FROM (SELECT *, arrival_ms - epoch_ms(new_row.update_time) AS lag_ms FROM feeds WHERE op <> 'd')
+WHERE lag_ms IS NOT NULL GROUP BY ALL
+"""
+
 ARCHIVE_CONSISTENCY_AUDIT = f"""
 WITH {CHANGES}, {_LAST_CHANGES},
 copies AS (

@@ -11,6 +11,7 @@ from tallyline.functions.money import rounded_amount, sum_cents, to_cents
 from tallyline.operators import event_time
 from tallyline.operators.event_time import DELAY_MS, RISK_WINDOWS
 from tallyline.operators.risk import RULES, Rule
+from tallyline.operators.scan import Frame, highest, running
 from tallyline.sinks.tables import publish
 from tallyline.sources.tables import read_table
 from tallyline.workspace import output_folder
@@ -60,6 +61,37 @@ def late_payments(spark: SparkSession, data_dir: str, output: str | None = None,
     return publish(measured.where(F.col("windows_missed") > 0), output_folder(spark, "late_payments", output))
 
 
+def fast_clock_impact(spark: SparkSession, data_dir: str, delay_ms: int = DELAY_MS) -> DataFrame:
+    """Payments stamped ahead of their arrival, with the later payments that only their clock made late.
+
+    One fast clock moves the watermark for everyone. A payment is blamed on the one that set its
+    watermark if it misses more windows than it would with all times capped at their arrival.
+    """
+    time, arrival = F.col("event_time"), F.col("arrival_ms")
+    stamp = F.struct("event_time", (-F.col("seq")).alias("earliest"), "seq", "user_id", "arrival_ms")
+    traced = running(
+        _payments(spark, data_dir),
+        [],
+        ["seq"],
+        leader=highest(stamp, Frame.BEFORE),
+        capped=highest(F.least(time, arrival), Frame.BEFORE),
+    )
+    missed = RISK_WINDOWS.missed(time, F.col("leader.event_time") - delay_ms)
+    missed_anyway = RISK_WINDOWS.missed(time, F.col("capped") - delay_ms)
+    own = F.when(time > arrival, F.struct(stamp.alias("cause"), F.lit(None).cast("double").alias("amount")))
+    blamed = F.when(missed > missed_anyway, F.struct(F.col("leader").alias("cause"), "amount"))
+    ahead_ms = (F.col("cause.event_time") - F.col("cause.arrival_ms")).alias("ahead_ms")
+    return (
+        traced.select(F.inline(F.array(own, blamed)))
+        .dropna(subset="cause")
+        .groupBy("cause.seq", "cause.user_id", ahead_ms)
+        .agg(
+            F.count("amount").alias("payments_made_late"),
+            rounded_amount(F.coalesce(sum_cents(), F.lit(0))).alias("amount_made_late"),
+        )
+    )
+
+
 def late_alert_compensation(spark: SparkSession, data_dir: str, delay_ms: int = DELAY_MS) -> DataFrame:
     """The alerts to raise, amend or retract once late payments are counted."""
     assigned = event_time.assign_windows(event_time.with_watermark(_payments(spark, data_dir), delay_ms))

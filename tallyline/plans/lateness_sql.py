@@ -34,6 +34,25 @@ SELECT seq, user_id, amount, event_time, watermark - event_time AS late_ms, coun
 FROM assigned WHERE missed GROUP BY ALL
 """
 
+FAST_CLOCK_IMPACT = f"""
+WITH {PAYMENT_WINDOWS},
+capped AS (
+    SELECT seq, max(least(event_time, arrival_ms)) OVER earlier - 5000 AS fair_watermark
+    FROM pay_events WINDOW earlier AS (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+wronged AS (
+    SELECT DISTINCT seq, amount, watermark FROM assigned JOIN capped USING (seq)
+    WHERE missed AND window_end > fair_watermark
+),
+ahead AS (
+    SELECT * EXCLUDE (amount), seq = min(seq) OVER (PARTITION BY event_time) AS is_first
+    FROM pay_events QUALIFY event_time > arrival_ms
+)
+SELECT ahead.seq, user_id, event_time - arrival_ms AS ahead_ms, count(amount) AS payments_made_late,
+       {cent_sum()} AS amount_made_late
+FROM ahead LEFT JOIN wronged ON is_first AND event_time = watermark + 5000 GROUP BY ALL
+"""
+
 LATE_ALERT_COMPENSATION = f"""
 WITH {PAYMENT_WINDOWS},
 measures AS (

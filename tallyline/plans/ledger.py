@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from tallyline.operators.changelog import SNAPSHOT_SEQ, order_histories
 from tallyline.operators.ledger import MONEY_TOTAL
 from tallyline.operators.order_state import STATE_TTL_MS, expiring_state_steps, is_accepted, merge_changes, state_steps
 from tallyline.operators.scan import Frame, nearest
+from tallyline.operators.skew import spread_join
 from tallyline.schemas import SUCCESS
 from tallyline.sinks.tables import publish, replace_partitions
 from tallyline.sources.order_tables import stored_changes
@@ -37,6 +41,22 @@ def channel_totals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.channel_totals(_bookings(spark, data_dir))
 
 
+def ledger_expiry_drift(spark: SparkSession, data_dir: str, ttl_ms: int = STATE_TTL_MS) -> DataFrame:
+    """By how much the live job's channel totals exceed the true ones because it forgets idle orders.
+
+    Only an order that expired can be booked differently, so only those orders are merged a second time.
+    """
+    changes, scratch = stored_changes(spark, data_dir), Scratch(spark)
+    steps = expiring_state_steps(changes, scratch, ttl_ms)
+    forgotten = scratch.keep(steps.where("expired").select("id").distinct())
+    live_steps = scratch.keep(spread_join(steps, forgotten, ["id"], spread_by=["seq"]))
+    true_bookings = ledger.bookings(state_steps(live_steps.select(*changes.columns)))
+    reversed_bookings = true_bookings.withColumns({delta: -F.col(delta) for delta in ledger.DELTAS})
+    drift = ledger.channel_totals(ledger.bookings(live_steps).unionByName(reversed_bookings))
+    excess = [F.col(name).alias(f"excess_{name.removeprefix('total_')}") for name in ledger.TOTALS]
+    return drift.where(reduce(or_, [F.col(name) != 0 for name in ledger.TOTALS])).select("channel", *excess)
+
+
 def running_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel's full totals after every booking."""
     return ledger.running_totals(materialize(_bookings(spark, data_dir).drop("arrival_ms")))

@@ -8,6 +8,16 @@ LIVE_CHANNEL_DELTAS = f"WITH RECURSIVE {EXPIRING_LEDGER} SELECT * EXCLUDE (arriv
 
 CHANNEL_TOTALS_BACKFILL = f"WITH {LEDGER} SELECT channel, {channel_totals()} FROM bookings GROUP BY channel"
 
+LEDGER_EXPIRY_DRIFT = f"""
+SELECT channel, sum(sign * amount_delta)::DECIMAL(38, 2) AS excess_amount,
+       coalesce(sum(sign * success_count_delta), 0)::BIGINT AS excess_success_count,
+       coalesce(sum(sign * latency_delta), 0)::BIGINT AS excess_latency_ms,
+       coalesce(sum(sign * latency_count_delta), 0)::BIGINT AS excess_latency_count
+FROM (SELECT *, 1 AS sign FROM ({LIVE_CHANNEL_DELTAS}) UNION ALL SELECT *, -1 FROM ({CHANNEL_DELTAS}))
+GROUP BY channel
+HAVING excess_amount <> 0 OR excess_success_count <> 0 OR excess_latency_ms <> 0 OR excess_latency_count <> 0
+"""
+
 RUNNING_CHANNEL_TOTALS = f"""
 WITH {LEDGER}
 SELECT src, seq, id, channel, {channel_totals("OVER so_far")}

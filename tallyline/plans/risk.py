@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.money import rounded_amount
+from tallyline.functions.money import rounded_amount, to_cents
 from tallyline.functions.text import ascii_upper
 from tallyline.functions.times import MINUTE_MS, utc_date
 from tallyline.operators import event_time, risk
@@ -51,6 +51,26 @@ def amount_alerts(spark: SparkSession, data_dir: str, limit: int = 5000) -> Data
     return risk.raise_alerts(_window_totals(spark, data_dir), [risk.amount_rule(limit)]).drop("rule_no")
 
 
+def resent_payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The false alerts: those that are raised only because a payment was delivered more than once."""
+    deliveries = _payments(spark, data_dir).groupBy("user_id", "amount", "ip", "country", "event_time").count()
+    cents = to_cents(F.col("amount"))
+    totals = (
+        event_time.assign_windows(deliveries)
+        .groupBy("user_id", "window_start")
+        .agg(
+            F.sum("count").alias("pay_count"),
+            rounded_amount(F.sum(cents * F.col("count"))).alias("amount_sum"),
+            F.count("*").alias("true_pay_count"),
+            rounded_amount(F.sum(cents)).alias("true_amount_sum"),
+        )
+    )
+    false_codes = [
+        F.when(rule.is_raised() & ~rule.is_raised_by(F.col(f"true_{rule.measure}")), rule.code) for rule in RULES
+    ]
+    return totals.withColumn("rule_code", F.explode(F.array(*false_codes))).dropna(subset="rule_code")
+
+
 def latest_alert_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alerted user's latest alert, which is the one that the store keeps."""
     totals = event_time.window_totals(risk.name_unknown_users(_payments(spark, data_dir)))

@@ -8,6 +8,18 @@ FREQUENCY_ALERTS = f"{RISK_ALERT_HISTORY} WHERE rule_code = 'RULE_1'"
 
 AMOUNT_ALERTS = f"{RISK_ALERT_HISTORY} WHERE rule_code = 'RULE_2'"
 
+_DISTINCT_PAYMENTS = "(SELECT DISTINCT ON (user_id, amount, ip, country, event_time) * FROM pay_events)"
+
+RESENT_PAYMENT_ALERTS = f"""
+WITH {PAYMENT_WINDOWS}, true_windows AS (WITH {payment_windows(_DISTINCT_PAYMENTS)} FROM windows)
+SELECT seen.user_id, seen.window_start, seen.pay_count, seen.amount_sum,
+       real.pay_count AS true_pay_count, real.amount_sum AS true_amount_sum,
+       unnest(if(seen.pay_count >= 3 AND real.pay_count < 3, ['RULE_1'], [])
+              || if(seen.amount_sum > 5000 AND real.amount_sum <= 5000, ['RULE_2'], [])) AS rule_code
+FROM windows AS seen JOIN true_windows AS real
+  ON seen.user_id IS NOT DISTINCT FROM real.user_id AND seen.window_start = real.window_start
+"""
+
 LATEST_ALERT_PER_USER = f"""
 WITH {payment_windows(named_users("pay_events"))}
 SELECT user_id, rule_code, rule_name, window_start, window_end, detail FROM latest_alerts

@@ -61,12 +61,15 @@ class RedisStore:
         connect, request_size = self.connect, self.commands_per_request
 
         def send_partition(partition: Iterator[Row]) -> None:
+            if not (request := list(islice(partition, request_size))):
+                return
             with closing(connect()) as client:
-                while request := list(islice(partition, request_size)):
+                while request:
                     batch = client.pipeline(transaction=False)
                     for row in request:
                         queue(batch, row)
                     batch.execute()
+                    request = list(islice(partition, request_size))
 
         rows.dropna().foreachPartition(send_partition)
 
@@ -85,15 +88,17 @@ class TableStore:
 
     def set_expiring(self, entries: DataFrame) -> None:
         stamped = entries.withColumn("written_ms", F.unix_millis(F.current_timestamp()))
-        self._expiring.merge_next(stamped.dropna(subset=["key", "value", "ttl_ms"]))
+        self._expiring.merge_next(stamped.dropna(subset=["key", "value", "ttl_ms"]), on_compaction=_unexpired)
 
     def hash_fields(self, spark: SparkSession) -> DataFrame:
         return self._hashes.read(spark)
 
     def live_entries(self, spark: SparkSession) -> DataFrame:
-        """The expiring entries that have not expired yet."""
-        expires_ms = F.try_add("written_ms", "ttl_ms")
-        return self._expiring.read(spark).where(expires_ms.isNull() | (expires_ms > F.unix_millis(F.now())))
+        return _unexpired(self._expiring.read(spark))
+
+
+def _unexpired(entries: DataFrame) -> DataFrame:
+    return entries.where(F.unix_millis(F.current_timestamp()) - F.col("written_ms") < F.col("ttl_ms"))
 
 
 def store_at(address: str) -> KeyValueStore:

@@ -140,10 +140,10 @@ class KeyedTable:
             self._compact(spark, version, on_compaction)
             self._remove_own_folders(below=parts[0][0])
 
-    def merge_next(self, rows: DataFrame, delete: Column | None = None) -> None:
+    def merge_next(self, rows: DataFrame, delete: Column | None = None, on_compaction: RowFilter | None = None) -> None:
         """Merge under the next free version, for changes that may safely be applied twice."""
         latest = self.version(rows.sparkSession)
-        self.merge(rows, 0 if latest is None else latest + 1, delete)
+        self.merge(rows, 0 if latest is None else latest + 1, delete, on_compaction)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make the rows the table's whole content."""

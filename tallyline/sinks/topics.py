@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyline.folders import Folder
 from tallyline.operators.messages import MessageFormat, encode
 from tallyline.sources.topics import FolderTopic, KafkaTopic, Topic
+from tallyline.workspace import Scratch
 
 logger = logging.getLogger(__name__)
 
@@ -46,15 +49,26 @@ def publish_messages(messages: DataFrame, topic: Topic) -> DataFrame:
     """Add messages to a topic so that consumers meet each key's messages in ``seq`` order, and return them."""
     if isinstance(topic, FolderTopic):
         return _publish_to_folder(messages, topic)
-    kafka_records(messages).write.format("kafka").options(**kafka_writer_options(topic)).save()
+    with Scratch(messages.sparkSession) as scratch:
+        for stretch in in_stretches(scratch.keep(messages.orderBy("seq"))):
+            _kafka_records(stretch).write.format("kafka").options(**kafka_writer_options(topic)).save()
     return messages
 
 
-def kafka_records(messages: DataFrame) -> DataFrame:
+def in_stretches(messages: DataFrame, stretch_rows: int = 10_000_000) -> Iterator[DataFrame]:
+    """Consecutive ranges of ``seq`` with about ``stretch_rows`` messages each."""
+    count = math.ceil(messages.count() / stretch_rows)
+    shares = [place / count for place in range(1, count)]
+    cuts = messages.agg(F.percentile_approx("seq", shares, 10 * count)).first()[0] if shares else []
+    for low, high in pairwise([-(2**63), *cuts, 2**63 - 1]):
+        yield messages.where((F.col("seq") > low) & (F.col("seq") <= high))
+
+
+def _kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as the connector's rows.
 
-    A Kafka partition is one sequential log, and only a single producer can fill it in order. The
-    parallelism of this last step is therefore the topic's number of partitions.
+    A Kafka partition is one sequential log, and only a single producer can fill it in order. Sending one
+    stretch at a time bounds what that task sorts, and what it sends again if it is lost.
     """
     ordered = messages.repartitionByRange("partition_no").sortWithinPartitions("partition_no", "seq")
     return ordered.select(

@@ -35,6 +35,9 @@ _ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A small batch is handled by few tasks, so that it does not leave one tiny file per state partition.
+_MIN_ROWS_PER_TASK = 20_000
+
 BatchHandler = Callable[[DataFrame, int], object]
 
 
@@ -81,7 +84,9 @@ class Run:
             with cached(batch):
                 row_count = batch.count()
                 logger.info("%s: batch %d has %d rows", self.progress, batch_id, row_count)
-                handle(batch, batch_id)
+                # Spark turns adaptive execution off for a stateful stream, but a handler runs batch queries.
+                with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                    handle(batch.coalesce(1 + row_count // _MIN_ROWS_PER_TASK), batch_id)
 
         return self.start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle_cached))
 

@@ -8,6 +8,7 @@ import json
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import pairwise
 
 START_MS = 1_740_960_000_000
 DAY_MS = 86_400_000
@@ -30,8 +31,8 @@ class _Generator:
         self.size = size
 
     def tables(self):
-        orders = [self.order(seq) for seq in self.seqs()]
-        payments = [self.payment(seq, orders) for seq in self.seqs()]
+        orders = self.with_resends([self.order(seq) for seq in self.seqs()])
+        payments = self.with_resends([self.payment(seq, orders) for seq in self.seqs()])
         tables = {
             "order_events": orders,
             "pay_events": payments,
@@ -50,6 +51,12 @@ class _Generator:
     def seqs(self):
         return sorted(self.rng.sample(range(1, 3 * self.size), self.size))
 
+    def with_resends(self, records):
+        """Some records repeat the one before them under their own seq."""
+        return records[:1] + [
+            self.sometimes(0.05, [{**before, "seq": record["seq"]}], record) for before, record in pairwise(records)
+        ]
+
     def sometimes(self, share, odd_values, usual):
         return self.rng.choice(odd_values) if self.rng.random() < share else usual
 

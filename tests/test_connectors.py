@@ -6,12 +6,13 @@ from decimal import Decimal
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyline.operators.messages import ORDERS
 from tallyline.schemas import CHANGE_FEED, MESSAGES, ORDER_TABLE
 from tallyline.sinks.tables import empty_table
-from tallyline.sinks.topics import kafka_records, kafka_writer_options, keyed_messages
+from tallyline.sinks.topics import in_stretches, kafka_writer_options, keyed_messages, publish_messages
 from tallyline.sources.order_tables import decode_envelopes, read_snapshot
 from tallyline.sources.tables import read_table
 from tallyline.sources.topics import FolderTopic, kafka_messages, topic_at
@@ -43,16 +44,30 @@ def test_kafka_records_become_messages_in_arrival_order(spark):
     assert [row.payload for row in ordered] == ["岚1/900", "岚2/0", "岚2/1"]
 
 
-def test_each_kafka_partition_is_written_by_one_task_in_order(spark, awkward_dir):
+def test_each_kafka_partition_is_written_by_one_task_in_order(spark, awkward_dir, monkeypatch):
+    rows = []
+
+    def record_instead_of_sending(writer):
+        rows.extend(writer._df.withColumn("task", F.spark_partition_id()).collect())
+
+    monkeypatch.setattr(DataFrameWriter, "save", record_instead_of_sending)
     messages = keyed_messages(read_table(spark, awkward_dir, "order_events"), ORDERS, "user_id", 4)
-    records = kafka_records(messages.withColumn("payload", F.col("seq"))).withColumn("task", F.spark_partition_id())
-    rows = records.collect()
+    publish_messages(messages.withColumn("payload", F.col("seq")), topic_at("kafka://a.example:9092/order_topic"))
+    assert len(rows) == messages.count()
     for partition in range(4):
         own = [row for row in rows if row.partition == partition]
         assert len({row.task for row in own}) == 1
         assert [row.value for row in own] == sorted(row.value for row in own)
 
 
+def test_stretches_cover_all_messages_in_order(spark, awkward_dir):
+    orders = read_table(spark, awkward_dir, "order_events")
+    stretches = [sorted(row.seq for row in stretch.collect()) for stretch in in_stretches(orders, stretch_rows=400)]
+    assert len(stretches) == 4 and max(map(len, stretches)) < 480
+    assert [seq for stretch in stretches for seq in stretch] == sorted(row.seq for row in orders.collect())
+    assert [stretch.count() for stretch in in_stretches(orders)] == [orders.count()]
+
+
 def envelope(op, before, after, file="binlog.000001", pos=4, row=0):
     source = {"file": file, "pos": pos, "row": row, "table": "hot_order"}
     return json.dumps({"op": op, "before": before, "after": after, "source": source, "ts_ms": 77})

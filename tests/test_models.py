@@ -6,8 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tallyline.models import STORED_CUTOFF_MS
 from tallyline.models.anomalies import payment_anomaly_scores
-from tallyline.models.classifiers import STORED_CUTOFF_MS
 from tallyline.models.forecast import province_order_forecast
 from tallyline.models.order_failure import order_failure_model
 from tallyline.models.payment_fraud import payment_fraud_model
