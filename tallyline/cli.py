@@ -66,7 +66,8 @@ class _Launch:
     def __init__(self, spark: SparkSession, args: Namespace):
         self.spark = spark
         self.args = args
-        self.run = Run(args.progress, args.drain, args.interval, args.quarantine, args.stop_on_invalid)
+        drain = args.drain or args.input_ended
+        self.run = Run(args.progress, drain, args.interval, args.quarantine, args.stop_on_invalid)
 
     def topic(self) -> Topic:
         return topic_at(self.args.source, self.args.kafka_options)
@@ -80,6 +81,9 @@ class _Launch:
     def feed(self, src: str) -> DataFrame:
         return stream_feed(self.spark, getattr(self.args, f"{src}_feed"), self.args.kafka_options)
 
+    def risk_monitor(self) -> payment_risk.RiskMonitor:
+        return payment_risk.RiskMonitor(self.topic(), store_at(self.args.store), self.run)
+
     def snapshot(self, src: str) -> DataFrame:
         return read_snapshot(self.spark, getattr(self.args, f"{src}_snapshot"), f"{src}_order", self.args.jdbc_options)
 
@@ -100,10 +104,7 @@ _STREAMS: dict[object, tuple[str, Callable[[_Launch], StreamingQuery]]] = {
         "source store",
         lambda job: user_order_count.start(job.spark, job.topic(), store_at(job.args.store), job.run),
     ),
-    payment_risk: (
-        "source store",
-        lambda job: payment_risk.RiskMonitor(job.topic(), store_at(job.args.store), job.run).start(job.spark),
-    ),
+    payment_risk: ("source store", lambda job: job.risk_monitor().start(job.spark)),
     channel_ledger: (
         f"{_BOTH_TABLES} output",
         lambda job: channel_ledger.ChannelLedger(labelled_output_at(job.args.output), job.run).start(
@@ -179,7 +180,10 @@ def _run_job(args: Namespace) -> None:
 
 
 def _run_stream(args: Namespace) -> None:
-    args.start(_Launch(_session(), args)).awaitTermination()
+    job = _Launch(_session(), args)
+    args.start(job).awaitTermination()
+    if args.input_ended:
+        job.risk_monitor().finish(job.spark)
 
 
 def _compact(args: Namespace) -> None:
@@ -207,10 +211,12 @@ def _parser() -> ArgumentParser:
     streams = commands.add_parser("stream", help="run a streaming job").add_subparsers(required=True, metavar="JOB")
     for module, (required, start) in _STREAMS.items():
         stream = streams.add_parser(module.__name__.rpartition(".")[2], help=_summary(module))
-        stream.set_defaults(command=_run_stream, start=start)
+        stream.set_defaults(command=_run_stream, start=start, input_ended=False)
         for name in required.split():
             stream.add_argument(f"--{name}", required=True, help=_ARGUMENT_HELP[name])
         _add_run_arguments(stream)
+        if module is payment_risk:
+            stream.add_argument("--input-ended", action="store_true", help="drain, then also judge the open windows")
     return parser
 
 

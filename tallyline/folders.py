@@ -31,6 +31,10 @@ class Folder:
         """The values of the subfolders named ``column=value``, sorted."""
         return [name.partition("=")[2] for name in self.names() if name.startswith(f"{column}=")]
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def holds(self, pattern: str) -> bool:
         """Whether any path below the folder matches a glob pattern."""
         return bool(self._file_system.globStatus(self._child(pattern)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.times import step_number
 from tallyline.operators.changelog import image_fields, known_operations
 from tallyline.schemas import FAILED, ORDER_FIELDS, ORDER_TABLE, SUCCESS
-from tallyline.sinks.tables import KeyedTable
+from tallyline.sinks.keyed_table import KeyedTable
 
 
 class BrokenKeyError(ValueError):

@@ -10,7 +10,8 @@ from tallyline.operators import changelog, replication
 from tallyline.operators.changelog import SNAPSHOT_SEQ, image_fields, union_sources
 from tallyline.operators.scan import Frame, OrderedScan, nearest, row_number
 from tallyline.schemas import COLD, HOT, ORDER_FIELDS
-from tallyline.sinks.tables import KeyedTable, publish
+from tallyline.sinks.keyed_table import KeyedTable
+from tallyline.sinks.tables import publish
 from tallyline.sources.order_tables import stored_order_sources
 from tallyline.sources.tables import read_table
 from tallyline.workspace import output_folder

@@ -13,7 +13,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.sinks.tables import KeyedTable
+from tallyline.sinks.keyed_table import KeyedTable
 
 REDIS_PORT = 6379
 PASSWORD_VARIABLE = "REDIS_PASSWORD"
@@ -88,7 +88,7 @@ class TableStore:
 
     def set_expiring(self, entries: DataFrame) -> None:
         stamped = entries.withColumn("written_ms", F.unix_millis(F.current_timestamp()))
-        self._expiring.merge_next(stamped.dropna(subset=["key", "value", "ttl_ms"]), on_compaction=_unexpired)
+        self._expiring.merge_next(stamped.dropna(subset=["key", "value", "ttl_ms"]), on_rewrite=_unexpired)
 
     def hash_fields(self, spark: SparkSession) -> DataFrame:
         return self._hashes.read(spark)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyline.functions.times import elapsed_ms
 from tallyline.operators.percentiles import approximate_percentiles
 from tallyline.schemas import PROCESSING, SUCCESS
-from tallyline.sinks.tables import KeyedTable
+from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.tables import stream_table
 from tallyline.streaming.runtime import Run, distinct_keys, drain_in
 from tallyline.workspace import output_folder

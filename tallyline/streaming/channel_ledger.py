@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyline.operators import ledger
 from tallyline.operators.order_state import STATE_TTL_MS
 from tallyline.schemas import ORDER_FIELDS
+from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sinks.labelled import LabelledOutput, LabelledTables
-from tallyline.sinks.tables import KeyedTable
 from tallyline.sources.order_tables import OrderSources, stored_order_sources
 from tallyline.streaming.order_state import STORED_SEQ, OrderStates, follow
 from tallyline.streaming.runtime import Run, concurrently, drain_in

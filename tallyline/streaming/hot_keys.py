@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyline.sinks.tables import KeyedTable
+from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.topics import Topic, stored_topic
 from tallyline.streaming.runtime import Run, drain_in
 from tallyline.workspace import output_folder

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyline.functions.money import from_cents
 from tallyline.functions.times import HOUR_MS, floor_to
 from tallyline.operators.orders import sales, totals_by
-from tallyline.sinks.tables import KeyedTable
+from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.tables import stream_table
 from tallyline.streaming.runtime import Run, drain_in
 from tallyline.workspace import output_folder

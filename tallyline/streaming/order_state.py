@@ -13,7 +13,7 @@ from tallyline.operators.changelog import CHANGE_ORDER, SNAPSHOT_SEQ, is_from_li
 from tallyline.operators.order_state import last_accepted, merge_changes, merge_expiring_changes, new_fields
 from tallyline.operators.scan import Frame, OrderedScan, highest
 from tallyline.schemas import HOT, ORDER_FIELDS, ORDER_TABLE
-from tallyline.sinks.tables import KeyedTable
+from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.order_tables import OrderSources, stored_order_sources
 from tallyline.streaming.runtime import Run, drain_in
 from tallyline.workspace import Scratch, cached, output_folder
@@ -34,7 +34,7 @@ class OrderStates:
     """
 
     def __init__(self, path: str, ttl_ms: int | None = None):
-        self.table = KeyedTable(path, _STATE, ["id"], cluster_by="id")
+        self.table = KeyedTable(path, _STATE, ["id"])
         self.ttl_ms = ttl_ms
 
     def current(self, spark: SparkSession) -> DataFrame:
@@ -62,7 +62,7 @@ class OrderStates:
             state.alias("state"), F.max("hot_seq").alias("hot_seq"), F.max("cold_seq").alias("cold_seq")
         )
         release = None if self.ttl_ms is None else lambda stored: self._unexpired(stored, steps)
-        self.table.merge(states.select("*", "state.*"), version, on_compaction=release)
+        self.table.merge(states.select("*", "state.*"), version, on_rewrite=release)
 
     def _unexpired(self, stored: DataFrame, steps: DataFrame) -> DataFrame:
         """Going by the batch's earliest arrival keeps one wild timestamp from releasing live orders."""

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyline.functions.times import MINUTE_MS
 from tallyline.operators.scan import OrderedScan, lowest
 from tallyline.schemas import FAILED, PROCESSING, SUCCESS
-from tallyline.sinks.tables import KeyedTable
+from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.tables import stream_table
 from tallyline.streaming.runtime import Handover, Run, advance_clock, drain_in
 from tallyline.workspace import cached, output_folder
@@ -41,14 +41,13 @@ class TimeoutMonitor:
         spark = batch.sparkSession
         earlier_ms = self._handover.clock_after(spark, batch_id - 1)
         now_ms = advance_clock(earlier_ms, batch, "arrival_ms")
-        was_due = (F.col("deadline_ms") < F.lit(earlier_ms)).eqNullSafe(True)
-        falls_due = (F.col("deadline_ms") < F.lit(now_ms)) & ~F.col("is_settled")
+        deadline = F.col("deadline_ms")
+        was_due = deadline < (-(2**63) if earlier_ms is None else earlier_ms)
         with cached(self._updated_watches(batch, batch_id)) as updated:
             self._watches.merge(updated, batch_id)
-            timed_out = self._watches.read(spark, before=batch_id + 1).where(falls_due)
-            if earlier_ms is not None:
-                timed_out = timed_out.where(F.col("deadline_ms") >= earlier_ms)
-            self.alerts.merge(timed_out.unionByName(updated.where(was_due)), batch_id, delete=F.col("is_settled"))
+            falling_due = self._watches.read(spark, before=batch_id + 1, where=~was_due & (deadline < F.lit(now_ms)))
+            changed = falling_due.where(~F.col("is_settled")).unionByName(updated.where(was_due))
+            self.alerts.merge(changed, batch_id, delete=F.col("is_settled"))
         self._handover.save(spark, batch_id, now_ms)
 
     def _updated_watches(self, batch: DataFrame, batch_id: int) -> DataFrame:

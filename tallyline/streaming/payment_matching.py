@@ -7,15 +7,18 @@ user with a standard price; an as-of join over stored orders and payments is not
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyline.functions.times import MINUTE_MS, step_number
+from tallyline.functions.times import DAY_MS, MINUTE_MS, step_number
 from tallyline.operators.joins import select_by_keys
 from tallyline.operators.orders import sales
 from tallyline.operators.timeline import asof_join
-from tallyline.sinks.tables import KeyedTable
+from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.tables import stream_table
 from tallyline.streaming.runtime import Run, bundle, concurrently, drain_in, part_of
 from tallyline.workspace import Scratch, output_folder
@@ -23,6 +26,7 @@ from tallyline.workspace import Scratch, output_folder
 _PAYMENTS = "pay_seq bigint, user_id string, amount double, event_time bigint"
 _MATCHES = "order_seq bigint, user_id string, amount double, ts bigint, pay_seq bigint, wait_ms bigint"
 _BUYER = ["user_id", "amount"]
+_MAX_FILTER_DAYS = 32
 
 
 class PaymentMatcher:
@@ -51,11 +55,9 @@ class PaymentMatcher:
         payments = new_payments
         with Scratch(spark) as scratch:
             if batch_id > 0:
-                old_orders = self._matches.read(spark, before=batch_id).select(*orders.columns)
-                reopened = self._near(old_orders, "ts", new_payments, "event_time", direction=-1)
-                orders = orders.unionByName(scratch.keep(reopened))
-                old_payments = self._payments.read(spark, before=batch_id)
-                candidates = self._near(old_payments, "event_time", orders, "ts", direction=1)
+                reopened = self._stored_near(self._matches, batch_id, new_payments, "event_time", direction=-1)
+                orders = orders.unionByName(scratch.keep(reopened.select(*orders.columns)))
+                candidates = self._stored_near(self._payments, batch_id, orders, "ts", direction=1)
                 payments = payments.unionByName(scratch.keep(candidates))
             concurrently(
                 spark,
@@ -63,11 +65,14 @@ class PaymentMatcher:
                 lambda: self._payments.merge(new_payments, batch_id),
             )
 
-    def _near(self, stored: DataFrame, stored_time: str, new: DataFrame, new_time: str, direction: int) -> DataFrame:
+    def _stored_near(self, table: KeyedTable, batch_id: int, new: DataFrame, time: str, direction: int) -> DataFrame:
         """The stored rows of a new row's buyer in its slot of one waiting time, or in the next in a direction."""
-        slot = step_number(F.col(new_time), self.max_wait_ms)
+        stored_time = F.col(table.cluster_by)
+        nearby = _on_days_of(new, time, stored_time, self.max_wait_ms)
+        stored = table.read(new.sparkSession, before=batch_id, where=nearby)
+        slot = step_number(F.col(time), self.max_wait_ms)
         wanted = new.select(*_BUYER, F.explode(F.array(slot, slot + direction)).alias("slot"))
-        slotted = stored.withColumn("slot", step_number(F.col(stored_time), self.max_wait_ms))
+        slotted = stored.withColumn("slot", step_number(stored_time, self.max_wait_ms))
         return select_by_keys(slotted, wanted).drop("slot")
 
     def _first_payments(self, orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -79,6 +84,15 @@ class PaymentMatcher:
         )
 
 
+def _on_days_of(rows: DataFrame, time: str, stored_time: Column, margin_ms: int) -> Column | None:
+    """A filter that lets a scan skip the files of all other days; None if the rows span too many for one."""
+    days = rows.select(step_number(F.col(time), DAY_MS)).distinct().head(_MAX_FILTER_DAYS + 1)
+    if len(days) > _MAX_FILTER_DAYS:
+        return None
+    ranges = [stored_time.between(day * DAY_MS - margin_ms, (day + 1) * DAY_MS + margin_ms) for (day,) in days]
+    return reduce(or_, ranges, F.lit(False))
+
+
 def order_payment_match_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the stored orders and payments through the matcher, and return each order with its payment."""
     folder = output_folder(spark, "payment_matching", output)

@@ -15,7 +15,7 @@ from tallyline.functions.money import rounded_amount, to_cents
 from tallyline.functions.times import MINUTE_MS, floor_to
 from tallyline.operators.joins import join_on
 from tallyline.operators.timeline import merge_intervals
-from tallyline.sinks.tables import KeyedTable
+from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.tables import stream_table
 from tallyline.streaming.runtime import Run, drain_in
 from tallyline.workspace import Scratch, output_folder
@@ -29,7 +29,7 @@ class PaymentSessions:
 
     def __init__(self, output: str, run: Run, gap_ms: int = MINUTE_MS):
         self.run = run
-        self._table = KeyedTable(output, _SESSIONS, _KEY, cluster_by="last_time")
+        self._table = KeyedTable(output, _SESSIONS, _KEY)
         self.gap_ms = gap_ms
 
     def start(self, spark: SparkSession, payments: DataFrame) -> StreamingQuery:

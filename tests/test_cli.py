@@ -17,7 +17,7 @@ STREAM_COMMANDS = [
     "order_export --source {data}/order_messages.parquet --output {out}",
     "order_totals --source {data}/order_messages.parquet --user-output {out} --province-output {out}",
     "user_order_count --source {data}/order_messages.parquet --store {out}",
-    "payment_risk --source {data}/pay_messages.parquet --store {out}",
+    "payment_risk --source {data}/pay_messages.parquet --store {out} --input-ended",
     f"channel_ledger {_ORDER_TABLES} --output console",
     f"order_state {_ORDER_TABLES} --output {{out}}",
     "topic_landing --source {data}/order_messages.parquet --output {out}",

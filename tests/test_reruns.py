@@ -10,7 +10,7 @@ from tallyline.operators import replication
 from tallyline.operators.messages import ORDERS, decode, valid_records
 from tallyline.plans import changes_sql
 from tallyline.sinks.key_value import TableStore
-from tallyline.sinks.tables import KeyedTable
+from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.tables import read_table
 from tallyline.sources.topics import FolderTopic
 from tallyline.streaming import user_order_count

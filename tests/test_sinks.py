@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyline.folders import Folder
 from tallyline.sinks.key_value import RedisAddress, RedisStore, TableStore, store_at
+from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sinks.labelled import LabelledConsole, labelled_lines
-from tallyline.sinks.tables import KeyedTable, publish, read_published, replace_partitions
+from tallyline.sinks.tables import publish, read_published, replace_partitions
 from tallyline.sinks.text_files import RollingTextFiles
 from tallyline.sinks.topics import with_retries
 from tallyline.workspace import Scratch, shared_folder
@@ -36,10 +37,12 @@ def test_replacing_partitions_keeps_the_others(spark, tmp_path):
     assert_same_rows(stored.collect(), [("a", 1), ("b", 4), ("c", 5)])
 
 
-def test_keyed_table_follows_a_dictionary_through_compactions_and_replays(spark, tmp_path):
-    KeyedTable(str(tmp_path), PAIRS, ["key"]).merge(spark.createDataFrame([("kept", 0)], PAIRS), 0)
-    table, expected = KeyedTable(str(tmp_path), PAIRS, ["key"], cluster_by="value", compact_every=2), {"kept": 0}
-    for version in range(1, 8):
+@pytest.mark.parametrize("first_rows", [1, 3000], ids=["small table", "large table"])
+def test_keyed_table_follows_a_dictionary_through_compactions_and_replays(spark, tmp_path, first_rows):
+    expected = {f"k{number}": -number for number in range(first_rows)}
+    KeyedTable(str(tmp_path), PAIRS, ["key"]).merge(spark.createDataFrame(list(expected.items()), PAIRS), 0)
+    table = KeyedTable(str(tmp_path), PAIRS, ["key"], cluster_by="value", max_parts=2)
+    for version in range(1, 7):
         before = dict(expected)
         changes = {None: version, f"k{version}": version, f"k{version - 2}": None}
         for _ in range(2):
@@ -47,9 +50,11 @@ def test_keyed_table_follows_a_dictionary_through_compactions_and_replays(spark,
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert_same_rows(table.read(spark).collect(), expected.items())
         assert_same_rows(table.read(spark, before=version).collect(), before.items())
-    names = Folder(spark, str(tmp_path)).names()
-    assert "base=0" in names, "an earlier run's folder must stay"
-    assert "base=2" not in names and "delta=1" not in names
+    parts = Folder(spark, str(tmp_path)).labels("versions")
+    assert "0-0" in parts, "an earlier run's folder must stay"
+    assert "1-1" not in parts
+    was_rewritten = any(part.startswith("0-") for part in parts if part != "0-0")
+    assert was_rewritten == (first_rows == 1)
 
 
 def test_text_files_roll_by_size_and_hour_and_ignore_a_replay(spark, tmp_path):
@@ -144,3 +149,11 @@ def test_a_cluster_gets_no_machine_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_replacing_a_keyed_table_keeps_only_the_previous_content_beside_it(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), PAIRS, ["key"])
+    for version in (0, 1, 2, 2):
+        table.replace(spark.createDataFrame([(f"k{version}", version)], PAIRS), version)
+    assert_same_rows(table.read(spark).collect(), [("k2", 2)])
+    assert Folder(spark, str(tmp_path)).labels("versions") == ["0-1", "0-2"]

@@ -161,7 +161,7 @@ def test_an_unchanged_order_times_out_and_a_timely_outcome_withdraws_the_alert(s
 
 def test_expired_order_state_is_released(spark, tmp_path):
     states = OrderStates(str(tmp_path), ttl_ms=7 * DAY_MS)
-    states.table.compact_every = 2
+    states.table.max_parts = 2
     schema = f"src string, seq bigint, arrival_ms bigint, op_type string, id bigint, {ORDER_IMAGE}"
     for version, day in enumerate([0, 1, 7]):
         row = ("hot", version, day * DAY_MS, "INSERT", day, "app", Decimal(1), "SUCCESS", *[datetime(2025, 1, 1)] * 3)
