@@ -23,8 +23,9 @@ _ENVELOPE = (
     "source struct<file string, pos bigint, row bigint>"
 )
 
-# A log position is packed into one number: file number, then byte position, then row within the event.
-_POSITION_BITS, _ROW_BITS = 32, 12
+# A log position is one number: the file's number times this, plus the event's byte position, plus the row's
+# place in the event. Every row takes at least a byte, so that stays below the next event's position.
+_LOG_FILE_BYTES = 2**40
 
 
 @dataclass(frozen=True)
@@ -63,21 +64,21 @@ def stored_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_snapshot(
-    spark: SparkSession, address: str, table: str, jdbc_options: Mapping[str, str] | None = None, connections: int = 32
+    spark: SparkSession, address: str, table: str, jdbc_options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """An order table's rows, from the database at a ``jdbc:`` URL or else from Parquet at that path.
 
-    A database is read over several connections, each taking a range of ids. Credentials belong in
+    A database is read over ``numPartitions`` connections, each taking a range of ids. Credentials belong in
     ``jdbc_options``, which Spark redacts in plans and logs, and not in the URL.
     """
     if not address.startswith("jdbc:"):
         return spark.read.schema(ORDER_TABLE).parquet(address)
 
     def load(**options) -> DataFrame:
-        return spark.read.format("jdbc").options(url=address, **(jdbc_options or {}), **options).load()
+        return spark.read.format("jdbc").options(**{"url": address, **options, **(jdbc_options or {})}).load()
 
     low, high = load(query=f"SELECT MIN(id) AS low_id, MAX(id) AS high_id FROM {table}").first()
-    ranges = {"partitionColumn": "id", "lowerBound": low or 0, "upperBound": high or 0, "numPartitions": connections}
+    ranges = {"partitionColumn": "id", "lowerBound": low or 0, "upperBound": high or 0, "numPartitions": 32}
     rows = load(dbtable=table, customSchema=ORDER_TABLE, preferTimestampNTZ="true", fetchsize=10_000, **ranges)
     return rows.select("id", *ORDER_FIELD_TYPES)
 
@@ -102,7 +103,7 @@ def decode_envelopes(messages: DataFrame) -> DataFrame:
     parsed = F.from_json("payload", _ENVELOPE, {"mode": "FAILFAST"})
     envelopes = messages.where(F.col("payload").isNotNull()).select(F.inline(F.array(parsed)))
     file_no = F.substring_index("source.file", ".", -1).cast("bigint")
-    seq = (file_no * 2**_POSITION_BITS + F.col("source.pos")) * 2**_ROW_BITS + F.col("source.row")
+    seq = file_no * _LOG_FILE_BYTES + F.col("source.pos") + F.col("source.row")
     return envelopes.select(
         _required(seq, "log position").alias("seq"),
         _required(F.col("ts_ms"), "time").alias("arrival_ms"),

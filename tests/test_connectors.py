@@ -101,7 +101,8 @@ def test_a_database_snapshot_is_read_in_id_ranges_with_the_declared_schema():
     session = MagicMock()
     options = session.read.format.return_value.options
     options.return_value.load.return_value.first.return_value = (10, 990)
-    read_snapshot(session, "jdbc:mysql://db.example/shop", "hot_order", {"password": "made-up"}, connections=7)
-    expected = {"dbtable": "hot_order", "customSchema": ORDER_TABLE, "password": "made-up"}
-    ranges = {"partitionColumn": "id", "lowerBound": 10, "upperBound": 990, "numPartitions": 7}
-    assert options.call_args.kwargs.items() >= (expected | ranges).items()
+    given = {"password": "made-up", "numPartitions": "7"}
+    read_snapshot(session, "jdbc:mysql://db.example/shop", "hot_order", given)
+    table = {"dbtable": "hot_order", "customSchema": ORDER_TABLE}
+    ranges = {"partitionColumn": "id", "lowerBound": 10, "upperBound": 990}
+    assert options.call_args.kwargs.items() >= (given | table | ranges).items()

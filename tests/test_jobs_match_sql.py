@@ -1,6 +1,7 @@
 """Every job that SQL can state returns what its statement returns, on sample, awkward and empty tables."""
 
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,6 +19,21 @@ def statement_of(job):
     return None
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, run a few at a time because one alone leaves most cores idle."""
+
+    def compare(job, data_dir):
+        assert_matches_sql(job(spark.newSession(), data_dir), data_dir, statement_of(job))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(params["name"], params["tables"]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, tables): pool.submit(compare, JOBS[name], request.getfixturevalue(tables)) for name, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if statement_of(job)])
-def test_job_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, statement_of(JOBS[name]))
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_job_matches_its_statement(comparisons, tables, name):
+    comparisons[name, tables].result()
