@@ -6,8 +6,6 @@ million users costs a million rows and not their square.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,23 +98,6 @@ def rings(links: DataFrame, scratch: Scratch) -> DataFrame:
     return described.select(F.col("node").alias("user_id"), "ring_id", "ring_size")
 
 
-def link_distances(links: DataFrame, sources: DataFrame, scratch: Scratch) -> DataFrame:
-    """Breadth-first search from all source users at once: ``hops`` and the smallest ``nearest_source``."""
-    levels = [scratch.keep(sources.select("user_id", F.col("user_id").alias("nearest_source")))]
-    smallest = F.min("nearest_source").alias("nearest_source")
-    with LinksFrom(links, "user_id", "ip") as from_users, LinksFrom(links, "ip", "user_id") as from_addresses:
-        while not levels[-1].isEmpty():
-            addresses = from_users.send(levels[-1]).groupBy("ip").agg(smallest)
-            reached = from_addresses.send(addresses).groupBy("user_id").agg(smallest)
-            # Links are mutual, so a user reached before can only lie in one of the last two levels.
-            seen = reduce(DataFrame.union, levels[-2:])
-            levels.append(scratch.keep(reached.join(seen, "user_id", "anti")))
-    numbered = [
-        level.select("user_id", F.lit(hops).alias("hops"), "nearest_source") for hops, level in enumerate(levels)
-    ]
-    return reduce(DataFrame.union, numbered)
-
-
 def propagate_scores(
     links: DataFrame, starts: DataFrame, scratch: Scratch, iterations: int, restart: float
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import graph, risk
+from tallyline.operators.distances import link_distances
 from tallyline.operators.event_time import window_totals
 from tallyline.sources.tables import read_table
 from tallyline.workspace import Scratch
@@ -23,7 +24,7 @@ def fraud_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     confirmed = risk.fraud_labels(read_table(spark, data_dir, "pay_reviews").where("is_fraud"))
     sources = payments.join(confirmed, "seq", "semi").select("user_id").dropna().distinct()
     scratch = Scratch(spark)
-    return graph.link_distances(scratch.keep(graph.address_links(payments).drop("weight")), sources, scratch)
+    return link_distances(scratch.keep(graph.address_links(payments).drop("weight")), sources, scratch)
 
 
 def risk_propagation_scores(

@@ -6,7 +6,11 @@ from statistics import fmean
 
 import pytest
 
+from tallyline.operators.distances import link_distances
+from tallyline.operators.graph import address_links
 from tallyline.plans import links, risk_sql
+from tallyline.sources.tables import read_table
+from tallyline.workspace import Scratch
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.tables import read_rows, write_tables
 
@@ -42,7 +46,9 @@ def test_rings_are_the_connected_groups(spark, data_dir):
     assert_same_rows(links.shared_ip_rings(spark, data_dir).collect(), expected)
 
 
-def test_a_long_chain_is_one_ring(spark, tmp_path):
+@pytest.fixture(scope="module")
+def chain_dir(tmp_path_factory):
+    """3000 users in a row, each sharing one address with the next, and fraud at two places an even distance apart."""
     users = [f"u{number:04}" for number in random.Random(5).sample(range(3000), 3000)]
     fixed = {"partition_no": 0, "arrival_ms": 0, "amount": 1.0, "event_time": 0}
     payments = [
@@ -50,19 +56,38 @@ def test_a_long_chain_is_one_ring(spark, tmp_path):
         for place, user in enumerate(users)
         for side in (0, 1)
     ]
-    rings = links.shared_ip_rings(spark, write_tables(tmp_path, pay_events=payments))
-    assert_same_rows(rings.collect(), [(user, "u0000", 3000) for user in users])
+    verdicts = [{"pay_seq": seq, "reviewed_ms": 0, "is_fraud": True} for seq in (1, 2001)]
+    return write_tables(tmp_path_factory.mktemp("chain"), pay_events=payments, pay_reviews=verdicts)
 
 
-def test_distances_are_those_to_the_nearest_smallest_source(spark, data_dir):
-    fraud = {row["pay_seq"] for row in read_rows(data_dir, "pay_reviews") if row["is_fraud"]}
-    sources = {row["user_id"] for row in read_rows(data_dir, "pay_events") if row["seq"] in fraud} - {None}
+def test_a_long_chain_is_one_ring(spark, chain_dir):
+    expected = [(f"u{number:04}", "u0000", 3000) for number in range(3000)]
+    assert_same_rows(links.shared_ip_rings(spark, chain_dir).collect(), expected)
+
+
+def nearest_sources(data_dir, sources):
     neighbours, routes = neighbours_in(data_dir), defaultdict(list)
     for source in sources:
         for user, hops in hops_from(source, neighbours).items():
             routes[user].append((hops, source))
-    expected = [(user, *min(found)) for user, found in routes.items()]
-    assert_same_rows(links.fraud_link_distance(spark, data_dir).collect(), expected)
+    return [(user, *min(found)) for user, found in routes.items()]
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir", "chain_dir"])
+def test_distances_are_those_to_the_nearest_smallest_source(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    fraud = {row["pay_seq"] for row in read_rows(data_dir, "pay_reviews") if row["is_fraud"]}
+    sources = {row["user_id"] for row in read_rows(data_dir, "pay_events") if row["seq"] in fraud} - {None}
+    assert_same_rows(links.fraud_link_distance(spark, data_dir).collect(), nearest_sources(data_dir, sources))
+
+
+def test_bypassing_keeps_distances_in_a_graph_with_hubs_and_cycles(spark, awkward_dir):
+    sources = sorted(neighbours_in(awkward_dir))[20::100]
+    with Scratch(spark) as scratch:
+        linked = scratch.keep(address_links(read_table(spark, awkward_dir, "pay_events")))
+        starts = spark.createDataFrame([(source,) for source in sources], "user_id string")
+        found = link_distances(linked, starts, scratch, plain_hops=1).collect()
+    assert_same_rows(found, nearest_sources(awkward_dir, sources))
 
 
 def test_propagated_scores_follow_the_iteration(spark, data_dir):
