@@ -77,4 +77,4 @@ class RollingTextFiles:
 
 
 def _is_irregular() -> Column:
-    return F.col("line").contains("\n") | F.col("line").startswith("﻿")
+    return F.col("line").contains("\n") | F.col("line").startswith("\N{BYTE ORDER MARK}")

@@ -13,8 +13,11 @@ from itertools import pairwise
 START_MS = 1_740_960_000_000
 DAY_MS = 86_400_000
 
-ODD_TEXTS = [None, "", " ", "null", "a", "A", "a_b", "a ", "é", "é", "\U0001f600", "～", 'q"\\', "x,1.0,5"]
-LINE_BREAKING_TEXTS = ["two\nlines", "cr\rlf\r\n", "y,2.0,7\nz", "﻿mark", "tab\t\x01"]
+ODD_TEXTS = [
+    *[None, "", " ", "null", "a", "A", "a_b", "a ", 'q"\\', "x,1.0,5"],
+    *["é", "e\N{COMBINING ACUTE ACCENT}", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"],
+]
+LINE_BREAKING_TEXTS = ["two\nlines", "cr\rlf\r\n", "y,2.0,7\nz", "\N{BYTE ORDER MARK}mark", "tab\t\x01"]
 ODD_AMOUNTS = [0.0, -0.01, -4000.0, 5000.0, 5000.01, 2500.0, 2500.005, 0.005, 1.005, 0.0005, 1e7, 12500000.0, 100.0]
 STATUSES = ["PROCESSING"] * 4 + ["SUCCESS"] * 5 + ["FAILED"] * 2 + ["CREATED", "success", "", None]
 BROKEN_PAYLOADS = [None, "", " \t\r\n", "{", "null", "[]", "{'amount':1}", '{"amount":1} x', "{}{}", "7"]

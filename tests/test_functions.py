@@ -87,6 +87,6 @@ def test_average_latency_rounds_half_up(spark, total, count, mean):
 
 
 def test_json_strings_have_only_the_necessary_escapes(spark):
-    values = [None, "", "[x]", 'a"b\\c/d', "\b\f\n\r\t\x01", "é岚\U0001f600\x7f "]
+    values = [None, "", "[x]", 'a"b\\c/d', "\b\f\n\r\t\x01", "é岚\U0001f600\x7f\N{LINE SEPARATOR}"]
     tokens = evaluate(spark, json_text.string_token, values, "string")
     assert tokens == [json.dumps(value, ensure_ascii=False) for value in values]

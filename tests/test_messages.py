@@ -19,15 +19,16 @@ NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 VALUES = [
     *["0", "-0", "7.9", "-7.9", "1.50", "1e3", "1.7E+12", "5e-1", "0e999", "1e-999999999", "1e308", "1e309"],
     *["9223372036854775807", "9223372036854775807.9", "9223372036854775808", "-9223372036854775808", "9.3e18"],
-    *["01", "1."],
     *["0.99999999999999999999999", "true", "false", "null", "NaN", "Infinity", "[]", '{"a":{"a":1,"a":[2]}}', "'x'"],
     *['""', '"null"', '"2.5"', '"-3"', '"1e2"', '" 1"', '"+1"', '"1d"', '"NaN"', '"nan"', '"Infinity"', '"0x10"'],
-    *[r'"1"', r'"a\"b\\"', r'"\n\/"', r'"\u0000"', r'"😀"', r'"\x"', r'"\u12"', '"a\tb"', '"岚"', '"\x01"'],
+    *[r'"\u0031"', r'"a\"b\\"', r'"\n\/"', r'"\u0000"', r'"\ud83d\ude00"'],
+    *["01", "1.", r'"\x"', r'"\u12"', '"a\tb"', '"岚"', '"\x01"'],
 ]
-NAMES = ['"orderId"', '"userId"', '"province"', '"amount"', '"ts"', r'"amount"', '"TS"', '""', r'"q\""', "ts"]
+NAMES = ['"orderId"', '"userId"', '"province"', '"amount"', '"ts"', r'"a\u006Dount"', '"TS"', '""', r'"q\""', "ts"]
 WHOLE_PAYLOADS = [
     *[None, "", " \t\r\n", "\x0b", "{}", " { } ", "{,}", "{}}", "{}{}", "{},{}", "{}] [{}", "{},0] {}", "[{}]", "null"],
-    *['{"ts":1,}', '{"ts":1 "amount":2}', '{"ts":1}//', '{"ts"}', "﻿{}", '"{}"', "a\x01b\x01c\x011\x012"],
+    *['{"ts":1,}', '{"ts":1 "amount":2}', '{"ts":1}//', '{"ts"}'],
+    *["\N{BYTE ORDER MARK}{}", '"{}"', "a\x01b\x01c\x011\x012"],
     json.dumps({"province": "line\n" * 50_000}),
     json.dumps({"note": ["x", {"y": 1}] * 20_000}),
 ]
