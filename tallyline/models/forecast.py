@@ -2,7 +2,8 @@
 
 The forecast is a product of three parts: the week's expected total, each hour's share of a week, and
 each province's share of the orders. The hourly shares are pooled over provinces, so small provinces get
-a stable rhythm, and they are not smoothed, so a weekly flash sale keeps its full height.
+a stable rhythm, and they are not smoothed, so a weekly flash sale keeps its full height. A burst that
+the other weeks do not share, such as a replayed topic, is weighted down to the usual level.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from tallyline.operators.skew import constant
 from tallyline.sources.tables import read_table
 
 WEEK_HOURS = WEEK_MS // HOUR_MS
+_FULL_WEIGHT = 10_000
 
 
 def forecast_week(orders: DataFrame, start_ms: int, history_weeks: int) -> DataFrame:
@@ -27,15 +29,24 @@ def forecast_week(orders: DataFrame, start_ms: int, history_weeks: int) -> DataF
     hour_no = step_number(F.col("ts") - history_start_ms, HOUR_MS)
     counted = dict(history.groupBy(hour_no).count().collect())
     counts = np.array([counted.get(hour, 0) for hour in range(history_weeks * WEEK_HOURS)]).reshape(-1, WEEK_HOURS)
-    rates = constant(_orders_per_past_order(counts).tolist(), "array<double>")
-    hours = history.groupBy("province").count().select("*", F.posexplode(rates).alias("hour_no", "rate"))
-    return hours.select(
+    weights = _hour_weights(counts)
+    rates = constant(_orders_per_past_order(counts * weights).tolist(), "array<double>")
+    weight = F.get(constant(weights.ravel().tolist(), "array<bigint>"), hour_no.cast("int"))
+    provinces = history.groupBy("province").agg((F.sum(weight) / _FULL_WEIGHT).alias("past_orders"))
+    return provinces.select("*", F.posexplode(rates).alias("hour_no", "rate")).select(
         "province",
         (F.col("hour_no").cast("bigint") * HOUR_MS + start_ms).alias("hour_start"),
-        (F.col("count") * F.col("rate")).alias("forecast"),
+        (F.col("past_orders") * F.col("rate")).alias("forecast"),
     )
 
 
+def _hour_weights(counts: np.ndarray) -> np.ndarray:
+    """How much an order of each past week and hour counts. Whole numbers keep distributed sums repeatable."""
+    usual = np.median(counts, axis=0) + 1
+    is_burst = counts > 2 * usual + 5 * np.sqrt(usual)
+    return np.ceil(_FULL_WEIGHT * np.where(is_burst, usual / np.maximum(counts, 1), 1)).astype(np.int64)
+
+
 def _orders_per_past_order(counts: np.ndarray) -> np.ndarray:
     """From counts by week and hour: how many orders each past order foretells for each coming hour."""
     weeks, past_orders = len(counts), max(int(counts.sum()), 1)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.times import DAY_MS
 from tallyline.operators.changelog import CHANGE_ORDER, is_from_live_table, order_histories
-from tallyline.operators.scan import PIECE, Frame, OrderedScan, highest, nearest, row_number, total
+from tallyline.operators.scan import PIECE, Frame, Measure, OrderedScan, highest, nearest, row_number, total
 from tallyline.schemas import ORDER_FIELDS
 from tallyline.workspace import Scratch
 
@@ -65,11 +65,11 @@ def current_states(steps: DataFrame) -> DataFrame:
     return states.select("id", "state.*")
 
 
-def merge_changes(changes: DataFrame, scan: OrderedScan, life: str | None = None) -> DataFrame:
+def merge_changes(changes: DataFrame, scan: OrderedScan, life: str | None = None, **extra: Measure) -> DataFrame:
     """The steps of distinct changes, still partitioned for further steps of the same scan.
 
     ``life`` names a column that counts how often the order has been forgotten so far. What was stored in
-    one life is not visible in the next.
+    one life is not visible in the next. ``extra`` measures may use ``skipped``, and cost no further pass.
     """
 
     def dated(value: Column) -> Column:
@@ -84,10 +84,9 @@ def merge_changes(changes: DataFrame, scan: OrderedScan, life: str | None = None
         "skipped", F.when(is_hot_delete(), "hot_delete").when(update_time < recalled("old_update_time"), "stale")
     )
     offered = {field: F.when(is_accepted(), F.col(field)) for field in ORDER_FIELDS}
-    filled = scan.step(
-        judged,
-        **{f"old_{field}": nearest(dated(offered[field]), Frame.BEFORE) for field in offered if field != "update_time"},
-    )
+    fills = {f"old_{field}": nearest(dated(value), Frame.BEFORE) for field, value in offered.items()}
+    del fills["old_update_time"]
+    filled = scan.step(judged, **fills, **extra)
     old = {f"old_{field}": recalled(f"old_{field}") for field in ORDER_FIELDS}
     old["old_amount"] = F.coalesce(old["old_amount"], F.lit(0))
     new = {f"new_{field}": F.coalesce(offered[field], old[f"old_{field}"]) for field in ORDER_FIELDS}
@@ -135,11 +134,17 @@ def _expires(last_accepted_ms: Column, ttl_ms: int) -> Column:
 
 def _steps_under_guess(changes: DataFrame, scan: OrderedScan, ttl_ms: int) -> DataFrame:
     """Merge the changes as if the guessed expiries were right, and see where the state then expires."""
-    steps = merge_changes(scan.step(changes, _life=total(F.col("_guess").cast("int"))), scan, life="_life")
-    held = nearest(F.when(is_accepted(), F.struct("arrival_ms", "new_status")), Frame.BEFORE)
+    accepted = F.when(is_accepted(), F.struct("_life", "arrival_ms", "status"))
+    steps = merge_changes(
+        scan.step(changes, _life=total(F.col("_guess").cast("int"))),
+        scan,
+        life="_life",
+        _last=nearest(accepted, Frame.BEFORE),
+        _last_status=nearest(F.when(F.col("status").isNotNull(), accepted), Frame.BEFORE),
+    )
     findings = {
-        "expired": _expires(F.col("_held.arrival_ms"), ttl_ms),
-        "idle_ms": F.col("arrival_ms") - F.col("_held.arrival_ms"),
-        "idle_status": F.col("_held.new_status"),
+        "expired": _expires(F.col("_last.arrival_ms"), ttl_ms),
+        "idle_ms": F.col("arrival_ms") - F.col("_last.arrival_ms"),
+        "idle_status": F.when(F.col("_last._life") == F.col("_last_status._life"), F.col("_last_status.status")),
     }
-    return scan.last_step(steps, _held=held).withColumns(findings).drop("_life", "_held")
+    return steps.withColumns(findings).drop("_life", "_last", "_last_status", PIECE)

@@ -67,7 +67,7 @@ class ChannelLedger:
 
 
 def channel_ledger_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Book the stored snapshots and feeds, and return the channel totals."""
+    """Run the live ledger on the stored snapshots and feeds; return revenue, successes and latency per channel."""
     folder = output_folder(spark, "channel_ledger", output)
     job = ChannelLedger(LabelledTables(f"{folder}/ledger"), drain_in(folder))
     job.start(spark, stored_order_sources(spark, data_dir, streaming=True)).awaitTermination()

@@ -51,7 +51,7 @@ def start(
 
 
 def approx_hot_users_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the stored order topic through the sketches, and return its hot keys."""
+    """Stream the stored order topic, and return the keys with 1% or more of its messages, with estimated counts."""
     folder = output_folder(spark, "hot_keys", output)
     start(spark, stored_topic(data_dir, "order_messages"), f"{folder}/keys", drain_in(folder)).awaitTermination()
     return hot_key_table(f"{folder}/keys").read(spark)

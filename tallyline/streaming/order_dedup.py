@@ -38,7 +38,7 @@ def start(spark: SparkSession, orders: DataFrame, output: str, run: Run) -> Stre
 
 
 def order_dedup_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the stored orders through the filter, and return the kept ones."""
+    """Stream the stored orders, keeping only the first delivery of each order id, and return those."""
     folder = output_folder(spark, "order_dedup", output)
     start(spark, stream_table(spark, data_dir, "order_events"), f"{folder}/orders", drain_in(folder)).awaitTermination()
     return kept_orders(f"{folder}/orders").read(spark)

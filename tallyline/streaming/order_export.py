@@ -31,7 +31,7 @@ def start(spark: SparkSession, source: Topic, output: str, run: Run) -> Streamin
 
 
 def order_export_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the stored order topic, and return the lines that the files hold."""
+    """Export every valid order of the stored topic as a text line, and return the lines that the files hold."""
     folder = output_folder(spark, "order_export", output)
     start(spark, stored_topic(data_dir, "order_messages"), folder, drain_in(folder)).awaitTermination()
     return export_files(folder).read(spark)

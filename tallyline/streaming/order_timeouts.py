@@ -73,7 +73,7 @@ class TimeoutMonitor:
 
 
 def order_timeout_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the live table's stored feed through the monitor, and return the standing alerts."""
+    """Stream the live table's stored feed, and return the orders that did not settle within 30 minutes."""
     folder = output_folder(spark, "order_timeouts", output)
     monitor = TimeoutMonitor(f"{folder}/alerts", drain_in(folder))
     monitor.start(spark, stream_table(spark, data_dir, "hot_order_changes")).awaitTermination()

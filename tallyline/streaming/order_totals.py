@@ -122,7 +122,7 @@ def _totals_after_each(entries: DataFrame, opening: DataFrame, order: Sequence[s
 
 
 def order_totals_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the running totals of the stored order topic, and return one row per written line."""
+    """Write running totals per user and per province for the stored order topic; return a row per line."""
     folder = output_folder(spark, "order_totals", output)
     run = drain_in(folder)
     start(spark, stored_topic(data_dir, "order_messages"), folder, folder, run).awaitTermination()

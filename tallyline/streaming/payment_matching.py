@@ -94,7 +94,7 @@ def _on_days_of(rows: DataFrame, time: str, stored_time: Column, margin_ms: int)
 
 
 def order_payment_match_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the stored orders and payments through the matcher, and return each order with its payment."""
+    """Stream the stored orders and payments, and return each order with its payment within 15 minutes, if any."""
     folder = output_folder(spark, "payment_matching", output)
     matcher = PaymentMatcher(f"{folder}/matches", drain_in(folder))
     orders, payments = stream_table(spark, data_dir, "order_events"), stream_table(spark, data_dir, "pay_events")

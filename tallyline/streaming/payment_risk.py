@@ -99,7 +99,7 @@ def stored_alerts(spark: SparkSession, store: TableStore) -> DataFrame:
 
 
 def payment_risk_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Watch the stored payment topic to its end, and return the alerts that the store holds."""
+    """Watch the stored payment topic for rapid or large payments, and return each user's stored alert."""
     folder = output_folder(spark, "payment_risk", output)
     store = TableStore(f"{folder}/store")
     monitor = RiskMonitor(stored_topic(data_dir, "pay_messages"), store, drain_in(folder))

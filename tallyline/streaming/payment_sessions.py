@@ -85,7 +85,7 @@ def _combine(fragments: DataFrame, slot: Column) -> DataFrame:
 
 
 def payment_sessions_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the stored payments into sessions, and return them."""
+    """Stream the stored payments, and return each user's sessions, which end after a minute of silence."""
     folder = output_folder(spark, "payment_sessions", output)
     sessions = PaymentSessions(f"{folder}/sessions", drain_in(folder))
     sessions.start(spark, stream_table(spark, data_dir, "pay_events")).awaitTermination()

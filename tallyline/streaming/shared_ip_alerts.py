@@ -47,7 +47,7 @@ def start(spark: SparkSession, payments: DataFrame, output: str, run: Run, min_u
 
 
 def shared_ip_alerts_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the stored payments through the rule, and return the alerts."""
+    """Stream the stored payments, and return the hours in which three or more users paid from one address."""
     folder = output_folder(spark, "shared_ip_alerts", output)
     start(spark, stream_table(spark, data_dir, "pay_events"), f"{folder}/alerts", drain_in(folder)).awaitTermination()
     return alert_table(f"{folder}/alerts").read(spark)

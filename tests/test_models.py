@@ -120,6 +120,14 @@ def test_forecast_beats_a_flat_rate(spark, large_sample_dir):
     assert error <= 0.25 * sum((past[key[0]] / 504 - actual[key]) ** 2 for key in forecasts)
 
 
+def test_forecast_repeats_a_weekly_peak_but_not_a_single_burst(spark, tmp_path):
+    hours = [hour for hour in range(504) for _ in range(50 if hour % 168 == 116 else 2)] + [400] * 3000
+    start_ms = STORED_CUTOFF_MS - 504 * HOUR_MS
+    orders = [{"seq": seq, "amount": 1.0, "ts": start_ms + hour * HOUR_MS} for seq, hour in enumerate(hours, 1)]
+    rows = province_order_forecast(spark, write_tables(tmp_path, order_events=orders)).orderBy("hour_start").collect()
+    assert [row.forecast for row in rows] == pytest.approx([50 if hour == 116 else 2 for hour in range(168)], abs=0.5)
+
+
 def test_forecast_ignores_later_orders(spark, data_dir, tmp_path):
     earlier = [row for row in read_rows(data_dir, "order_events") if row["ts"] < STORED_CUTOFF_MS]
     forecasts = set(province_order_forecast(spark, data_dir).collect())
