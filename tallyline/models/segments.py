@@ -6,6 +6,7 @@ enough to start many times, which avoids the poor local optimum that a single ru
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -39,7 +40,7 @@ class SegmentModel:
 
     def coordinates(self) -> list[Column]:
         return [
-            (F.log(measure) - mean) / deviation if deviation else F.lit(0.0)
+            (_log(measure) - mean) / deviation if deviation else F.lit(0.0)
             for measure, mean, deviation in zip(_MEASURES, self.means, self.deviations, strict=True)
         ]
 
@@ -62,6 +63,11 @@ class SegmentModel:
         return cls(**read_published(spark, path).first().asDict())
 
 
+def _log(measure: str) -> Column:
+    """The logarithm, kept finite even if a user's amounts add up beyond the range of doubles."""
+    return F.log(F.least(measure, F.lit(sys.float_info.max)))
+
+
 def user_spending(orders: DataFrame) -> DataFrame:
     totals = totals_by(sales(orders).dropna(subset="user_id"), "user_id")
     return totals.select("user_id", "order_num", from_cents(F.col("cents") / F.col("order_num")).alias("mean_amount"))
@@ -69,7 +75,7 @@ def user_spending(orders: DataFrame) -> DataFrame:
 
 def fit_segments(users: DataFrame, segments: int) -> SegmentModel:
     """Learn up to ``segments`` segments, numbered by their users' rising mean amount."""
-    moments = users.agg(*[F.array(*[moment(F.log(name)) for name in _MEASURES]) for moment in (F.avg, F.stddev_pop)])
+    moments = users.agg(*[F.array(*[moment(_log(name)) for name in _MEASURES]) for moment in (F.avg, F.stddev_pop)])
     # Rounding removes the noise that the order of a distributed sum leaves in the last digits.
     means, deviations = ([round(value or 0.0, 10) for value in values] for values in moments.first())
     model = SegmentModel(means, deviations, centres=[[0.0, 0.0]])
@@ -77,7 +83,7 @@ def fit_segments(users: DataFrame, segments: int) -> SegmentModel:
     if len(cells) < 2:
         return model
     model = replace(model, centres=_best_centres(cells[:, :2], cells[:, 2], min(segments, len(cells))).tolist())
-    levels = model.assign(users).groupBy("segment").agg(F.avg(F.log("mean_amount")).alias("level")).collect()
+    levels = model.assign(users).groupBy("segment").agg(F.avg(_log("mean_amount")).alias("level")).collect()
     ranked = sorted(levels, key=lambda row: (round(row.level, 10), row.segment))
     return replace(model, centres=[model.centres[row.segment] for row in ranked])
 

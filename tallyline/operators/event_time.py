@@ -26,7 +26,7 @@ IDLE_MS = 10_000
 
 @dataclass(frozen=True)
 class SlidingWindows:
-    """Half-open windows that start at every multiple of the slide."""
+    """Half-open windows that start at every multiple of the slide. A bound beyond 64 bits is null."""
 
     size_ms: int = 10_000
     slide_ms: int = 5_000

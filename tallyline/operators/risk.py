@@ -93,7 +93,7 @@ def alerted_panes(
     payments: DataFrame, rules: Sequence[Rule] = RULES, windows: SlidingWindows = RISK_WINDOWS
 ) -> DataFrame:
     """Each ``pane`` of a user's alerted windows: a flag per rule code, and the ``alerts`` that start in it."""
-    alerted = window_totals(payments, windows).where(leading_rule_code(rules).isNotNull())
+    alerted = window_totals(payments, windows).dropna(subset="window_end").where(leading_rule_code(rules).isNotNull())
     spread = alerted.withColumn("offset", F.explode(F.lit(list(windows.offsets))))
     raised = sum(rule.is_raised().cast("int") for rule in rules)
     return spread.groupBy("user_id", (F.col("window_start") + F.col("offset")).alias("pane")).agg(

@@ -47,7 +47,9 @@ class KafkaTopic:
         return {**own, **self.options}
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return kafka_messages(spark.readStream.format("kafka").options(**self.reader_options()).load())
+        # Without this, one task would read and parse all of the busiest partition.
+        reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        return kafka_messages(reader.options(**self.reader_options()).load())
 
 
 Topic = FolderTopic | KafkaTopic

@@ -23,15 +23,17 @@ from tallyline.workspace import output_folder
 
 WINDOWS = "user_id string, window_start bigint, window_end bigint, pay_count bigint, amount_sum double"
 
+# No timestamp can hold a time beyond this, so such a payment lies in no window.
+_MAX_TIME_MS = 9 * 10**15
+
 
 def closed_windows(
     inputs: Sequence[DataFrame], windows: SlidingWindows = RISK_WINDOWS, delay_ms: int = DELAY_MS
 ) -> DataFrame:
     """An append-mode stream that reports each user's window once, when the watermark passes its end."""
-    timed = [
-        payments.withColumn("at", F.timestamp_millis("event_time")).withWatermark("at", f"{delay_ms} milliseconds")
-        for payments in inputs
-    ]
+    time = F.timestamp_millis("event_time")
+    datable = [payments.where(F.col("event_time").between(-_MAX_TIME_MS, _MAX_TIME_MS)) for payments in inputs]
+    timed = [payments.withColumn("at", time).withWatermark("at", f"{delay_ms} milliseconds") for payments in datable]
     window = F.window("at", f"{windows.size_ms} milliseconds", f"{windows.slide_ms} milliseconds")
     totals = payment_totals(reduce(DataFrame.unionByName, timed), "user_id", window)
     return finish_windows(totals.withColumn("window_start", F.unix_millis("window.start")), windows)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyline.functions.times import DAY_MS, MINUTE_MS, step_number
+from tallyline.functions.times import DAY_MS, MINUTE_MS, floor_to, step_number
 from tallyline.operators.joins import select_by_keys
 from tallyline.operators.orders import sales
 from tallyline.operators.timeline import asof_join
@@ -86,10 +86,13 @@ class PaymentMatcher:
 
 def _on_days_of(rows: DataFrame, time: str, stored_time: Column, margin_ms: int) -> Column | None:
     """A filter that lets a scan skip the files of all other days; None if the rows span too many for one."""
-    days = rows.select(step_number(F.col(time), DAY_MS)).distinct().head(_MAX_FILTER_DAYS + 1)
+    day = floor_to(F.col(time), DAY_MS)
+    low = F.coalesce(F.try_subtract(day, F.lit(margin_ms)), F.lit(-(2**63)))
+    high = F.coalesce(F.try_add(day, F.lit(DAY_MS + margin_ms)), F.lit(2**63 - 1))
+    days = rows.select(low, high).distinct().head(_MAX_FILTER_DAYS + 1)
     if len(days) > _MAX_FILTER_DAYS:
         return None
-    ranges = [stored_time.between(day * DAY_MS - margin_ms, (day + 1) * DAY_MS + margin_ms) for (day,) in days]
+    ranges = [stored_time.between(*bounds) for bounds in days]
     return reduce(or_, ranges, F.lit(False))
 
 

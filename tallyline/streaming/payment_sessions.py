@@ -63,7 +63,8 @@ class PaymentSessions:
     def _touched_sessions(self, singles: DataFrame, batch_id: int) -> DataFrame:
         """The stored sessions within a gap of the stretch of time that their user has in the batch."""
         stretches = singles.groupBy("user_id").agg(
-            (F.min("first_time") - self.gap_ms).alias("from_ms"), (F.max("last_time") + self.gap_ms).alias("to_ms")
+            (F.min("first_time").cast("decimal(20,0)") - self.gap_ms).alias("from_ms"),
+            (F.max("last_time").cast("decimal(20,0)") + self.gap_ms).alias("to_ms"),
         )
         stored = self._table.read(singles.sparkSession, before=batch_id, matching=singles.select("user_id"))
         overlaps = (F.col("last_time") >= F.col("from_ms")) & (F.col("first_time") <= F.col("to_ms"))
