@@ -54,12 +54,13 @@ def snapshot_changelog(snapshots: DataFrame, taken_ms: int) -> DataFrame:
 def feed_changelog(feeds: DataFrame) -> DataFrame:
     """One row per row image of a feed. Unknown operations give nothing."""
     kinds = F.coalesce(*[F.when(F.col("op") == op, F.lit(images)) for op, images in ROW_KINDS.items()])
+    # Spark does not prune nested fields through a generator, so they become columns first.
+    flat = feeds.withColumns(
+        {f"{side}_{field}": F.col(f"{side}_row")[field] for side in ("old", "new") for field in ORDER_FIELDS}
+    )
     is_old = F.col("row_kind").startswith("-")
-    fields = [
-        F.when(is_old, F.col("old_row")[field]).otherwise(F.col("new_row")[field]).alias(field)
-        for field in ORDER_FIELDS
-    ]
-    return feeds.withColumn("row_kind", F.explode(kinds)).select("src", "seq", "arrival_ms", "row_kind", "id", *fields)
+    fields = [F.when(is_old, F.col(f"old_{name}")).otherwise(F.col(f"new_{name}")).alias(name) for name in ORDER_FIELDS]
+    return flat.withColumn("row_kind", F.explode(kinds)).select("src", "seq", "arrival_ms", "row_kind", "id", *fields)
 
 
 def to_changes(changelog: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def exact_percentiles(
 
 
 def approximate_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Sequence[int], accuracy: int = 10_000
+    rows: DataFrame, keys: Sequence[str], value: str, percentiles: Sequence[int], accuracy: int = 2_000
 ) -> DataFrame:
     """One row per key and ``percentile``, with the exact ``value_count`` and an ``estimate``.
 

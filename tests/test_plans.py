@@ -40,6 +40,12 @@ def test_filter_and_columns_reach_the_scan(spark, sample_dir, capsys):
     assert "GreaterThan(amount,0.0)" in plan and "ReadSchema: struct<province:string,amount:double>" in plan
 
 
+def test_only_the_needed_fields_of_a_row_image_are_read(spark, sample_dir, capsys):
+    JOBS["ignored_order_changes"](spark, sample_dir).explain("formatted")
+    schemas = re.findall("ReadSchema: .*", capsys.readouterr().out)
+    assert len(schemas) == 4 and not any("channel" in schema for schema in schemas)
+
+
 def test_the_ledger_shuffles_and_sorts_its_changes_once(spark, sample_dir, capsys):
     plan = plan_of(JOBS["channel_totals_backfill"](spark, sample_dir), capsys)
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["channel", "id"]
