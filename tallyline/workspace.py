@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from tallyline.folders import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_enclosing_scratch: ContextVar[Scratch | None] = ContextVar("enclosing_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
@@ -35,8 +38,7 @@ class Scratch:
     """Cuts lineage by writing a DataFrame out and reading it back.
 
     Unlike a checkpoint, a written table keeps column pruning and tells the planner its true size.
-    Used as a context manager, it removes its tables on exit. Otherwise they stay, because the lazy
-    result handed to the caller still reads them.
+    Used as a context manager, it removes its tables on exit; ``materialize`` what must outlive it.
     """
 
     def __init__(self, spark: SparkSession):
@@ -55,8 +57,19 @@ class Scratch:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once for a plan that reads them several times."""
-    return Scratch(rows.sparkSession).keep(rows)
+    """Compute rows once, into a table that stays because the lazy result handed to the caller reads it."""
+    return (_enclosing_scratch.get() or Scratch(rows.sparkSession)).keep(rows)
+
+
+@contextmanager
+def transient_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized within a block on leaving it. For callers that finish with the results inside."""
+    with Scratch(spark) as scratch:
+        token = _enclosing_scratch.set(scratch)
+        try:
+            yield
+        finally:
+            _enclosing_scratch.reset(token)
 
 
 @contextmanager
