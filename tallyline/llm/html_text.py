@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.corpus import read_corpus
-from tallyline.llm.workers import ship_library
+from tallyline.workers import ship_library
 
 THRESHOLD = 0.2
 

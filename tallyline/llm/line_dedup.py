@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyline.llm.corpus import ROW_KEY, keyed, read_corpus
 from tallyline.llm.expressions import WHITE_SPACE, bind, lower_ascii
 from tallyline.llm.lookups import look_up
-from tallyline.llm.workers import ship_library
+from tallyline.workers import ship_library
 from tallyline.workspace import Scratch, materialize
 
 MIN_KEY_CHARS = 10

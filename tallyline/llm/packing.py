@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.corpus import ROW_KEY, keyed, read_corpus
 from tallyline.llm.tokens import ID_TYPE, encoder_for
-from tallyline.llm.workers import ship_library
+from tallyline.workers import ship_library
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 

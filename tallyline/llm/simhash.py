@@ -21,9 +21,9 @@ from xxhash import xxh64_intdigest
 
 from tallyline.llm.corpus import ROW_KEY, UNIDENTIFIED, keyed, read_corpus
 from tallyline.llm.lookups import look_up
-from tallyline.llm.workers import ship_library
 from tallyline.operators.graph import connected_components
 from tallyline.operators.skew import HotKeys, spread_join
+from tallyline.workers import ship_library
 from tallyline.workspace import Scratch, materialize
 
 SHINGLE_WORDS = 3
