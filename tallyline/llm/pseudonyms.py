@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import re
 import warnings
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date
 
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.corpus import read_corpus
 from tallyline.llm.feistel import Permutation
-from tallyline.llm.workers import ship_library
+from tallyline.workers import ship_library
 
 KEY_VARIABLE = "PSEUDONYM_KEY"
 
@@ -123,10 +123,11 @@ def _email(value: str, permute: Permutation) -> str:
 KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
     "email": (r"\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     "iban": (r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2}(?: (?=[A-Z]*\d)[A-Z\d]{1,4}){1,6})", _iban),
-    "card": (r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    "card": (r"(?<!\d\.)[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
     "phone": (
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}|\+[2-9]\d{0,14}(?:[ -]\d{1,10}){0,5}",
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}"
+        r"|\+[2-9]\d{0,14}(?:[ -]\d{1,10}){0,5}(?![/-]\d)",
         _phone,
     ),
     "ip": (r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}", _ip),
@@ -141,15 +142,26 @@ _LINE_WITH_CLUE = re.compile(r"^[^\d@\n]*+[\d@].*", re.ASCII | re.MULTILINE)
 def rewrite(text: str, permute: Permutation) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with every valid value permuted, and the kind, start and length of each. No offset moves."""
     pieces, spans, copied = [], [], 0
-    for line in _LINE_WITH_CLUE.finditer(text):
-        for found in _CANDIDATE.finditer(text, *line.span()):
-            if pseudonym := KINDS[found.lastgroup][1](found[0], permute):
-                pieces += [text[copied : found.start()], pseudonym]
-                spans.append((found.lastgroup, found.start(), len(pseudonym)))
-                copied = found.end()
+    for found, pseudonym in _valid_values(text, permute):
+        pieces += [text[copied : found.start()], pseudonym]
+        spans.append((found.lastgroup, found.start(), len(pseudonym)))
+        copied = found.end()
     return "".join([*pieces, text[copied:]]), spans
 
 
+def _valid_values(text: str, permute: Permutation) -> Iterator[tuple[re.Match, str]]:
+    """A candidate that fails validation may have run into its neighbour, so it is tried again a group shorter."""
+    for line in _LINE_WITH_CLUE.finditer(text):
+        start, end = line.span()
+        while found := _CANDIDATE.search(text, start, end):
+            start = found.start()
+            while found and not (pseudonym := KINDS[found.lastgroup][1](found[0], permute)):
+                found = _CANDIDATE.match(text, start, max(start, text.rfind(" ", start, found.end())))
+            if found:
+                yield found, pseudonym
+            start = found.end() if found else start + 1
+
+
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Every row with pseudonyms in its ``text``, and their ``spans`` in place of any column of that name.
 
