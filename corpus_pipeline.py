@@ -15,7 +15,7 @@ from tallyline.llm.line_dedup import drop_repeated_lines
 from tallyline.llm.packing import piece_manifest
 from tallyline.llm.quality import drop_low_quality
 from tallyline.llm.simhash import drop_near_duplicates
-from tallyline.workspace import Scratch, materialize
+from tallyline.workspace import Scratch, materialize, transient_tables
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +57,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     A lost executor thus costs part of one stage at most. Only the last stage's table is left behind.
     """
-    *filters, (_, last) = STAGES
     docs = read_corpus(spark, sf_dir, "documents")
     with Scratch(spark) as scratch:
-        for _, stage in filters:
-            docs = scratch.keep(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        for _, stage in STAGES:
+            with transient_tables(spark):
+                docs = scratch.keep(stage(spark, docs, sf_dir))
+        return materialize(docs)
