@@ -68,7 +68,9 @@ def token_long(token: Column) -> Column:
     without_fraction = F.regexp_replace(_number_text(token, _NUMBER), r"\.\d+\z", "")
     # Converting a decimal with an enormous negative exponent would take forever, only to give 0.
     text = F.regexp_replace(without_fraction, r"\A(?:[-.\d]++[eE]-0*+\d{4,}|[-.0]++[eE].*)\z", "0")
-    return F.coalesce(token.try_cast("bigint"), text.try_cast("decimal(38,19)").try_cast("bigint"))
+    # The cast to a decimal rounds. Digits past the 19th cannot be part of a 64-bit integer, so they become zeros.
+    cut = F.regexp_replace(text, r"(\A-?[0.]*+(?:\d\.?+){19}|\G(?!\A)\.?)\d", r"$1\0")
+    return F.coalesce(token.try_cast("bigint"), cut.try_cast("decimal(38,19)").try_cast("bigint"))
 
 
 def token_type(token: Column) -> Column:

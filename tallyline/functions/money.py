@@ -30,7 +30,8 @@ def from_cents(cents: Column) -> Column:
 
 def whole_cents(cents: Column) -> Column:
     """Cents rounded half-up, that is with ties away from zero. Adding zero turns -0.0 into 0.0."""
-    return F.rint(cents + F.signum(cents) * _TIE_TOLERANCE_CENTS) + 0.0
+    nearest, sign = F.rint(cents), F.signum(cents)
+    return nearest + F.when((cents - nearest) * sign >= 0.5 - _TIE_TOLERANCE_CENTS, sign).otherwise(0.0)
 
 
 def rounded_amount(cents: Column) -> Column:

@@ -59,6 +59,12 @@ def test_sums_round_half_up_like_decimals(spark):
     assert math.copysign(1, sums[502]) == 1
 
 
+def test_large_sums_round_half_up_too(spark):
+    amounts = [200_000_000.125, -200_000_000.125, 2e12 + 0.125, 200_000_000.1249, -0.001, 1e300]
+    rounded = spark.range(1).select(*[money.rounded_amount(money.to_cents(F.lit(amount))) for amount in amounts])
+    assert " ".join(map(repr, rounded.first())) == "200000000.13 -200000000.13 2000000000000.13 200000000.12 0.0 1e+300"
+
+
 def test_nan_exceeds_nothing(spark):
     results = evaluate(spark, lambda value: money.exceeds(value, 0), [math.nan, 0.0, 0.01], "double")
     assert results == [False, False, True]

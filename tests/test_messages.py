@@ -19,6 +19,7 @@ NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
 VALUES = [
     *["0", "-0", "7.9", "-7.9", "1.50", "1e3", "1.7E+12", "5e-1", "0e999", "1e-999999999", "1e308", "1e309"],
     *["9223372036854775807", "9223372036854775807.9", "9223372036854775808", "-9223372036854775808", "9.3e18"],
+    *["0.99999999999999999999e0", "-1999999999999999999999999e-24", "92233720368547758079999999999999999999999e-22"],
     *["0.99999999999999999999999", "true", "false", "null", "NaN", "Infinity", "[]", '{"a":{"a":1,"a":[2]}}', "'x'"],
     *['""', '"null"', '"2.5"', '"-3"', '"1e2"', '" 1"', '"+1"', '"1d"', '"NaN"', '"nan"', '"Infinity"', '"0x10"'],
     *[r'"\u0031"', r'"a\"b\\"', r'"\n\/"', r'"\u0000"', r'"\ud83d\ude00"'],
