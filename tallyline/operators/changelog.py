@@ -6,7 +6,7 @@ marked by ``row_kind``. A *change* is a changelog row that states what an order
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.scan import OrderedScan
 from tallyline.schemas import HOT, ORDER_FIELDS
-from tallyline.workspace import Scratch
+
+MERGED_VIEW = "merged_order_view"
 
 # The row images of each feed operation, and the changes that images stand for.
 ROW_KINDS = {"c": ["+I"], "u": ["-U", "+U"], "d": ["-D"]}
@@ -78,8 +79,8 @@ def with_src_rank(changes: DataFrame) -> DataFrame:
     return changes.withColumn("src_rank", F.when(is_from_live_table(), 0).otherwise(1))
 
 
-def order_histories(changes: DataFrame, scratch: Scratch | None = None) -> tuple[DataFrame, OrderedScan]:
-    """The changes without redelivered copies, and the scan that walks each order's changes in order."""
+def walk_histories(changes: DataFrame, steps: Callable[[DataFrame, OrderedScan], DataFrame]) -> DataFrame:
+    """Run ``steps`` on the changes without redelivered copies, with a scan along each order's changes."""
     ranked = with_src_rank(changes)
-    scan = OrderedScan.plan(ranked, ["id"], CHANGE_ORDER, scratch)
-    return scan.distinct(ranked), scan
+    by_order = OrderedScan.plan(ranked, ["id"], CHANGE_ORDER)
+    return by_order.walk(ranked, lambda rows, scan: steps(scan.distinct(rows), scan))

@@ -17,7 +17,7 @@ from tallyline.functions.money import rounded_amount, sum_cents
 from tallyline.functions.times import floor_to
 from tallyline.operators.scan import Frame, highest, nearest, row_number, running
 from tallyline.operators.skew import spread_join
-from tallyline.workspace import materialize
+from tallyline.workspace import Scratch, materialize
 
 # Tolerated disorder, and the silence after which a topic partition stops holding windows open.
 DELAY_MS = 5_000
@@ -140,15 +140,21 @@ def partition_watermarks(
     from within ``idle_ms``, and never falls. After the first aggregation, the work depends on the number
     of ticks and partitions and not on the number of events.
     """
+    with Scratch(events.sparkSession) as scratch:
+        progress = materialize(_progress_at_ticks(events, tick_ms, delay_ms, idle_ms, scratch))
+    return running(progress, [], ["tick_ms"], watermark=highest(F.col("watermark")))
+
+
+def _progress_at_ticks(events: DataFrame, tick_ms: int, delay_ms: int, idle_ms: int, scratch: Scratch) -> DataFrame:
     tick = (floor_to(F.col("arrival_ms"), tick_ms) + tick_ms).alias("tick_ms")
-    heard = materialize(
+    heard = scratch.keep(
         events.groupBy("partition_no", tick).agg(
             F.max("event_time").alias("high"), F.max("arrival_ms").alias("last_arrival")
         )
     )
-    ticks = materialize(running(heard.select("tick_ms").distinct(), [], ["tick_ms"], tick_no=row_number()))
+    ticks = scratch.keep(running(heard.select("tick_ms").distinct(), [], ["tick_ms"], tick_no=row_number()))
     marks = running(
-        materialize(heard.join(ticks, "tick_ms")),
+        scratch.keep(heard.join(ticks, "tick_ms")),
         ["partition_no"],
         ["tick_no"],
         mark=highest(F.col("high") - delay_ms),
@@ -158,7 +164,7 @@ def partition_watermarks(
     stands_until = F.coalesce(F.col("next_no") - 1, F.lit(ticks.count()))
     standing = marks.select("mark", "last_arrival", F.explode(F.sequence("tick_no", stands_until)).alias("tick_no"))
     is_active = F.col("last_arrival") >= F.col("tick_ms") - idle_ms
-    progress = (
+    return (
         standing.join(ticks, "tick_no")
         .groupBy("tick_no", "tick_ms")
         .agg(
@@ -166,5 +172,5 @@ def partition_watermarks(
             F.min("mark").alias("strict_watermark"),
             F.min(F.when(is_active, F.col("mark"))).alias("watermark"),
         )
+        .drop("tick_no")
     )
-    return running(materialize(progress.drop("tick_no")), [], ["tick_ms"], watermark=highest(F.col("watermark")))

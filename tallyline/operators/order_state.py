@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.times import DAY_MS
-from tallyline.operators.changelog import CHANGE_ORDER, is_from_live_table, order_histories
+from tallyline.operators.changelog import CHANGE_ORDER, is_from_live_table, walk_histories
 from tallyline.operators.scan import PIECE, Frame, Measure, OrderedScan, highest, nearest, row_number, total
 from tallyline.schemas import ORDER_FIELDS
 from tallyline.workspace import Scratch
@@ -41,15 +41,17 @@ def new_fields() -> list[Column]:
 
 def state_steps(changes: DataFrame) -> DataFrame:
     """The step that each change causes when orders are never forgotten."""
-    return merge_changes(*order_histories(changes))
+    return walk_histories(changes, merge_changes)
 
 
 def state_versions(changes: DataFrame) -> DataFrame:
     """The stored fields after each accepted change, numbered per order and valid until the next one arrived."""
-    changes, scan = order_histories(changes)
-    accepted = merge_changes(changes, scan).where(is_accepted())
-    versions = scan.last_step(accepted, version_no=row_number(), valid_to_ms=nearest(F.col("arrival_ms"), Frame.AFTER))
-    return versions.select(
+
+    def versions(rows: DataFrame, scan: OrderedScan) -> DataFrame:
+        accepted = merge_changes(rows, scan).where(is_accepted())
+        return scan.last_step(accepted, version_no=row_number(), valid_to_ms=nearest(F.col("arrival_ms"), Frame.AFTER))
+
+    return walk_histories(changes, versions).select(
         "id", "version_no", "src", *new_fields(), F.col("arrival_ms").alias("valid_from_ms"), "valid_to_ms"
     )
 
@@ -95,7 +97,7 @@ def merge_changes(changes: DataFrame, scan: OrderedScan, life: str | None = None
 
 def expiring_state_steps(changes: DataFrame, scratch: Scratch, ttl_ms: int = STATE_TTL_MS) -> DataFrame:
     """The steps when an order is forgotten ``ttl_ms`` after the arrival of its last accepted change."""
-    return merge_expiring_changes(*order_histories(changes, scratch), scratch, ttl_ms)
+    return walk_histories(changes, lambda rows, scan: merge_expiring_changes(rows, scan, scratch, ttl_ms))
 
 
 def merge_expiring_changes(changes: DataFrame, scan: OrderedScan, scratch: Scratch, ttl_ms: int) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 from functools import reduce
 from operator import and_
@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import join_on
-from tallyline.operators.skew import SAMPLES_PER_PIECE, HotKeys, constant, key_hash, sample_positions
-from tallyline.workspace import Scratch
+from tallyline.operators.ranges import cuts_at_or_before
+from tallyline.operators.skew import SAMPLES_PER_PIECE, HotKeys, key_hash, sample_positions
+from tallyline.workspace import Scratch, materialize
 
 PIECE = "_piece"
 
@@ -83,7 +84,7 @@ class OrderedScan:
     """Where to cut the hot keys of a table. Reusing one scan for several steps lets them share a shuffle.
 
     Each step computes the hot keys' rows once more for its summaries. Over many steps that compounds,
-    unless the scan has a ``scratch`` in which to store the summaries as it goes.
+    unless the scan has a ``scratch`` in which to store the summaries as it goes. On a large table, use ``walk``.
     """
 
     hot: HotKeys
@@ -103,6 +104,19 @@ class OrderedScan:
         has_mass_copies = max(Counter(sample).values(), default=0) > SAMPLES_PER_PIECE // 2
         return cls(hot, tuple(order), tuple(sorted(cuts)), has_mass_copies, scratch)
 
+    def walk(self, rows: DataFrame, steps: Callable[[DataFrame, OrderedScan], DataFrame]) -> DataFrame:
+        """Run any number of steps while reading the rows only twice.
+
+        The hot keys' rows are set apart once, and only they take the split scan. The rest take plain windows.
+        """
+        if not self.cuts:
+            return steps(rows, self)
+        is_hot = self.hot.holds_row()
+        with Scratch(rows.sparkSession) as scratch:
+            set_apart = scratch.keep(self._in_pieces(self.without_mass_copies(rows.where(is_hot)))[0])
+            split = materialize(steps(set_apart, replace(self, has_mass_copies=False, scratch=scratch)).drop(PIECE))
+        return steps(rows.where(~is_hot), replace(self, cuts=(), has_mass_copies=False)).unionByName(split)
+
     def without_mass_copies(self, rows: DataFrame) -> DataFrame:
         """Copies cannot be cut apart, so a large group of them must collapse before it is shuffled."""
         return rows.distinct() if self.has_mass_copies else rows
@@ -146,19 +160,9 @@ class OrderedScan:
         return measure.aggregate(measure.value).over(measure.frame.window(keys, self.order))
 
     def _piece(self) -> Column:
-        """For a hot key's row, the number of cuts at or before it, found by binary search."""
-        cuts = constant(list(self.cuts), "array<array<bigint>>")
-        position = F.array(key_hash(self.hot.keys), *[F.col(name).cast("bigint") for name in self.order])
-        strides = constant([2**power for power in reversed(range(len(self.cuts).bit_length()))], "array<int>")
-
-        def search(target: Column) -> Column:
-            def advance(passed: Column, stride: Column) -> Column:
-                return F.when(F.get(cuts, passed + stride - 1) <= target, passed + stride).otherwise(passed)
-
-            return F.aggregate(strides, F.lit(0), advance)
-
-        # Passing the position through ``transform`` computes it once instead of at every stride.
-        return F.when(self.hot.holds_row(), F.transform(F.array(position), search)[0]).otherwise(0)
+        """For a hot key's row, the number of cuts at or before it."""
+        piece = cuts_at_or_before(self.cuts, key_hash(self.hot.keys), *map(F.col, self.order))
+        return F.when(self.hot.holds_row(), piece).otherwise(0)
 
     def _carried(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """Per piece of a hot key, each measure over the pieces on the side that its frame looks at."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.times import HOUR_MS, MINUTE_MS, elapsed_ms, floor_to, zone_free_time
 from tallyline.operators import changelog, replication
-from tallyline.operators.changelog import SNAPSHOT_SEQ, image_fields, union_sources
+from tallyline.operators.changelog import MERGED_VIEW, SNAPSHOT_SEQ, image_fields, union_sources
 from tallyline.operators.scan import Frame, OrderedScan, nearest, row_number
 from tallyline.schemas import COLD, HOT, ORDER_FIELDS
 from tallyline.sinks.keyed_table import KeyedTable
@@ -16,8 +16,6 @@ from tallyline.sources.order_tables import stored_order_sources
 from tallyline.sources.tables import read_table
 from tallyline.workspace import output_folder
 
-MERGED_VIEW = "merged_order_view"
-
 
 def order_snapshot_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check both snapshots' keys, then write their rows as the first inserts of a changelog table."""
@@ -37,17 +35,17 @@ def merged_changelog_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_changelog(
     spark: SparkSession,
     data_dir: str,
-    sql: str = f"SELECT src, id, {', '.join(ORDER_FIELDS)} FROM {MERGED_VIEW}",
+    sql: str = f"SELECT src, seq, row_kind, id, {', '.join(ORDER_FIELDS)} FROM {MERGED_VIEW}",
 ) -> DataFrame:
-    """Run any Spark SQL query on ``merged_order_view``; by default, list the rows of both tables' changes."""
+    """Run any Spark SQL query on ``merged_order_view``; by default, list every row with its kind and position."""
     merged_changelog_view(spark, data_dir)
     return spark.sql(sql)
 
 
 def order_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both snapshots and both feeds as one numbered history of inserts, updates and deletes per order."""
-    changes, scan = changelog.order_histories(stored_order_sources(spark, data_dir).changes())
-    numbered = scan.last_step(changes, change_no=row_number())
+    changes = stored_order_sources(spark, data_dir).changes()
+    numbered = changelog.walk_histories(changes, lambda rows, scan: scan.last_step(rows, change_no=row_number()))
     return numbered.select("id", "change_no", "src", "seq", "op_type", *ORDER_FIELDS)
 
 

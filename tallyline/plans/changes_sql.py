@@ -17,7 +17,7 @@ UNION ALL
 SELECT src, seq, if(op = 'd', '-D', '-U'), id, old_row.* FROM feeds WHERE op <> 'c'
 """
 
-QUERY_CHANGELOG = f"SELECT src, id, {ORDER_FIELDS} FROM ({MERGED_CHANGELOG_VIEW})"
+QUERY_CHANGELOG = f"SELECT src, seq, row_kind, id, {ORDER_FIELDS} FROM ({MERGED_CHANGELOG_VIEW})"
 
 ORDER_CHANGE_EVENTS = f"WITH {CHANGES} SELECT id, change_no, src, seq, op_type, {ORDER_FIELDS} FROM changes"
 

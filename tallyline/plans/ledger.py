@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.times import utc_date
 from tallyline.operators import ledger
-from tallyline.operators.changelog import SNAPSHOT_SEQ, order_histories
+from tallyline.operators.changelog import SNAPSHOT_SEQ, walk_histories
 from tallyline.operators.ledger import MONEY_TOTAL
 from tallyline.operators.order_state import STATE_TTL_MS, expiring_state_steps, is_accepted, merge_changes, state_steps
-from tallyline.operators.scan import Frame, nearest
+from tallyline.operators.scan import Frame, OrderedScan, nearest
 from tallyline.operators.skew import spread_join
 from tallyline.schemas import SUCCESS
 from tallyline.sinks.tables import publish, replace_partitions
@@ -32,8 +32,9 @@ def channel_deltas(spark: SparkSession, data_dir: str, output: str | None = None
 
 def live_channel_deltas(spark: SparkSession, data_dir: str, ttl_ms: int = STATE_TTL_MS) -> DataFrame:
     """The journal as the live job books it, forgetting idle orders, to check or restore that job's output."""
-    steps = expiring_state_steps(stored_changes(spark, data_dir), Scratch(spark), ttl_ms)
-    return ledger.bookings(steps).drop("arrival_ms")
+    with Scratch(spark) as scratch:
+        steps = expiring_state_steps(stored_changes(spark, data_dir), scratch, ttl_ms)
+        return materialize(ledger.bookings(steps).drop("arrival_ms"))
 
 
 def channel_totals_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +47,14 @@ def ledger_expiry_drift(spark: SparkSession, data_dir: str, ttl_ms: int = STATE_
 
     Only an order that expired can be booked differently, so only those orders are merged a second time.
     """
-    changes, scratch = stored_changes(spark, data_dir), Scratch(spark)
-    steps = expiring_state_steps(changes, scratch, ttl_ms)
-    forgotten = scratch.keep(steps.where("expired").select("id").distinct())
-    live_steps = scratch.keep(spread_join(steps, forgotten, ["id"], spread_by=["seq"]))
-    true_bookings = ledger.bookings(state_steps(live_steps.select(*changes.columns)))
-    reversed_bookings = true_bookings.withColumns({delta: -F.col(delta) for delta in ledger.DELTAS})
-    drift = ledger.channel_totals(ledger.bookings(live_steps).unionByName(reversed_bookings))
+    changes = stored_changes(spark, data_dir)
+    with Scratch(spark) as scratch:
+        steps = expiring_state_steps(changes, scratch, ttl_ms)
+        forgotten = scratch.keep(steps.where("expired").select("id").distinct())
+        live_steps = scratch.keep(spread_join(steps, forgotten, ["id"], spread_by=["seq"]))
+        true_bookings = ledger.bookings(state_steps(live_steps.select(*changes.columns)))
+        reversed_bookings = true_bookings.withColumns({delta: -F.col(delta) for delta in ledger.DELTAS})
+        drift = materialize(ledger.channel_totals(ledger.bookings(live_steps).unionByName(reversed_bookings)))
     excess = [F.col(name).alias(f"excess_{name.removeprefix('total_')}") for name in ledger.TOTALS]
     return drift.where(reduce(or_, [F.col(name) != 0 for name in ledger.TOTALS])).select("channel", *excess)
 
@@ -85,9 +87,12 @@ def daily_channel_ledger(spark: SparkSession, data_dir: str, output: str | None
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose bookings disagree with their current state: why the ledger is not the sum of successes."""
-    changes, scan = order_histories(stored_changes(spark, data_dir))
-    accepted = merge_changes(changes, scan).where(is_accepted())
-    steps = ledger.with_deltas(scan.last_step(accepted, next_seq=nearest(F.col("seq"), Frame.AFTER)))
+
+    def accepted_steps(rows: DataFrame, scan: OrderedScan) -> DataFrame:
+        accepted = merge_changes(rows, scan).where(is_accepted())
+        return scan.last_step(accepted, next_seq=nearest(F.col("seq"), Frame.AFTER))
+
+    steps = ledger.with_deltas(walk_histories(stored_changes(spark, data_dir), accepted_steps))
     ends_in_success = F.col("next_seq").isNull() & (F.col("new_status") == SUCCESS)
     balances = steps.groupBy("id", F.col("new_channel").alias("channel")).agg(
         F.coalesce(F.sum("amount_delta"), F.lit(0)).cast(MONEY_TOTAL).alias("booked_amount"),

@@ -9,13 +9,14 @@ from tallyline.operators import graph, risk
 from tallyline.operators.distances import link_distances
 from tallyline.operators.event_time import window_totals
 from tallyline.sources.tables import read_table
-from tallyline.workspace import Scratch
+from tallyline.workspace import Scratch, materialize
 
 
 def shared_ip_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's ring: all accounts connected to it by shared addresses, however long the chain."""
-    scratch = Scratch(spark)
-    return graph.rings(scratch.keep(graph.address_links(read_table(spark, data_dir, "pay_events"))), scratch)
+    links = graph.address_links(read_table(spark, data_dir, "pay_events"))
+    with Scratch(spark) as scratch:
+        return materialize(graph.rings(scratch.keep(links), scratch))
 
 
 def fraud_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,8 +24,8 @@ def fraud_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = read_table(spark, data_dir, "pay_events")
     confirmed = risk.fraud_labels(read_table(spark, data_dir, "pay_reviews").where("is_fraud"))
     sources = payments.join(confirmed, "seq", "semi").select("user_id").dropna().distinct()
-    scratch = Scratch(spark)
-    return link_distances(scratch.keep(graph.address_links(payments).drop("weight")), sources, scratch)
+    with Scratch(spark) as scratch:
+        return materialize(link_distances(scratch.keep(graph.address_links(payments).drop("weight")), sources, scratch))
 
 
 def risk_propagation_scores(
@@ -34,6 +35,7 @@ def risk_propagation_scores(
     payments = read_table(spark, data_dir, "pay_events")
     is_alerted = F.max(risk.leading_rule_code().isNotNull())
     starts = window_totals(payments).groupBy("user_id").agg(is_alerted.cast("double").alias("start"))
-    scratch = Scratch(spark)
-    scores = graph.propagate_scores(scratch.keep(graph.address_links(payments)), starts, scratch, iterations, restart)
-    return scores.select("user_id", (F.col("start") > 0).alias("alerted"), "score")
+    with Scratch(spark) as scratch:
+        links = scratch.keep(graph.address_links(payments))
+        scores = graph.propagate_scores(links, starts, scratch, iterations, restart)
+        return materialize(scores.select("user_id", (F.col("start") > 0).alias("alerted"), "score"))

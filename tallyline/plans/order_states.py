@@ -41,17 +41,12 @@ def order_state_history(spark: SparkSession, data_dir: str, output: str | None =
 
 def state_expiry_events(spark: SparkSession, data_dir: str, ttl_ms: int = STATE_TTL_MS) -> DataFrame:
     """Changes that arrive after the live ledger has forgotten their order, and the revenue booked twice."""
-    changes = stored_changes(spark, data_dir)
-    expired = order_state.expiring_state_steps(changes, Scratch(spark), ttl_ms).where("expired")
     is_rebooked = (F.col("status") == SUCCESS) & (F.col("idle_status") == SUCCESS)
-    return expired.select(
-        "src",
-        "seq",
-        "id",
-        "idle_ms",
-        F.col("idle_status").alias("forgotten_status"),
-        F.when(is_rebooked, F.col("new_amount")).otherwise(0).alias("rebooked_amount"),
-    )
+    forgotten_status = F.col("idle_status").alias("forgotten_status")
+    rebooked_amount = F.when(is_rebooked, F.col("new_amount")).otherwise(0).alias("rebooked_amount")
+    with Scratch(spark) as scratch:
+        expired = order_state.expiring_state_steps(stored_changes(spark, data_dir), scratch, ttl_ms).where("expired")
+        return materialize(expired.select("src", "seq", "id", "idle_ms", forgotten_status, rebooked_amount))
 
 
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyline.operators.joins import select_by_keys
+from tallyline.operators.ranges import MAX_RANGES, covering_ranges, touches
 from tallyline.operators.scan import PIECE, Frame, OrderedScan, highest, lowest, nearest, row_number, running, total
 from tallyline.operators.skew import SALT, HotKeys, spread_join
 from tallyline.operators.timeline import asof_join
@@ -88,6 +89,14 @@ def test_select_by_keys_is_exact_and_keeps_null_keys(spark, skewed):
     assert_same_rows(select_by_keys(skewed, wanted).collect(), [row for row in skewed.collect() if row.key in keys])
 
 
+def test_a_few_ranges_cover_all_values_and_set_wild_ones_apart(spark, skewed):
+    values = skewed.select("seq").union(spark.createDataFrame([(-(2**63),), (2**63 - 1,), (None,)], "seq bigint"))
+    ranges = covering_ranges(values, "seq")
+    assert len(ranges) == MAX_RANGES and (ranges[0], ranges[-1]) == ((-(2**63),) * 2, (2**63 - 1,) * 2)
+    assert values.where(touches(ranges, "seq", margin=1)).count() == ROWS + 2
+    assert values.where(touches(covering_ranges(values.limit(0), "seq"), "seq")).isEmpty()
+
+
 @pytest.mark.parametrize("forward", [False, True])
 def test_asof_join_equals_a_search(skewed, forward):
     right = skewed.where(F.pmod("seq", F.lit(100)) == 0).select("key", "time", "seq")

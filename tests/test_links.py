@@ -6,11 +6,12 @@ from statistics import fmean
 
 import pytest
 
+from tallyline.folders import Folder
 from tallyline.operators.distances import link_distances
 from tallyline.operators.graph import address_links
 from tallyline.plans import links, risk_sql
 from tallyline.sources.tables import read_table
-from tallyline.workspace import Scratch
+from tallyline.workspace import Scratch, shared_folder
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.tables import read_rows, write_tables
 
@@ -103,3 +104,11 @@ def test_propagated_scores_follow_the_iteration(spark, data_dir):
     rows = links.risk_propagation_scores(spark, data_dir).collect()
     assert_same_rows([row[:2] for row in rows], [(user, user in alerted) for user in scores])
     assert {row.user_id: row.score for row in rows} == pytest.approx(scores, rel=1e-9)
+
+
+def test_only_the_table_that_the_result_reads_is_left_behind(spark, awkward_dir):
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.matches("scratch-*/*"))
+    rings = links.shared_ip_rings(spark, awkward_dir)
+    (left,) = set(shared.matches("scratch-*/*")) - before
+    assert all(left in path for path in rings.inputFiles())

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyline.catalog import JOBS
+from tallyline.workspace import Scratch
 
 
 def plan_of(frame, capsys):
@@ -52,6 +53,22 @@ def test_the_ledger_shuffles_and_sorts_its_changes_once(spark, sample_dir, capsy
     assert plan.count("Sort [") == 1
 
 
+@pytest.mark.parametrize("name", ["order_change_events", "channel_totals_backfill", "ledger_reconciliation"])
+def test_a_hot_order_costs_one_more_read_however_many_steps_follow(spark, awkward_dir, capsys, monkeypatch, name):
+    plans, keep = [], Scratch.keep
+
+    def recording_keep(scratch, rows):
+        plans.append(plan_of(rows, capsys))
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", recording_keep)
+    final = plan_of(JOBS[name](spark, awkward_dir), capsys)
+    feed_scans = [len(re.findall(r"FileScan parquet \[seq#\d+L,[^\]]*op#", plan)) for plan in (*plans, final)]
+    assert feed_scans[0] == feed_scans[-1] == 2 and not any(feed_scans[1:-1])
+    assert re.search(r"hashpartitioning\(id#\d+L, _piece", plans[-1]), "the hot order is still split"
+    assert "_piece" not in final
+
+
 @pytest.mark.parametrize("name", ["top_users_per_province", "hot_user_detection"])
 def test_rankings_are_cut_short_before_their_shuffle(spark, sample_dir, capsys, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(JOBS[name](spark, sample_dir), capsys))
