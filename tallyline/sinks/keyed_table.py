@@ -5,16 +5,29 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.folders import Folder, OwnFolder
 from tallyline.operators.joins import join_on, select_by_keys
+from tallyline.operators.ranges import covering_ranges, touches
 from tallyline.sinks.tables import empty_table
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
+# A lookup reads whole pages, and the dictionaries and indexes of their row groups, so all of these are kept small.
+_FOR_LOOKUPS = {
+    "parquet.block.size": 4 * 2**20,
+    "parquet.dictionary.page.size": 2**15,
+    "parquet.page.row.count.limit": 2048,
+}
+
+
+def sorted_writer(rows: DataFrame, order: Sequence[str], across_files: bool = True) -> DataFrameWriter:
+    """A writer of Parquet files in which ranges of the first ``order`` column are cheap to look up."""
+    return (rows.orderBy(*order) if across_files else rows.sortWithinPartitions(*order)).write.options(**_FOR_LOOKUPS)
+
 
 class _Part(NamedTuple):
     """The folder that holds the net effect of a range of versions."""
@@ -30,8 +43,9 @@ class KeyedTable:
     part that has one. A merge whose version is stored already does nothing, and ``read(before=version)``
     shows a replayed batch what its first attempt saw.
 
-    Beyond ``max_parts``, the newest parts are compacted into one, sorted by ``cluster_by``. An older part
-    joins them only once they have grown to half its size, so a large table is rarely rewritten.
+    Beyond ``max_parts``, the newest parts are compacted into one. An older part joins them only once they
+    have grown to half its size, so a large table is rarely rewritten. All files are sorted by the integer
+    column ``cluster_by``, so that reading some ranges of it costs about the same however large the table is.
     """
 
     def __init__(self, path: str, schema: str, keys: Sequence[str], cluster_by: str | None = None, max_parts: int = 16):
@@ -57,14 +71,18 @@ class KeyedTable:
         """The current rows, or those before a version.
 
         Two filters are applied at the scan: ``matching`` selects rows by some of their key columns, and
-        ``where`` by columns that never change for a key.
+        ``where`` by a condition that stays true for a key once it is. If ``matching`` has the column
+        ``cluster_by``, only the ranges around its values are read.
         """
         parts = self._parts(spark, before)
         if not parts:
             return empty_table(spark, self.schema)
+        where = F.lit(True) if where is None else where
+        if matching is not None and self.cluster_by in matching.columns:
+            where &= touches(covering_ranges(matching, self.cluster_by), self.cluster_by)
 
         def load(chosen: Sequence[_Part]) -> DataFrame:
-            rows = self._load(spark, chosen).where(F.lit(True) if where is None else where)
+            rows = self._load(spark, chosen).where(where)
             return rows if matching is None else select_by_keys(rows, matching)
 
         rows = load(parts[:1])
@@ -85,7 +103,7 @@ class KeyedTable:
         if parts and version <= parts[-1].last:
             return
         parts.append(_Part(version, version))
-        self._write(self._marked(rows, version, delete), parts[-1])
+        self._write(self._marked(rows, version, delete), parts[-1], is_large=len(parts) == 1)
         if len(parts) > self.max_parts:
             self._remove_own_folders(still_read=parts)
             self._compact(spark, parts, on_rewrite)
@@ -97,7 +115,7 @@ class KeyedTable:
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make the rows the table's whole content."""
         whole = _Part(0, version)
-        self._write(self._marked(rows, version), whole)
+        self._write(self._marked(rows, version), whole, is_large=True)
         self._remove_own_folders(still_read=[*self._parts(rows.sparkSession, before=version), whole])
 
     def _compact(self, spark: SparkSession, parts: Sequence[_Part], on_rewrite: RowFilter | None) -> None:
@@ -110,8 +128,7 @@ class KeyedTable:
             # Only now is there no older row left that a deletion would have to hide.
             rows = rows.where(~F.col("_deleted"))
             rows = on_rewrite(rows) if on_rewrite else rows
-        clustered = rows.orderBy(self.cluster_by, *self.keys) if self.cluster_by else rows
-        self._write(clustered, _Part(parts[start].first, parts[-1].last))
+        self._write(rows, _Part(parts[start].first, parts[-1].last), is_large=True)
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "_version").alias("row")).select("row.*")
@@ -124,8 +141,10 @@ class KeyedTable:
         reader = spark.read.schema(f"{self.schema}, _deleted boolean, _version bigint")
         return reader.parquet(*map(self._path_of, parts))
 
-    def _write(self, marked: DataFrame, part: _Part) -> None:
-        if made := Folder(marked.sparkSession, self._path_of(part)).create_once(marked.write.parquet):
+    def _write(self, marked: DataFrame, part: _Part, is_large: bool) -> None:
+        """A part that may be large is sorted across its files. One batch's changes are not worth that shuffle."""
+        writer = sorted_writer(marked, [self.cluster_by, *self.keys], is_large) if self.cluster_by else marked.write
+        if made := Folder(marked.sparkSession, self._path_of(part)).create_once(writer.parquet):
             self._own_folders[part] = made
 
     def _remove_own_folders(self, still_read: Sequence[_Part]) -> None:
