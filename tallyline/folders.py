@@ -35,9 +35,11 @@ class Folder:
         """The bytes in all files below the folder."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
-    def holds(self, pattern: str) -> bool:
-        """Whether any path below the folder matches a glob pattern."""
-        return bool(self._file_system.globStatus(self._child(pattern)))
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a glob pattern, relative to it and sorted."""
+        depth = pattern.count("/") + 1
+        found = self._file_system.globStatus(self._child(pattern)) or []
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
 
     def create(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
@@ -83,5 +85,12 @@ class OwnFolder(Folder):
             raise OSError(f"could not commit {target.path}; is another job writing there?")
         self.path, self._hadoop_path = target.path, target._hadoop_path
 
+    def move_out(self, name: str, target: str) -> None:
+        """Move one of the folder's entries to a new path."""
+        destination = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(target)
+        self._file_system.mkdirs(destination.getParent())
+        if not self._file_system.rename(self._child(name), destination):
+            raise OSError(f"could not move {self.path}/{name} to {target}")
+
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)

@@ -15,16 +15,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, **limits: int) -> DataFrame:
+    return stream_parquet(spark, table_path(data_dir, name), TABLES[name], **limits)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, **limits: int) -> DataFrame:
     """Stream a Parquet file, or a folder that keeps receiving files.
 
-    A micro-batch takes all new files. Rows may lie in any order within and across them, as long as
-    files that appear later hold later rows.
+    Without ``limits`` (see ``Run.source_limits``), a micro-batch takes all new files. Rows may then lie in any
+    order within and across them, as long as files that appear later hold later rows.
     """
     # The file source refuses the plain path of a single file, but accepts a pattern that matches it.
     parent, slash, name = str(path).rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{parent}{slash}{{{name}}}")
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **limits)
+    return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -25,8 +25,12 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGES).option("recursiveFileLookup", "true").parquet(self.path)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, MESSAGES)
+    def stream(self, spark: SparkSession, **limits: int) -> DataFrame:
+        return stream_parquet(spark, self.path, MESSAGES, **limits)
+
+    def step_order(self, by_partition: bool = False) -> str:
+        """The column along which a backlog is cut into steps."""
+        return "seq"
 
 
 @dataclass(frozen=True)
@@ -46,10 +50,18 @@ class KafkaTopic:
         own = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "latest"}
         return {**own, **self.options}
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def step_order(self, by_partition: bool = False) -> str:
+        """Timestamps, unless each partition's own order must hold strictly, which producers' clocks may break."""
+        return "seq" if by_partition else "arrival_ms"
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        options = {**self.reader_options(), "startingOffsets": "earliest"}
+        return kafka_messages(spark.read.format("kafka").options(**options).load())
+
+    def stream(self, spark: SparkSession, **limits: int) -> DataFrame:
         # Without this, one task would read and parse all of the busiest partition.
         reader = spark.readStream.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
-        return kafka_messages(reader.options(**self.reader_options()).load())
+        return kafka_messages(reader.options(**limits | self.reader_options()).load())
 
 
 Topic = FolderTopic | KafkaTopic

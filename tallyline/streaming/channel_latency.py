@@ -13,7 +13,8 @@ from tallyline.operators.percentiles import approximate_percentiles
 from tallyline.schemas import PROCESSING, SUCCESS
 from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.tables import stream_table
-from tallyline.streaming.runtime import Run, distinct_keys, drain_in
+from tallyline.streaming.distinct import distinct_keys
+from tallyline.streaming.runtime import Run, drain_in
 from tallyline.workspace import output_folder
 
 
@@ -30,7 +31,7 @@ def start(
     succeeds = (F.col("op") == "u") & (F.col("old_row.status") == PROCESSING) & (F.col("new_row.status") == SUCCESS)
     latency = elapsed_ms(F.col("new_row.create_time"), F.col("new_row.finish_time")).alias("latency_ms")
     measured = feed.where(succeeds).select("seq", "new_row.channel", latency).dropna(subset="latency_ms")
-    latencies = distinct_keys(measured, measured.columns, spread_by=F.spark_partition_id())
+    latencies = distinct_keys(measured, measured.columns)
     estimates = approximate_percentiles(latencies, ["channel"], "latency_ms", percentiles).withColumnsRenamed(
         {"value_count": "latency_count", "estimate": "estimate_ms"}
     )
@@ -40,6 +41,7 @@ def start(
 def approx_channel_latency_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the live table's stored feed, and return each channel's latency percentiles."""
     folder = output_folder(spark, "channel_latency", output)
-    feed = stream_table(spark, data_dir, "hot_order_changes")
-    start(spark, feed, f"{folder}/latency", drain_in(folder)).awaitTermination()
+    run = drain_in(folder)
+    feed = stream_table(spark, data_dir, "hot_order_changes", **run.source_limits)
+    start(spark, feed, f"{folder}/latency", run).awaitTermination()
     return latency_table(f"{folder}/latency").read(spark)

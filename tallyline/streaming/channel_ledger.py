@@ -8,11 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.operators import ledger
 from tallyline.operators.order_state import STATE_TTL_MS
-from tallyline.schemas import ORDER_FIELDS
 from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sinks.labelled import LabelledOutput, LabelledTables
 from tallyline.sources.order_tables import OrderSources, stored_order_sources
-from tallyline.streaming.order_state import STORED_SEQ, OrderStates, follow
+from tallyline.streaming.order_state import SNAPSHOT_VERSION, STORED_SEQ, OrderStates, follow
 from tallyline.streaming.runtime import Run, concurrently, drain_in
 from tallyline.workspace import Scratch, output_folder
 
@@ -43,8 +42,9 @@ class ChannelLedger:
         spark = changes.sparkSession
         is_new = F.col("seq") != STORED_SEQ
         with Scratch(spark) as scratch:
-            booked = ledger.with_deltas(self.orders.steps(changes, version, scratch))
-            steps = scratch.keep(booked.drop(*[f"old_{field}" for field in ORDER_FIELDS]))
+            steps = self.orders.steps(changes, version, scratch)
+            # Checking for expiries has saved the steps of a feed batch already.
+            steps = ledger.with_deltas(scratch.keep(steps) if version == SNAPSHOT_VERSION else steps)
             bookings = ledger.journal_rows(steps.where(is_new))
             journal = bookings.unionByName(self._brought_forward(spark, version), allowMissingColumns=True)
             concurrently(

@@ -36,7 +36,7 @@ def start(
         "approx_top_k", F.col("msg_key"), F.lit(math.ceil(2 / reported_share)), F.lit(math.ceil(2 / error))
     )
     sketches = (
-        source.stream(spark)
+        source.stream(spark, **run.source_limits)
         .dropna(subset="msg_key")
         .groupBy(F.pmod(F.xxhash64("msg_key"), F.lit(_SKETCHES)).alias("sketch_no"))
         .agg(F.count("*").alias("messages"), top.alias("top"))

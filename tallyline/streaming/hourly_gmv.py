@@ -31,5 +31,7 @@ def start(spark: SparkSession, orders: DataFrame, output: str, run: Run) -> Stre
 def hourly_province_gmv_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the stored orders into the table of gross merchandise value per province and hour, and return it."""
     folder = output_folder(spark, "hourly_gmv", output)
-    start(spark, stream_table(spark, data_dir, "order_events"), f"{folder}/hours", drain_in(folder)).awaitTermination()
+    run = drain_in(folder)
+    orders = stream_table(spark, data_dir, "order_events", **run.source_limits)
+    start(spark, orders, f"{folder}/hours", run).awaitTermination()
     return hourly_table(f"{folder}/hours").read(spark)

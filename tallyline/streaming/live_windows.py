@@ -10,15 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.operators.event_time import DELAY_MS, RISK_WINDOWS, SlidingWindows, finish_windows, payment_totals
 from tallyline.session import scoped_settings
-from tallyline.sinks.tables import read_if_present
+from tallyline.sinks.tables import AppendTable
 from tallyline.sources.tables import stream_table
-from tallyline.streaming.runtime import Run, drain_in
+from tallyline.streaming.runtime import Run, bundle, drain_in, part_of
 from tallyline.workspace import output_folder
 
 WINDOWS = "user_id string, window_start bigint, window_end bigint, pay_count bigint, amount_sum double"
@@ -27,12 +27,23 @@ WINDOWS = "user_id string, window_start bigint, window_end bigint, pay_count big
 _MAX_TIME_MS = 9 * 10**15
 
 
+def _is_datable() -> Column:
+    return F.col("event_time").between(-_MAX_TIME_MS, _MAX_TIME_MS).eqNullSafe(True)
+
+
+def undatable_payments(inputs: Sequence[DataFrame]) -> DataFrame:
+    """The payments that lie in no window, as rows for the quarantine."""
+    payments = reduce(DataFrame.unionByName, inputs).where(~_is_datable())
+    payload = F.to_json(F.struct("*")).alias("payload")
+    return payments.select(F.lit("payments").alias("topic"), "seq", F.lit("undatable").alias("reason"), payload)
+
+
 def closed_windows(
     inputs: Sequence[DataFrame], windows: SlidingWindows = RISK_WINDOWS, delay_ms: int = DELAY_MS
 ) -> DataFrame:
     """An append-mode stream that reports each user's window once, when the watermark passes its end."""
     time = F.timestamp_millis("event_time")
-    datable = [payments.where(F.col("event_time").between(-_MAX_TIME_MS, _MAX_TIME_MS)) for payments in inputs]
+    datable = [payments.where(_is_datable()) for payments in inputs]
     timed = [payments.withColumn("at", time).withWatermark("at", f"{delay_ms} milliseconds") for payments in datable]
     window = F.window("at", f"{windows.size_ms} milliseconds", f"{windows.slide_ms} milliseconds")
     totals = payment_totals(reduce(DataFrame.unionByName, timed), "user_id", window)
@@ -40,10 +51,19 @@ def closed_windows(
 
 
 def start(spark: SparkSession, inputs: Sequence[DataFrame], output: str, run: Run) -> StreamingQuery:
-    """Append closed windows to a table. The input furthest ahead closes them, so a silent one delays none."""
-    run.claim(spark, output)
+    """Append closed windows to a table. The input furthest ahead closes them, so a silent one delays none.
+
+    A payment whose time no timestamp can hold is treated as an invalid message.
+    """
+    run.claim(spark, output, run.quarantine_table.path)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        run.set_aside(part_of(batch, "undatable"), batch_id)
+        if not (closed := part_of(batch, "closed")).isEmpty():
+            AppendTable(output, WINDOWS).append(closed, batch_id)
+
     with scoped_settings(spark, {"spark.sql.streaming.multipleWatermarkPolicy": "max"}):
-        return run.start(spark, closed_windows(inputs).writeStream.format("parquet").option("path", output))
+        return run.for_each_batch(bundle(closed=closed_windows(inputs), undatable=undatable_payments(inputs)), append)
 
 
 def closed_window_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -51,4 +71,4 @@ def closed_window_stream(spark: SparkSession, data_dir: str, output: str | None
     folder = output_folder(spark, "live_windows", output)
     payments = stream_table(spark, data_dir, "pay_events")
     start(spark, [payments], f"{folder}/windows", drain_in(folder)).awaitTermination()
-    return read_if_present(spark, f"{folder}/windows", WINDOWS)
+    return AppendTable(f"{folder}/windows", WINDOWS).read(spark)

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyline.schemas import ORDER_EVENTS
 from tallyline.sinks.tables import AppendTable
 from tallyline.sources.tables import stream_table
-from tallyline.streaming.runtime import Run, drain_in
+from tallyline.streaming.distinct import distinct_keys
+from tallyline.streaming.runtime import Run, bundle, drain_in, part_of
 from tallyline.workspace import output_folder
 
 
@@ -17,24 +18,26 @@ def kept_orders(output: str) -> AppendTable:
     return AppendTable(output, ORDER_EVENTS)
 
 
-def first_deliveries(orders: DataFrame) -> DataFrame:
-    """An update-mode stream of the lowest-``seq`` row of each order id, and of every row without an id.
-
-    ``dropDuplicates`` would keep an arbitrary one of the rows that share a batch, and would send all rows
-    of an id to one task. An aggregation does neither. It reports an id again whenever a repeat arrives,
-    so its first row is passed on only in the batch that brought it, recognised by the batch's timestamp.
-    """
+def first_deliveries(orders: DataFrame, new_ids: DataFrame) -> DataFrame:
+    """Of a batch's orders, the lowest-``seq`` row of each id that is new, and every row without an id."""
     has_id = F.col("order_id").isNotNull()
-    stamped = orders.where(has_id).withColumn("batch_time", F.current_timestamp())
-    firsts = stamped.groupBy("order_id").agg(F.min_by(F.struct("*"), "seq").alias("first")).select("first.*")
-    new = firsts.where(F.col("batch_time") == F.current_timestamp()).select(*orders.columns)
-    return new.unionByName(orders.where(~has_id))
+    firsts = orders.where(has_id).groupBy("order_id").agg(F.min_by(F.struct("*"), "seq").alias("first"))
+    return firsts.join(new_ids, "order_id", "semi").select("first.*").unionByName(orders.where(~has_id))
 
 
 def start(spark: SparkSession, orders: DataFrame, output: str, run: Run) -> StreamingQuery:
-    """Append first deliveries to the table at ``output``. An id is remembered however late its repeat comes."""
+    """Append first deliveries to the table at ``output``.
+
+    An id is remembered however late its repeat comes, so the state holds the ids and nothing else. The row is
+    chosen within the batch, because ``dropDuplicates`` would keep an arbitrary one.
+    """
     run.claim(spark, output)
-    return run.for_each_batch(first_deliveries(orders), kept_orders(output).append, mode="update")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        kept_orders(output).append(first_deliveries(part_of(batch, "orders"), part_of(batch, "new_ids")), batch_id)
+
+    new_ids = distinct_keys(orders.dropna(subset="order_id"), ["order_id"])
+    return run.for_each_batch(bundle(orders=orders, new_ids=new_ids), append)
 
 
 def order_dedup_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

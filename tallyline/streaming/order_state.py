@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.folders import Folder
+from tallyline.functions.times import DAY_MS, floor_to
 from tallyline.operators.changelog import CHANGE_ORDER, SNAPSHOT_SEQ, is_from_live_table, with_src_rank
 from tallyline.operators.order_state import last_accepted, merge_changes, merge_expiring_changes, new_fields
 from tallyline.operators.scan import Frame, OrderedScan, highest
 from tallyline.schemas import HOT, ORDER_FIELDS, ORDER_TABLE
 from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.order_tables import OrderSources, stored_order_sources
+from tallyline.streaming.released import ReleasedRows
 from tallyline.streaming.runtime import Run, drain_in
 from tallyline.workspace import Scratch, cached, output_folder
 
@@ -23,19 +25,25 @@ SNAPSHOT_VERSION = 0
 # An order's stored row re-enters each batch as a change with this seq, ahead of all real ones.
 STORED_SEQ = SNAPSHOT_SEQ - 1
 
-# Besides the order's fields: source and arrival of its last accepted change, and each feed's last seq.
-_STATE = f"{ORDER_TABLE}, last_src string, accepted_ms bigint, hot_seq bigint, cold_seq bigint"
+# Besides the order's fields: source and arrival of its last accepted change. Then its marks, which only ever rise:
+# the latest arrival of any of its changes, and each feed's last seq.
+_STATE = f"{ORDER_TABLE}, last_src string, accepted_ms bigint, touched_ms bigint, hot_seq bigint, cold_seq bigint"
+_MARKS = ("touched_ms", "hot_seq", "cold_seq")
 
 
 class OrderStates:
     """The stored state of all orders, advanced batch by batch with the operators that backfills use.
 
-    With ``ttl_ms``, an order is forgotten that long after the arrival of its last accepted change.
+    With ``ttl_ms``, a change finds its order forgotten if it arrives that long after the last accepted one. Once a
+    day, by the changes' own arrival times, the orders that have been idle so long are released from the working
+    ``table``. When that happens has no bearing on any result, because a change that is stamped early enough to
+    need a released order still finds it.
     """
 
     def __init__(self, path: str, ttl_ms: int | None = None):
-        self.table = KeyedTable(path, _STATE, ["id"])
+        self.table = KeyedTable(path, _STATE, ["id"], cluster_by="id")
         self.ttl_ms = ttl_ms
+        self._released = ReleasedRows(f"{path}/_released", _STATE)
 
     def current(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark).where(F.col("last_src").isNotNull()).select("id", *ORDER_FIELDS, "last_src")
@@ -44,12 +52,13 @@ class OrderStates:
         """The steps of a batch's changes, preceded by one at ``STORED_SEQ`` for each order known before."""
         fresh = with_src_rank(changes).withColumns(
             {
+                "touched_ms": F.col("arrival_ms"),
                 "hot_seq": F.when(is_from_live_table(), F.col("seq")),
                 "cold_seq": F.when(~is_from_live_table(), F.col("seq")),
             }
         )
         scan = OrderedScan.plan(fresh, ["id"], CHANGE_ORDER, scratch)
-        stored = self.table.read(changes.sparkSession, before=version, matching=changes.select("id"))
+        stored = self._stored(changes, version)
         restored = with_src_rank(_as_changes(scratch.keep(stored) if scan.cuts else stored))
         history = _without_redeliveries(scan.without_mass_copies(fresh).unionByName(restored), scan)
         if self.ttl_ms is None or version == SNAPSHOT_VERSION:
@@ -58,16 +67,37 @@ class OrderStates:
 
     def save(self, steps: DataFrame, version: int) -> None:
         state = last_accepted(*new_fields(), F.col("src").alias("last_src"), F.col("arrival_ms").alias("accepted_ms"))
-        states = steps.groupBy("id").agg(
-            state.alias("state"), F.max("hot_seq").alias("hot_seq"), F.max("cold_seq").alias("cold_seq")
-        )
-        release = None if self.ttl_ms is None else lambda stored: self._unexpired(stored, steps)
-        self.table.merge(states.select("*", "state.*"), version, on_rewrite=release)
-
-    def _unexpired(self, stored: DataFrame, steps: DataFrame) -> DataFrame:
-        """Going by the batch's earliest arrival keeps one wild timestamp from releasing live orders."""
-        now_ms = steps.where(F.col("seq") != STORED_SEQ).agg(F.min("arrival_ms")).first()[0]
-        return stored if now_ms is None else stored.where(F.col("accepted_ms") > now_ms - self.ttl_ms)
+        states = _per_order(steps, state)
+        if self.ttl_ms is None or version == SNAPSHOT_VERSION or (horizon := self._due_horizon(steps, version)) is None:
+            self.table.merge(states, version)
+            return
+        is_idle = F.col("touched_ms") < horizon
+        idle = self.table.read(steps.sparkSession, before=version).where(is_idle).join(states, "id", "anti")
+        with cached(idle.unionByName(states)) as changed:
+            self._released.add(changed.where(is_idle), version, horizon)
+            self.table.merge(changed, version, delete=is_idle)
+
+    def _due_horizon(self, steps: DataFrame, version: int) -> int | None:
+        """Going by the batch's median arrival keeps late and wild timestamps from moving the clock."""
+        arrivals = steps.where(F.col("seq") != STORED_SEQ).agg(F.approx_percentile("arrival_ms", 0.5, 100).alias("now"))
+        horizon = arrivals.select(floor_to(F.try_subtract("now", F.lit(self.ttl_ms)), DAY_MS)).first()[0]
+        return self._released.due_horizon(steps.sparkSession, version, horizon)
+
+    def _stored(self, changes: DataFrame, version: int) -> DataFrame:
+        """What is known of the changes' orders. A live delete leaves only marks, which hide no earlier state."""
+        working = self.table.read(changes.sparkSession, before=version, matching=changes.select("id"))
+        recalled = None if self.ttl_ms is None else self._released.recall(changes, version, self.ttl_ms)
+        if recalled is None:
+            return working
+        known_in = F.when(F.col("last_src").isNotNull(), F.col("version"))
+        newest = F.max_by(F.struct(*ORDER_FIELDS, "last_src", "accepted_ms"), known_in)
+        return _per_order(working.withColumn("version", F.lit(version)).unionByName(recalled), newest)
+
+
+def _per_order(rows: DataFrame, state: Column) -> DataFrame:
+    """Stored rows from an aggregate that gives an order's state, and from the highest of its marks."""
+    marks = [F.max(mark).alias(mark) for mark in _MARKS]
+    return rows.groupBy("id").agg(state.alias("state"), *marks).select("id", "state.*", *_MARKS)
 
 
 def _without_redeliveries(history: DataFrame, scan: OrderedScan) -> DataFrame:
@@ -89,8 +119,7 @@ def _as_changes(stored: DataFrame) -> DataFrame:
         F.when(is_known, "INSERT").otherwise("DELETE").alias("op_type"),
         "id",
         *ORDER_FIELDS,
-        "hot_seq",
-        "cold_seq",
+        *_MARKS,
     )
 
 
@@ -101,7 +130,7 @@ def follow(sources: OrderSources, apply: Callable[[DataFrame, int], None], run:
         with cached(sources.snapshot_changes()) as changes:
             apply(changes, SNAPSHOT_VERSION)
         loaded.create()
-    return run.for_each_batch(sources.feed_changes(), lambda batch, batch_id: apply(batch, batch_id + 1))
+    return run.in_steps(sources.feed_changes(), "seq", lambda batch, step: apply(batch, step + 1))
 
 
 def start(spark: SparkSession, sources: OrderSources, output: str, run: Run) -> StreamingQuery:

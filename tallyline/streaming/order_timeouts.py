@@ -1,6 +1,7 @@
 """Raises an alert for every live order that is still unsettled some time after its processing began.
 
-The clock is the feed's highest arrival time, so an order times out even if it never changes again.
+The clock is the feed's highest arrival time, so an order times out even if it never changes again. The watches
+that are still running pass from batch to batch, so finding those that fall due never scans the rest.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyline.functions.times import MINUTE_MS
 from tallyline.operators.scan import OrderedScan, lowest
 from tallyline.schemas import FAILED, PROCESSING, SUCCESS
+from tallyline.sinks.handover import Handover
 from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.tables import stream_table
-from tallyline.streaming.runtime import Handover, Run, advance_clock, drain_in
+from tallyline.streaming.runtime import Run, advance_clock, drain_in
 from tallyline.workspace import cached, output_folder
 
 _ALERTS = "id bigint, channel string, amount decimal(18,2), started_ms bigint, deadline_ms bigint"
@@ -28,27 +30,28 @@ class TimeoutMonitor:
         self.run = run
         self.timeout_ms = timeout_ms
         self.alerts = KeyedTable(output, _ALERTS, ["id"])
-        self._watches = KeyedTable(f"{run.progress}/watches", _WATCHES, ["id"], cluster_by="deadline_ms")
+        self._watches = KeyedTable(f"{run.progress}/watches", _WATCHES, ["id"], cluster_by="id")
         self._handover = Handover(f"{run.progress}/clock")
 
     def start(self, spark: SparkSession, feed: DataFrame) -> StreamingQuery:
         self.run.claim(spark, self.alerts.path)
         status = F.when(F.col("op").isin("c", "u"), F.col("new_row.status")).alias("status")
         rows = feed.select("id", "seq", "arrival_ms", status, "new_row.channel", "new_row.amount")
-        return self.run.for_each_batch(rows, self._watch_batch)
+        return self.run.in_steps(rows, "seq", self._watch_batch)
 
     def _watch_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier_ms = self._handover.clock_after(spark, batch_id - 1)
+        earlier_ms = self._handover.note_after(spark, batch_id - 1)
         now_ms = advance_clock(earlier_ms, batch, "arrival_ms")
-        deadline = F.col("deadline_ms")
-        was_due = deadline < (-(2**63) if earlier_ms is None else earlier_ms)
+        is_due = F.col("deadline_ms") < F.lit(now_ms)
+        was_due = F.col("deadline_ms") < (-(2**63) if earlier_ms is None else earlier_ms)
         with cached(self._updated_watches(batch, batch_id)) as updated:
             self._watches.merge(updated, batch_id)
-            falling_due = self._watches.read(spark, before=batch_id + 1, where=~was_due & (deadline < F.lit(now_ms)))
-            changed = falling_due.where(~F.col("is_settled")).unionByName(updated.where(was_due))
+            untouched = self._handover.rows_after(spark, batch_id - 1, _WATCHES).join(updated, "id", "anti")
+            running = untouched.unionByName(updated.where(~was_due & ~F.col("is_settled")))
+            changed = running.where(is_due).unionByName(updated.where(was_due))
             self.alerts.merge(changed, batch_id, delete=F.col("is_settled"))
-        self._handover.save(spark, batch_id, now_ms)
+            self._handover.save(spark, batch_id, now_ms, running.where(~is_due))
 
     def _updated_watches(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The watch on each started order of the batch. A stored watch re-enters as the row that started it."""

@@ -7,16 +7,14 @@ user with a standard price; an as-of join over stored orders and payments is not
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyline.functions.times import DAY_MS, MINUTE_MS, floor_to, step_number
+from tallyline.functions.times import MINUTE_MS, step_number
 from tallyline.operators.joins import select_by_keys
 from tallyline.operators.orders import sales
+from tallyline.operators.ranges import covering_ranges, touches
 from tallyline.operators.timeline import asof_join
 from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.tables import stream_table
@@ -26,7 +24,6 @@ from tallyline.workspace import Scratch, output_folder
 _PAYMENTS = "pay_seq bigint, user_id string, amount double, event_time bigint"
 _MATCHES = "order_seq bigint, user_id string, amount double, ts bigint, pay_seq bigint, wait_ms bigint"
 _BUYER = ["user_id", "amount"]
-_MAX_FILTER_DAYS = 32
 
 
 class PaymentMatcher:
@@ -68,7 +65,7 @@ class PaymentMatcher:
     def _stored_near(self, table: KeyedTable, batch_id: int, new: DataFrame, time: str, direction: int) -> DataFrame:
         """The stored rows of a new row's buyer in its slot of one waiting time, or in the next in a direction."""
         stored_time = F.col(table.cluster_by)
-        nearby = _on_days_of(new, time, stored_time, self.max_wait_ms)
+        nearby = touches(covering_ranges(new, time), table.cluster_by, margin=self.max_wait_ms)
         stored = table.read(new.sparkSession, before=batch_id, where=nearby)
         slot = step_number(F.col(time), self.max_wait_ms)
         wanted = new.select(*_BUYER, F.explode(F.array(slot, slot + direction)).alias("slot"))
@@ -84,22 +81,11 @@ class PaymentMatcher:
         )
 
 
-def _on_days_of(rows: DataFrame, time: str, stored_time: Column, margin_ms: int) -> Column | None:
-    """A filter that lets a scan skip the files of all other days; None if the rows span too many for one."""
-    day = floor_to(F.col(time), DAY_MS)
-    low = F.coalesce(F.try_subtract(day, F.lit(margin_ms)), F.lit(-(2**63)))
-    high = F.coalesce(F.try_add(day, F.lit(DAY_MS + margin_ms)), F.lit(2**63 - 1))
-    days = rows.select(low, high).distinct().head(_MAX_FILTER_DAYS + 1)
-    if len(days) > _MAX_FILTER_DAYS:
-        return None
-    ranges = [stored_time.between(*bounds) for bounds in days]
-    return reduce(or_, ranges, F.lit(False))
-
-
 def order_payment_match_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the stored orders and payments, and return each order with its payment within 15 minutes, if any."""
     folder = output_folder(spark, "payment_matching", output)
     matcher = PaymentMatcher(f"{folder}/matches", drain_in(folder))
-    orders, payments = stream_table(spark, data_dir, "order_events"), stream_table(spark, data_dir, "pay_events")
+    limits = matcher.run.source_limits
+    orders, payments = (stream_table(spark, data_dir, table, **limits) for table in ("order_events", "pay_events"))
     matcher.start(spark, orders, payments).awaitTermination()
     return matcher.read(spark)

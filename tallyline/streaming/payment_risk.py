@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyline.folders import Folder
 from tallyline.functions.money import to_cents
 from tallyline.operators import event_time, risk
 from tallyline.operators.messages import PAYMENTS, decode, valid_records
+from tallyline.sinks.handover import Handover
 from tallyline.sinks.key_value import KeyValueStore, TableStore
 from tallyline.sources.topics import Topic, stored_topic
-from tallyline.streaming.runtime import Handover, Run, advance_clock, drain_in
+from tallyline.streaming.runtime import Run, advance_clock, drain_in
 from tallyline.workspace import cached, output_folder
 
 logger = logging.getLogger(__name__)
@@ -49,25 +51,43 @@ class RiskMonitor:
 
     def start(self, spark: SparkSession) -> StreamingQuery:
         self.run.claim(spark, self.run.quarantine_table.path)
-        decoded = decode(self.source.stream(spark), PAYMENTS).select(
-            *self.source.arrival_order, "is_valid", "payload", "user_id", "amount", "event_time"
-        )
-        return self.run.for_each_batch(decoded, self._judge_batch)
+
+        def decoded(messages: DataFrame) -> DataFrame:
+            columns = [*self.source.arrival_order, "is_valid", "payload", "user_id", "amount", "event_time"]
+            return decode(messages, PAYMENTS).select(*columns)
+
+        return self.run.in_steps(self.source.stream(spark), self.source.step_order(), self._judge_batch, decoded)
 
     def finish(self, spark: SparkSession) -> None:
-        """Judge the windows that are still open. Call it once the input has ended for good."""
-        self._store_alerts(self._handover.rows_after(spark, self._handover.last_batch(spark), _OPEN_WINDOWS))
+        """Judge the windows that are still open, because the input has ended.
+
+        That is recorded, so calling it again changes nothing, and payments that come after all are late for them.
+        """
+        last_batch = self._handover.last_batch(spark)
+        if last_batch >= 0 and not (closure := self._closure_after(spark, last_batch)).exists():
+            self._store_alerts(self._handover.rows_after(spark, last_batch, _OPEN_WINDOWS))
+            closure.create()
+
+    def _closure_after(self, spark: SparkSession, batch_id: int) -> Folder:
+        return Folder(spark, f"{self.run.progress}/input_ended/batch={batch_id}")
+
+    def _left_by(self, spark: SparkSession, batch_id: int) -> tuple[int | None, DataFrame]:
+        """The highest event time and the open windows after a batch. ``finish`` moves time past all of those."""
+        high = self._handover.note_after(spark, batch_id)
+        still_open = self._handover.rows_after(spark, batch_id, _OPEN_WINDOWS)
+        if high is not None and self._closure_after(spark, batch_id).exists():
+            return min(high + self.windows.size_ms + self.delay_ms, 2**63 - 1), still_open.limit(0)
+        return high, still_open
 
     def _judge_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         self.run.set_aside_invalid(batch, PAYMENTS, batch_id)
         payments = risk.name_unknown_users(valid_records(batch))
-        earlier_high = self._handover.clock_after(spark, batch_id - 1)
+        earlier_high, still_open = self._left_by(spark, batch_id - 1)
         high = advance_clock(earlier_high, payments, "event_time")
         logger.info("batch %d moves the highest event time from %s to %s", batch_id, earlier_high, high)
         watermark = F.try_subtract(F.lit(high).cast("bigint"), F.lit(self.delay_ms))
         is_closed = self.windows.is_closed(F.col("window_start"), watermark)
-        still_open = self._handover.rows_after(spark, batch_id - 1, _OPEN_WINDOWS)
         with cached(self._add_on_time(payments, earlier_high, still_open)) as totals:
             self._store_alerts(totals.where(is_closed))
             self._handover.save(spark, batch_id, high, totals.where(~is_closed))

@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.money import rounded_amount, to_cents
 from tallyline.functions.times import MINUTE_MS, floor_to
-from tallyline.operators.joins import join_on
+from tallyline.operators.joins import select_by_keys
+from tallyline.operators.ranges import covering_ranges, touches
 from tallyline.operators.timeline import merge_intervals
 from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.tables import stream_table
@@ -29,7 +30,7 @@ class PaymentSessions:
 
     def __init__(self, output: str, run: Run, gap_ms: int = MINUTE_MS):
         self.run = run
-        self._table = KeyedTable(output, _SESSIONS, _KEY)
+        self._table = KeyedTable(output, _SESSIONS, _KEY, cluster_by="first_time")
         self.gap_ms = gap_ms
 
     def start(self, spark: SparkSession, payments: DataFrame) -> StreamingQuery:
@@ -49,26 +50,30 @@ class PaymentSessions:
     def _merge_batch(self, singles: DataFrame, batch_id: int) -> None:
         spark = singles.sparkSession
         with Scratch(spark) as scratch:
-            touched = self._touched_sessions(singles, batch_id)
-            if batch_id > 0:
-                touched = scratch.keep(touched)
+            touched = scratch.keep(self._touched_sessions(singles, batch_id)) if batch_id > 0 else singles.limit(0)
             fragments = scratch.keep(self._join_close_starts(singles.unionByName(touched)))
             merged = merge_intervals(
                 fragments, ["user_id"], "first_time", "last_time", self.gap_ms, sums=["pay_count", "cents"]
             )
             # A touched session that no longer starts one is left without totals, which deletes it.
-            changed = _combine(merged.unionByName(touched.select(*_KEY), allowMissingColumns=True), F.col("first_time"))
+            earlier = touched.select(*_KEY, "last_time")
+            changed = _combine(merged.unionByName(earlier, allowMissingColumns=True), F.col("first_time"))
             self._table.merge(changed, batch_id, delete=F.col("pay_count").isNull())
 
     def _touched_sessions(self, singles: DataFrame, batch_id: int) -> DataFrame:
-        """The stored sessions within a gap of the stretch of time that their user has in the batch."""
-        stretches = singles.groupBy("user_id").agg(
-            (F.min("first_time").cast("decimal(20,0)") - self.gap_ms).alias("from_ms"),
-            (F.max("last_time").cast("decimal(20,0)") + self.gap_ms).alias("to_ms"),
-        )
-        stored = self._table.read(singles.sparkSession, before=batch_id, matching=singles.select("user_id"))
-        overlaps = (F.col("last_time") >= F.col("from_ms")) & (F.col("first_time") <= F.col("to_ms"))
-        return join_on(stored, stretches, ["user_id"]).where(overlaps).select(*stored.columns)
+        """The stored sessions in the time slots that their user's new payments come within a gap of.
+
+        A session's end only ever moves later, so the filter on time can be left to the scan.
+        """
+        nearby = touches(covering_ranges(singles, "first_time"), "first_time", "last_time", self.gap_ms)
+        stored = self._table.read(singles.sparkSession, before=batch_id, where=nearby)
+        wanted = singles.select("user_id", self._slots(margin=1))
+        return select_by_keys(stored.select("*", self._slots(margin=0)), wanted).drop("slot").dropDuplicates(_KEY)
+
+    def _slots(self, margin: int) -> Column:
+        """One row per ``slot`` of 64 gaps that a session, widened by some gaps, reaches into."""
+        first, last = (F.call_function("div", F.col(end), F.lit(self.gap_ms)) for end in ("first_time", "last_time"))
+        return F.explode(F.sequence(F.shiftright(first - margin, 6), F.shiftright(last + margin, 6))).alias("slot")
 
     def _join_close_starts(self, fragments: DataFrame) -> DataFrame:
         """Fragments that start in one gap-long slot belong together, so a busy user shrinks before any sort."""
@@ -89,5 +94,5 @@ def payment_sessions_stream(spark: SparkSession, data_dir: str, output: str | No
     """Stream the stored payments, and return each user's sessions, which end after a minute of silence."""
     folder = output_folder(spark, "payment_sessions", output)
     sessions = PaymentSessions(f"{folder}/sessions", drain_in(folder))
-    sessions.start(spark, stream_table(spark, data_dir, "pay_events")).awaitTermination()
+    sessions.start(spark, stream_table(spark, data_dir, "pay_events", **sessions.run.source_limits)).awaitTermination()
     return sessions.read(spark)

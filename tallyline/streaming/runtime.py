@@ -6,22 +6,22 @@ handler here can be repeated, which turns that guarantee into exactly-once resul
 
 from __future__ import annotations
 
-import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyline.folders import Folder, OwnFolder
+from tallyline.folders import Folder
 from tallyline.operators.messages import REJECTS, MessageFormat, rejects, stop_on_rejects
-from tallyline.session import scoped_settings, shuffle_partitions
-from tallyline.sinks.tables import AppendTable, empty_table
+from tallyline.session import scoped_settings
+from tallyline.sinks.tables import AppendTable
+from tallyline.streaming.backlog import Backlog
 from tallyline.workspace import cached
 
 logger = logging.getLogger(__name__)
@@ -49,6 +49,9 @@ class Run:
     With ``drain`` the job processes what has arrived and stops; otherwise it starts a batch, and saves
     its progress, every ``interval``. Invalid messages are added to the table at ``quarantine`` (by
     default inside the progress folder), unless the job is to ``stop_on_invalid``.
+
+    A backlog is worked off, and committed, in pieces of about ``max_batch_rows``. A job that takes rows in any
+    order reads a folder in pieces of ``max_batch_bytes`` instead. Neither limit changes a result.
     """
 
     progress: str
@@ -56,6 +59,13 @@ class Run:
     interval: str = "5 seconds"
     quarantine: str | None = None
     stop_on_invalid: bool = False
+    max_batch_rows: int = 10_000_000
+    max_batch_bytes: int = 512 * 2**20
+
+    @property
+    def source_limits(self) -> dict[str, int]:
+        """Options that bound a source's batches. They ignore arrival order, so only some jobs may use them."""
+        return {"maxOffsetsPerTrigger": self.max_batch_rows, "maxBytesPerTrigger": self.max_batch_bytes}
 
     def claim(self, spark: SparkSession, *outputs: str) -> None:
         """Refuse to start afresh on used outputs, where new batches would be mistaken for replayed ones."""
@@ -79,16 +89,36 @@ class Run:
         Spark saves a stateful operator's state only if its output is read to the end, which a handler
         that skips a replayed batch would not do.
         """
+        writer = stream.writeStream.outputMode(mode).foreachBatch(partial(self._handle_cached, handle))
+        return self.start(stream.sparkSession, writer)
+
+    def in_steps(
+        self,
+        stream: DataFrame,
+        order: str,
+        handle: BatchHandler,
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> StreamingQuery:
+        """Like ``for_each_batch`` for a stateless stream, but a backlog comes in bounded steps along ``order``.
+
+        ``handle`` gets step numbers in place of batch numbers. Costly work on the rows, such as decoding, belongs
+        in ``prepare``, which runs once per step.
+        """
+        backlog = Backlog(f"{self.progress}/backlog", order, self.max_batch_rows)
+
+        def handle_steps(batch: DataFrame, batch_id: int) -> None:
+            for number, rows, row_count in backlog.steps(batch, batch_id):
+                self._handle_cached(handle, prepare(_spread(rows, row_count, order)) if prepare else rows, number)
 
-        def handle_cached(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                row_count = batch.count()
-                logger.info("%s: batch %d has %d rows", self.progress, batch_id, row_count)
-                # Spark turns adaptive execution off for a stateful stream, but a handler runs batch queries.
-                with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                    handle(batch.coalesce(1 + row_count // _MIN_ROWS_PER_TASK), batch_id)
+        return self.start(stream.sparkSession, stream.writeStream.foreachBatch(handle_steps))
 
-        return self.start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle_cached))
+    def _handle_cached(self, handle: BatchHandler, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            row_count = batch.count()
+            logger.info("%s: batch %d has %d rows", self.progress, batch_id, row_count)
+            # Spark turns adaptive execution off for a stateful stream, but a handler runs batch queries.
+            with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                handle(batch.coalesce(1 + row_count // _MIN_ROWS_PER_TASK), batch_id)
 
     @property
     def quarantine_table(self) -> AppendTable:
@@ -96,7 +126,9 @@ class Run:
 
     def set_aside_invalid(self, decoded: DataFrame, message_format: MessageFormat, batch_id: int) -> None:
         """Quarantine a batch's invalid messages, or raise. Call it before writing any of the batch's results."""
-        rejected = rejects(decoded, message_format)
+        self.set_aside(rejects(decoded, message_format), batch_id)
+
+    def set_aside(self, rejected: DataFrame, batch_id: int) -> None:
         if self.stop_on_invalid:
             stop_on_rejects(rejected)
         elif not rejected.isEmpty():
@@ -104,6 +136,12 @@ class Run:
             logger.info("the invalid messages of batch %d are in %s", batch_id, self.quarantine_table.path)
 
 
+def _spread(rows: DataFrame, row_count: int, by: str) -> DataFrame:
+    """Rows from a few small files, dealt out over the cores that would otherwise stay idle."""
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, 1 + row_count // _MIN_ROWS_PER_TASK)
+    return rows.repartition(tasks, by) if tasks > 1 and 2 * rows.rdd.getNumPartitions() < tasks else rows
+
+
 def drain_in(folder: str) -> Run:
     """A run that processes what has arrived, with its progress kept inside a job's folder."""
     return Run(f"{folder}/progress", drain=True)
@@ -128,48 +166,11 @@ def part_of(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
 
 
-def distinct_keys(stream: DataFrame, keys: Sequence[str], spread_by: Column) -> DataFrame:
-    """Each combination of the key columns once, in the batch in which it first occurs.
-
-    On a stream, ``dropDuplicates`` shuffles every row. A salted first stage keeps the rows of one very
-    frequent combination from meeting in a single task.
-    """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(stream.sparkSession))).alias("salt")
-    return stream.select(*keys, salt).dropDuplicates().drop("salt").dropDuplicates()
-
-
-class Handover:
-    """What one micro-batch leaves for the next: a clock reading, and rows that are not finished yet."""
-
-    def __init__(self, path: str):
-        self._path = path
-        self._own_folders: list[OwnFolder] = []
-
-    def last_batch(self, spark: SparkSession) -> int:
-        return max(map(int, Folder(spark, self._path).labels("batch")), default=-1)
-
-    def clock_after(self, spark: SparkSession, batch_id: int) -> int | None:
-        return json.loads(self._folder(spark, batch_id).read_text("clock.json")) if batch_id >= 0 else None
-
-    def rows_after(self, spark: SparkSession, batch_id: int, schema: str) -> DataFrame:
-        if batch_id < 0:
-            return empty_table(spark, schema)
-        return spark.read.schema(schema).parquet(f"{self._folder(spark, batch_id).path}/rows")
-
-    def save(self, spark: SparkSession, batch_id: int, clock: int | None, rows: DataFrame | None = None) -> None:
-        def write(path: str) -> None:
-            Folder(spark, path).write_text("clock.json", json.dumps(clock))
-            if rows is not None:
-                rows.write.parquet(f"{path}/rows")
-
-        if made := self._folder(spark, batch_id).create_once(write):
-            self._own_folders.append(made)
-        # A replay of this batch needs the handover before it, but none older.
-        while len(self._own_folders) > 2:
-            self._own_folders.pop(0).remove()
-
-    def _folder(self, spark: SparkSession, batch_id: int) -> Folder:
-        return Folder(spark, f"{self._path}/batch={batch_id}")
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The same rows, beside a source that moves on every second, so that batches also run while none arrive."""
+    ticks = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+    blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
+    return stream.union(ticks.where(F.col("value") < 0).select(*blanks))
 
 
 def advance_clock(clock: int | None, batch: DataFrame, time: str) -> int | None:

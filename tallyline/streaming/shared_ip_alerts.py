@@ -11,7 +11,8 @@ from tallyline.functions.times import HOUR_MS, floor_to
 from tallyline.operators.graph import addressed
 from tallyline.sinks.keyed_table import KeyedTable
 from tallyline.sources.tables import stream_table
-from tallyline.streaming.runtime import Run, distinct_keys, drain_in
+from tallyline.streaming.distinct import distinct_keys
+from tallyline.streaming.runtime import Run, drain_in
 from tallyline.workspace import output_folder
 
 
@@ -27,7 +28,7 @@ def address_hours(payments: DataFrame) -> DataFrame:
     Instead each user's first payment in an address's hour adds one marker row, and markers are counted.
     """
     hourly = addressed(payments).withColumn("hour_start", floor_to(F.col("event_time"), HOUR_MS))
-    markers = distinct_keys(hourly, ["ip", "hour_start", "user_id"], spread_by=F.col("seq"))
+    markers = distinct_keys(hourly, ["ip", "hour_start", "user_id"])
     return (
         markers.unionByName(hourly.select("ip", "hour_start", "amount"), allowMissingColumns=True)
         .groupBy("ip", "hour_start")
@@ -49,5 +50,7 @@ def start(spark: SparkSession, payments: DataFrame, output: str, run: Run, min_u
 def shared_ip_alerts_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the stored payments, and return the hours in which three or more users paid from one address."""
     folder = output_folder(spark, "shared_ip_alerts", output)
-    start(spark, stream_table(spark, data_dir, "pay_events"), f"{folder}/alerts", drain_in(folder)).awaitTermination()
+    run = drain_in(folder)
+    payments = stream_table(spark, data_dir, "pay_events", **run.source_limits)
+    start(spark, payments, f"{folder}/alerts", run).awaitTermination()
     return alert_table(f"{folder}/alerts").read(spark)

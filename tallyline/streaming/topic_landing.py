@@ -26,7 +26,7 @@ def start(spark: SparkSession, source: Topic, output: str, run: Run, attach_ms:
     so messages that arrive while the consumer is stopped are still landed.
     """
     run.claim(spark, output)
-    messages = source.stream(spark)
+    messages = source.stream(spark, **run.source_limits)
     if isinstance(source, FolderTopic):
         positions = _start_positions(spark, source, run, attach_ms)
         is_later = F.col("start_seq").isNull() | (F.col("seq") > F.col("start_seq"))

@@ -2,10 +2,17 @@
 
 The job needs no list of hot users and no salt: each task counts its own rows first, so a user who sends
 a third of all orders reaches the state store as one row per task.
+
+Each message is decoded once. Invalid ones reach the quarantine through the same aggregation, each in a slot of
+its own that the next batch overwrites, so the state never holds more of them than the tasks of a batch have met.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +21,8 @@ from tallyline.functions.text import or_null_text
 from tallyline.operators.messages import ORDERS, decode, valid_records
 from tallyline.sinks.key_value import KeyValueStore, TableStore
 from tallyline.sources.topics import Topic, stored_topic
-from tallyline.streaming.runtime import Run, bundle, drain_in, part_of
+from tallyline.streaming.runtime import Run, drain_in, part_of
+from tallyline.workers import ship_library
 from tallyline.workspace import output_folder
 
 HASH_NAME = "order_cnt"
@@ -23,19 +31,32 @@ HASH_NAME = "order_cnt"
 def start(spark: SparkSession, source: Topic, store: KeyValueStore, run: Run) -> StreamingQuery:
     """After each batch, write the whole count of every user who ordered in it."""
     run.claim(spark, run.quarantine_table.path)
-    decoded = decode(source.stream(spark), ORDERS)
-    invalid = decoded.where(~F.col("is_valid")).select("seq", "is_valid", "payload")
-    counts = (
-        valid_records(decoded)
-        .groupBy(or_null_text(F.col("user_id")).alias("field"))
-        .agg(F.count("*").cast("string").alias("value"))
+    ship_library(spark)
+    is_valid = F.col("is_valid")
+    messages = decode(source.stream(spark, **run.source_limits), ORDERS).select(
+        F.when(is_valid, or_null_text(F.col("user_id"))).alias("field"),
+        F.when(~is_valid, F.struct("seq", "is_valid", "payload")).alias("invalid"),
+        F.unix_millis(F.current_timestamp()).alias("batch_ms"),
+    )
+    slotted = messages.mapInArrow(_with_slots, f"{messages.schema.toNullable().toDDL()}, slot bigint")
+    updates = slotted.groupBy("field", "slot").agg(
+        F.count("*").cast("string").alias("value"), F.max_by("invalid", "batch_ms").alias("invalid")
     )
 
     def store_counts(batch: DataFrame, batch_id: int) -> None:
         run.set_aside_invalid(part_of(batch, "invalid"), ORDERS, batch_id)
-        store.set_hash_fields(part_of(batch, "counts").withColumn("key", F.lit(HASH_NAME)))
+        store.set_hash_fields(batch.dropna(subset="field").select(F.lit(HASH_NAME).alias("key"), "field", "value"))
+
+    return run.for_each_batch(updates, store_counts, mode="update")
+
 
-    return run.for_each_batch(bundle(invalid=invalid, counts=counts), store_counts, mode="update")
+def _with_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number a task's invalid messages. No two share a slot within a micro-batch, and the next reuses them all."""
+    last_slot = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        is_invalid = batch["invalid"].is_valid().to_numpy(zero_copy_only=False)
+        yield batch.append_column("slot", pa.array(last_slot + is_invalid.cumsum(), mask=~is_invalid))
+        last_slot += is_invalid.sum()
 
 
 def stored_counts(spark: SparkSession, store: TableStore) -> DataFrame:
