@@ -47,9 +47,9 @@ def running_totals_by(orders: DataFrame, keys: Sequence[str], order: Sequence[st
     return running(orders, keys, order, order_num=row_number(), cents=total(to_cents(F.col("amount"))))
 
 
-def export_lines(orders: DataFrame) -> DataFrame:
-    """Each order as the unquoted ``line`` ``province,amount,ts``."""
-    return orders.select(text_line(F.col("province"), double_text(F.col("amount")), F.col("ts")).alias("line"))
+def export_lines(orders: DataFrame, *kept: str) -> DataFrame:
+    """Each order as the unquoted ``line`` ``province,amount,ts``, beside the ``kept`` columns."""
+    return orders.select(*kept, text_line(F.col("province"), double_text(F.col("amount")), F.col("ts")).alias("line"))
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:

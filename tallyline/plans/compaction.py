@@ -2,19 +2,43 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.folders import Folder
 from tallyline.functions.times import utc_date
 from tallyline.operators.orders import parse_export_lines
-from tallyline.sinks.tables import publish
+from tallyline.sinks.tables import read_if_present
 from tallyline.streaming.order_export import export_files
 
+_ORDERS = "province string, amount double, ts bigint, order_date date"
+_TAKEN = "_taken.json"
+
 
 def compact_export(spark: SparkSession, export: str, output: str) -> DataFrame:
-    """Publish the finished files in all of an export's hourly folders as a table partitioned by order date.
+    """Add the export's finished files that no earlier run has taken to the table at ``output``, and return it.
 
-    Rebalancing gives a small day one file, and still spreads a large day over many tasks.
+    A run commits ``output/run=N/order_date=…`` together with the list of export folders taken so far, so it reads
+    only new files, and a rerun changes nothing. Rebalancing gives a small day one file, and still spreads a large
+    day over many tasks.
     """
-    orders = parse_export_lines(export_files(export).read(spark)).withColumn("order_date", utc_date(F.col("ts")))
-    return publish(orders.hint("rebalance", "order_date"), output, partition_by=["order_date"])
+    files = export_files(export)
+    last_run = max(map(int, Folder(spark, output).labels("run")), default=0)
+    taken = json.loads(Folder(spark, f"{output}/run={last_run}").read_text(_TAKEN)) if last_run else []
+    batches = files.batches(spark)
+
+    if new := sorted(set(batches) - set(taken)):
+        orders = parse_export_lines(files.read(spark, new)).withColumn("order_date", utc_date(F.col("ts")))
+
+        def write(path: str) -> None:
+            orders.hint("rebalance", "order_date").write.partitionBy("order_date").parquet(path)
+            Folder(spark, path).write_text(_TAKEN, json.dumps(batches))
+
+        Folder(spark, f"{output}/run={last_run + 1}").create_once(write)
+    return compacted_orders(spark, output)
+
+
+def compacted_orders(spark: SparkSession, path: str) -> DataFrame:
+    return read_if_present(spark, path, _ORDERS).select("province", "amount", "ts", "order_date")

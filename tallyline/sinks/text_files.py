@@ -1,8 +1,8 @@
-"""Text lines in rolling files, written exactly once."""
+"""Text lines in hourly folders of files, written exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -13,11 +13,13 @@ from tallyline.folders import Folder
 from tallyline.sinks.tables import empty_table
 
 MAX_FILE_BYTES = 1024 * 2**20
+HOUR_FORMAT = "%Y-%m-%d--%H"
+IRREGULAR = "_irregular"
 
+# A task writes this many lines in seconds, which keeps a file far below a minute of age.
+_MAX_FILE_LINES = 2_000_000
 _LINES = "line string"
-_BATCHES = "hour=*/batch=*"
-_IRREGULAR = "irregular"
-_IRREGULAR_COPY = f"{_IRREGULAR}/_exact/lines"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def _now() -> datetime:
@@ -26,13 +28,13 @@ def _now() -> datetime:
 
 @dataclass(frozen=True)
 class RollingTextFiles:
-    """UTF-8 files ``folder/name/hour=<UTC hour of writing>/batch=N/*.txt``, without a header.
+    """UTF-8 files ``folder/name/hour=<UTC hour>/batch=N/*.txt``, without a header, that hold every line.
 
-    A file is opened and closed within one task of one micro-batch. So none stays open while the input is
-    idle or grows older than a batch, and a task starts a new one before ``max_file_bytes``.
+    ``write`` opens and closes a file within one task, so none stays open while the input is idle, and starts a new
+    one before ``max_file_bytes``. ``sinks.open_files`` keeps them open across batches instead.
 
-    A line with a line feed in it, or a byte order mark in front, would not read back as it was written.
-    Such lines go to the batch's subfolder ``irregular``, beside a Parquet copy that keeps their bounds.
+    A line with a line feed in it, or a byte order mark in front, would not read back as it was written. Such
+    lines are also listed in the batch's hidden ``IRREGULAR`` folder, from which ``read`` restores their bounds.
     """
 
     folder: str
@@ -46,35 +48,47 @@ class RollingTextFiles:
 
     def write(self, lines: DataFrame, batch_id: int) -> None:
         """Write the column ``line``, unless an earlier attempt has committed this batch."""
-        spark = lines.sparkSession
+        spark, lines = lines.sparkSession, lines.select("line")
         # A replayed batch is the last one written, so it can only be in the newest hour's folder.
         newest_hour = max(Folder(spark, self.path).labels("hour"), default="")
         if Folder(spark, f"{self.path}/hour={newest_hour}/batch={batch_id}").exists():
             return
-        longest, has_irregular = lines.agg(F.max(F.octet_length("line")), F.max(_is_irregular())).first()
+        longest, has_irregular = lines.agg(F.max(F.octet_length("line")), F.max(is_irregular())).first()
         if longest is None:
             return
-        lines_per_file = max(1, self.max_file_bytes // (longest + 1))
+        lines_per_file = min(max(1, self.max_file_bytes // (longest + 1)), _MAX_FILE_LINES)
 
         def write_files(path: str) -> None:
-            lines.where(~_is_irregular()).write.option("maxRecordsPerFile", lines_per_file).text(path)
+            lines.write.option("maxRecordsPerFile", lines_per_file).text(path)
             if has_irregular:
-                irregular = lines.where(_is_irregular())
-                irregular.write.option("maxRecordsPerFile", lines_per_file).text(f"{path}/{_IRREGULAR}")
-                irregular.write.parquet(f"{path}/{_IRREGULAR_COPY}")
+                lines.where(is_irregular()).write.parquet(f"{path}/{IRREGULAR}/lines")
 
-        hour = max(newest_hour, f"{self.clock():%Y-%m-%d--%H}")
+        hour = max(newest_hour, self.clock().strftime(HOUR_FORMAT))
         Folder(spark, f"{self.path}/hour={hour}/batch={batch_id}").create_once(write_files)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The lines of all finished files."""
-        folder, lines = Folder(spark, self.path), empty_table(spark, _LINES)
-        if folder.holds(text_files := f"{_BATCHES}/*.txt"):
-            lines = lines.union(spark.read.text(f"{self.path}/{text_files}", lineSep="\n").select("value"))
-        if folder.holds(copies := f"{_BATCHES}/{_IRREGULAR_COPY}"):
-            lines = lines.union(spark.read.schema(_LINES).parquet(f"{self.path}/{copies}").select("line"))
-        return lines
+    def batches(self, spark: SparkSession) -> list[str]:
+        """The folders of finished files, as ``hour=…/batch=N``. Each appears whole and never changes."""
+        return Folder(spark, self.path).matches("hour=*/batch=*")
 
+    def read(self, spark: SparkSession, batches: Sequence[str] | None = None) -> DataFrame:
+        """The lines of all finished files, or of those in some of the ``batches``."""
+        batches = self.batches(spark) if batches is None else batches
+        folders = [Folder(spark, f"{self.path}/{name}") for name in batches]
+        if not folders:
+            return empty_table(spark, _LINES)
+        pieces = spark.read.text([folder.path for folder in folders], lineSep="\n").toDF("line")
+        lists = [f"{folder.path}/{name}" for folder in folders for name in folder.matches(f"{IRREGULAR}/*")]
+        return _rejoined(pieces, spark.read.schema(_LINES).parquet(*lists)) if lists else pieces
 
-def _is_irregular() -> Column:
-    return F.col("line").contains("\n") | F.col("line").startswith("\N{BYTE ORDER MARK}")
+
+def is_irregular() -> Column:
+    return F.col("line").contains("\n") | F.col("line").startswith(_BYTE_ORDER_MARK)
+
+
+def _rejoined(pieces: DataFrame, irregular: DataFrame) -> DataFrame:
+    """The files' lines, with each irregular one in place of the pieces that a text reader makes of it."""
+    unmarked = F.ltrim("line", F.lit(_BYTE_ORDER_MARK)).alias("line")
+    pieces = pieces.select(unmarked)
+    broken = irregular.select(F.explode(F.split("line", "\n")).alias("line")).select(unmarked)
+    look_alikes = pieces.join(broken, "line", "semi").exceptAll(broken)
+    return pieces.join(broken, "line", "anti").union(look_alikes).union(irregular)

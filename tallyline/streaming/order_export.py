@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.operators.messages import ORDERS, decode, valid_records
 from tallyline.operators.orders import export_lines
+from tallyline.sinks.open_files import PLACE, OpenTextFiles, text_sink
+from tallyline.sinks.roll_policy import ReplayClock, RollLimits, RollPolicy
 from tallyline.sinks.text_files import RollingTextFiles
 from tallyline.sources.topics import Topic, stored_topic
-from tallyline.streaming.runtime import Run, drain_in
+from tallyline.streaming.runtime import Run, drain_in, with_heartbeat
 from tallyline.workspace import output_folder
 
 
@@ -17,17 +20,32 @@ def export_files(output: str) -> RollingTextFiles:
     return RollingTextFiles(output, "gmv")
 
 
-def start(spark: SparkSession, source: Topic, output: str, run: Run) -> StreamingQuery:
-    """Write the topic's valid orders to rolling files below ``output``. There is no shuffle and no state."""
-    files = export_files(output)
+def start(spark: SparkSession, source: Topic, output: str, run: Run, roll: RollPolicy | None = None) -> StreamingQuery:
+    """Write the topic's valid orders to text files below ``output``.
+
+    With a ``roll`` policy, files stay open across batches until it finishes them. Otherwise every batch does.
+    """
+    files = text_sink(export_files(output), run.progress, roll)
     run.claim(spark, files.path, run.quarantine_table.path)
 
-    def export(batch: DataFrame, batch_id: int) -> None:
-        run.set_aside_invalid(batch, ORDERS, batch_id)
-        files.write(export_lines(valid_records(batch)), batch_id)
+    def decoded(messages: DataFrame) -> DataFrame:
+        return decode(messages, ORDERS).select(*PLACE, "is_valid", "payload", "province", "amount", "ts")
+
+    def export(batch: DataFrame, step: int) -> None:
+        run.set_aside_invalid(batch, ORDERS, step)
+        files.write(export_lines(valid_records(batch), *PLACE), step)
+
+    stream = source.stream(spark)
+    if roll and roll.needs_heartbeat:
+        stream = with_heartbeat(stream)
+    return run.in_steps(stream, source.step_order(by_partition=True), export, decoded)
 
-    decoded = decode(source.stream(spark), ORDERS)
-    return run.for_each_batch(decoded.select("seq", "is_valid", "payload", "province", "amount", "ts"), export)
+
+def finish(spark: SparkSession, output: str, run: Run) -> DataFrame:
+    """Finish the files that are still open, once the input has ended, and list all files that have rolled."""
+    files = OpenTextFiles(export_files(output), run.progress, RollPolicy())
+    files.finish(spark)
+    return files.finished.read(spark)
 
 
 def order_export_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,3 +53,22 @@ def order_export_job(spark: SparkSession, data_dir: str, output: str | None = No
     folder = output_folder(spark, "order_export", output)
     start(spark, stored_topic(data_dir, "order_messages"), folder, drain_in(folder)).awaitTermination()
     return export_files(folder).read(spark)
+
+
+def export_file_rolling(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    speed: int = 1000,
+    max_bytes: int = RollLimits.max_bytes,
+    idle_ms: int = RollLimits.idle_ms,
+    age_ms: int = RollLimits.age_ms,
+) -> DataFrame:
+    """Export the stored topic into files that roll as if it arrived ``speed`` times faster, and list the files."""
+    folder = output_folder(spark, "rolling_export", output)
+    run, roll = drain_in(folder), RollPolicy(RollLimits(max_bytes, idle_ms, age_ms), ReplayClock(speed))
+    start(spark, stored_topic(data_dir, "order_messages"), folder, run, roll).awaitTermination()
+    order_num = F.col("line_count").alias("order_num")
+    return finish(spark, folder, run).select(
+        "partition_no", "first_seq", "last_seq", "opened_ms", order_num, "file_bytes", "close_reason"
+    )

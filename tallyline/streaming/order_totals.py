@@ -1,8 +1,8 @@
 """Writes each user's and each province's running totals to text files, one line per order.
 
-The totals live in Spark's state store, as a plain aggregation that combines a hot key's rows before
-the shuffle. That yields only each key's *closing* totals per batch. The lines in between come from a
-running sum over the batch's own orders, started from the closing totals less what the batch added.
+A batch's lines are a running sum over its own orders, started from the totals that the batch before it left.
+Spark's state store reports only the totals *after* a batch, and subtracting the batch again is not exact in
+doubles. So the totals are carried forward in a table of their own, with one short row per user and province.
 """
 
 from __future__ import annotations
@@ -19,111 +19,135 @@ from tallyline.functions.text import double_text, text_line
 from tallyline.operators.messages import ORDERS, decode, valid_records
 from tallyline.operators.orders import sales
 from tallyline.operators.scan import running, total
+from tallyline.operators.skew import key_hash
+from tallyline.sinks.keyed_table import KeyedTable
+from tallyline.sinks.open_files import PLACE, OpenTextFiles, TextSink, text_sink
+from tallyline.sinks.roll_policy import RollPolicy
 from tallyline.sinks.tables import AppendTable
 from tallyline.sinks.text_files import RollingTextFiles
 from tallyline.sources.topics import Topic, stored_topic
-from tallyline.streaming.runtime import Run, bundle, concurrently, drain_in, part_of
-from tallyline.workspace import cached, output_folder
+from tallyline.streaming.runtime import Run, concurrently, drain_in, with_heartbeat
+from tallyline.workspace import Scratch, output_folder
 
 USER_SINK, PROVINCE_SINK = "user_order", "province_gmv"
-JOURNAL = "sink string, seq bigint, group_key string, order_num bigint, amount double"
 
 _GROUP = ("sink", "group_key")
+_TOTALS = "sink string, group_key string, order_num bigint, cents double"
+_BEFORE_ALL = -(2**63)
+
+
+def start(
+    spark: SparkSession,
+    source: Topic,
+    user_output: str,
+    province_output: str,
+    run: Run,
+    roll: RollPolicy | None = None,
+    keep_journal: bool = False,
+) -> StreamingQuery:
+    """Write ``userId,orderNum,amount`` and ``province,amount`` after each valid order with a positive amount.
+
+    With a ``roll`` policy, files stay open across batches. With ``keep_journal``, every line is also kept as a
+    typed row for ``read_journal``.
+    """
+    writer = _LineWriter(
+        *[text_sink(files, run.progress, roll) for files in _files(user_output, province_output)],
+        KeyedTable(f"{run.progress}/totals", f"key_hash bigint, {_TOTALS}", ["key_hash", *_GROUP], "key_hash"),
+        _journal(run) if keep_journal else None,
+        source.arrival_order,
+        run,
+    )
+    run.claim(spark, writer.user_files.path, writer.province_files.path, run.quarantine_table.path)
+
+    def decoded(messages: DataFrame) -> DataFrame:
+        return decode(messages, ORDERS).select(*PLACE, "is_valid", "payload", "user_id", "province", "amount")
+
+    stream = source.stream(spark)
+    if roll and roll.needs_heartbeat:
+        stream = with_heartbeat(stream)
+    return run.in_steps(stream, source.step_order(by_partition=roll is not None), writer.write_batch, decoded)
 
-# Amounts from here up are summed apart. Subtracting one from a common sum would wipe out the cents beside it.
-_OUTSIZED_AMOUNT = 1e10
-_SUMS = ("order_num", "cents", "outsized_num", "outsized_cents")
 
+def finish(spark: SparkSession, user_output: str, province_output: str, run: Run) -> None:
+    """Finish the files that are still open, once the input has ended."""
+    for files in _files(user_output, province_output):
+        OpenTextFiles(files, run.progress, RollPolicy()).finish(spark)
 
-def journal_of(run: Run) -> AppendTable:
+
+def read_journal(spark: SparkSession, run: Run) -> DataFrame:
     """Every written line as a typed row, with the ``seq`` of the message that caused it."""
-    return AppendTable(f"{run.progress}/journal", JOURNAL)
+    order_num = F.when(F.col("sink") == USER_SINK, F.col("order_num")).alias("order_num")
+    amount = from_cents(F.col("cents")).alias("amount")
+    return _journal(run).read(spark).select("sink", "seq", "group_key", order_num, amount)
 
 
-def start(spark: SparkSession, source: Topic, user_output: str, province_output: str, run: Run) -> StreamingQuery:
-    """Write ``userId,orderNum,amount`` and ``province,amount`` after each valid order with a positive amount."""
-    writer = _LineWriter(
-        RollingTextFiles(user_output, USER_SINK),
-        RollingTextFiles(province_output, PROVINCE_SINK),
-        source.arrival_order,
-        run,
-    )
-    run.claim(spark, writer.user_files.path, writer.province_files.path, run.quarantine_table.path)
-    decoded = decode(source.stream(spark), ORDERS).select(
-        *source.arrival_order, "is_valid", "payload", "user_id", "province", "amount"
-    )
-    closing = _add_up(_entries(decoded, source.arrival_order))
-    return run.for_each_batch(bundle(messages=decoded, closing=closing), writer.write_batch, mode="update")
+def _files(user_output: str, province_output: str) -> list[RollingTextFiles]:
+    return [RollingTextFiles(user_output, USER_SINK), RollingTextFiles(province_output, PROVINCE_SINK)]
+
+
+def _journal(run: Run) -> AppendTable:
+    return AppendTable(f"{run.progress}/journal", f"partition_no int, seq bigint, arrival_ms bigint, {_TOTALS}")
 
 
 @dataclass(frozen=True)
 class _LineWriter:
-    user_files: RollingTextFiles
-    province_files: RollingTextFiles
+    user_files: TextSink
+    province_files: TextSink
+    totals: KeyedTable
+    journal: AppendTable | None
     order: Sequence[str]
     run: Run
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = part_of(batch, "messages")
-        self.run.set_aside_invalid(decoded, ORDERS, batch_id)
-        entries = _entries(decoded, self.order)
-        with cached(_opening_totals(part_of(batch, "closing"), entries)) as opening:
-            totals = journal_of(self.run).append(_totals_after_each(entries, opening, self.order), batch_id)
-
-        def lines(sink: str, *columns: str) -> DataFrame:
-            line = text_line(*map(F.col, columns), double_text(F.col("amount")))
-            return totals.where(F.col("sink") == sink).select(line.alias("line"))
-
-        concurrently(
-            batch.sparkSession,
-            lambda: self.user_files.write(lines(USER_SINK, "group_key", "order_num"), batch_id),
-            lambda: self.province_files.write(lines(PROVINCE_SINK, "group_key"), batch_id),
-        )
-
-
-def _entries(decoded: DataFrame, order: Sequence[str]) -> DataFrame:
+    def write_batch(self, batch: DataFrame, step: int) -> None:
+        spark = batch.sparkSession
+        self.run.set_aside_invalid(batch, ORDERS, step)
+        entries = _entries(batch)
+        with Scratch(spark) as scratch:
+            opening = self.totals.read(spark, before=step, matching=entries.select(key_hash(_GROUP).alias("key_hash")))
+            totals = _totals_after_each(entries, scratch.keep(opening) if step else opening, self.order)
+            totals = self.journal.append(totals, step) if self.journal else scratch.keep(totals)
+            concurrently(
+                spark,
+                lambda: self.user_files.write(_lines(totals, USER_SINK, "group_key", "order_num"), step),
+                lambda: self.province_files.write(_lines(totals, PROVINCE_SINK, "group_key"), step),
+                lambda: self.totals.merge(_closing_totals(totals), step),
+            )
+
+
+def _entries(decoded: DataFrame) -> DataFrame:
     """Two rows per sale: what it adds to its user and what it adds to its province."""
     routed = sales(valid_records(decoded)).withColumn("sink", F.explode(F.lit([USER_SINK, PROVINCE_SINK])))
-    cents, is_outsized = to_cents(F.col("amount")), F.col("amount") >= _OUTSIZED_AMOUNT
     return routed.select(
-        *order,
+        *PLACE,
         "sink",
         F.when(F.col("sink") == USER_SINK, F.col("user_id")).otherwise(F.col("province")).alias("group_key"),
         F.lit(1).alias("order_num"),
-        F.when(is_outsized, 0).otherwise(cents).alias("cents"),
-        is_outsized.cast("int").alias("outsized_num"),
-        F.when(is_outsized, cents).otherwise(0).alias("outsized_cents"),
+        to_cents(F.col("amount")).alias("cents"),
     )
 
 
-def _add_up(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*_GROUP).agg(*[F.sum(name).alias(name) for name in _SUMS])
+def _totals_after_each(entries: DataFrame, opening: DataFrame, order: Sequence[str]) -> DataFrame:
+    brought_forward = opening.drop("key_hash").withColumns({column: F.lit(_BEFORE_ALL) for column in order})
+    history = entries.unionByName(brought_forward, allowMissingColumns=True)
+    totals = running(history, _GROUP, order, order_num=total(F.col("order_num")), cents=total(F.col("cents")))
+    return totals.where(F.col("seq") != _BEFORE_ALL)
 
 
-def _opening_totals(closing: DataFrame, entries: DataFrame) -> DataFrame:
-    """The totals before the batch, for those of its keys that had any."""
-    taken_back = entries.select(*_GROUP, *[(-F.col(name)).alias(name) for name in _SUMS])
-    opening = _add_up(closing.unionByName(taken_back)).where(F.col("order_num") > 0)
-    return opening.withColumn("outsized_cents", F.when(F.col("outsized_num") > 0, F.col("outsized_cents")).otherwise(0))
+def _closing_totals(totals: DataFrame) -> DataFrame:
+    last = totals.groupBy(*_GROUP).agg(
+        F.max("order_num").alias("order_num"), F.max_by("cents", "order_num").alias("cents")
+    )
+    return last.withColumn("key_hash", key_hash(_GROUP))
 
 
-def _totals_after_each(entries: DataFrame, opening: DataFrame, order: Sequence[str]) -> DataFrame:
-    before_all = -(2**63)
-    totals = running(
-        entries.unionByName(opening.withColumns({column: F.lit(before_all) for column in order})),
-        _GROUP,
-        order,
-        order_num=total(F.col("order_num")),
-        cents=total(F.col("cents") + F.col("outsized_cents")),
-    )
-    return totals.where(F.col("seq") != before_all).withColumns(
-        {"order_num": F.when(F.col("sink") == USER_SINK, F.col("order_num")), "amount": from_cents(F.col("cents"))}
-    )
+def _lines(totals: DataFrame, sink: str, *columns: str) -> DataFrame:
+    line = text_line(*map(F.col, columns), double_text(from_cents(F.col("cents"))))
+    return totals.where(F.col("sink") == sink).select(*PLACE, line.alias("line"))
 
 
 def order_totals_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write running totals per user and per province for the stored order topic; return a row per line."""
     folder = output_folder(spark, "order_totals", output)
     run = drain_in(folder)
-    start(spark, stored_topic(data_dir, "order_messages"), folder, folder, run).awaitTermination()
-    return journal_of(run).read(spark)
+    start(spark, stored_topic(data_dir, "order_messages"), folder, folder, run, keep_journal=True).awaitTermination()
+    return read_journal(spark, run)

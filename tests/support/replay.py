@@ -1,9 +1,12 @@
 """Feeding stored tables to a streaming job piece by piece."""
 
 import random
+from dataclasses import replace
 from pathlib import Path
 
+from tallyline.operators.changelog import union_sources
 from tallyline.schemas import TABLES
+from tallyline.sources.order_tables import stored_order_sources
 from tallyline.sources.tables import stream_parquet
 from tallyline.sources.topics import FolderTopic
 from tallyline.streaming.runtime import Run
@@ -31,6 +34,11 @@ class Replay:
     def stream(self, table):
         return stream_parquet(self.spark, self.source_path(table), TABLES[table])
 
+    def order_sources(self, data_dir):
+        """The snapshots in a folder of tables, with the feeds as they are delivered."""
+        feeds = union_sources({src: self.stream(f"{src}_order_changes") for src in ("hot", "cold")})
+        return replace(stored_order_sources(self.spark, data_dir), feeds=feeds)
+
     def deliver(self, table, rows):
         """Add one file, with its rows in no particular order."""
         self._files += 1

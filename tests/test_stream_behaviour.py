@@ -11,7 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from tallyline.schemas import ORDER_IMAGE
 from tallyline.sinks.key_value import TableStore
-from tallyline.streaming import live_windows, order_export, order_totals, topic_landing
+from tallyline.streaming import live_windows, order_export, order_totals, topic_landing, user_order_count
+from tallyline.streaming.distinct import distinct_keys
 from tallyline.streaming.order_state import OrderStates
 from tallyline.streaming.order_timeouts import TimeoutMonitor
 from tallyline.streaming.payment_matching import PaymentMatcher
@@ -32,7 +33,64 @@ def payment(seq, event_time, amount=1.0):
 
 
 def text_lines(folder):
-    return sorted(line for path in Path(folder).rglob("*.txt") for line in path.read_text().splitlines())
+    files = Path(folder).glob("**/hour=*/batch=*/*.txt")
+    return sorted(line for path in files for line in path.read_text(encoding="utf-8").splitlines())
+
+
+def test_every_order_is_in_the_text_files_and_reads_back_whole(spark, replay):
+    orders = [("gd", 100.5), ("bj", 200.0), ("gd", 50.0), ("gd,50.0,1710000002000\nx", 1.0), ("\ufeffy", 2.0)]
+    lines = [f"{province},{amount},{1_710_000_000_000 + 1000 * at}" for at, (province, amount) in enumerate(orders)]
+    rows = [
+        message(at + 1, province=province, amount=amount, ts=1_710_000_000_000 + 1000 * at)
+        for at, (province, amount) in enumerate(orders)
+    ]
+    for batch in rows[:-1], rows[-1:]:
+        replay.deliver("order_messages", batch)
+        order_export.start(spark, replay.topic("order_messages"), replay.output, replay.run).awaitTermination()
+    assert lines[:3] == ["gd,100.5,1710000000000", "bj,200.0,1710000001000", "gd,50.0,1710000002000"]
+    assert text_lines(replay.output) == sorted("\n".join(lines).split("\n"))
+    assert sorted(row.line for row in order_export.export_files(replay.output).read(spark).collect()) == sorted(lines)
+
+
+def test_a_dozen_orders_give_their_running_lines(spark, replay):
+    cases = [
+        ("u1", "zhejiang", 100.0, "u1,1,100.0", "zhejiang,100.0"),
+        ("u2", "guangdong", 80.5, "u2,1,80.5", "guangdong,80.5"),
+        ("u1", "zhejiang", 200.0, "u1,2,300.0", "zhejiang,300.0"),
+        ("u3", "beijing", 50.0, "u3,1,50.0", "beijing,50.0"),
+        ("u2", "guangdong", 19.5, "u2,2,100.0", "guangdong,100.0"),
+        ("u4", "shanghai", 0.0),
+        ("u5", "zhejiang", -10.0),
+        ("u1", "zhejiang", 300.0, "u1,3,600.0", "zhejiang,600.0"),
+        ("u3", "beijing", 70.0, "u3,2,120.0", "beijing,120.0"),
+        ("u2", "jiangsu", 40.0, "u2,3,140.0", "jiangsu,40.0"),
+        ("u2", "guangdong", 60.0, "u2,4,200.0", "guangdong,160.0"),
+        ("u6", "jiangsu", 15.0, "u6,1,15.0", "jiangsu,55.0"),
+    ]
+    orders = [message(seq, userId=case[0], province=case[1], amount=case[2]) for seq, case in enumerate(cases, 1)]
+    replay.deliver("order_messages", orders)
+    topic = replay.topic("order_messages")
+    order_totals.start(spark, topic, replay.output, replay.output, replay.run).awaitTermination()
+    assert text_lines(f"{replay.output}/user_order") == sorted(case[3] for case in cases if case[3:])
+    assert text_lines(f"{replay.output}/province_gmv") == sorted(case[4] for case in cases if case[3:])
+    assert not Path(replay.run.progress, "journal").exists()
+
+
+def test_counting_reads_each_message_once(spark, replay):
+    replay.deliver("order_messages", [message(1), message(2), message(3, coupon="unknown field")])
+    query = user_order_count.start(spark, replay.topic("order_messages"), TableStore(replay.output), replay.run)
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 3
+
+
+def test_distinct_keys_have_one_stateful_stage_that_sees_a_hot_key_once_per_task(spark, replay):
+    replay.deliver("pay_events", [payment(seq, event_time=min(seq, 2)) for seq in range(5000)])
+    found = []
+    keys = distinct_keys(replay.stream("pay_events"), ["user_id", "ip", "event_time"])
+    query = replay.run.for_each_batch(keys, lambda batch, _: found.extend(batch.collect()))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert len(found) == state.numRowsUpdated == 3 and state.customMetrics["numDroppedDuplicateRows"] == 0
 
 
 def test_a_running_export_picks_up_new_orders(spark, replay):
@@ -75,6 +133,19 @@ def test_totals_lines_continue_exactly_even_beside_a_huge_amount(spark, replay):
     assert text_lines(f"{replay.output}/p/province_gmv") == ["north,0.1", "north,0.3", "north,0.5", "north,1.0E20"]
 
 
+def test_totals_lines_are_the_same_under_every_split(spark, replay):
+    amounts = [2e10, 5, 1e30]
+    batch_of_each = {"a": (0, 0, 0), "b": (0, 1, 1), "c": (0, 0, 1), "d": (0, 1, 2)}
+    for batch in range(3):
+        due = [(user, amounts[at]) for user, split in batch_of_each.items() for at in range(3) if split[at] == batch]
+        orders = [message(seq, userId=user, amount=amount) for seq, (user, amount) in enumerate(due, 100 * batch + 1)]
+        replay.deliver("order_messages", orders)
+        topic = replay.topic("order_messages")
+        order_totals.start(spark, topic, replay.output, replay.output, replay.run).awaitTermination()
+    totals = ["1,2.0E10", "2,2.0000000005E10", "3,1.0E30"]
+    assert text_lines(f"{replay.output}/user_order") == [f"{user},{total}" for user in "abcd" for total in totals]
+
+
 def test_risk_windows_are_judged_once_when_any_partition_closes_them(spark, replay):
     store = TableStore(replay.output)
     monitor = RiskMonitor(replay.topic("pay_messages"), store, replay.run)
@@ -106,6 +177,12 @@ def test_risk_windows_are_judged_once_when_any_partition_closes_them(spark, repl
         ("detail", "amountSum=6000.0"),
     ]
 
+    entries = store.live_entries(spark).collect()
+    monitor.finish(spark)
+    alerts_after((12, "d", 9000, 9999))
+    monitor.finish(spark)
+    assert_same_rows(store.live_entries(spark).collect(), entries)
+
 
 def test_sparks_watermark_drops_late_payments_per_window_and_ignores_a_silent_input(spark, replay):
     silent = spark.readStream.schema(replay.stream("pay_events").schema).parquet(replay.source_path("silent"))
@@ -136,6 +213,14 @@ def test_a_late_payment_joins_two_sessions(spark, replay):
     assert sessions_after(payment(4, 60_000)) == [(0, 120_000, 3), (180_001, 180_001, 1)]
 
 
+def test_a_payment_with_a_wild_time_rewrites_only_the_sessions_near_it(spark, replay):
+    sessions = PaymentSessions(replay.output, replay.run)
+    for batch in [payment(day, day * DAY_MS) for day in range(1, 30)], [payment(30, 0), payment(31, 29 * DAY_MS + 1)]:
+        replay.deliver("pay_events", batch)
+        sessions.start(spark, replay.stream("pay_events")).awaitTermination()
+    assert spark.read.parquet(f"{replay.output}/versions=1-1").count() == 2 and sessions.read(spark).count() == 30
+
+
 def test_a_late_but_earlier_payment_replaces_an_orders_match(spark, replay):
     matcher = PaymentMatcher(replay.output, replay.run)
     replay.deliver("order_events", [{"seq": 1, "user_id": "a", "amount": 1.0, "ts": 899_999}])
@@ -161,10 +246,9 @@ def test_an_unchanged_order_times_out_and_a_timely_outcome_withdraws_the_alert(s
 
 def test_expired_order_state_is_released(spark, tmp_path):
     states = OrderStates(str(tmp_path), ttl_ms=7 * DAY_MS)
-    states.table.max_parts = 2
     schema = f"src string, seq bigint, arrival_ms bigint, op_type string, id bigint, {ORDER_IMAGE}"
-    for version, day in enumerate([0, 1, 7]):
+    for version, day in enumerate([0, 1, 8]):
         row = ("hot", version, day * DAY_MS, "INSERT", day, "app", Decimal(1), "SUCCESS", *[datetime(2025, 1, 1)] * 3)
         with Scratch(spark) as scratch:
             states.save(states.steps(spark.createDataFrame([row], schema), version, scratch), version)
-    assert sorted(row.id for row in states.current(spark).collect()) == [1, 7]
+    assert sorted(row.id for row in states.current(spark).collect()) == [1, 8]

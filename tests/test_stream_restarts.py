@@ -1,16 +1,12 @@
 """Batch boundaries, restarts and a replayed batch leave every streaming job's result unchanged."""
 
-from dataclasses import replace
-
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.operators.changelog import union_sources
 from tallyline.plans import changes_sql, common_sql, ledger_sql, topics_sql
 from tallyline.sinks.key_value import TableStore
 from tallyline.sinks.labelled import LabelledTables
 from tallyline.sinks.text_files import RollingTextFiles
-from tallyline.sources.order_tables import stored_order_sources
 from tallyline.streaming import (
     channel_latency,
     hot_keys,
@@ -35,11 +31,6 @@ from tests.support.estimates import assert_hot_keys_found, assert_latency_percen
 FEEDS = ("hot_order_changes", "cold_order_changes")
 
 
-def order_sources(replay, data_dir):
-    feeds = union_sources({src: replay.stream(f"{src}_order_changes") for src in ("hot", "cold")})
-    return replace(stored_order_sources(replay.spark, data_dir), feeds=feeds)
-
-
 def assert_quarantined(replay, data_dir, topic):
     expected = f"FROM ({topics_sql.MESSAGE_QUARANTINE}) WHERE topic = '{topic}'"
     assert_matches_sql(replay.run.quarantine_table.read(replay.spark), data_dir, expected)
@@ -56,10 +47,11 @@ def test_order_export(spark, replay, awkward_dir):
 
 def test_order_totals(spark, replay, awkward_dir):
     def start():
-        return order_totals.start(spark, replay.topic("order_messages"), replay.output, replay.output, replay.run)
+        topic = replay.topic("order_messages")
+        return order_totals.start(spark, topic, replay.output, replay.output, replay.run, keep_journal=True)
 
     replay.through(start, awkward_dir, "order_messages")
-    journal = order_totals.journal_of(replay.run).read(spark)
+    journal = order_totals.read_journal(spark, replay.run)
     assert_matches_sql(journal, awkward_dir, sql.ORDER_TOTALS_JOB)
     assert_quarantined(replay, awkward_dir, "order_topic")
     for sink in (order_totals.USER_SINK, order_totals.PROVINCE_SINK):
@@ -93,7 +85,7 @@ def test_channel_ledger(spark, replay, awkward_dir):
     output = LabelledTables(replay.output)
 
     def start():
-        return ChannelLedger(output, replay.run).start(spark, order_sources(replay, awkward_dir))
+        return ChannelLedger(output, replay.run).start(spark, replay.order_sources(awkward_dir))
 
     replay.through(start, awkward_dir, *FEEDS)
     assert_matches_sql(ChannelLedger(output, replay.run).totals(spark), awkward_dir, sql.CHANNEL_LEDGER_JOB)
@@ -111,7 +103,7 @@ def test_channel_ledger(spark, replay, awkward_dir):
 
 def test_order_state(spark, replay, awkward_dir):
     def start():
-        return order_state.start(spark, order_sources(replay, awkward_dir), replay.output, replay.run)
+        return order_state.start(spark, replay.order_sources(awkward_dir), replay.output, replay.run)
 
     replay.through(start, awkward_dir, *FEEDS)
     orders = order_state.OrderStates(replay.output).current(spark)
