@@ -1,88 +1,123 @@
-"""Ranks payments by how far they depart from their user's habits. No labels are used.
+"""Ranks payments by how far they depart from their user's habits. The scores use no labels.
 
-A user's habits are their earlier payments, blended with everyone's so that a new user starts out as an
-average one. Each aspect of a payment gets a *surprise*, its negative log-probability under those habits.
+A user's habits are all their other payments, blended with everyone's so that a new user starts out as an average
+one. Amount, time and place each give a *departure*, on a logarithmic scale on which 1 is plainly unusual. The
+score is the sum of their squares, so one large departure outweighs several slight ones.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.times import HOUR_MS, step_number
-from tallyline.models.history import amount_size, with_history
+from tallyline.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, step_number
+from tallyline.models.history import amount_size
 from tallyline.operators import risk
 from tallyline.operators.event_time import RISK_WINDOWS
 from tallyline.operators.scan import running, total
-from tallyline.operators.skew import spread_join
+from tallyline.operators.skew import HotKeys, key_hash, spread_join
 from tallyline.sources.tables import read_table
-from tallyline.workspace import materialize
+from tallyline.workspace import Scratch, materialize
 
 _GROUPS = {
-    "everyone": [],
     "user": ["user_id"],
-    "time": ["quarter_of_day"],
-    "user_time": ["user_id", "quarter_of_day"],
-    "place": ["country"],
-    "user_place": ["user_id", "country"],
-    "user_address": ["user_id", "ip"],
+    "user_hour": ["user_id", "hour"],
+    "user_minute": ["user_id", "minute"],
+    "user_country": ["user_id", "has_country", "country"],
+    "everyone": [],
+    "any_hour": ["hour"],
+    "any_country": ["country"],
 }
 
-# Everyone's habits weigh as much as this many payments of the user's own.
-_PRIOR_PAYMENTS = 2
-_DEGREES_OF_FREEDOM = 4
+# What makes a departure of 1: ten times the usual amount or pace, or an hour or country with this share of payments.
+_UNUSUAL_FACTOR = 10
+_UNUSUAL_HOUR_SHARE = 0.01
+_UNUSUAL_COUNTRY_SHARE = 0.05
 
+# Everyone's habits weigh as much as this many of the user's own payments. Hours take more payments to learn.
+_PRIOR_PAYMENTS = 2
+_PRIOR_PAYMENTS_FOR_HOURS = 24
+
+# Sizes are summed, and scores ranked, as whole multiples of one over this, which makes reruns exact.
+_UNITS = 10**6
+
+
+def _with_habits(payments: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add one struct per group with the ``payments``, ``size_sum`` and active ``minutes`` of the payment's own."""
+    time = F.col("event_time")
+    described = payments.select(
+        "seq",
+        "user_id",
+        "country",
+        F.col("country").isNotNull().alias("has_country"),
+        F.floor(F.pmod(time, F.lit(DAY_MS)) / HOUR_MS).alias("hour"),
+        step_number(time, MINUTE_MS).alias("minute"),
+        F.rint(amount_size() * _UNITS).cast("decimal(18,0)").alias("size"),
+    )
+    hashes = F.array(*[key_hash(columns) for columns in _GROUPS.values()])
+    memberships = described.select("seq", "size", "minute", F.posexplode(hashes).alias("group", "key"))
+    groups = scratch.keep(
+        memberships.groupBy("group", "key").agg(
+            F.count("*").alias("payments"),
+            F.sum("size").cast("double").alias("size_sum"),
+            F.count_distinct(F.when(F.col("group") == list(_GROUPS).index("user"), F.col("minute"))).alias("minutes"),
+        )
+    )
+    hot = HotKeys.among(groups, ["group", "key"], size="payments")
+    counted = hot.join(memberships.select("seq", "group", "key"), groups, spread_by=["seq"])
 
-def _amount_surprise() -> Column:
-    """Under a Student-t distribution of amount sizes, whose heavy tails forgive a short history."""
+    def of_group(place: int) -> Column:
+        facts = ("payments", "size_sum", "minutes")
+        return F.struct(*[F.max(F.when(F.col("group") == place, F.col(fact))).alias(fact) for fact in facts])
 
-    def blended(field: str) -> Column:
-        general = F.col(f"everyone.{field}") / F.greatest(F.col("everyone.count"), F.lit(1))
-        return (F.col(f"user.{field}") + _PRIOR_PAYMENTS * general) / (F.col("user.count") + _PRIOR_PAYMENTS)
+    habits = counted.groupBy("seq").agg(*[of_group(place).alias(name) for place, name in enumerate(_GROUPS)])
+    return described.join(habits, "seq")
 
-    mean = blended("size_sum")
-    variance = F.greatest(blended("square_sum") - mean * mean, F.lit(0.1))
-    surprise = (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p((amount_size() - mean) ** 2 / variance / _DEGREES_OF_FREEDOM)
-    return F.when(F.col("everyone.count") > 0, surprise).otherwise(0.0)
 
+def _squared_departures() -> dict[str, Column]:
+    own, everyone, size = F.col("user.payments"), F.col("everyone.payments"), F.col("size").cast("double")
 
-def _choice_surprise(own_group: str, general_share: Column) -> Column:
-    return -F.log(
-        (F.col(f"{own_group}.count") + _PRIOR_PAYMENTS * general_share) / (F.col("user.count") + _PRIOR_PAYMENTS)
-    )
+    def blended(sum_of_others: Column, general_sum: Column, prior: int = _PRIOR_PAYMENTS) -> Column:
+        return (sum_of_others + prior * general_sum / everyone) / (own - 1 + prior)
 
+    def squared(log_ratio: Column, unusual_ratio: float) -> Column:
+        return (F.greatest(log_ratio, F.lit(0.0)) / math.log(unusual_ratio)) ** 2
 
-def score_payments(payments: DataFrame) -> DataFrame:
-    """Each payment's ``anomaly_score``, the sum of its surprises, and the aspect that is its ``main_reason``."""
+    usual_size = blended(F.col("user.size_sum") - size, F.col("everyone.size_sum"))
+    hour_share = blended(F.col("user_hour.payments") - 1, F.col("any_hour.payments"), _PRIOR_PAYMENTS_FOR_HOURS)
+    country_share = blended(F.col("user_country.payments") - 1, F.col("any_country.payments"))
+    usual_pace = (own + _PRIOR_PAYMENTS) / (F.col("user.minutes") + _PRIOR_PAYMENTS)
+    odd_hour = squared(-F.log(24 * hour_share), 1 / (24 * _UNUSUAL_HOUR_SHARE))
+    burst = squared(F.log(F.col("user_minute.payments") / usual_pace), _UNUSUAL_FACTOR)
+    return {
+        "amount": squared((size - usual_size) / _UNITS, _UNUSUAL_FACTOR),
+        "time": odd_hour + burst,
+        "place": F.when(F.col("has_country"), squared(-F.log(country_share), 1 / _UNUSUAL_COUNTRY_SHARE)).otherwise(0),
+    }
 
-    def general_share(group: str) -> Column:
-        return (F.col(f"{group}.count") + 1) / (F.col("everyone.count") + 1)
 
-    surprises = {
-        "amount": _amount_surprise(),
-        "time": _choice_surprise("user_time", general_share("time")),
-        "country": _choice_surprise("user_place", general_share("place")),
-        # Nearly every address is rare among all users, so only the user's own use of it counts.
-        "address": _choice_surprise("user_address", F.lit(1.0)),
-    }
-    quarter_of_day = F.pmod(step_number(F.col("event_time"), 6 * HOUR_MS), F.lit(4))
-    largest = F.greatest(
-        *[F.struct(value.alias("surprise"), F.lit(aspect).alias("aspect")) for aspect, value in surprises.items()]
-    )
-    return with_history(payments.withColumn("quarter_of_day", quarter_of_day), _GROUPS).select(
-        "seq", "user_id", sum(surprises.values()).alias("anomaly_score"), largest["aspect"].alias("main_reason")
-    )
+def score_payments(payments: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each payment's ``anomaly_score``, and whether amount, time or place is its ``main_reason``."""
+    departures = _squared_departures()
+    measured = _with_habits(payments, scratch).withColumns(departures)
+    largest = F.greatest(*[F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in departures])
+    score = F.rint(sum(map(F.col, departures)) * _UNITS) / _UNITS
+    return measured.select("seq", "user_id", score.alias("anomaly_score"), largest["name"].alias("main_reason"))
 
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every payment, and rank those that no risk rule flags, the most unusual first."""
+    """Score every payment, and rank for review those that no rule flags and no verdict covers, most unusual first."""
     payments = read_table(spark, data_dir, "pay_events")
     in_panes = payments.select("seq", "user_id", RISK_WINDOWS.pane(F.col("event_time")).alias("pane"))
-    flags = spread_join(in_panes, risk.alerted_panes(payments), ["user_id", "pane"], ["seq"], "left").select(
-        "seq", F.col("alerts").isNotNull().alias("rule_flagged")
+    alerts = spread_join(in_panes, risk.alerted_panes(payments), ["user_id", "pane"], ["seq"], "left")
+    covered = alerts.join(risk.fraud_labels(read_table(spark, data_dir, "pay_reviews")), "seq", "left").select(
+        "seq", F.col("alerts").isNotNull().alias("rule_flagged"), F.col("is_fraud").isNotNull().alias("reviewed")
     )
-    scored = materialize(score_payments(payments).join(flags, "seq"))
-    is_ranked = ~F.col("rule_flagged")
-    descending = scored.withColumn("place", (-F.col("anomaly_score") * 1e9).cast("bigint"))
-    ranked = running(descending, [], ["place", "seq"], anomaly_rank=total(is_ranked.cast("int")))
-    return ranked.select(*scored.columns, F.when(is_ranked, F.col("anomaly_rank")).alias("anomaly_rank"))
+    with Scratch(spark) as scratch:
+        scored = materialize(score_payments(payments, scratch).join(covered, "seq"))
+    is_ranked = ~F.col("rule_flagged") & ~F.col("reviewed")
+    descending = scored.withColumn("descent", F.rint(-F.col("anomaly_score") * _UNITS).cast("bigint"))
+    ranked = running(descending, [], ["descent", "seq"], review_rank=total(is_ranked.cast("int")))
+    return ranked.select(*scored.columns, F.when(is_ranked, F.col("review_rank")).alias("review_rank"))

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SCORE_STEPS = 10_000
+from tallyline.operators.scan import running, total
+
+# A probability times this is a whole number that sorts like it.
+_SCORE_STEPS = 2**62
 
 
 def with_both_classes(examples: DataFrame) -> DataFrame:
@@ -29,16 +32,14 @@ def score_with_saved(path: str, rows: DataFrame, score: str) -> DataFrame:
 
 
 def quality(scored: DataFrame, score: str, outcome: str) -> DataFrame:
-    """One row for the scored rows with a known outcome: ``positives``, ``negatives`` and the ROC curve's area.
-
-    Scores are compared to four decimals, which bounds the table that the curve is drawn from.
-    """
+    """One row for the scored rows with a known outcome: ``positives``, ``negatives`` and the ROC curve's area."""
     steps = (
         scored.dropna(subset=outcome)
-        .groupBy(F.rint(F.col(score) * _SCORE_STEPS).alias("step"))
+        .groupBy((F.col(score) * _SCORE_STEPS).cast("bigint").alias("step"))
         .agg(F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives"))
     )
-    outranked = F.sum("negatives").over(Window.orderBy("step")) - F.col("negatives") / 2
+    steps = running(steps, [], ["step"], negatives_so_far=total(F.col("negatives")))
+    outranked = F.col("negatives_so_far") - F.col("negatives") / 2
     positives, negatives = (F.coalesce(F.sum(name), F.lit(0)) for name in ("positives", "negatives"))
     return steps.withColumn("wins", F.col("positives") * outranked).agg(
         positives.alias("positives"),

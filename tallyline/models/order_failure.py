@@ -19,6 +19,10 @@ from tallyline.workspace import cached, output_folder
 
 _CHANNEL_CODES = 1024
 _CATEGORIES = ["channel_code", "time_of_day", "has_amount"]
+_SOLVER_TASKS = 8
+
+# The order in which the solver's tasks finish shows in a score's last digits, far beyond these.
+_SCORE_DECIMALS = 6
 
 
 def orders_with_outcomes(feed: DataFrame) -> DataFrame:
@@ -52,12 +56,12 @@ def train(orders: DataFrame, model_path: str) -> None:
     """Fit a logistic regression to the orders with an outcome and save it.
 
     Orders with equal features and outcome are first counted as one weighted example. The history is then
-    read once, and the solver iterates over a table of bounded size in a fixed order.
+    read once, and the solver iterates in parallel over a table of bounded size.
     """
     features = _features()
     settled = orders.dropna(subset="failed").withColumns({**features, "label": F.col("failed").cast("double")})
     counted = classifiers.with_both_classes(settled.groupBy(*features, "label").agg(F.count("*").alias("weight")))
-    with cached(counted.repartition(1).sortWithinPartitions(*counted.columns)) as examples:
+    with cached(counted.repartition(_SOLVER_TASKS, *features).sortWithinPartitions(*counted.columns)) as examples:
         order_count = examples.agg(F.sum("weight")).first()[0]
         encoder = FeatureHasher(
             inputCols=list(features), categoricalCols=_CATEGORIES, outputCol="features", numFeatures=2**13
@@ -79,6 +83,7 @@ def order_failure_model(
     train(orders_with_outcomes(feed.where(F.col("arrival_ms") < cutoff_ms)), model_path)
     later = orders_with_outcomes(feed).where(F.col("arrival_ms") >= cutoff_ms).withColumns(_features())
     scored = classifiers.score_with_saved(model_path, later, "failure_score")
-    scores = publish(scored.select("id", "channel", "failure_score", "failed"), f"{folder}/scores")
+    score = F.round("failure_score", _SCORE_DECIMALS).alias("failure_score")
+    scores = publish(scored.select("id", "channel", score, "failed"), f"{folder}/scores")
     publish(classifiers.quality(scores, "failure_score", "failed"), f"{folder}/quality")
     return scores.drop("failed")

@@ -1,7 +1,7 @@
 """Customer segments, learned by k-means from how often users order and how much they spend per order.
 
-Spark condenses the users into a grid of bounded size in one pass. K-means on that weighted grid is cheap
-enough to start many times, which avoids the poor local optimum that a single run over all users can end in.
+Every pass runs over all users on the executors, and only the centres come back. Several starts share each pass,
+which avoids the poor local optimum that a single one can end in.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from __future__ import annotations
 import sys
 from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +17,19 @@ from tallyline.operators.orders import sales, totals_by
 from tallyline.operators.skew import constant
 from tallyline.sinks.tables import publish, read_published
 from tallyline.sources.tables import read_table
-from tallyline.workspace import materialize, output_folder
+from tallyline.workspace import cached, materialize, output_folder
 
 _MEASURES = ("order_num", "mean_amount")
 
-# The grid reaches this many standard deviations each way, which makes at most 513 x 513 cells.
-_GRID_REACH = 16
-_CELLS_PER_DEVIATION = 16
-_MIN_CELLS = 50
-_STARTS = 12
-_MAX_ITERATIONS = 100
+_STARTS = 6
+_MAX_PASSES = 100
+_SETTLED_SHARE = 0.02
+
+# Coordinates are added as whole multiples of one over this, so a sum does not depend on the order of its tasks.
+_UNITS = 2**40
+
+_CENTRES = "array<array<double>>"
+Centres = list[list[float]]
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class SegmentModel:
 
     means: list[float]
     deviations: list[float]
-    centres: list[list[float]]
+    centres: Centres
 
     def coordinates(self) -> list[Column]:
         return [
@@ -79,49 +81,61 @@ def fit_segments(users: DataFrame, segments: int) -> SegmentModel:
     # Rounding removes the noise that the order of a distributed sum leaves in the last digits.
     means, deviations = ([round(value or 0.0, 10) for value in values] for values in moments.first())
     model = SegmentModel(means, deviations, centres=[[0.0, 0.0]])
-    cells = _grid(users, model)
-    if len(cells) < 2:
-        return model
-    model = replace(model, centres=_best_centres(cells[:, :2], cells[:, 2], min(segments, len(cells))).tolist())
+    with cached(users.select("user_id", *model.coordinates()).toDF("user_id", "x", "y")) as points:
+        if points.isEmpty():
+            return model
+        model = replace(model, centres=_best_centres(points, _spread_starts(points, segments)))
     levels = model.assign(users).groupBy("segment").agg(F.avg(_log("mean_amount")).alias("level")).collect()
     ranked = sorted(levels, key=lambda row: (round(row.level, 10), row.segment))
     return replace(model, centres=[model.centres[row.segment] for row in ranked])
 
 
-def _grid(users: DataFrame, model: SegmentModel) -> np.ndarray:
-    """Mean position and user count of each occupied cell. The grid is refined while it tells too few apart."""
-    x, y = model.coordinates()
-    for refinement in range(8):
-        resolution = _CELLS_PER_DEVIATION * 64**refinement
-        cell = [F.rint(F.least(F.abs(axis), F.lit(_GRID_REACH)) * F.signum(axis) * resolution) for axis in (x, y)]
-        varies = (F.min(x) < F.max(x)) | (F.min(y) < F.max(y))
-        rows = users.groupBy(F.array(*cell).alias("cell")).agg(F.avg(x), F.avg(y), F.count("*"), varies).collect()
-        if len(rows) >= _MIN_CELLS or not any(row[-1] for row in rows):
+def _squared_distances(centres: Column) -> Column:
+    return F.transform(centres, lambda centre: (F.col("x") - centre[0]) ** 2 + (F.col("y") - centre[1]) ** 2)
+
+
+def _nearest(centres: Column) -> Column:
+    numbered = F.transform(_squared_distances(centres), lambda distance, at: F.struct(distance, at.alias("at")))
+    return F.array_min(numbered)["at"]
+
+
+def _spread_starts(points: DataFrame, count: int) -> list[Centres]:
+    """Several k-means++ starts: each further centre is a user drawn with the odds of their squared distance.
+
+    The draw is a race of hashed waiting times, so it runs in parallel and has the same winner every time.
+    """
+    starts: list[Centres] = [[] for _ in range(_STARTS)]
+    for turn in range(count):
+        tried = points.select("*", F.posexplode(constant(starts, f"array<{_CENTRES}>")).alias("start", "centres"))
+        weighted = tried.withColumn("odds", F.coalesce(F.array_min(_squared_distances(F.col("centres"))), F.lit(1.0)))
+        uniform = (F.shiftrightunsigned(F.xxhash64("user_id", "start", F.lit(turn)), 12) + 1) / 2**52
+        winner = F.min(F.struct(-F.log(uniform) / F.col("odds"), "x", "y"))
+        for start, drawn in weighted.where(F.col("odds") > 0).groupBy("start").agg(winner).collect():
+            starts[start].append([drawn.x, drawn.y])
+    return starts
+
+
+def _best_centres(points: DataFrame, starts: list[Centres]) -> Centres:
+    """Move each start's centres to their users' means until hardly a user changes sides, and take the best."""
+    sums = [F.sum(F.rint(F.col(axis) * _UNITS).cast("bigint").cast("decimal(19,0)")).alias(axis) for axis in "xy"]
+    running, settled = [([], centres) for centres in starts], []
+    for passes_left in reversed(range(_MAX_PASSES)):
+        tried = points.select("*", F.posexplode(constant(running, f"array<array<{_CENTRES}>>")).alias("start", "both"))
+        assigned = tried.withColumns({"before": _nearest(F.col("both")[0]), "now": _nearest(F.col("both")[1])})
+        moved = F.count_if(~F.col("before").eqNullSafe(F.col("now"))).alias("moved")
+        rows = sorted(assigned.groupBy("start", "now").agg(F.count("*").alias("users"), moved, *sums).collect())
+        earlier, running = running, []
+        for start, (_, centres) in enumerate(earlier):
+            groups = [row for row in rows if row.start == start]
+            means = [[int(row[axis]) / _UNITS / row.users for axis in "xy"] for row in groups]
+            if passes_left and sum(row.moved for row in groups) > _SETTLED_SHARE * sum(row.users for row in groups):
+                running.append((centres, means))
+            else:
+                explained = sum(row.users * (x * x + y * y) for row, (x, y) in zip(groups, means, strict=True))
+                settled.append((len(means), explained, means))
+        if not running:
             break
-    return np.array([row[1:-1] for row in sorted(rows)], dtype=float).round(10)
-
-
-def _best_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """The best result of weighted k-means from several k-means++ starts."""
-    random = np.random.default_rng(0)
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def from_new_start() -> np.ndarray:
-        centres, odds = np.empty((0, 2)), weights
-        while len(centres) < count and odds.any():
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * squared_distances(centres).min(axis=1)
-        for _ in range(_MAX_ITERATIONS):
-            shares = weights[:, None] * np.eye(len(centres))[squared_distances(centres).argmin(axis=1)]
-            shares = shares[:, shares.any(axis=0)]
-            previous, centres = centres, shares.T @ points / shares.sum(axis=0)[:, None]
-            if np.array_equal(previous, centres):
-                break
-        return centres
-
-    return min((from_new_start() for _ in range(_STARTS)), key=lambda found: weights @ squared_distances(found).min(1))
+    return max(settled)[-1]
 
 
 def user_spend_segments(spark: SparkSession, data_dir: str, output: str | None = None, segments: int = 4) -> DataFrame:

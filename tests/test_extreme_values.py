@@ -1,12 +1,15 @@
-"""One absurd time or amount, which a valid message can carry, must not stop a job."""
+"""One absurd time or amount, which a valid message can carry, must neither stop a job nor spoil its other results."""
 
 import json
+import math
 from itertools import product
 
 import pytest
 
 from tallyline.catalog import JOBS
-from tests.support.tables import write_tables
+from tallyline.streaming.runtime import drain_in
+from tests.support.compare import assert_same_rows
+from tests.support.tables import read_rows, write_tables
 
 TIMES = (0, 1_741_000_000_000, 1_741_000_000_000_000_000, 2**63 - 1, -(2**63))
 AMOUNTS = (19.95, 5e-324, 1e18, 1.7e308, -1e300)
@@ -28,17 +31,45 @@ def extreme_dir(tmp_path_factory):
     return write_tables(folder, order_events=orders, order_messages=orders, pay_events=payments, pay_messages=payments)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "order_totals_job",
-        "payment_risk_job",
-        "closed_window_stream",
-        "gmv_rollup",
-        "risk_alert_episodes",
-        "payment_anomaly_scores",
-        "user_spend_segments",
-    ],
-)
-def test_job_finishes(spark, extreme_dir, name):
-    assert JOBS[name](spark, extreme_dir).collect()
+def sales(data_dir):
+    return [row for row in read_rows(data_dir, "order_events") if row["amount"] > 0]
+
+
+def test_running_totals_count_every_sale_and_overflow_only_with_their_cents(spark, extreme_dir):
+    lines = JOBS["order_totals_job"](spark, extreme_dir).where("sink = 'user_order'").orderBy("seq").collect()
+    assert [(row.order_num, row.seq) for row in lines] == list(enumerate((row["seq"] for row in sales(extreme_dir)), 1))
+    assert [row.amount for row in lines] == [19.95, 19.95, 1e18] + [math.inf] * 17
+
+
+def test_the_risk_job_stores_the_last_window_that_fits_in_64_bits(spark, extreme_dir):
+    alerts = JOBS["payment_risk_job"](spark, extreme_dir).select("store_key", "rule_code", "window_start", "window_end")
+    assert_same_rows(alerts.collect(), [("risk::null", "RULE_2", TIMES[2], TIMES[2] + 10_000)])
+
+
+def test_undatable_payments_go_to_the_quarantine(spark, extreme_dir, tmp_path):
+    windows = JOBS["closed_window_stream"](spark, extreme_dir, str(tmp_path)).where("user_id = 'u1'").collect()
+    assert_same_rows(windows, [("u1", -5000, 5000, 1, 19.95), ("u1", 0, 10_000, 1, 19.95)])
+    rejected = drain_in(str(tmp_path)).quarantine_table.read(spark).collect()
+    found = [(row.reason, json.loads(row.payload)["event_time"]) for row in rejected]
+    assert_same_rows(found, [("undatable", time) for time in TIMES[2:] for _ in AMOUNTS])
+
+
+def test_the_rollup_counts_orders_without_a_date(spark, extreme_dir):
+    assert max(row.order_num for row in JOBS["gmv_rollup"](spark, extreme_dir).collect()) == len(sales(extreme_dir))
+
+
+def test_episodes_at_ordinary_times_are_unaffected(spark, extreme_dir):
+    episodes = JOBS["risk_alert_episodes"](spark, extreme_dir).where("episode_start = -5000")
+    assert_same_rows(episodes.select("user_id", "episode_end").collect(), [("u3", 10_000), ("u4", 10_000)])
+
+
+def test_anomaly_scores_stay_finite_and_blame_the_amount(spark, extreme_dir):
+    scores = JOBS["payment_anomaly_scores"](spark, extreme_dir).collect()
+    assert len(scores) == 25 and all(math.isfinite(row.anomaly_score) for row in scores)
+    assert {row.main_reason for row in scores if AMOUNTS[(row.seq - 1) % 5] == 1.7e308} == {"amount"}
+
+
+def test_every_buyer_gets_a_segment(spark, extreme_dir):
+    users = JOBS["user_spend_segments"](spark, extreme_dir).collect()
+    assert sum(row.order_num for row in users) == len(sales(extreme_dir))
+    assert len(users) == 7 and min(users, key=lambda row: row.mean_amount).segment == 0

@@ -31,6 +31,13 @@ SELECT id, new_row.channel, (
 FROM created WHERE arrival_ms >= {STORED_CUTOFF_MS}
 """
 
+_UNUSUAL_PAYMENTS = f"""
+SELECT seq, median(amount) OVER own > 0 AND amount >= 10 * median(amount) OVER own,
+       country IS NOT NULL AND 20 * count(*) OVER (PARTITION BY user_id, country) <= count(*) OVER own,
+       100 * count(*) OVER (PARTITION BY user_id, event_time // {HOUR_MS} % 24) <= count(*) OVER own
+FROM pay_events WHERE user_id IS NOT NULL WINDOW own AS (PARTITION BY user_id) QUALIFY count(*) OVER own >= 20
+"""
+
 
 def area_under_roc(scores, outcomes):
     """The share of positive-negative pairs that the scores put in the right order."""
@@ -142,14 +149,17 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark, tmp_path):
 
     planted = {
         "amount": {**usual(1, 31), "amount": 4000.0},
-        "country": {**usual(2, 31), "country": "QQ"},
+        "place": {**usual(2, 31), "country": "QQ"},
         "time": {**usual(3, 31), "event_time": 31 * DAY_MS + 15 * HOUR_MS},
-        "address": {**usual(4, 31), "ip": "elsewhere"},
     }
     caught_by_a_rule = {**usual(5, 31), "amount": 9000.0}
-    payments = [usual(user, day) for user in range(1, 21) for day in range(30)] + [*planted.values(), caught_by_a_rule]
-    rows = payment_anomaly_scores(spark, write_tables(tmp_path, pay_events=payments)).collect()
-    top = {row.main_reason: row.seq for row in rows if row.anomaly_rank and row.anomaly_rank <= 4}
+    cleared = {**usual(4, 31), "amount": 4500.0}
+    payments = [usual(user, day) for user in range(1, 21) for day in range(30)]
+    payments += [*planted.values(), caught_by_a_rule, cleared]
+    verdicts = [{"pay_seq": cleared["seq"], "is_fraud": False}] * 2 + [{"pay_seq": planted["time"]["seq"]}]
+    rows = payment_anomaly_scores(spark, write_tables(tmp_path, pay_events=payments, pay_reviews=verdicts)).collect()
+    top = {row.main_reason: row.seq for row in rows if row.review_rank and row.review_rank <= 3}
+    assert [(row.seq, row.review_rank) for row in rows if row.reviewed] == [(cleared["seq"], None)]
     assert top == {reason: payment["seq"] for reason, payment in planted.items()}
     assert [row.seq for row in rows if row.rule_flagged] == [caught_by_a_rule["seq"]]
 
@@ -157,9 +167,21 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark, tmp_path):
 def test_anomaly_ranks_follow_the_scores(spark, data_dir):
     rows = payment_anomaly_scores(spark, data_dir).collect()
     assert sorted(row.seq for row in rows) == sorted(row["seq"] for row in read_rows(data_dir, "pay_events"))
-    ranked = sorted((row for row in rows if not row.rule_flagged), key=lambda row: row.anomaly_rank)
-    assert [row.anomaly_rank for row in ranked] == list(range(1, len(ranked) + 1))
-    assert (np.diff([row.anomaly_score for row in ranked]) <= 1e-9).all()
+    uncovered = [row for row in rows if not row.rule_flagged and not row.reviewed]
+    ranked = sorted(uncovered, key=lambda row: (-row.anomaly_score, row.seq))
+    assert [row.review_rank for row in ranked] == list(range(1, len(ranked) + 1))
+    assert sum(row.review_rank is not None for row in rows) == len(ranked)
+
+
+def test_anomaly_scores_single_out_each_kind_and_fraud_without_seeing_a_verdict(spark, sample_dir, tmp_path):
+    scores = {row.seq: row.anomaly_score for row in payment_anomaly_scores(spark, sample_dir).collect()}
+    kinds = run_sql(sample_dir, _UNUSUAL_PAYMENTS)[1]
+    for kind in range(3):
+        assert area_under_roc(scores, {seq: odd[kind] for seq, *odd in kinds if odd[kind] or not any(odd)}) >= 0.95
+    labels = dict(run_sql(sample_dir, "SELECT pay_seq, bool_or(is_fraud) FROM pay_reviews GROUP BY 1")[1])
+    assert area_under_roc(scores, labels) >= 0.8
+    unreviewed_dir = write_tables(tmp_path, pay_events=read_rows(sample_dir, "pay_events")[::-1])
+    assert {row.seq: row.anomaly_score for row in payment_anomaly_scores(spark, unreviewed_dir).collect()} == scores
 
 
 def test_models_accept_empty_tables(spark, empty_dir):
