@@ -13,17 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.catalog import JOBS
-from tallyline.operators.changelog import union_sources
 from tallyline.plans.compaction import compact_export
-from tallyline.schemas import COLD, HOT, ORDER_EVENTS, PAY_EVENTS
+from tallyline.schemas import COLD, HOT, ORDER_EVENTS, PAY_EVENTS, SCAN_CHUNKS
 from tallyline.session import create_session
 from tallyline.sinks.key_value import store_at
 from tallyline.sinks.labelled import labelled_output_at
+from tallyline.sinks.roll_policy import RollPolicy
 from tallyline.sinks.tables import publish
-from tallyline.sources.order_tables import OrderSources, read_snapshot, stream_feed
+from tallyline.sources.order_tables import (
+    OrderSources,
+    Snapshot,
+    read_feed,
+    read_snapshot,
+    snapshot_from_chunks,
+    stream_feed,
+)
 from tallyline.sources.tables import stream_parquet
 from tallyline.sources.topics import Topic, topic_at
 from tallyline.streaming import (
+    changelog_sql,
     channel_latency,
     channel_ledger,
     hot_keys,
@@ -38,6 +46,8 @@ from tallyline.streaming import (
     payment_risk,
     payment_sessions,
     shared_ip_alerts,
+    status_board,
+    table_replicas,
     topic_landing,
     user_order_count,
 )
@@ -53,12 +63,16 @@ _ARGUMENT_HELP = {
     "hot-feed": "kafka://host:port/topic of the live table's changes, or a Parquet folder of them",
     "cold-feed": "kafka://host:port/topic of the archive's changes, or a Parquet folder of them",
     "store": "redis://host:port (password in REDIS_PASSWORD), or a folder",
+    "sql": "a statement on the streaming view merged_order_view",
     "output": "output folder",
     "user-output": "folder for the users' lines",
     "province-output": "folder for the provinces' lines",
 }
 _BOTH_TABLES = "hot-snapshot cold-snapshot snapshot-ms hot-feed cold-feed"
 
+# The jobs on typed rows whose result does not depend on their order, so that their sources may be limited.
+_ANY_ORDER = {channel_latency, hourly_gmv, payment_matching, payment_sessions, shared_ip_alerts}
+
 
 class _Launch:
     """A stream command's arguments, opened as sources."""
@@ -67,38 +81,54 @@ class _Launch:
         self.spark = spark
         self.args = args
         drain = args.drain or args.input_ended
-        self.run = Run(args.progress, drain, args.interval, args.quarantine, args.stop_on_invalid)
+        limits = args.max_batch_rows, args.max_batch_bytes
+        self.run = Run(args.progress, drain, args.interval, args.quarantine, args.stop_on_invalid, *limits)
+        self.roll = RollPolicy() if args.roll else None
+        self._limits = self.run.source_limits if args.module in _ANY_ORDER else {}
 
     def topic(self) -> Topic:
         return topic_at(self.args.source, self.args.kafka_options)
 
     def orders(self) -> DataFrame:
-        return stream_parquet(self.spark, self.args.orders, ORDER_EVENTS)
+        return stream_parquet(self.spark, self.args.orders, ORDER_EVENTS, **self._limits)
 
     def payments(self) -> DataFrame:
-        return stream_parquet(self.spark, self.args.payments, PAY_EVENTS)
+        return stream_parquet(self.spark, self.args.payments, PAY_EVENTS, **self._limits)
 
     def feed(self, src: str) -> DataFrame:
-        return stream_feed(self.spark, getattr(self.args, f"{src}_feed"), self.args.kafka_options)
+        return stream_feed(self.spark, getattr(self.args, f"{src}_feed"), self.args.kafka_options, **self._limits)
 
     def risk_monitor(self) -> payment_risk.RiskMonitor:
         return payment_risk.RiskMonitor(self.topic(), store_at(self.args.store), self.run)
 
-    def snapshot(self, src: str) -> DataFrame:
-        return read_snapshot(self.spark, getattr(self.args, f"{src}_snapshot"), f"{src}_order", self.args.jdbc_options)
+    def totals_outputs(self) -> tuple[str, str]:
+        return self.args.user_output, self.args.province_output
+
+    def snapshot(self, src: str) -> Snapshot:
+        address, feed, position, chunks = (
+            getattr(self.args, f"{src}_{name}") for name in ("snapshot", "feed", "position", "chunks")
+        )
+        rows = read_snapshot(self.spark, address, f"{src}_order", self.args.jdbc_options)
+        if not chunks:
+            return Snapshot(rows, position)
+        noted = self.spark.read.schema(SCAN_CHUNKS).parquet(chunks)
+        feed_so_far = read_feed(self.spark, feed, self.args.kafka_options)
+        return snapshot_from_chunks(rows, noted, feed_so_far, f"{self.run.progress}/{src}_snapshot")
 
     def order_tables(self) -> OrderSources:
-        snapshots = {src: self.snapshot(src) for src in (HOT, COLD)}
-        feeds = {src: self.feed(src) for src in (HOT, COLD)}
-        return OrderSources(union_sources(snapshots), union_sources(feeds), int(self.args.snapshot_ms))
+        tables = {src: (self.snapshot(src), self.feed(src)) for src in (HOT, COLD)}
+        return OrderSources.of(tables, int(self.args.snapshot_ms))
 
 
 # For each streaming job's module: the arguments it requires, and how to start it.
 _STREAMS: dict[object, tuple[str, Callable[[_Launch], StreamingQuery]]] = {
-    order_export: ("source output", lambda job: order_export.start(job.spark, job.topic(), job.args.output, job.run)),
+    order_export: (
+        "source output",
+        lambda job: order_export.start(job.spark, job.topic(), job.args.output, job.run, job.roll),
+    ),
     order_totals: (
         "source user-output province-output",
-        lambda job: order_totals.start(job.spark, job.topic(), job.args.user_output, job.args.province_output, job.run),
+        lambda job: order_totals.start(job.spark, job.topic(), *job.totals_outputs(), job.run, job.roll),
     ),
     user_order_count: (
         "source store",
@@ -115,6 +145,18 @@ _STREAMS: dict[object, tuple[str, Callable[[_Launch], StreamingQuery]]] = {
         f"{_BOTH_TABLES} output",
         lambda job: order_state.start(job.spark, job.order_tables(), job.args.output, job.run),
     ),
+    table_replicas: (
+        f"{_BOTH_TABLES} output",
+        lambda job: table_replicas.start(job.spark, job.order_tables(), job.args.output, job.run),
+    ),
+    status_board: (
+        f"{_BOTH_TABLES} output",
+        lambda job: status_board.StatusBoard(job.args.output, job.run).start(job.spark, job.order_tables()),
+    ),
+    changelog_sql: (
+        f"sql {_BOTH_TABLES} output",
+        lambda job: changelog_sql.start(job.spark, job.args.sql, job.order_tables(), job.args.output, job.run),
+    ),
     topic_landing: ("source output", lambda job: topic_landing.start(job.spark, job.topic(), job.args.output, job.run)),
     hot_keys: ("source output", lambda job: hot_keys.start(job.spark, job.topic(), job.args.output, job.run)),
     order_dedup: ("orders output", lambda job: order_dedup.start(job.spark, job.orders(), job.args.output, job.run)),
@@ -147,6 +189,13 @@ _STREAMS: dict[object, tuple[str, Callable[[_Launch], StreamingQuery]]] = {
     ),
 }
 
+# What a job still holds back when its input has ended, and how to let that out.
+_FINISHES: dict[object, tuple[str, Callable[[_Launch], object]]] = {
+    order_export: ("finish the open files", lambda job: order_export.finish(job.spark, job.args.output, job.run)),
+    order_totals: ("finish the open files", lambda job: order_totals.finish(job.spark, *job.totals_outputs(), job.run)),
+    payment_risk: ("judge the open windows", lambda job: job.risk_monitor().finish(job.spark)),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
@@ -183,7 +232,7 @@ def _run_stream(args: Namespace) -> None:
     job = _Launch(_session(), args)
     args.start(job).awaitTermination()
     if args.input_ended:
-        job.risk_monitor().finish(job.spark)
+        args.finish(job)
 
 
 def _compact(args: Namespace) -> None:
@@ -203,7 +252,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("--save", help="publish the job's result as a table there, instead of showing its first rows")
     run.add_argument("--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE", help="job parameter")
 
-    compact = commands.add_parser("compact", help="turn the order export's text files into a typed table")
+    compact = commands.add_parser("compact", help="add the order export's new text files to a typed table")
     compact.set_defaults(command=_compact)
     compact.add_argument("--export", required=True, help="output folder of the order_export job")
     compact.add_argument("--output", required=True, help="folder of the table")
@@ -211,19 +260,34 @@ def _parser() -> ArgumentParser:
     streams = commands.add_parser("stream", help="run a streaming job").add_subparsers(required=True, metavar="JOB")
     for module, (required, start) in _STREAMS.items():
         stream = streams.add_parser(module.__name__.rpartition(".")[2], help=_summary(module))
-        stream.set_defaults(command=_run_stream, start=start, input_ended=False)
+        stream.set_defaults(command=_run_stream, module=module, start=start, input_ended=False, roll=False)
         for name in required.split():
             stream.add_argument(f"--{name}", required=True, help=_ARGUMENT_HELP[name])
         _add_run_arguments(stream)
-        if module is payment_risk:
-            stream.add_argument("--input-ended", action="store_true", help="drain, then also judge the open windows")
+        if _BOTH_TABLES in required:
+            _add_position_arguments(stream)
+        if module in (order_export, order_totals):
+            stream.add_argument("--roll", action="store_true", help="keep files open for up to a minute across batches")
+        if module in _FINISHES:
+            effect, finish = _FINISHES[module]
+            stream.add_argument("--input-ended", action="store_true", help=f"drain, then also {effect}")
+            stream.set_defaults(finish=finish)
     return parser
 
 
+def _add_position_arguments(stream: ArgumentParser) -> None:
+    for src in (HOT, COLD):
+        overlap = stream.add_mutually_exclusive_group()
+        overlap.add_argument(f"--{src}-position", type=int, default=0, help="the last feed seq that the snapshot holds")
+        overlap.add_argument(f"--{src}-chunks", help="Parquet table of the chunks in which the snapshot was read")
+
+
 def _add_run_arguments(stream: ArgumentParser) -> None:
     stream.add_argument("--progress", required=True, help="shared folder for positions and state; reuse it to resume")
     stream.add_argument("--drain", action="store_true", help="process what has arrived, then stop")
     stream.add_argument("--interval", default=Run.interval, help="time between batches (default: %(default)s)")
+    stream.add_argument("--max-batch-rows", type=int, default=Run.max_batch_rows, help="rows per piece of a backlog")
+    stream.add_argument("--max-batch-bytes", type=int, default=Run.max_batch_bytes, help="the same for unordered files")
     stream.add_argument("--quarantine", help="table for invalid messages (default: inside the progress folder)")
     stream.add_argument("--stop-on-invalid", action="store_true", help="fail on an invalid message instead")
     stream.add_argument("--kafka-options", type=_options_file, metavar="FILE", help="name=value lines for Kafka")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.functions.times import step_number
-from tallyline.operators.changelog import image_fields, known_operations
+from tallyline.operators.changelog import SNAPSHOT_SEQ, image_fields, known_operations
+from tallyline.operators.timeline import asof_join
 from tallyline.schemas import FAILED, ORDER_FIELDS, ORDER_TABLE, SUCCESS
 from tallyline.sinks.keyed_table import KeyedTable
+from tallyline.workspace import Scratch
 
 
 class BrokenKeyError(ValueError):
@@ -63,24 +64,17 @@ def archive_due_orders(spark: SparkSession, live: KeyedTable, archive: KeyedTabl
     live.merge_next(due, delete=F.lit(True))
 
 
-def chunk_number(chunk_ids: int) -> Column:
-    """The chunk of ``chunk_ids`` consecutive ids that an order belongs to."""
-    return step_number(F.col("id"), chunk_ids).alias("chunk_no")
+def hand_off(scan: DataFrame, chunks: DataFrame, feed: DataFrame, position: int, scratch: Scratch) -> DataFrame:
+    """A table's rows at one feed position, from a scan that was read before it while the table changed.
 
-
-def hand_off(snapshot: DataFrame, chunks: DataFrame, feeds: DataFrame, chunk_ids: int) -> DataFrame:
-    """Bring a snapshot that was read while its tables changed up to date, without losing a change.
-
-    A large table is read in chunks and without locks, so each chunk shows another moment. ``chunks`` holds
-    for each ``src`` and ``chunk_no`` the feed position ``before_seq`` noted just before its read. Earlier
-    changes are in the chunk already and are skipped. Later ones may be in it too, but they carry whole
-    rows, so applying them again is harmless. ``phase`` tells where each final row came from.
+    A large table is read in chunks and without locks, so each chunk shows another moment. A chunk covers the ids
+    from its ``first_id`` to the next one's, and ``seq_before`` is the feed position noted just before its read.
+    Earlier changes are in the chunk already and are skipped. Later ones may be in it too, but they carry whole
+    rows, so applying them again is harmless. An id below all chunks takes all of its changes.
     """
-    changes = last_operations(feeds, "src", "id").select("*", chunk_number(chunk_ids))
-    # A chunk has at most chunk_ids orders, so this join cannot be skewed.
-    later = changes.join(chunks, ["src", "chunk_no"], "left").where(
-        F.col("before_seq").isNull() | (F.col("seq") > F.col("before_seq"))
-    )
-    columns = ["src", "id", *ORDER_FIELDS]
-    untouched = snapshot.join(later, ["src", "id"], "anti").select(*columns, F.lit("snapshot").alias("phase"))
-    return untouched.union(later.where(F.col("op") != "d").select(*columns, F.lit("feed")))
+    latest = scratch.keep(last_operations(feed.where(F.col("seq") <= position), "id"))
+    placed = asof_join(latest, chunks, [], ("id", "seq"), ("first_id", "seq_before"))
+    later = placed.where(F.col("match").isNull() | (F.col("seq") > F.col("match.seq_before"))).drop("match")
+    versions = scan.withColumns({"seq": F.lit(SNAPSHOT_SEQ), "op": F.lit("c")}).unionByName(later)
+    rows = versions.groupBy("id").agg(F.max_by(F.struct("op", *ORDER_FIELDS), "seq").alias("row"))
+    return rows.where(F.col("row.op") != "d").select("id", *image_fields("row"))

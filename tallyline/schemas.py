@@ -33,6 +33,9 @@ CHANGE_FEED = (
     f"old_row struct<{ORDER_IMAGE}>, new_row struct<{ORDER_IMAGE}>"
 )
 
+# The chunks in which a changing table was read, with its feed's position before and after each.
+SCAN_CHUNKS = "first_id bigint, seq_before bigint, seq_after bigint"
+
 # The names of the two order tables in a ``src`` column, and the order statuses that carry meaning.
 HOT, COLD = "hot", "cold"
 PROCESSING, SUCCESS, FAILED = "PROCESSING", "SUCCESS", "FAILED"
@@ -47,4 +50,8 @@ TABLES = {
     "cold_order": ORDER_TABLE,
     "hot_order_changes": CHANGE_FEED,
     "cold_order_changes": CHANGE_FEED,
+    "hot_order_scan": ORDER_TABLE,
+    "cold_order_scan": ORDER_TABLE,
+    "hot_order_chunks": SCAN_CHUNKS,
+    "cold_order_chunks": SCAN_CHUNKS,
 }

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.folders import Folder
 from tallyline.functions.times import zone_free_time
-from tallyline.operators.changelog import feed_changelog, snapshot_changelog, to_changes, union_sources
+from tallyline.operators.changelog import SNAPSHOT_SEQ, feed_changelog, snapshot_changelog, to_changes, union_sources
+from tallyline.operators.replication import hand_off
 from tallyline.schemas import CHANGE_FEED, COLD, HOT, ORDER_FIELD_TYPES, ORDER_TABLE
 from tallyline.sources.tables import read_table, stream_parquet, stream_table
 from tallyline.sources.topics import KafkaTopic, topic_at
+from tallyline.workspace import Scratch
 
 # When the stored snapshots were taken: 2025-03-03 00:00 UTC.
 STORED_SNAPSHOT_MS = 1_740_960_000_000
@@ -28,6 +32,13 @@ _ENVELOPE = (
 _LOG_FILE_BYTES = 2**40
 
 
+class Snapshot(NamedTuple):
+    """A table's rows, and the ``position`` in its feed up to which they already reflect the changes."""
+
+    rows: DataFrame
+    position: int = SNAPSHOT_SEQ
+
+
 @dataclass(frozen=True)
 class OrderSources:
     """Both tables' snapshot rows and feed rows, told apart by ``src``. The feeds may be a stream."""
@@ -36,6 +47,13 @@ class OrderSources:
     feeds: DataFrame
     snapshot_ms: int
 
+    @classmethod
+    def of(cls, tables: Mapping[str, tuple[Snapshot, DataFrame]], snapshot_ms: int) -> OrderSources:
+        """From each table's snapshot and feed, without the changes that the snapshot already holds."""
+        later = {src: feed.where(F.col("seq") > snapshot.position) for src, (snapshot, feed) in tables.items()}
+        snapshots = {src: snapshot.rows for src, (snapshot, _) in tables.items()}
+        return cls(union_sources(snapshots), union_sources(later), snapshot_ms)
+
     def snapshot_changes(self) -> DataFrame:
         return to_changes(snapshot_changelog(self.snapshots, self.snapshot_ms))
 
@@ -83,15 +101,46 @@ def read_snapshot(
     return rows.select("id", *ORDER_FIELD_TYPES)
 
 
-def stream_feed(spark: SparkSession, address: str, kafka_options: Mapping[str, str] | None = None) -> DataFrame:
+def snapshot_from_chunks(
+    scan: DataFrame, chunks: DataFrame, feed_so_far: DataFrame, path: str, feed_has_ended: bool = False
+) -> Snapshot:
+    """Bring a scan that was read in chunks forward to the last position noted for any, and keep it at ``path``.
+
+    The feed must have reached that position, unless it has ended for good. A later call finds the saved rows.
+    """
+    spark = scan.sparkSession
+    position = chunks.agg(F.max(F.greatest("seq_before", "seq_after"))).first()[0] or SNAPSHOT_SEQ
+
+    def write(target: str) -> None:
+        if position and not feed_has_ended and feed_so_far.where(F.col("seq") >= position).isEmpty():
+            raise ValueError(f"the feed has not yet reached position {position}, at which the scan ended")
+        with Scratch(spark) as scratch:
+            hand_off(scan, chunks, feed_so_far, position, scratch).write.parquet(target)
+
+    Folder(spark, path).create_once(write)
+    return Snapshot(spark.read.schema(ORDER_TABLE).parquet(path), position)
+
+
+def stream_feed(
+    spark: SparkSession, address: str, kafka_options: Mapping[str, str] | None = None, **limits: int
+) -> DataFrame:
     """A change feed: JSON envelopes in a Kafka topic, or else typed rows in a Parquet folder.
 
-    A topic is read from its earliest offset, so that no change made during the snapshot is missed.
+    A topic is read from its earliest offset, so that no change made during the snapshot is missed. The
+    ``Snapshot``'s position tells which of those changes to skip.
     """
     topic = topic_at(address, {"startingOffsets": "earliest", **(kafka_options or {})})
     if isinstance(topic, KafkaTopic):
-        return decode_envelopes(topic.stream(spark))
-    return stream_parquet(spark, address, CHANGE_FEED)
+        return decode_envelopes(topic.stream(spark, **limits))
+    return stream_parquet(spark, address, CHANGE_FEED, **limits)
+
+
+def read_feed(spark: SparkSession, address: str, kafka_options: Mapping[str, str] | None = None) -> DataFrame:
+    """What a change feed holds so far, as a table."""
+    topic = topic_at(address, kafka_options)
+    if isinstance(topic, KafkaTopic):
+        return decode_envelopes(topic.read(spark))
+    return spark.read.schema(CHANGE_FEED).option("recursiveFileLookup", "true").parquet(address)
 
 
 def decode_envelopes(messages: DataFrame) -> DataFrame:

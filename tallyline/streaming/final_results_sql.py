@@ -1,6 +1,8 @@
 """What each streaming job's sink holds once its input has ended, in DuckDB SQL."""
 
+from tallyline.plans.changes_sql import MERGED_CHANGELOG_VIEW, ORDER_SNAPSHOT_LOAD, ORDER_TABLE_REPLICAS
 from tallyline.plans.common_sql import (
+    CHANGES,
     EXPIRING_LEDGER,
     LEDGER,
     ORDER_FIELDS,
@@ -106,3 +108,33 @@ WHERE deadline_ms < (SELECT max(arrival_ms) FROM hot_order_changes) AND NOT EXIS
 CLOSED_WINDOW_STREAM = f"""
 WITH {payment_windows()} FROM windows WHERE window_end BETWEEN 1 AND (SELECT max(event_time) - 5000 FROM pay_events)
 """
+
+CHANGELOG_SQL_STREAM = f"""
+SELECT src, 0::BIGINT AS seq, row_kind, id, {ORDER_FIELDS} FROM ({ORDER_SNAPSHOT_LOAD})
+UNION ALL
+FROM ({MERGED_CHANGELOG_VIEW})
+"""
+
+ORDER_STATUS_BOARD_STREAM = f"""
+SELECT src, channel, status, count(*) AS order_count, coalesce(sum(amount), 0)::DECIMAL(38, 2) AS amount_sum,
+       min(create_time) AS oldest_create_time
+FROM ({ORDER_TABLE_REPLICAS}) GROUP BY ALL
+"""
+
+LIVE_SNAPSHOT_HANDOFF = f"""
+WITH {CHANGES},
+chunks AS (SELECT 'hot' AS src, * FROM hot_order_chunks UNION ALL SELECT 'cold', * FROM cold_order_chunks),
+positions AS (SELECT src, max(greatest(seq_before, seq_after)) AS handed_over FROM chunks GROUP BY src),
+versions AS (
+    SELECT 'hot' AS src, 0::BIGINT AS seq, 'c' AS op, * FROM hot_order_scan
+    UNION ALL
+    SELECT 'cold', 0, 'c', * FROM cold_order_scan
+    UNION ALL
+    SELECT feeds.src, seq, op, id, new_row.*
+    FROM feeds ASOF LEFT JOIN chunks ON feeds.src = chunks.src AND id >= first_id
+    WHERE seq_before IS NULL OR seq > seq_before
+)
+SELECT src, id, {ORDER_FIELDS}, if(seq <= handed_over, 0, seq) AS seq
+FROM (SELECT DISTINCT ON (src, id) * FROM versions ORDER BY src, id, seq DESC) LEFT JOIN positions USING (src)
+WHERE op <> 'd'
+"""

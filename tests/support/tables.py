@@ -22,6 +22,7 @@ _FEED = [
     ("old_row", pa.struct(_IMAGE)),
     ("new_row", pa.struct(_IMAGE)),
 ]
+_CHUNKS = [("first_id", _LONG), ("seq_before", _LONG), ("seq_after", _LONG)]
 FIELDS = {
     "order_messages": _MESSAGES,
     "pay_messages": _MESSAGES,
@@ -46,6 +47,10 @@ FIELDS = {
     "cold_order": [("id", _LONG), *_IMAGE],
     "hot_order_changes": _FEED,
     "cold_order_changes": _FEED,
+    "hot_order_scan": [("id", _LONG), *_IMAGE],
+    "cold_order_scan": [("id", _LONG), *_IMAGE],
+    "hot_order_chunks": _CHUNKS,
+    "cold_order_chunks": _CHUNKS,
 }
 
 

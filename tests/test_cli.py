@@ -1,12 +1,15 @@
 """The command line reaches every job."""
 
+import shlex
 from pathlib import Path
 
 import pytest
 
 from tallyline.cli import main
+from tallyline.plans.compaction import compact_export, compacted_orders
 from tallyline.plans.topics_sql import ORDER_JSON_PARSE
 from tallyline.sinks.tables import read_published
+from tallyline.streaming.order_export import export_files
 from tests.support.compare import assert_matches_sql
 
 _ORDER_TABLES = (
@@ -20,6 +23,10 @@ STREAM_COMMANDS = [
     "payment_risk --source {data}/pay_messages.parquet --store {out} --input-ended",
     f"channel_ledger {_ORDER_TABLES} --output console",
     f"order_state {_ORDER_TABLES} --output {{out}}",
+    f"table_replicas {_ORDER_TABLES} --hot-chunks {{data}}/hot_order_chunks.parquet --output {{out}}",
+    f"status_board {_ORDER_TABLES} --output {{out}}",
+    f"changelog_sql {_ORDER_TABLES} --sql 'SELECT count(*) FROM merged_order_view' --output {{out}}",
+    "order_export --source {data}/order_messages.parquet --output {out} --roll --input-ended",
     "topic_landing --source {data}/order_messages.parquet --output {out}",
     "hot_keys --source {data}/order_messages.parquet --output {out}",
     "order_dedup --orders {data}/order_events.parquet --output {out}",
@@ -50,7 +57,7 @@ def test_run_names_the_parameters_that_a_job_takes(sample_dir):
 
 @pytest.mark.parametrize("command", STREAM_COMMANDS, ids=lambda command: command.split()[0])
 def test_stream_runs_a_batch(spark, empty_dir, tmp_path, command):
-    arguments = command.format(data=empty_dir, out=tmp_path / "out").split()
+    arguments = shlex.split(command.format(data=empty_dir, out=tmp_path / "out"))
     main(["stream", *arguments, "--progress", str(tmp_path / "progress"), "--drain"])
     assert Path(tmp_path, "progress", "checkpoint", "commits", "0").exists()
 
@@ -64,4 +71,14 @@ def test_an_export_compacts_back_to_its_orders_and_again_to_the_same_table(spark
     """
     for _ in range(2):
         main(["compact", "--export", export, "--output", table])
-        assert_matches_sql(read_published(spark, table), awkward_dir, expected)
+        assert_matches_sql(compacted_orders(spark, table), awkward_dir, expected)
+
+
+def test_compaction_reads_only_new_files(spark, tmp_path):
+    export, table = str(tmp_path / "export"), str(tmp_path / "table")
+    for batch_id in range(2):
+        export_files(export).write(spark.createDataFrame([(f"north,1.0,{batch_id}",)], "line string"), batch_id)
+        orders = compact_export(spark, export, table)
+        for taken in Path(export).rglob("*.txt"):
+            taken.write_text("corrupted on purpose, so that reading it again would fail\n")
+    assert sorted(row.ts for row in orders.collect()) == [0, 1]
