@@ -152,7 +152,9 @@ def pack(docs: DataFrame, tokenizer_path: str, layout: Layout = Layout()) -> Dat
     return in_order.mapInArrow(partial(_pack_partition, tokenizer=tokenizer, layout=layout), schema)
 
 
-def _pack_partition(batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, layout: Layout) -> Iterator[pa.RecordBatch]:
+def _pack_partition(
+    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, layout: Layout
+) -> Iterator[pa.RecordBatch]:
     encoder = encoder_for(tokenizer.value)
     end = np.array([layout.end_id], ID_TYPE).tobytes()
     rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns, strict=True))

@@ -15,9 +15,12 @@ _ROWS_PER_TASK = 10_000
 def bounded_sample(rows: DataFrame, max_rows: int, scratch: Scratch) -> DataFrame:
     """One row for each of the ``max_rows`` lowest values of ``draw``, a hash of what makes an example distinct.
 
-    Copies count once, so a large group of them cannot crowd out the rest. Only the hashes are ranked.
+    Copies count once, so a large group of them cannot crowd out the rest. Hashes are spread evenly, so only
+    those in the lowest part of their range, about twice as many as are wanted, need to be ranked.
     """
-    lowest = rows.select("draw").distinct().orderBy("draw").limit(max_rows)
+    share = min(1, (2 * max_rows + 100) / max(1, rows.agg(F.approx_count_distinct("draw")).first()[0]))
+    likely = rows.select("draw").where(F.col("draw") <= math.ceil(share * 2**64) - 2**63 - 1)
+    lowest = likely.distinct().orderBy("draw").limit(max_rows)
     last_draw = F.lit(lowest.agg(F.max("draw")).first()[0])
     return scratch.keep(rows.where(F.col("draw") <= last_draw).dropDuplicates(["draw"]))
 
