@@ -72,6 +72,7 @@ class TagPath:
     in_main: bool = False
     in_article: bool = False
     children: dict[tuple, TagPath] = field(default_factory=dict)
+    elements: int = 0
     nodes: int = 0
     length: int = 0
     marks: int = 0
@@ -123,6 +124,7 @@ class _Page(HTMLParser):
             self.paths.append(self._path.extended(tag, is_furniture=step[-1]))
             self._path.children[step] = self.paths[-1]
         self._path = self._path.children[step]
+        self._path.elements += 1
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -183,14 +185,23 @@ def _weights(leaves: list[TagPath]) -> dict[TagPath, float]:
 
 
 def _smoothed(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:
-    """Each path's best score from near by. A score fills its box or article, and fades with each box it leaves."""
+    """The paths of one box or article pool their scores, and the pool fades with each box that it leaves.
+
+    Where several boxes share a path, the loose text of one cannot claim the paragraphs of another.
+    """
+
+    def surroundings(block: TagPath) -> TagPath:
+        return block.parent if block.tag in _BOXES and block.elements > 1 else block
+
     smoothed = dict.fromkeys(paths, 0.0) | scores
     for path in reversed(paths[1:]):
-        fading = _LEAVING_BOX if path.tag in _BOXES and not path.parent.in_article else 1
-        smoothed[path.parent] = max(smoothed[path.parent], fading * smoothed[path])
+        if path.tag in _BOXES and not path.parent.in_article:
+            smoothed[path.parent] = max(smoothed[path.parent], _LEAVING_BOX * smoothed[path])
+        else:
+            smoothed[path.parent] += smoothed[path]
     for path in paths[1:]:
         smoothed[path] = max(smoothed[path], smoothed[path.parent])
-    return smoothed
+    return {path: max(score, smoothed[surroundings(path.block)]) for path, score in scores.items()}
 
 
 def main_text(html: str | None, threshold: float = THRESHOLD) -> str:

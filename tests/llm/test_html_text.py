@@ -66,6 +66,12 @@ def test_sample_pages_give_their_articles(spark, sample_dir):
     assert_same_rows(page_texts(spark, sample_dir).collect(), expected)
 
 
+def test_the_ratios_alone_find_most_articles_once_all_labels_are_gone(sample_dir):
+    pages = [source for (source,) in sample_rows(sample_dir, "pages", "html")]
+    unlabelled = [re.sub("<(/?)(?:nav|article|footer|div)[^>]*>", r"<\1div>", source) for source in pages]
+    assert sum(map(str.__eq__, map(main_text, unlabelled), map(main_text, pages))) >= 0.9 * len(pages)
+
+
 def test_null_empty_and_repeated_pages_each_get_a_row(spark):
     rows = [(1, None), (2, ""), (None, "<nav>Menu</nav>"), (3, "plain 😀"), (3, "plain 😀")]
     pages = with_clashes(spark.createDataFrame(rows, "page_id bigint, html string")).withColumn("text", F.lit(0))
