@@ -41,9 +41,9 @@ def test_running_totals_count_every_sale_and_overflow_only_with_their_cents(spar
     assert [row.amount for row in lines] == [19.95, 19.95, 1e18] + [math.inf] * 17
 
 
-def test_the_risk_job_stores_the_last_window_that_fits_in_64_bits(spark, extreme_dir):
+def test_the_risk_job_stores_the_latest_window_without_an_end_beyond_64_bits(spark, extreme_dir):
     alerts = JOBS["payment_risk_job"](spark, extreme_dir).select("store_key", "rule_code", "window_start", "window_end")
-    assert_same_rows(alerts.collect(), [("risk::null", "RULE_2", TIMES[2], TIMES[2] + 10_000)])
+    assert_same_rows(alerts.collect(), [("risk::null", "RULE_2", TIMES[3] // 5000 * 5000, None)])
 
 
 def test_undatable_payments_go_to_the_quarantine(spark, extreme_dir, tmp_path):
