@@ -8,27 +8,28 @@ not even to choose its words. It thus learns how far to trust its predecessors o
 from __future__ import annotations
 
 import json
-import math
 from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from itertools import product
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, Interaction, VectorAssembler
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.llm.expressions import bind, computed_once, plain_words, total
-from tallyline.llm.training import bounded_sample, for_fitting
-from tallyline.workspace import Scratch, cached
+from tallyline.llm.logistic import Feature, fit_logistic
+from tallyline.llm.training import bounded_sample
+from tallyline.workers import ship_library
+from tallyline.workspace import Scratch
 
 MAX_TRAINING_ROWS = 30_000
 WORDS_PER_CATEGORY = 500
 
 # The G statistic that chance exceeds once in a thousand tests.
 _MIN_EVIDENCE = 10.83
+_PENALTY = 0.001
 _CERTAIN_MARGIN = 30.0
 _THRESHOLD_STEPS = 100
 
@@ -39,7 +40,7 @@ class LinearModel:
 
     intercept: float
     word_weights: dict[str, float] = field(default_factory=dict)
-    chain_weights: tuple[float, ...] = ()
+    chain_weights: Sequence[float] = ()
 
     def probability(self) -> Column:
         weights = F.from_json(F.lit(json.dumps(self.word_weights)), "map<string,double>")
@@ -77,47 +78,43 @@ def fit_chain(
     labels = F.array(*[F.col(name).cast("int") for name in categories])
     examples = labelled.select(F.coalesce("text", F.lit("")).alias("text"), labels.alias("labels"))
     examples = examples.where(F.array_max("labels").isNotNull()).withColumn("draw", F.xxhash64("text", "labels"))
-    fold = F.pmod(F.xxhash64("text"), F.lit(folds)).cast("int").alias("fold")
+    examples = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds)).cast("int"))
 
+    ship_library(labelled.sparkSession)
     with Scratch(labelled.sparkSession) as scratch:
-        sample = bounded_sample(examples, max_training_rows, scratch).select("*", fold)
-        row_count = sample.count()
-        sizes = scratch.keep(_label_counts(sample, folds))
-        vocabularies = _telling_words(sample, sizes, folds, words_per_category)
-        class_sizes = {(row.category, row.held_out): (row.positives, row.docs) for row in sizes.collect()}
-        rows = _with_terms(sample, {word for words in vocabularies.values() for word in words})
+        sample = bounded_sample(examples, max_training_rows, scratch)
+        vocabularies = _telling_words(sample, len(categories), folds, words_per_category)
+        rows = scratch.keep(_with_terms(sample, {word for words in vocabularies.values() for word in words}))
         chain = []
         for at, category in enumerate(categories):
-            with cached(for_fitting(rows, row_count, scratch)) as training, ThreadPoolExecutor(folds + 1) as pool:
-                cases = [(at, held_out) for held_out in range(folds + 1)]
-                fits = [pool.submit(_fit, training, *case, vocabularies[case], class_sizes.get(case)) for case in cases]
-                *fold_models, final_model = [fit.result() for fit in fits]
-                unseen = [F.when(F.col("fold") == n, model.probability()) for n, model in enumerate(fold_models)]
-                rows = scratch.keep(training.withColumn(f"p{at}", F.coalesce(*unseen)))
+            *fold_models, final_model = _fit_folds(rows, at, [vocabularies[at, fold] for fold in range(folds + 1)])
+            unseen = [F.when(F.col("fold") == fold, model.probability()) for fold, model in enumerate(fold_models)]
+            rows = scratch.keep(rows.withColumn(f"p{at}", F.coalesce(*unseen)))
             chain.append(ChainLink(category, final_model, *_best_threshold(rows, at)))
         return chain
 
 
-def _label_counts(rows: DataFrame, folds: int, *keys: str) -> DataFrame:
+def _label_counts(rows: DataFrame, categories: int, folds: int, *keys: str) -> DataFrame:
     """The ``docs`` and ``positives`` per category outside each ``held_out`` fold. Fold ``folds`` holds out nothing."""
-    patterns = rows.groupBy(*keys, "fold", "labels").agg(F.count("*").alias("docs"))
-    by_category = patterns.select(*keys, "fold", "docs", F.posexplode("labels").alias("category", "label"))
-    other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds)), F.col("fold"))
-    counted = by_category.dropna(subset="label").withColumn("held_out", F.explode(other_folds))
-    return counted.groupBy(*keys, "category", "held_out").agg(
-        F.sum("docs").alias("docs"), F.sum(F.col("docs") * F.col("label")).alias("positives")
-    )
 
+    def counts(category: int, held_out: int) -> Column:
+        label = F.when(F.col("fold") != held_out, F.col("labels")[category])
+        named = F.lit(category).alias("category"), F.lit(held_out).alias("held_out")
+        return F.struct(*named, F.count(label).alias("docs"), F.count_if(label == 1).alias("positives"))
+
+    cases = F.array(*[counts(*case) for case in product(range(categories), range(folds + 1))])
+    return rows.groupBy(*keys).agg(cases.alias("cases")).select(*keys, F.inline("cases"))
 
-def _telling_words(sample: DataFrame, sizes: DataFrame, folds: int, limit: int) -> dict[tuple[int, int], list[str]]:
+
+def _telling_words(sample: DataFrame, categories: int, folds: int, limit: int) -> dict[tuple[int, int], list[str]]:
     """Per category and held-out fold, the words most clearly commoner in its positives (Dunning's G test)."""
 
     def likelihood(positives: Column, docs: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / docs)).otherwise(0) for part in (positives, docs - positives))
 
     occurrences = sample.select("fold", "labels", F.explode(F.array_distinct(plain_words(F.col("text")))).alias("word"))
-    overall = sizes.withColumnsRenamed({"docs": "all_docs", "positives": "all_positives"})
-    counts = _label_counts(occurrences, folds, "word").join(F.broadcast(overall), ["category", "held_out"])
+    overall = _label_counts(sample, categories, folds).toDF("category", "held_out", "all_docs", "all_positives")
+    counts = _label_counts(occurrences, categories, folds, "word").join(F.broadcast(overall), ["category", "held_out"])
     positives, docs, all_positives, all_docs = map(F.col, ("positives", "docs", "all_positives", "all_docs"))
     split = likelihood(positives, docs) + likelihood(all_positives - positives, all_docs - docs)
     tested = counts.where(positives * all_docs > all_positives * docs).withColumn(
@@ -146,27 +143,40 @@ def _with_terms(rows: DataFrame, vocabulary: set[str]) -> DataFrame:
     return featured.select("*", "features.*").drop("text", "features")
 
 
-def _fit(rows: DataFrame, at: int, held_out: int, words: list[str], sizes: tuple[int, int] | None) -> LinearModel:
-    """The model of the category at a position in the chain, from the rows outside one fold."""
-    positives, docs = sizes or (0, 0)
-    if positives in (0, docs):
-        return LinearModel(_CERTAIN_MARGIN if positives else -_CERTAIN_MARGIN)
-    inputs, stages = [f"p{earlier}" for earlier in range(at)], []
-    if words:
-        inputs.append("frequencies")
-        stages = [
-            CountVectorizerModel.from_vocabulary(words, inputCol="terms", outputCol="counts"),
-            Interaction(inputCols=["scale", "counts"], outputCol="frequencies"),
-        ]
-    if not inputs:
-        return LinearModel(math.log(positives / (docs - positives)))
-
-    training = rows.withColumn("label", F.col("labels")[at]).where(F.col("fold") != held_out).dropna(subset="label")
-    featured = PipelineModel([*stages, VectorAssembler(inputCols=inputs, outputCol="features")]).transform(training)
-    fitted = LogisticRegression(regParam=0.002, elasticNetParam=0.5, maxIter=30, tol=1e-4).fit(featured)
-    weights = fitted.coefficients.toArray().tolist()
-    word_weights = {word: weight for word, weight in zip(words, weights[at:], strict=True) if weight}
-    return LinearModel(fitted.intercept, word_weights, tuple(weights[:at]))
+def _fit_folds(rows: DataFrame, at: int, vocabularies: Sequence[list[str]]) -> list[LinearModel]:
+    """The models of the category at a position in the chain: one without each fold, and last one from all rows.
+
+    Each is fitted by a task of its own, on no more rows than the bounded sample has.
+    """
+
+    def fit(examples: pa.Table) -> pa.Table:
+        held_out = examples["held_out"][0].as_py()
+        model = _fit(examples.sort_by("draw"), vocabularies[held_out], at)
+        return pa.table({"held_out": [held_out], "model": [json.dumps(asdict(model))]})
+
+    labelled = rows.withColumn("label", F.col("labels")[at]).dropna(subset="label")
+    held_out = F.explode(F.array_remove(F.lit(list(range(len(vocabularies)))), F.col("fold")))
+    training_sets = labelled.withColumn("held_out", held_out).groupBy("held_out")
+    fitted = training_sets.applyInArrow(fit, "held_out bigint, model string")
+    models = {row.held_out: LinearModel(**json.loads(row.model)) for row in fitted.collect()}
+    return [models.get(fold, LinearModel(-_CERTAIN_MARGIN)) for fold in range(len(vocabularies))]
+
+
+def _fit(examples: pa.Table, words: list[str], earlier_categories: int) -> LinearModel:
+    labels, scales = examples["label"].to_numpy(), examples["scale"].to_numpy()
+    if labels.min() == labels.max():
+        return LinearModel(_CERTAIN_MARGIN if labels[0] else -_CERTAIN_MARGIN)
+    features = [Feature(np.arange(len(labels)), examples[f"p{at}"].to_numpy()) for at in range(earlier_categories)]
+    occurrences = defaultdict(list)
+    for row, terms in enumerate(examples["terms"].to_pylist()):
+        for term in terms:
+            occurrences[term].append(row)
+    for word in words:
+        rows, counts = np.unique(occurrences[word], return_counts=True)
+        features.append(Feature(rows, counts * scales[rows]))
+    intercept, weights = fit_logistic(features, labels, _PENALTY)
+    word_weights = {word: weight for word, weight in zip(words, weights[earlier_categories:], strict=True) if weight}
+    return LinearModel(intercept, word_weights, weights[:earlier_categories])
 
 
 def _best_threshold(rows: DataFrame, at: int) -> tuple[float, float]:
