@@ -13,9 +13,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 _ROUNDS = 10
+_ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
 _ALPHABETS = {
     character: alphabet
-    for alphabet in (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+    for alphabet in (string.digits, string.ascii_lowercase, string.ascii_uppercase, _ACCENTED)
     for character in alphabet
 }
 
@@ -61,7 +62,7 @@ class Permutation:
         return image[::-1]
 
     def of_text(self, text: str, tweak: str, is_valid: Callable[[str], object] = bool) -> str:
-        """The image of a valid text among the valid texts with digits and ASCII letters in the same places."""
+        """The image of a valid text among the valid texts with a character of the same alphabet in each place."""
         options = [_ALPHABETS.get(character, character) for character in text]
         while True:
             text = "".join(self.of_choices(text, options, tweak))

@@ -108,8 +108,8 @@ class _Page(HTMLParser):
         self._pieces: list[str] | None = None
         self.paths = [self._path]
         self.blocks: list[tuple[TagPath, list[str]]] = []
-        # The standard parser rejects some marked sections, which browsers read as comments.
-        self.feed(html.replace("<![", "<! ["))
+        # The standard parser fails on some marked sections and on endless numbers. Read both as a browser would.
+        self.feed(re.sub("&#[0-9]{99,};?", "\N{REPLACEMENT CHARACTER}", html).replace("<![", "<! ["))
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -231,7 +231,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
         return pa.array([main_text(html.as_py(), threshold) for html in sources], pa.string())
 
     ship_library(pages.sparkSession)
-    extracted = pages.withColumn("text", F.arrow_udf(of_batch, "string")("html"))
+    extracted = pages.withColumn("text", F.arrow_udf(of_batch, "string")(F.make_valid_utf8("html")))
     return extracted.withColumn("n_chars", F.length("text").cast("bigint")).drop("html")
 
 

@@ -146,7 +146,8 @@ def pack(docs: DataFrame, tokenizer_path: str, layout: Layout = Layout()) -> Dat
     rows = keyed(docs).withColumn("weight", F.octet_length("text").cast("bigint") + _DOCUMENT_OVERHEAD_BYTES)
     pools = max(1, math.ceil((rows.agg(F.sum("weight")).first()[0] or 0) / layout.pool_bytes))
     dealt = rows.withColumn("pool", F.pmod(F.xxhash64(*ROW_KEY), F.lit(pools))).repartition("pool")
-    in_order = dealt.sortWithinPartitions("pool", *ROW_KEY).select("pool", "weight", "doc_id", "text")
+    text = F.make_valid_utf8("text").alias("text")
+    in_order = dealt.sortWithinPartitions("pool", *ROW_KEY).select("pool", "weight", "doc_id", text)
     tokenizer = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     schema = ", ".join([*[f"{name} bigint" for name in _NUMBERS], "ids binary"])
     return in_order.mapInArrow(partial(_pack_partition, tokenizer=tokenizer, layout=layout), schema)

@@ -121,7 +121,7 @@ def _email(value: str, permute: Permutation) -> str:
 
 # Each kind's notations, and the function that gives a valid value's pseudonym and None for any other.
 KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
-    "email": (r"\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    "email": (r"[\wÀ-ÿ][\wÀ-ÿ.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     "iban": (r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2}(?: (?=[A-Z]*\d)[A-Z\d]{1,4}){1,6})", _iban),
     "card": (r"(?<!\d\.)[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
@@ -185,7 +185,7 @@ def _rewritten(docs: DataFrame, permute: Permutation) -> DataFrame:
         raise ValueError("the key must not be empty")
     ship_library(docs.sparkSession)
     # Every kind has a digit or an at sign, so other texts need not leave the JVM.
-    suspect = F.when(F.col("text").rlike("[0-9@]"), F.col("text"))
+    suspect = F.when(F.col("text").rlike("[0-9@]"), F.make_valid_utf8("text"))
     outcome = F.arrow_udf(of_batch, f"struct<text:string,spans:{_SPANS}>")(suspect)
     rows = docs.select(F.struct("*").alias("row"), outcome.alias("outcome"))
     row = F.col("row").withField("text", F.coalesce("outcome.text", "row.text"))

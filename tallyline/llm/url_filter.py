@@ -11,9 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.folders import Folder
 from tallyline.llm.expressions import bind, computed_once, lower_ascii, total
 from tallyline.llm.lookups import look_up
 from tallyline.llm.training import bounded_sample, for_fitting
@@ -48,6 +49,27 @@ class UrlModel:
     suffixes: DataFrame
     block_rate: float
 
+    def save(self, path: str) -> None:
+        """Save the model in a new folder, which appears whole or not at all."""
+
+        def write(target: str) -> None:
+            self.suffixes.write.parquet(f"{target}/suffixes")
+            if self.trees:
+                self.trees.save(f"{target}/trees")
+
+        if not Folder(self.suffixes.sparkSession, path).create_once(write):
+            raise FileExistsError(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> UrlModel:
+        suffixes = spark.read.parquet(f"{path}/suffixes")
+        has_trees = Folder(spark, f"{path}/trees").exists()
+        return cls(GBTClassificationModel.load(f"{path}/trees") if has_trees else None, suffixes, _block_rate(suffixes))
+
+
+def _block_rate(suffixes: DataFrame) -> float:
+    return suffixes.agg(F.sum("blocked") / F.sum("urls")).first()[0] or 0.0
+
 
 def _parsed(urls: DataFrame) -> DataFrame:
     """The ``url`` (null as empty), its ``host``, ``path`` and suffixes, with the whole input row as ``row``."""
@@ -124,7 +146,7 @@ def fit_url_model(
     kinds = [F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("suffix")) for kind in _SUFFIXES]
     by_suffix = _parsed(examples).select("row.blocked", F.inline(F.array(*kinds))).groupBy("kind", "suffix")
     suffixes = materialize(by_suffix.agg(F.count("*").alias("urls"), F.sum("blocked").alias("blocked")))
-    block_rate = suffixes.agg(F.sum("blocked") / F.sum("urls")).first()[0] or 0.0
+    block_rate = _block_rate(suffixes)
     if block_rate in (0, 1):
         return UrlModel(None, suffixes, block_rate)
 

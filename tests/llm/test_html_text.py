@@ -49,6 +49,7 @@ def test_blocks_are_decoded_and_kept_whole():
 def test_very_long_and_very_deep_pages_are_read_whole():
     assert main_text(PARAGRAPHS * 5000).split("\n") == SENTENCES * 5000
     assert main_text("<div><span>" * 10_000 + "Deep." + "</i>" * 10_000) == "Deep."
+    assert main_text(f"&#{'9' * 5000};a") == "\N{REPLACEMENT CHARACTER}a"
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS)))

@@ -23,7 +23,7 @@ VALUES = {
     "phone": ["+1 (859) 555-0133", "859.555.0133", "+18595550133", "+44 20 7946 0958"],
     "ip": ["192.0.2.44", "203.0.113.255"],
     "date": ["1984-02-29", "29.02.1984", "02/29/1984"],
-    "email": ["Jo.Doe+42@mail.example.com", "jo.doe+42@MAIL.example.com"],
+    "email": ["Jo.Doe+42@mail.example.com", "jo.doe+42@MAIL.example.com", "Éloïse.ß@example.org"],
 }
 ALL_VALUES = [value for values in VALUES.values() for value in values]
 
@@ -33,7 +33,9 @@ def alias(value):
 
 
 def shape(text):
-    return re.sub("[0-9]", "9", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", text)))
+    for alphabet in "0-9", "a-z", "A-Z", "à-þ", "À-Þ":
+        text = re.sub(f"[{alphabet}]", alphabet[0], text)
+    return text
 
 
 def passes_luhn(card):
@@ -66,7 +68,7 @@ def test_pseudonyms_pass_independent_validation():
 def test_one_value_stays_linked_across_notations():
     assert alias("4111 1111 1111 1111").replace(" ", "") == alias("4111111111111111")
     assert len({re.sub(r"\D", "", alias(phone))[-10:] for phone in VALUES["phone"][:3]}) == 1
-    assert len({alias(email).lower() for email in VALUES["email"]}) == 1
+    assert len({alias(email).lower() for email in VALUES["email"][:2]}) == 1
     day = date.fromisoformat(alias("1984-02-29T10:00")[:10])
     assert (alias("29.02.1984"), alias("02/29/1984")) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
 

@@ -6,7 +6,7 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
-from tallyline.llm.url_filter import UrlRule, entropy, fit_url_model, judge_urls
+from tallyline.llm.url_filter import UrlModel, UrlRule, entropy, fit_url_model, judge_urls
 from tests.llm.support import with_clashes
 from tests.support.compare import assert_same_rows
 
@@ -35,8 +35,10 @@ def model(spark):
     return fit_url_model(spark.createDataFrame(rows + rows[:1] * 700, LABELLED), max_training_rows=1000)
 
 
-def test_held_out_urls_are_judged_rightly(spark, model):
-    judged = judge_urls(spark.createDataFrame(labelled_urls("held out", 500), LABELLED), model).collect()
+def test_the_saved_model_judges_held_out_urls_rightly(spark, model, tmp_path):
+    model.save(f"{tmp_path}/model")
+    saved = UrlModel.load(spark, f"{tmp_path}/model")
+    judged = judge_urls(spark.createDataFrame(labelled_urls("held out", 500), LABELLED), saved).collect()
     assert sum(row.blocked == (row.verdict == "block") for row in judged) >= 490
 
 
