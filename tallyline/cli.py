@@ -71,7 +71,7 @@ _ARGUMENT_HELP = {
 _BOTH_TABLES = "hot-snapshot cold-snapshot snapshot-ms hot-feed cold-feed"
 
 # The jobs on typed rows whose result does not depend on their order, so that their sources may be limited.
-_ANY_ORDER = {channel_latency, hourly_gmv, payment_matching, payment_sessions, shared_ip_alerts}
+_ANY_ORDER = {changelog_sql, channel_latency, hourly_gmv, payment_matching, payment_sessions, shared_ip_alerts}
 
 
 class _Launch:

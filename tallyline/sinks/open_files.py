@@ -98,27 +98,18 @@ class OpenTextFiles:
 
     def _publish(self, spark: SparkSession, files: Sequence[TextFile], change: int) -> None:
         """Write all finished files in one job, then move them into one new folder per hour."""
-        names_by_hour = defaultdict(dict)
-        for number, file in enumerate(files):
-            if file.close_reason:
-                hour = datetime.fromtimestamp(file.opened_ms // 1000, UTC).strftime(HOUR_FORMAT)
-                names_by_hour[hour][f"file={number}"] = f"part-{file.partition_no}-{file.first_seq}"
         staging = OwnFolder(spark, self.path, "_pending")
 
         def move(names: Mapping[str, str], target: str) -> None:
-            for source in staging.matches("text/*/*.txt"):
-                if name := names.get(source.split("/")[1]):
-                    staging.move_out(source, f"{target}/{name}.txt")
-            for source in staging.matches("lists/*"):
-                if name := names.get(source.split("/")[1]):
-                    staging.move_out(source, f"{target}/{IRREGULAR}/{name}")
+            for source, name in names.items():
+                staging.move_out(source, f"{target}/{name}")
 
         lines = self._lines_of_finished(spark, files, change)
         in_order = lines.repartition("file").sortWithinPartitions("file", "seq").select("file", "line")
         try:
             in_order.write.option("maxRecordsPerFile", 0).partitionBy("file").text(f"{staging.path}/text")
             lines.where(is_irregular()).drop("seq").write.partitionBy("file").parquet(f"{staging.path}/lists")
-            for hour, names in names_by_hour.items():
+            for hour, names in _final_names(staging, files).items():
                 Folder(spark, f"{self.path}/hour={hour}/batch={change}").create_once(partial(move, names))
         finally:
             staging.remove()
@@ -135,6 +126,17 @@ class OpenTextFiles:
         return placed.where(F.get(owners, F.col("file")) == F.col("partition_no")).select("file", "seq", "line")
 
 
+def _final_names(staging: Folder, files: Sequence[TextFile]) -> dict[str, dict[str, str]]:
+    """Per hour, the name in its folder for each staged text file and list of irregular lines."""
+    names_by_hour = defaultdict(dict)
+    for pattern, form in ("text/*/*.txt", "{}.txt"), ("lists/file=*", f"{IRREGULAR}/{{}}"):
+        for source in staging.matches(pattern):
+            file = files[int(source.split("/")[1].removeprefix("file="))]
+            hour = datetime.fromtimestamp(file.opened_ms // 1000, UTC).strftime(HOUR_FORMAT)
+            names_by_hour[hour][source] = form.format(f"part-{file.partition_no}-{file.first_seq}")
+    return names_by_hour
+
+
 def _divider(open_files: Mapping[int, TextFile], limits: RollLimits, change: int) -> Callable[[pa.Table], pa.Table]:
     def files_of_partition(lines: pa.Table) -> pa.Table:
         partition_no = lines["partition_no"][0].as_py()

@@ -19,6 +19,7 @@ IRREGULAR = "_irregular"
 # A task writes this many lines in seconds, which keeps a file far below a minute of age.
 _MAX_FILE_LINES = 2_000_000
 _LINES = "line string"
+_BATCHES = "hour=*/batch=*"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -68,16 +69,16 @@ class RollingTextFiles:
 
     def batches(self, spark: SparkSession) -> list[str]:
         """The folders of finished files, as ``hour=…/batch=N``. Each appears whole and never changes."""
-        return Folder(spark, self.path).matches("hour=*/batch=*")
+        return Folder(spark, self.path).matches(_BATCHES)
 
     def read(self, spark: SparkSession, batches: Sequence[str] | None = None) -> DataFrame:
         """The lines of all finished files, or of those in some of the ``batches``."""
-        batches = self.batches(spark) if batches is None else batches
-        folders = [Folder(spark, f"{self.path}/{name}") for name in batches]
-        if not folders:
+        batches = set(self.batches(spark) if batches is None else batches)
+        if not batches:
             return empty_table(spark, _LINES)
-        pieces = spark.read.text([folder.path for folder in folders], lineSep="\n").toDF("line")
-        lists = [f"{folder.path}/{name}" for folder in folders for name in folder.matches(f"{IRREGULAR}/*")]
+        pieces = spark.read.text([f"{self.path}/{name}" for name in sorted(batches)], lineSep="\n").toDF("line")
+        listed = Folder(spark, self.path).matches(f"{_BATCHES}/{IRREGULAR}/*")
+        lists = [f"{self.path}/{name}" for name in listed if name.rsplit("/", 2)[0] in batches]
         return _rejoined(pieces, spark.read.schema(_LINES).parquet(*lists)) if lists else pieces
 
 

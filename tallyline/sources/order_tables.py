@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,10 +66,10 @@ class OrderSources:
 
 
 def stored_order_sources(
-    spark: SparkSession, data_dir: str, streaming: bool = False, snapshot_ms: int = STORED_SNAPSHOT_MS
+    spark: SparkSession, data_dir: str, streaming: bool = False, snapshot_ms: int = STORED_SNAPSHOT_MS, **limits: int
 ) -> OrderSources:
     """The snapshots and feeds among the stored tables."""
-    open_feed = stream_table if streaming else read_table
+    open_feed = partial(stream_table, **limits) if streaming else read_table
     return OrderSources(
         union_sources({src: read_table(spark, data_dir, f"{src}_order") for src in (HOT, COLD)}),
         union_sources({src: open_feed(spark, data_dir, f"{src}_order_changes") for src in (HOT, COLD)}),

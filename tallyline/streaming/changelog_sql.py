@@ -32,7 +32,8 @@ def live_changelog(spark: SparkSession, sources: OrderSources, run: Run) -> Data
     """The view's rows as a stream. The snapshots are read once, into the progress folder, and streamed from there."""
     saved = Folder(spark, f"{run.progress}/snapshots")
     saved.create_once(sources.snapshots.write.parquet)
-    existing = snapshot_changelog(stream_parquet(spark, saved.path, f"src string, {ORDER_TABLE}"), sources.snapshot_ms)
+    snapshots = stream_parquet(spark, saved.path, f"src string, {ORDER_TABLE}", **run.source_limits)
+    existing = snapshot_changelog(snapshots, sources.snapshot_ms)
     images = first_rows(feed_changelog(sources.feeds).drop("arrival_ms"), ["src", "seq", "row_kind"])
     return existing.drop("arrival_ms").unionByName(images)
 
@@ -77,6 +78,7 @@ def changelog_sql_stream(
 ) -> DataFrame:
     """Run SQL on the stored snapshots and feeds as a stream, and return its final result; by default every row."""
     folder = output_folder(spark, "changelog_sql", output)
-    sources = stored_order_sources(spark, data_dir, streaming=True)
-    start(spark, sql, sources, f"{folder}/results", drain_in(folder)).awaitTermination()
+    run = drain_in(folder)
+    sources = stored_order_sources(spark, data_dir, streaming=True, **run.source_limits)
+    start(spark, sql, sources, f"{folder}/results", run).awaitTermination()
     return read_results(spark, f"{folder}/results")
