@@ -15,6 +15,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,9 @@ WORDS_PER_CATEGORY = 500
 
 # The G statistic that chance exceeds once in a thousand tests.
 _MIN_EVIDENCE = 10.83
+# How many times commoner a word must be in a category. With enough rows, everyday words pass the test alone.
+_MIN_LIFT = 3
+
 _PENALTY = 0.001
 _CERTAIN_MARGIN = 30.0
 _THRESHOLD_STEPS = 100
@@ -117,9 +121,8 @@ def _telling_words(sample: DataFrame, categories: int, folds: int, limit: int) -
     counts = _label_counts(occurrences, categories, folds, "word").join(F.broadcast(overall), ["category", "held_out"])
     positives, docs, all_positives, all_docs = map(F.col, ("positives", "docs", "all_positives", "all_docs"))
     split = likelihood(positives, docs) + likelihood(all_positives - positives, all_docs - docs)
-    tested = counts.where(positives * all_docs > all_positives * docs).withColumn(
-        "evidence", 2 * (split - likelihood(all_positives, all_docs))
-    )
+    is_commoner = positives * (all_docs - all_positives) > _MIN_LIFT * (docs - positives) * all_positives
+    tested = counts.where(is_commoner).withColumn("evidence", 2 * (split - likelihood(all_positives, all_docs)))
     rank = F.row_number().over(Window.partitionBy("category", "held_out").orderBy(F.desc("evidence"), "word"))
     best = tested.where(F.col("evidence") >= _MIN_EVIDENCE).withColumn("rank", rank).where(F.col("rank") <= limit)
     vocabularies = defaultdict(list)
@@ -167,12 +170,11 @@ def _fit(examples: pa.Table, words: list[str], earlier_categories: int) -> Linea
     if labels.min() == labels.max():
         return LinearModel(_CERTAIN_MARGIN if labels[0] else -_CERTAIN_MARGIN)
     features = [Feature(np.arange(len(labels)), examples[f"p{at}"].to_numpy()) for at in range(earlier_categories)]
-    occurrences = defaultdict(list)
-    for row, terms in enumerate(examples["terms"].to_pylist()):
-        for term in terms:
-            occurrences[term].append(row)
-    for word in words:
-        rows, counts = np.unique(occurrences[word], return_counts=True)
+    terms = examples["terms"].combine_chunks()
+    term_rows = pc.list_parent_indices(terms).to_numpy()
+    term_words = pc.index_in(terms.flatten(), pa.array(words, terms.type.value_type)).fill_null(-1).to_numpy()
+    for word in range(len(words)):
+        rows, counts = np.unique(term_rows[term_words == word], return_counts=True)
         features.append(Feature(rows, counts * scales[rows]))
     intercept, weights = fit_logistic(features, labels, _PENALTY)
     word_weights = {word: weight for word, weight in zip(words, weights[earlier_categories:], strict=True) if weight}
