@@ -23,7 +23,7 @@ def write_corpus(spark, tmp_path):
     return write
 
 
-def test_each_stage_removes_its_own_kind_and_one_table_remains(spark, write_corpus):
+def test_each_stage_removes_its_own_kind_despite_lost_executors_and_one_table_remains(spark, write_corpus, losses):
     article, notice, own = prose("article", 3000), "All rights reserved", prose("own", 40)
     rows = [
         (1, f"{article}\n{notice}"),
@@ -39,7 +39,7 @@ def test_each_stage_removes_its_own_kind_and_one_table_remains(spark, write_corp
     kept = [rows[0], (3, own), *{row for row in odd_rows() if row[0] in (907, 909, None, -5) and row[1]}]
     expected = zip((doc_id for doc_id, _ in kept), map(len, plain_ids(text for _, text in kept)), strict=True)
     assert_same_rows(pieces.groupBy("doc_id").sum("length").collect(), expected)
-    assert len(shared.names()) == before + 1
+    assert len(shared.names()) == before + 1 and len(losses) > len(corpus_pipeline.STAGES)
 
 
 def test_an_empty_corpus_passes_through(spark, write_corpus):
