@@ -18,8 +18,8 @@ from tallyline.sources.tables import read_table
 from tallyline.workspace import cached, output_folder
 
 _CHANNEL_CODES = 1024
-_CATEGORIES = ["channel_code", "time_of_day", "has_amount"]
-_SOLVER_TASKS = 8
+_CATEGORIES = ["channel_code", "second_channel_code", "time_of_day", "has_amount"]
+_SOLVER_TASKS = 4
 
 # The order in which the solver's tasks finish shows in a score's last digits, far beyond these.
 _SCORE_DECIMALS = 6
@@ -42,10 +42,11 @@ def orders_with_outcomes(feed: DataFrame) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    """Each feature takes a bounded number of values."""
+    """Each feature takes a bounded number of values. Channels that share one code are told apart by the other."""
     hour = F.coalesce(F.hour("create_time"), F.pmod(step_number(F.col("arrival_ms"), HOUR_MS), F.lit(24)))
     return {
         "channel_code": F.pmod(F.xxhash64("channel"), F.lit(_CHANNEL_CODES)),
+        "second_channel_code": F.pmod(F.xxhash64("channel", F.lit(2)), F.lit(_CHANNEL_CODES)),
         "time_of_day": F.floor(hour / 6),
         "has_amount": F.col("amount").isNotNull(),
         "size": F.coalesce(F.rint(amount_size() * 4) / 4, F.lit(0.0)),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.folders import Folder, OwnFolder
 from tallyline.sinks.tables import empty_table
 
-_NOTE_FILE = "clock.json"
+_NOTE_FILE = "note.json"
 
 
 class Handover:

@@ -24,7 +24,7 @@ _FOR_LOOKUPS = {
 }
 
 
-def sorted_writer(rows: DataFrame, order: Sequence[str], across_files: bool = True) -> DataFrameWriter:
+def sorted_writer(rows: DataFrame, order: Sequence[str], across_files: bool) -> DataFrameWriter:
     """A writer of Parquet files in which ranges of the first ``order`` column are cheap to look up."""
     return (rows.orderBy(*order) if across_files else rows.sortWithinPartitions(*order)).write.options(**_FOR_LOOKUPS)
 

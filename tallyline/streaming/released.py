@@ -30,7 +30,7 @@ class ReleasedRows:
         return None if horizons and horizons[max(horizons)] == horizon else horizon
 
     def add(self, rows: DataFrame, version: int, horizon: int) -> None:
-        writer = sorted_writer(rows.withColumn("version", F.lit(version).cast("bigint")), ["id"])
+        writer = sorted_writer(rows.withColumn("version", F.lit(version).cast("bigint")), ["id"], across_files=False)
         Folder(rows.sparkSession, self._folder(version, horizon)).create_once(writer.parquet)
 
     def recall(self, changes: DataFrame, before: int, ttl_ms: int) -> DataFrame | None:

@@ -3,33 +3,10 @@
 import pytest
 
 from tallyline.catalog import JOBS
-from tallyline.folders import Folder
 from tallyline.streaming import final_results_sql
-from tallyline.workspace import Scratch
 from tests.support.compare import assert_matches_sql
 
 
-@pytest.fixture
-def losses(spark, monkeypatch):
-    """Discards all cached blocks and shuffle outputs before each write, and lists the writes."""
-    environment = spark.sparkContext._jsc.sc().env()
-    writes = []
-
-    def after_a_loss(write):
-        def lose_and_write(*arguments):
-            for rdd_id in list(spark.sparkContext._jsc.getPersistentRDDs()):
-                environment.blockManager().master().removeRdd(rdd_id, True)
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            writes.append(write.__name__)
-            return write(*arguments)
-
-        return lose_and_write
-
-    monkeypatch.setattr(Folder, "create_once", after_a_loss(Folder.create_once))
-    monkeypatch.setattr(Scratch, "keep", after_a_loss(Scratch.keep))
-    return writes
-
-
 @pytest.mark.parametrize("name", ["user_order_count_job", "payment_risk_job", "order_state_upsert_stream"])
 def test_job_survives(spark, awkward_dir, losses, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, getattr(final_results_sql, name.upper()))
