@@ -98,8 +98,12 @@ def test_odd_rows_round_trip(spark):
 def test_all_valid_personal_data_of_the_sample_changes_and_nothing_else(spark, sample_dir, monkeypatch):
     monkeypatch.setenv(pseudonyms.KEY_VARIABLE, KEY.decode())
     personal = re.compile(r"\S+@\S+\.com|\+1 \([2-9]\d+\) \d+-\d+|\b\d{16}\b|\b\d+\.\d+\.\d+\.\d+")
-    rows = sample_rows(sample_dir, "documents", "doc_id", "text")
-    expected = [(doc_id, *personal.subn(lambda found: alias(found[0]), text)) for doc_id, text in rows]
+    expected = []
+    for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text"):
+        valid = [found for found in personal.finditer(text) if not found[0].isdigit() or passes_luhn(found[0])]
+        for found in valid:
+            assert alias(found[0]) != found[0]
+            text = text[: found.start()] + alias(found[0]) + text[found.end() :]
+        expected.append((doc_id, text, len(valid)))
+    assert any(count for *_, count in expected)
     assert_same_rows(pseudonyms.pseudonymized_documents(spark, sample_dir).drop("spans").collect(), expected)
-    values = [value for _, text in rows for value in personal.findall(text)]
-    assert values and all((alias(value) != value) == (not value.isdigit() or passes_luhn(value)) for value in values)
