@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.corpus import ROW_KEY, keyed, read_corpus
 from tallyline.llm.tokens import ID_TYPE, encoder_for
+from tallyline.session import shuffle_partitions
 from tallyline.workers import ship_library
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -145,7 +146,8 @@ def pack(docs: DataFrame, tokenizer_path: str, layout: Layout = Layout()) -> Dat
     ship_library(spark)
     rows = keyed(docs).withColumn("weight", F.octet_length("text").cast("bigint") + _DOCUMENT_OVERHEAD_BYTES)
     pools = max(1, math.ceil((rows.agg(F.sum("weight")).first()[0] or 0) / layout.pool_bytes))
-    dealt = rows.withColumn("pool", F.pmod(F.xxhash64(*ROW_KEY), F.lit(pools))).repartition("pool")
+    pooled = rows.withColumn("pool", F.pmod(F.xxhash64(*ROW_KEY), F.lit(pools)).cast("int"))
+    dealt = pooled.repartitionById(min(pools, shuffle_partitions(spark)), "pool")
     text = F.make_valid_utf8("text").alias("text")
     in_order = dealt.sortWithinPartitions("pool", *ROW_KEY).select("pool", "weight", "doc_id", text)
     tokenizer = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
