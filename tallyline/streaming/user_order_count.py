@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.functions.text import or_null_text
-from tallyline.operators.messages import ORDERS, decode, valid_records
+from tallyline.operators.messages import ORDERS, decode
 from tallyline.sinks.key_value import KeyValueStore, TableStore
 from tallyline.sources.topics import Topic, stored_topic
 from tallyline.streaming.runtime import Run, drain_in, part_of
