@@ -8,6 +8,9 @@ item's, so it grows with the document and is never crowded out by it.
 
 A sketch is longer than the number of shingles that a matching document may lack. The search therefore misses
 nothing, and the exact comparison of shingles that follows it only removes false candidates.
+
+Benchmarks repeat stock phrases, such as a question's template, and so do documents. Sketches pass over those
+phrases where they can, and only candidates are compared, so a phrase does not pair all who share it.
 """
 
 from __future__ import annotations
@@ -23,7 +26,10 @@ from tallyline.workspace import Scratch, materialize
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 
-# Sketch values beyond those that a match may lack. They keep one stock phrase from making a candidate.
+# A shingle in more items than this is a stock phrase. The limit changes the candidates, never the matches.
+STOCK_PHRASE_ITEMS = 4
+
+# Sketch values beyond those that a match may lack. They keep one shared shingle from making a candidate.
 _SPARE_VALUES = 4
 _ITEM_KEY = ["item_id_hash", "item_text_hash"]
 
@@ -39,22 +45,11 @@ def find_contamination(
     """
     if shingle_words < 1 or not 0 < min_containment <= 1:
         raise ValueError("shingle_words must be positive, and min_containment above 0 and at most 1")
-    words = plain_words(F.col("text"))
-    hashes = word_windows(words, shingle_words, F.xxhash64)
-    shingles = F.array_distinct(word_windows(words, shingle_words, joined))
     docs = keyed(docs).drop("row")
-    items = items.select("item_id", "text").distinct()
-    items = items.withColumns({"item_id_hash": F.xxhash64("item_id"), "item_text_hash": F.xxhash64("text")})
-
     with Scratch(docs.sparkSession) as scratch:
-        index = scratch.keep(_sketch_index(items, hashes, min_containment))
-        candidates = scratch.keep(_candidates(docs, hashes, index))
-        item_shingles = scratch.keep(
-            items.select(*_ITEM_KEY, "item_id", computed_once(shingles).alias("shingles"))
-            .withColumn("size", F.size("shingles"))
-            .select(*_ITEM_KEY, "item_id", "size", F.explode("shingles").alias("shingle"))
-        )
-        shared = _shared_shingles(docs, shingles, item_shingles, candidates)
+        index = sketch_index(items, scratch, shingle_words, min_containment)
+        candidates = scratch.keep(_candidates(docs, index, shingle_words))
+        shared = _shared_shingles(docs, items, candidates, shingle_words, scratch)
         matches = shared.where(F.col("shared") >= _needed(F.col("size"), min_containment))
         containment = (F.col("shared") / F.col("size")).alias("containment")
         return materialize(matches.select("doc_id", *ROW_KEY, "item_id", containment))
@@ -65,42 +60,73 @@ def _needed(size: Column, min_containment: float) -> Column:
     return F.ceil(size.cast("decimal(19,0)") * F.lit(min_containment).cast("decimal(13,12)")).cast("bigint")
 
 
-def _sketch_index(items: DataFrame, hashes: Column, min_containment: float) -> DataFrame:
-    """One row per item and sketch value (``hash``), with the ``min_hits`` that a matching document must have."""
-    ranked = items.select(*_ITEM_KEY, computed_once(F.sort_array(F.array_distinct(hashes))).alias("hashes"))
+def _hashes(shingle_words: int) -> Column:
+    return word_windows(plain_words(F.col("text")), shingle_words, F.xxhash64)
+
+
+def _keyed_items(items: DataFrame) -> DataFrame:
+    distinct = items.select("item_id", "text").distinct()
+    return distinct.withColumns({"item_id_hash": F.xxhash64("item_id"), "item_text_hash": F.xxhash64("text")})
+
+
+def sketch_index(
+    items: DataFrame, scratch: Scratch, shingle_words: int = SHINGLE_WORDS, min_containment: float = MIN_CONTAINMENT
+) -> DataFrame:
+    """One row per item and sketch value (``hash``), with the ``min_hits`` that a matching document must have.
+
+    Stock phrases enter a sketch, the rarest first, only if they alone could make a document match its item.
+    """
+    hashes = F.explode(F.array_distinct(_hashes(shingle_words))).alias("hash")
+    values = scratch.keep(_keyed_items(items).select(*_ITEM_KEY, hashes))
+    stock = scratch.keep(values.groupBy("hash").count().where(F.col("count") > STOCK_PHRASE_ITEMS))
+    marked = look_up(values, stock.toDF("hash", "holders"), ["hash"], "left", spread_by=_ITEM_KEY).fillna(0, "holders")
+    ranked = marked.groupBy(*_ITEM_KEY).agg(
+        F.sort_array(F.collect_list(F.struct("holders", "hash")))["hash"].alias("hashes"),
+        F.count_if(F.col("holders") == 0).alias("own"),
+    )
     size = F.size("hashes")
+    may_lack = size - _needed(size, min_containment)
     partition_bound = F.pow(F.lit(2), F.ceil(F.log2(size))).cast("bigint")
-    sketch_length = F.least(partition_bound - _needed(partition_bound, min_containment) + _SPARE_VALUES, size)
-    sketched = ranked.where(size > 0).select(
-        *_ITEM_KEY,
-        (sketch_length - (size - _needed(size, min_containment))).alias("min_hits"),
-        F.slice("hashes", 1, sketch_length.cast("int")).alias("sketch"),
-    )
-    return sketched.select(*_ITEM_KEY, "min_hits", F.explode("sketch").alias("hash"))
+    partition_length = partition_bound - _needed(partition_bound, min_containment) + _SPARE_VALUES
+    length = F.greatest(F.least(partition_length, "own"), may_lack + 1)
+    sketch = F.explode(F.slice("hashes", 1, length.cast("int"))).alias("hash")
+    return scratch.keep(ranked.select(*_ITEM_KEY, (length - may_lack).alias("min_hits"), sketch))
 
 
-def _candidates(docs: DataFrame, hashes: Column, index: DataFrame) -> DataFrame:
+def _candidates(docs: DataFrame, index: DataFrame, shingle_words: int) -> DataFrame:
     """The documents and items whose sketches share enough values."""
     ceiling = F.lit(index.agg(F.max("hash")).first()[0])
-    sketches = docs.select(*ROW_KEY, F.explode(hashes).alias("hash")).where(F.col("hash") <= ceiling)
+    sketches = docs.select(*ROW_KEY, F.explode(_hashes(shingle_words)).alias("hash")).where(F.col("hash") <= ceiling)
     hits = look_up(sketches, index, ["hash"], spread_by=ROW_KEY)
     counted = hits.groupBy(*ROW_KEY, *_ITEM_KEY, "min_hits").agg(F.count_distinct("hash").alias("hits"))
     return counted.where(F.col("hits") >= F.col("min_hits")).select(*ROW_KEY, *_ITEM_KEY)
 
 
-def _shared_shingles(docs: DataFrame, shingles: Column, item_shingles: DataFrame, candidates: DataFrame) -> DataFrame:
+def _shared_shingles(
+    docs: DataFrame, items: DataFrame, candidates: DataFrame, shingle_words: int, scratch: Scratch
+) -> DataFrame:
     """Per candidate, how many shingles the two texts share. A document is read once, however many items it holds."""
+    shingles = F.array_distinct(word_windows(plain_words(F.col("text")), shingle_words, joined))
+    shingle_bytes = F.octet_length("shingle")
+    item_shingles = scratch.keep(
+        _keyed_items(items)
+        .join(candidates.select(*_ITEM_KEY).distinct(), _ITEM_KEY)
+        .select(*_ITEM_KEY, "item_id", computed_once(shingles).alias("shingles"))
+        .withColumn("size", F.size("shingles"))
+        .select(*_ITEM_KEY, "item_id", "size", F.explode("shingles").alias("shingle"))
+    )
+    wanted = look_up(candidates, item_shingles, _ITEM_KEY, varying_bytes=shingle_bytes, spread_by=ROW_KEY)
+
     suspects = look_up(docs, candidates.select(*ROW_KEY), ROW_KEY, "semi")
-    found = look_up(
+    held = look_up(
         suspects.select("doc_id", *ROW_KEY, F.explode(shingles).alias("shingle")),
-        item_shingles,
+        item_shingles.select("shingle").distinct(),
         ["shingle"],
-        varying_bytes=F.octet_length("shingle"),
+        varying_bytes=shingle_bytes,
         spread_by=ROW_KEY,
     )
-    wanted = look_up(found, candidates, [*ROW_KEY, *_ITEM_KEY], "semi")
-    pairs = wanted.groupBy("doc_id", *ROW_KEY, "item_id", *_ITEM_KEY, "size")
-    return pairs.agg(F.count_distinct("shingle").alias("shared"))
+    shared = held.distinct().join(wanted.hint("merge"), [*ROW_KEY, "shingle"])
+    return shared.groupBy("doc_id", *ROW_KEY, "item_id", *_ITEM_KEY, "size").agg(F.count("*").alias("shared"))
 
 
 def drop_contaminated(

@@ -6,11 +6,19 @@ from fractions import Fraction
 
 import pytest
 
-from tallyline.llm.decontamination import contamination_report, drop_contaminated, find_contamination
+from tallyline.llm.decontamination import (
+    STOCK_PHRASE_ITEMS,
+    contamination_report,
+    drop_contaminated,
+    find_contamination,
+    sketch_index,
+)
+from tallyline.workspace import Scratch
 from tests.llm.support import assert_clashes_survive, documents, odd_rows, prose, sample_rows, with_clashes
 from tests.support.compare import assert_same_rows
 
 ITEMS = "item_id bigint, text string"
+TEMPLATE = prose("template", 24)
 
 
 def shingles(text):
@@ -42,6 +50,28 @@ def test_items_of_every_size_are_found_down_to_the_threshold(spark, without_broa
     assert any(share == 0.8 for *_, share in expected)
 
 
+def test_a_template_that_all_items_share_enters_no_sketch(spark):
+    items = spark.createDataFrame([(item, f"{TEMPLATE} {prose(item, 6 + item % 30)}") for item in range(300)], ITEMS)
+    with Scratch(spark) as scratch:
+        index = sketch_index(items, scratch)
+        assert index.select("item_id_hash").distinct().count() == 300
+        assert max(row["count"] for row in index.groupBy("hash").count().collect()) <= STOCK_PHRASE_ITEMS
+
+
+def test_items_that_are_mostly_or_wholly_template_are_still_found(spark):
+    items = [(own_words, f"{TEMPLATE} {prose(own_words, own_words)}") for own_words in range(30)]
+    rows = [(0, TEMPLATE)]
+    for _, text in items:
+        words = text.split()
+        for lost in (0, 4, 5, 6, 9):
+            for part in words[lost:], words[: len(words) - lost]:
+                rows.append((len(rows), f"{prose(f'host {len(rows)}', 40)} {' '.join(part)}"))
+    found = find_contamination(documents(spark, rows), spark.createDataFrame(items, ITEMS))
+    expected = all_pairs(rows, items)
+    assert_same_rows(found.select("doc_id", "item_id", "containment").collect(), expected)
+    assert {item for doc, item, _ in expected if doc == 0} == set(range(6))
+
+
 def test_sample_report_flags_exactly_the_leaks(spark, sample_dir):
     docs = sample_rows(sample_dir, "documents", "doc_id", "text")
     leaks = [doc for doc, *_ in all_pairs(docs, sample_rows(sample_dir, "benchmark", "item_id", "text"))]
