@@ -22,12 +22,17 @@ def select_by_keys(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of a large table that agree with some row of ``wanted`` in all of that row's columns.
 
     The wanted keys may be too many to broadcast, and a plain semi join would then shuffle the whole table.
-    So a bitmap of their hashes, of bounded size, is broadcast first and discards most rows at the scan.
+    So most rows are discarded at the scan first.
     """
+    return join_on(sift_by_keys(stored, wanted), wanted.distinct(), wanted.columns, "semi")
+
+
+def sift_by_keys(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``select_by_keys`` and a few others, unshuffled: only a bitmap of bounded size is broadcast."""
     hashed = F.xxhash64(*wanted.columns)
     word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, F.lit(64)).cast("int"))
     wanted = wanted.to(stored.select(*wanted.columns).schema.toNullable())
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return join_on(stored.join(F.broadcast(bitmap), is_marked, "semi"), wanted.distinct(), wanted.columns, "semi")
+    return stored.join(F.broadcast(bitmap), is_marked, "semi")
