@@ -48,7 +48,7 @@ def find_contamination(
     docs = keyed(docs).drop("row")
     with Scratch(docs.sparkSession) as scratch:
         index = sketch_index(items, scratch, shingle_words, min_containment)
-        candidates = scratch.keep(_candidates(docs, index, shingle_words))
+        candidates = scratch.keep(_candidates(docs, index, shingle_words, scratch))
         shared = _shared_shingles(docs, items, candidates, shingle_words, scratch)
         matches = shared.where(F.col("shared") >= _needed(F.col("size"), min_containment))
         containment = (F.col("shared") / F.col("size")).alias("containment")
@@ -93,11 +93,11 @@ def sketch_index(
     return scratch.keep(ranked.select(*_ITEM_KEY, (length - may_lack).alias("min_hits"), sketch))
 
 
-def _candidates(docs: DataFrame, index: DataFrame, shingle_words: int) -> DataFrame:
+def _candidates(docs: DataFrame, index: DataFrame, shingle_words: int, scratch: Scratch) -> DataFrame:
     """The documents and items whose sketches share enough values."""
     ceiling = F.lit(index.agg(F.max("hash")).first()[0])
     sketches = docs.select(*ROW_KEY, F.explode(_hashes(shingle_words)).alias("hash")).where(F.col("hash") <= ceiling)
-    hits = look_up(sketches, index, ["hash"], spread_by=ROW_KEY)
+    hits = look_up(sketches, index, ["hash"], spread_by=ROW_KEY, sift_into=scratch)
     counted = hits.groupBy(*ROW_KEY, *_ITEM_KEY, "min_hits").agg(F.count_distinct("hash").alias("hits"))
     return counted.where(F.col("hits") >= F.col("min_hits")).select(*ROW_KEY, *_ITEM_KEY)
 
@@ -117,13 +117,14 @@ def _shared_shingles(
     )
     wanted = look_up(candidates, item_shingles, _ITEM_KEY, varying_bytes=shingle_bytes, spread_by=ROW_KEY)
 
-    suspects = look_up(docs, candidates.select(*ROW_KEY), ROW_KEY, "semi")
+    suspects = look_up(docs, candidates.select(*ROW_KEY), ROW_KEY, "semi", sift_into=scratch)
     held = look_up(
         suspects.select("doc_id", *ROW_KEY, F.explode(shingles).alias("shingle")),
         item_shingles.select("shingle").distinct(),
         ["shingle"],
         varying_bytes=shingle_bytes,
         spread_by=ROW_KEY,
+        sift_into=scratch,
     )
     shared = held.distinct().join(wanted.hint("merge"), [*ROW_KEY, "shingle"])
     return shared.groupBy("doc_id", *ROW_KEY, "item_id", *_ITEM_KEY, "size").agg(F.count("*").alias("shared"))

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.operators.joins import sift_by_keys
 from tallyline.operators.skew import spread_join
+from tallyline.workspace import Scratch
 
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -20,16 +22,20 @@ def look_up(
     *,
     varying_bytes: Column | int = 0,
     spread_by: Sequence[str] = (),
+    sift_into: Scratch | None = None,
 ) -> DataFrame:
     """Join rows to a saved table on keys that are never null.
 
     The table is measured first, at 8 bytes per value plus ``varying_bytes`` per row for strings and arrays, and is
     broadcast only up to ``MAX_BROADCAST_BYTES``. Beyond that both sides are shuffled. If a key may hold many of
-    the rows, ``spread_by`` names the columns that spread them over several tasks.
+    the rows, ``spread_by`` names the columns that spread them over several tasks. For an inner or semi join that
+    few rows survive, ``sift_into`` takes those that may, and only they are shuffled.
     """
     row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("bigint") + varying_bytes
     if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
+    if sift_into:
+        rows = sift_into.keep(sift_by_keys(rows, table.select(*keys)))
     if spread_by:
         return spread_join(rows, table, keys, spread_by, how)
     return rows.join(table, list(keys), how)
