@@ -77,17 +77,21 @@ def _ssn(value: str, permute: Permutation) -> str | None:
 
 
 def _phone(value: str, permute: Permutation) -> str | None:
-    """A North American number is linked with and without its country code. Of others, two digits stay."""
+    """A North American number is linked with and without its country code. Of others, two digits stay.
+
+    Behind ``+1`` even a number with an impossible area code is someone's, mistyped. It becomes another such number.
+    """
     digits = _digits(value)
     if re.match(r"\+[2-9]", value):
         if not 8 <= len(digits) <= 15:
             return None
         return _laid_out(value, digits[:2] + permute.of_text(digits[2:], f"phone/{digits[:2]}"))
-    has_area_code = re.compile("[2-9]").match
     country, national = digits[:-10], digits[-10:]
-    if not has_area_code(national):
+    is_possible = national[0] not in "01"
+    if not is_possible and not value.startswith("+"):
         return None
-    return _laid_out(value, country + permute.of_text(national, "phone/1", has_area_code))
+    is_alike = re.compile("[2-9]" if is_possible else "[01]").match
+    return _laid_out(value, country + permute.of_text(national, "phone/1", is_alike))
 
 
 def _ip(value: str, permute: Permutation) -> str | None:
@@ -100,15 +104,26 @@ def _ip(value: str, permute: Permutation) -> str | None:
 
 
 def _date(value: str, permute: Permutation) -> str | None:
-    """A day of 1900 to 2099, linked across the notations year-month-day, day.month.year and month/day/year."""
+    """A day of 1900 to 2099, linked across year-month-day, year/month/day, day.month.year and month/day/year.
+
+    Day/month/year can be told from the last only after the 12th of a month, so such a day becomes another such day.
+    """
     separator = re.search("[-./]", value)[0]
-    order = {"-": ("year", "month", "day"), ".": ("day", "month", "year"), "/": ("month", "day", "year")}[separator]
+    parts = value.split(separator)
+    stays_late = separator == "/" and len(parts[0]) == 2 and int(parts[0]) > 12
+    if len(parts[0]) == 4:
+        order = ("year", "month", "day")
+    else:
+        order = ("day", "month", "year") if separator == "." or stays_late else ("month", "day", "year")
     try:
-        day = _DAYS.index(date(**dict(zip(order, map(int, value.split(separator)), strict=True))).toordinal())
+        day = _DAYS.index(date(**dict(zip(order, map(int, parts), strict=True))).toordinal())
     except ValueError:
         return None
-    image = date.fromordinal(_DAYS[permute.of_number(day, len(_DAYS), "date")])
-    return separator.join(f"{getattr(image, part):02d}" for part in order)
+    while True:
+        day = permute.of_number(day, len(_DAYS), "date")
+        image = date.fromordinal(_DAYS[day])
+        if image.day > 12 or not stays_late:
+            return separator.join(f"{getattr(image, part):02d}" for part in order)
 
 
 def _email(value: str, permute: Permutation) -> str:
@@ -131,7 +146,7 @@ KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
         _phone,
     ),
     "ip": (r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}", _ip),
-    "date": (r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date),
+    "date": (r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date),
 }
 _NOTATIONS = "|".join(f"(?P<{kind}>{notations})" for kind, (notations, _) in KINDS.items())
 # A value is no part of a longer word or decimal number, though a time may follow it.

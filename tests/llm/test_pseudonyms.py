@@ -20,9 +20,9 @@ VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
     "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
     "ssn": ["078-05-1120"],
-    "phone": ["+1 (859) 555-0133", "859.555.0133", "+18595550133", "+44 20 7946 0958"],
+    "phone": ["+1 (859) 555-0133", "859.555.0133", "+18595550133", "+44 20 7946 0958", "+1 (136) 555-0133"],
     "ip": ["192.0.2.44", "203.0.113.255"],
-    "date": ["1984-02-29", "29.02.1984", "02/29/1984"],
+    "date": ["1984-02-29", "29.02.1984", "02/29/1984", "1984/02/29", "29/02/1984"],
     "email": ["Jo.Doe+42@mail.example.com", "jo.doe+42@MAIL.example.com", "Éloïse.ß@example.org"],
 }
 ALL_VALUES = [value for values in VALUES.values() for value in values]
@@ -71,6 +71,15 @@ def test_one_value_stays_linked_across_notations():
     assert len({alias(email).lower() for email in VALUES["email"][:2]}) == 1
     day = date.fromisoformat(alias("1984-02-29T10:00")[:10])
     assert (alias("29.02.1984"), alias("02/29/1984")) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
+    assert alias("1984/02/29") == f"{day:%Y/%m/%d}"
+
+
+def test_dates_with_slashes_never_share_a_pseudonym_whichever_part_comes_first():
+    days = [date.fromordinal(date(1984, 1, 1).toordinal() + at) for at in range(366)]
+    values = sorted({f"{day:{notation}}" for day in days for notation in ("%d/%m/%Y", "%m/%d/%Y")})
+    hidden, spans = rewrite(" ".join(values), FORWARD)
+    assert len(spans) == len(set(hidden.split())) == len(values)
+    assert rewrite(hidden, BACKWARD)[0].split() == values
 
 
 def test_look_alikes_are_left_alone():
@@ -97,7 +106,7 @@ def test_odd_rows_round_trip(spark):
 
 def test_all_valid_personal_data_of_the_sample_changes_and_nothing_else(spark, sample_dir, monkeypatch):
     monkeypatch.setenv(pseudonyms.KEY_VARIABLE, KEY.decode())
-    personal = re.compile(r"\S+@\S+\.com|\+1 \([2-9]\d+\) \d+-\d+|\b\d{16}\b|\b\d+\.\d+\.\d+\.\d+")
+    personal = re.compile(r"\S+@\S+\.com|\+1 \(\d+\) \d+-\d+|\b\d{16}\b|\b\d+\.\d+\.\d+\.\d+")
     expected = []
     for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text"):
         valid = [found for found in personal.finditer(text) if not found[0].isdigit() or passes_luhn(found[0])]
