@@ -7,15 +7,20 @@ operator that each calls.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.folders import Folder
 from tallyline.llm.corpus import read_corpus
 from tallyline.llm.decontamination import drop_contaminated
 from tallyline.llm.line_dedup import drop_repeated_lines
-from tallyline.llm.packing import piece_manifest
+from tallyline.llm.packing import checksummed_pieces
 from tallyline.llm.quality import drop_low_quality
 from tallyline.llm.simhash import drop_near_duplicates
-from tallyline.workspace import Scratch, materialize, transient_tables
+from tallyline.session import create_session
+from tallyline.workspace import output_folder, transient_tables
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +44,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences, and list the pieces. A null or empty text is the end id alone."""
-    return piece_manifest(docs)
+    """Pack every row into sequences: their pieces, with the token ids. A null or empty text is the end id alone."""
+    return checksummed_pieces(docs)
 
 
 STAGES = [
@@ -52,14 +57,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written as Parquet to the shared folder and reread by the next.
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, each committed as Parquet and reread by the next.
 
-    A lost executor thus costs part of one stage at most. Only the last stage's table is left behind.
+    A lost executor thus costs part of one stage at most. With ``output``, every stage's table stays there under the
+    stage's name, and a run that was cut short resumes behind the last of them; other input needs another folder.
+    Without it the tables go to the shared folder, where each is removed as soon as the next is written.
     """
-    docs = read_corpus(spark, sf_dir, "documents")
-    with Scratch(spark) as scratch:
-        for _, stage in STAGES:
+    folder = output_folder(spark, "corpus_pipeline", output)
+    docs, superseded = read_corpus(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        table = Folder(spark, f"{folder}/{name}")
+        if not table.exists():
             with transient_tables(spark):
-                docs = scratch.keep(stage(spark, docs, sf_dir))
-        return materialize(docs)
+                made = table.create_once(stage(spark, docs, sf_dir).write.parquet)
+            if superseded and not output:
+                superseded.remove()
+            superseded = made
+        docs = spark.read.parquet(table.path)
+    return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the stages' tables; name it again to resume")
+    arguments = parser.parse_args(argv)
+    run(SparkSession.getActiveSession() or create_session(), arguments.data, arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -206,15 +206,15 @@ def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
     return sequences.withColumns({"lengths": F.col("pieces.length"), "ids": padded}).drop("pieces")
 
 
-def piece_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces under the default layout, with a CRC-32 in place of their ids.
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces under the default layout, with a CRC-32 of their ids.
 
     The tokenizer is ``TOKENIZER_FILE`` in the given folder, or else in the one that ``TOKENIZER_DIR`` names.
     """
     pieces = pack(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return pieces.select(*_NUMBERS[:3], F.crc32("ids").alias("ids_crc32"), *_NUMBERS[3:])
+    return pieces.select(*_NUMBERS[:3], F.crc32("ids").alias("ids_crc32"), *_NUMBERS[3:], "ids")
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of up to 4096 tokens, and which step trains on it."""
-    return piece_manifest(read_corpus(spark, data_dir, "documents"), tokenizer_dir)
+    return checksummed_pieces(read_corpus(spark, data_dir, "documents"), tokenizer_dir).drop("ids")

@@ -115,7 +115,7 @@ def test_odd_rows_and_a_mass_of_repeats_are_packed_alike_under_any_partitioning(
 
 
 def test_an_empty_corpus_has_no_pieces(spark):
-    assert packing.piece_manifest(documents(spark, [])).isEmpty()
+    assert packing.checksummed_pieces(documents(spark, [])).isEmpty()
 
 
 def test_tiers_must_divide_the_longest():

@@ -1,9 +1,13 @@
 """Every stage's decisions reach the packed sequences."""
 
+from pathlib import Path
+
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from tallyline.folders import Folder
+from tallyline.llm.packing import assemble_sequences
 from tallyline.workspace import shared_folder
 from tests.llm.support import documents, odd_rows, prose, with_clashes
 from tests.llm.test_packing import plain_ids
@@ -34,12 +38,33 @@ def test_each_stage_removes_its_own_kind_despite_lost_executors_and_one_table_re
         *odd_rows(),
     ]
     shared = Folder(spark, shared_folder(spark))
-    before = len(shared.names())
+    before = set(shared.names())
     pieces = corpus_pipeline.run(spark, write_corpus(rows))
     kept = [rows[0], (3, own), *{row for row in odd_rows() if row[0] in (907, 909, None, -5) and row[1]}]
     expected = zip((doc_id for doc_id, _ in kept), map(len, plain_ids(text for _, text in kept)), strict=True)
     assert_same_rows(pieces.groupBy("doc_id").sum("length").collect(), expected)
-    assert len(shared.names()) == before + 1 and len(losses) > len(corpus_pipeline.STAGES)
+    (left,) = set(shared.names()) - before
+    assert Folder(spark, f"{shared.path}/{left}").names() == ["packing"] and len(losses) > len(corpus_pipeline.STAGES)
+
+
+def test_a_stopped_run_resumes_behind_its_last_stage_and_ends_in_training_sequences(spark, write_corpus, monkeypatch):
+    def stop(*_):
+        raise InterruptedError("stopped on purpose")
+
+    text, stages = prose("article", 300), corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in stages]
+    data = write_corpus([(1, text), (2, "too short"), (3, ITEM)])
+    command = ["--data", data, "--output", f"{data}/stages"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], *stopping[2:]])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.main(command)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stopping[:2], *stages[2:]])
+    corpus_pipeline.main(command)
+
+    assert {path.name for path in Path(data, "stages").iterdir()} == set(dict(stages))
+    (sequence,) = assemble_sequences(spark.read.parquet(f"{data}/stages/packing")).collect()
+    (ids,) = plain_ids([text])
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*ids, *[0] * (sequence.window - len(ids))]
 
 
 def test_an_empty_corpus_passes_through(spark, write_corpus):
