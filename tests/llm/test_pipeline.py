@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from tallyline import workspace
 from tallyline.folders import Folder
 from tallyline.llm.packing import assemble_sequences
-from tallyline.workspace import shared_folder
 from tests.llm.support import documents, odd_rows, prose, with_clashes
 from tests.llm.test_packing import plain_ids
 from tests.support.compare import assert_same_rows
@@ -27,7 +27,14 @@ def write_corpus(spark, tmp_path):
     return write
 
 
-def test_each_stage_removes_its_own_kind_despite_lost_executors_and_one_table_remains(spark, write_corpus, losses):
+@pytest.fixture
+def shared(spark, tmp_path, monkeypatch):
+    """A shared folder to which no other session writes."""
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: f"{tmp_path}/shared")
+    return Folder(spark, f"{tmp_path}/shared")
+
+
+def test_each_stage_removes_its_kind_despite_lost_executors_and_one_table_remains(spark, write_corpus, shared, losses):
     article, notice, own = prose("article", 3000), "All rights reserved", prose("own", 40)
     rows = [
         (1, f"{article}\n{notice}"),
@@ -37,13 +44,11 @@ def test_each_stage_removes_its_own_kind_despite_lost_executors_and_one_table_re
         (5, f"{prose('host', 500)} {ITEM}"),
         *odd_rows(),
     ]
-    shared = Folder(spark, shared_folder(spark))
-    before = set(shared.names())
     pieces = corpus_pipeline.run(spark, write_corpus(rows))
     kept = [rows[0], (3, own), *{row for row in odd_rows() if row[0] in (907, 909, None, -5) and row[1]}]
     expected = zip((doc_id for doc_id, _ in kept), map(len, plain_ids(text for _, text in kept)), strict=True)
     assert_same_rows(pieces.groupBy("doc_id").sum("length").collect(), expected)
-    (left,) = set(shared.names()) - before
+    (left,) = shared.names()
     assert Folder(spark, f"{shared.path}/{left}").names() == ["packing"] and len(losses) > len(corpus_pipeline.STAGES)
 
 
