@@ -8,7 +8,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tallyline.llm import decontamination, html_text, line_dedup, packing, pseudonyms, quality, sharding, simhash
+from tallyline.llm import (
+    classifier_jobs,
+    decontamination,
+    html_text,
+    line_dedup,
+    packing,
+    pseudonyms,
+    quality,
+    sharding,
+    simhash,
+)
+from tallyline.llm.url_filter import UrlRule
 from tallyline.session import create_session
 from tallyline.sinks.tables import publish
 from tallyline.workspace import transient_tables
@@ -23,8 +34,25 @@ JOBS = (
     decontamination.contamination_report,
     packing.packed_documents,
     sharding.shard_documents,
+    classifier_jobs.train_url_model,
+    classifier_jobs.url_verdicts,
+    classifier_jobs.train_toxicity_chain,
+    classifier_jobs.toxicity_scores,
 )
 
+# The option for each parameter that a job may have. It is required if the parameter has no default.
+_OPTIONS = {
+    "data_dir": ("--data", {"help": "folder of the input tables"}),
+    "output": ("--output", {"help": "where the job keeps its own tables"}),
+    "labelled": ("--labelled", {"help": "Parquet table of url and blocked, or of text and a flag per category"}),
+    "categories": ("--categories", {"nargs": "+", "help": "the label columns, in the order of the chain"}),
+    "model": ("--model", {"help": "folder of the saved model; training needs a new one"}),
+    "rules": ("--rules", {"nargs": "+", "type": UrlRule.parse, "help": "exceptions like block:example.org/ads/"}),
+    "policy_version": ("--policy", {"type": int, "choices": quality.POLICIES, "help": "version of the policy"}),
+    "max_bytes": ("--max-bytes", {"type": int, "help": "the most text that a shard may hold"}),
+    "tokenizer_dir": ("--tokenizers", {"help": "folder of the tokenizer file, in place of TOKENIZER_DIR"}),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
@@ -44,10 +72,11 @@ def _parser() -> ArgumentParser:
     for job in JOBS:
         command = commands.add_parser(job.__name__, help=inspect.getdoc(job))
         command.set_defaults(job=job)
-        command.add_argument("--data", dest="data_dir", required=True, help="folder of the input tables")
         command.add_argument("--save", help="publish the result as a table there, instead of showing its first rows")
-        if "output" in inspect.signature(job).parameters:
-            command.add_argument("--output", help="where the job keeps its own tables")
+        for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
+            flag, settings = _OPTIONS[name]
+            is_required = parameter.default is parameter.empty
+            command.add_argument(flag, dest=name, required=is_required, default=parameter.default, **settings)
     return parser
 
 

@@ -16,9 +16,10 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyline.folders import Folder
 from tallyline.llm.expressions import bind, computed_once, plain_words, total
 from tallyline.llm.logistic import Feature, fit_logistic
 from tallyline.llm.training import bounded_sample
@@ -36,6 +37,7 @@ _MIN_LIFT = 3
 _PENALTY = 0.001
 _CERTAIN_MARGIN = 30.0
 _THRESHOLD_STEPS = 100
+_CHAIN_FILE = "chain.json"
 
 
 @dataclass(frozen=True)
@@ -195,6 +197,18 @@ def _best_threshold(rows: DataFrame, at: int) -> tuple[float, float]:
     return best / _THRESHOLD_STEPS, f1(best)
 
 
+def save_chain(spark: SparkSession, chain: Sequence[ChainLink], path: str) -> None:
+    """Save a chain as readable JSON in a new folder, which appears whole or not at all."""
+    content = json.dumps([asdict(link) for link in chain], indent=1)
+    if not Folder(spark, path).create_once(lambda target: Folder(spark, target).write_text(_CHAIN_FILE, content)):
+        raise FileExistsError(path)
+
+
+def load_chain(spark: SparkSession, path: str) -> list[ChainLink]:
+    links = json.loads(Folder(spark, path).read_text(_CHAIN_FILE))
+    return [ChainLink(**link | {"model": LinearModel(**link["model"])}) for link in links]
+
+
 def score_toxicity(docs: DataFrame, chain: Sequence[ChainLink]) -> DataFrame:
     """Per input row: ``doc_id``, and for each category a flag of its name and ``<category>_probability``.
 

@@ -40,6 +40,15 @@ class UrlRule:
         if self.verdict not in ("allow", "block"):
             raise ValueError(f"a verdict is allow or block, not {self.verdict!r}")
 
+    @classmethod
+    def parse(cls, text: str) -> UrlRule:
+        """A rule written like ``block:example.org/ads/``. Without a path, it has the path ``/``."""
+        verdict, _, place = text.partition(":")
+        host, _, path = place.partition("/")
+        if not host:
+            raise ValueError(f"a rule is written verdict:host/path, not {text!r}")
+        return cls(verdict, host, f"/{path}")
+
 
 @dataclass(frozen=True)
 class UrlModel:

@@ -1,7 +1,10 @@
-"""The command line reaches the corpus jobs."""
+"""The command line reaches the corpus jobs. The rude word and the addresses are made up for the tests."""
+
+import pytest
 
 from tallyline.llm.__main__ import main
 from tallyline.llm.quality import STRICT, apply_policy
+from tallyline.llm.toxicity import load_chain, save_chain
 from tallyline.sinks.tables import read_published
 from tests.llm.support import documents, prose
 
@@ -11,3 +14,40 @@ def test_a_stored_ledger_can_be_judged_again_under_another_policy(spark, tmp_pat
     main(f"quality_verdicts --data {tmp_path} --output {tmp_path}/ledger --save {tmp_path}/verdicts".split())
     assert read_published(spark, f"{tmp_path}/verdicts").first().kept
     assert not apply_policy(read_published(spark, f"{tmp_path}/ledger"), STRICT).first().kept
+
+
+def test_a_saved_chain_scores_new_documents_and_is_never_overwritten(spark, tmp_path):
+    def text(number):
+        return prose(number, 30, 300) + " snurk" * 2 * (number % 4 == 0)
+
+    labelled = spark.createDataFrame([(text(n), n % 4 == 0) for n in range(200)], "text string, rude boolean")
+    labelled.write.parquet(f"{tmp_path}/labelled")
+    unseen = [(1, None), *[(number, text(number)) for number in range(400, 408)]]
+    documents(spark, unseen).write.parquet(f"{tmp_path}/documents.parquet")
+    main(f"train_toxicity_chain --labelled {tmp_path}/labelled --categories rude --model {tmp_path}/model".split())
+    main(f"toxicity_scores --data {tmp_path} --model {tmp_path}/model --save {tmp_path}/scores".split())
+    flags = {row.doc_id: row.rude for row in read_published(spark, f"{tmp_path}/scores").collect()}
+    assert flags == {number: number % 4 == 0 for number, _ in unseen}
+    with pytest.raises(FileExistsError):
+        save_chain(spark, load_chain(spark, f"{tmp_path}/model"), f"{tmp_path}/model")
+
+
+def test_rules_overrule_a_saved_url_model(spark, tmp_path):
+    spark.createDataFrame([("http://a.example/", False)], ["url", "blocked"]).write.parquet(f"{tmp_path}/labelled")
+    pages = [(1, "http://www.b.example/x"), (2, "http://b.example/news/x"), (3, "http://c.example/"), (4, None)]
+    spark.createDataFrame(pages, ["page_id", "url"]).write.parquet(f"{tmp_path}/pages.parquet")
+    rules = "--rules block:b.example allow:b.example/news/"
+    main(f"train_url_model --labelled {tmp_path}/labelled --model {tmp_path}/model".split())
+    main(f"url_verdicts --data {tmp_path} --model {tmp_path}/model {rules} --save {tmp_path}/verdicts".split())
+    assert sorted(read_published(spark, f"{tmp_path}/verdicts").select("page_id", "rule", "verdict").collect()) == [
+        (1, "b.example/", "block"),
+        (2, "b.example/news/", "allow"),
+        (3, None, "allow"),
+        (4, None, "allow"),
+    ]
+
+
+@pytest.mark.parametrize("rule", ["b.example/news/", "drop:b.example", "block:/news/"])
+def test_a_malformed_rule_is_refused(rule):
+    with pytest.raises(SystemExit):
+        main(["url_verdicts", "--data", "tables", "--model", "model", "--rules", rule])
