@@ -26,6 +26,11 @@ KEY_VARIABLE = "PSEUDONYM_KEY"
 
 _TRIAL_KEY = "a public key for trial runs"
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+# The English month names. Their first three letters are their short forms.
+_MONTHS = "January February March April May June July August September October November December".split()
+_MONTH_NUMBERS = {form: number for number, name in enumerate(_MONTHS, 1) for form in (name, name[:3])}
+_MONTH = f"(?:{'|'.join(_MONTH_NUMBERS)})"
+_DAY_FIRST = rf"\d\d?[ -]{_MONTH}[ -]\d{{4}}"
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SPANS = "array<struct<kind:string,start:bigint,length:bigint>>"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "length": pa.int64()})
@@ -115,15 +120,36 @@ def _date(value: str, permute: Permutation) -> str | None:
         order = ("year", "month", "day")
     else:
         order = ("day", "month", "year") if separator == "." or stays_late else ("month", "day", "year")
+    numbers = dict(zip(order, map(int, parts), strict=True))
+    image = _other_day(permute, lambda other: other.day > 12 or not stays_late, **numbers)
+    return image and separator.join(f"{getattr(image, part):02d}" for part in order)
+
+
+def _written_date(value: str, permute: Permutation) -> str | None:
+    """The month's name keeps its length, and a day before the 10th stays one."""
+    name = re.search("[A-Za-z]+", value)[0]
+    day, year = re.findall("[0-9]+", value)
+
+    def name_of(other: date) -> str:
+        return _MONTHS[other.month - 1][: 3 if len(name) == 3 else None]
+
+    def fits(other: date) -> bool:
+        return len(name_of(other)) == len(name) and (other.day < 10) == (int(day) < 10)
+
+    image = _other_day(permute, fits, int(year), _MONTH_NUMBERS[name], int(day))
+    return image and _laid_out(value, f"{image.day:0{len(day)}d}{image.year}").replace(name, name_of(image))
+
+
+def _other_day(permute: Permutation, fits: Callable[[date], bool], year: int, month: int, day: int) -> date | None:
+    """The image of a day that fits a notation, among all that do; None if there is no such day in 1900 to 2099."""
     try:
-        day = _DAYS.index(date(**dict(zip(order, map(int, parts), strict=True))).toordinal())
+        place = _DAYS.index(date(year, month, day).toordinal())
     except ValueError:
         return None
     while True:
-        day = permute.of_number(day, len(_DAYS), "date")
-        image = date.fromordinal(_DAYS[day])
-        if image.day > 12 or not stays_late:
-            return separator.join(f"{getattr(image, part):02d}" for part in order)
+        place = permute.of_number(place, len(_DAYS), "date")
+        if fits(image := date.fromordinal(_DAYS[place])):
+            return image
 
 
 def _email(value: str, permute: Permutation) -> str:
@@ -142,11 +168,12 @@ KINDS: dict[str, tuple[str, Callable[[str, Permutation], str | None]]] = {
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
     "phone": (
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}"
-        r"|\+[2-9]\d{0,14}(?:[ -]\d{1,10}){0,5}(?![/-]\d)",
+        rf"|\+[2-9]\d{{0,14}}(?:[ -](?!{_DAY_FIRST})\d{{1,10}}){{0,5}}(?![/-]\d)",
         _phone,
     ),
     "ip": (r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}", _ip),
     "date": (r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date),
+    "written_date": (rf"{_DAY_FIRST}|{_MONTH} \d\d?, \d{{4}}", _written_date),
 }
 _NOTATIONS = "|".join(f"(?P<{kind}>{notations})" for kind, (notations, _) in KINDS.items())
 # A value is no part of a longer word or decimal number, though a time may follow it.

@@ -1,7 +1,7 @@
 """Pseudonyms keep their format, stay linked and can be undone. All keys and personal data are made up."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 from ipaddress import IPv4Address
 
 import pytest
@@ -23,6 +23,7 @@ VALUES = {
     "phone": ["+1 (859) 555-0133", "859.555.0133", "+18595550133", "+44 20 7946 0958", "+1 (136) 555-0133"],
     "ip": ["192.0.2.44", "203.0.113.255"],
     "date": ["1984-02-29", "29.02.1984", "02/29/1984", "1984/02/29", "29/02/1984"],
+    "written_date": ["29 February 1984", "March 3, 1984", "03-May-1984", "Sep 21, 2001"],
     "email": ["Jo.Doe+42@mail.example.com", "jo.doe+42@MAIL.example.com", "Éloïse.ß@example.org"],
 }
 ALL_VALUES = [value for values in VALUES.values() for value in values]
@@ -82,8 +83,20 @@ def test_dates_with_slashes_never_share_a_pseudonym_whichever_part_comes_first()
     assert rewrite(hidden, BACKWARD)[0].split() == values
 
 
+@pytest.mark.parametrize("notation", ["{0.day} {0:%B %Y}", "{0:%b} {0.day}, {0:%Y}", "{0:%d-%b-%Y}"])
+def test_dates_with_month_names_become_distinct_real_dates(notation):
+    values = [notation.format(date.fromordinal(date(1984, 1, 1).toordinal() + at)) for at in range(366)]
+    images = list(map(alias, values))
+    assert len(set(images)) == len(values) and list(map(shape, images)) == list(map(shape, values))
+    assert [rewrite(image, BACKWARD)[0] for image in images] == values
+    for image in images:
+        day, year = re.findall(r"\d+", image)
+        assert datetime.strptime(f"{day} {re.search('[A-Z]..', image)[0]} {year}", "%d %b %Y")
+
+
 def test_look_alikes_are_left_alone():
     text = """4111111111111112, DE00370400440532013000, 000-12-3456, 256.1.1.1, 1.2.3.4.5, 01.2.3.4, 1985-02-29,
+              31 April 1984, March 1984, 12 Mayors 1984, July 4, 1776,
               3.4111111111111111, a4111111111111111, 123-456-7890, version 4.0, +25 points, @handle, ٤١١١١١١١١١١١١١١١"""
     assert rewrite(text, FORWARD) == (text, [])
 
