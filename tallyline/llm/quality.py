@@ -19,6 +19,10 @@ from tallyline.workspace import output_folder
 
 REPEAT_WINDOW_WORDS = 8
 
+# The places of a window that are hashed to clear a text of repeats. They change the work, never the count.
+_PROBED_PLACES = (0, 2, 3, 5, 7)
+_LETTERLESS_WORD = r"\s[^\s\p{L}]++(?!\S)"
+
 # When each rule fails. A rule's bit is its position here, and stored ledgers depend on it: only ever append.
 RULES = {
     "too_short": "n_words < 20",
@@ -69,24 +73,27 @@ def measure(text: Column) -> Column:
     def matching(lines: Column, pattern: str) -> Column:
         return F.filter(lines, lambda line: line.rlike(pattern))
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column, lines: Column, marked: Column) -> Column:
         measurements = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+            "n_symbols": F.regexp_count(marked, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _words_in_repeated_windows(words),
             "n_lines": F.size(lines),
             "n_echo_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_lettered_words": F.regexp_count(text, F.lit(rf"\p{{L}}[^{SPACE_CLASS}]*")),
+            "n_capitals": F.regexp_count(marked, F.lit(r"\p{Lu}")),
+            "n_lettered_words": F.size(words) - F.regexp_count(F.concat(F.lit(" "), text), F.lit(_LETTERLESS_WORD)),
             "n_bullet_lines": F.size(matching(lines, r"^\s*+[-*•]\s")),
             "n_ellipsis_lines": F.size(F.filter(lines, _ends_in_ellipsis)),
         }
         return F.struct(*[count.cast("bigint").alias(name) for name, count in measurements.items()])
 
     worded_lines = matching(F.split(text, "\n"), f"[^{SPACE_CLASS}]")
-    return bind(spaced_words(text), lambda words: bind(worded_lines, lambda lines: counts(words, lines)))
+    # Symbols and capitals are counted in the little that is left without spaces and small letters.
+    marked = F.regexp_replace(text, "[a-z ]+", "")
+    parts = F.struct(spaced_words(text).alias("words"), worded_lines.alias("lines"), marked.alias("marked"))
+    return bind(parts, lambda bound: counts(bound["words"], bound["lines"], bound["marked"]))
 
 
 def _ends_in_ellipsis(line: Column) -> Column:
@@ -97,6 +104,9 @@ def _ends_in_ellipsis(line: Column) -> Column:
 def _words_in_repeated_windows(words: Column) -> Column:
     """How many words lie in a window that occurs twice. Hashes clear most texts; the rest compare their words."""
 
+    def probe(*window: Column) -> Column:
+        return F.xxhash64(*[window[place] for place in _PROBED_PLACES])
+
     def repeated_starts(ranked: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
             return entry["window"].isin(F.get(ranked, at - 1)["window"], F.get(ranked, at + 1)["window"])
@@ -107,7 +117,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
         width = F.lit(REPEAT_WINDOW_WORDS)
         return total(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, width)))
 
-    hashes = word_windows(words, REPEAT_WINDOW_WORDS, F.xxhash64)
+    hashes = word_windows(words, REPEAT_WINDOW_WORDS, probe)
     may_repeat = F.size(F.array_distinct(hashes)) <= F.size(words) - REPEAT_WINDOW_WORDS
     windows = word_windows(words, REPEAT_WINDOW_WORDS, joined)
     ranked = F.sort_array(F.transform(windows, lambda text, at: F.struct(text.alias("window"), at.alias("start"))))

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from unicodedata import category
 
 from tallyline.llm import quality
 from tests.llm.support import (
@@ -39,6 +40,29 @@ def test_measurements_of_odd_and_repetitive_texts(spark):
     assert_same_rows(verdicts.select(*BASE_COLUMNS).collect(), [plain_measurements(*row) for row in rows])
 
 
+def test_windows_that_differ_in_any_one_place_are_no_repeats(spark):
+    window = prose("window", 8).split()
+    rows = [(place, " ".join([*window, *window[:place], "other", *window[place + 1 :]])) for place in range(9)]
+    counts = dict(quality.build_ledger(documents(spark, rows)).select("doc_id", "n_repeat_words").collect())
+    assert counts == dict.fromkeys(range(8), 0) | {8: 16}
+
+
+def test_capitals_and_lettered_words_of_any_script_are_counted(spark):
+    chance = random.Random(4)
+    characters = "aZÉß岚𝐀😀1.# \t\n\x0b\x0c\r\x85\N{NO-BREAK SPACE}"
+    rows = [*odd_rows(), *[(number, "".join(chance.choices(characters, k=number % 30))) for number in range(300)]]
+    expected = [
+        (
+            doc_id,
+            sum(category(character) == "Lu" for character in text or ""),
+            sum(any(map(str.isalpha, word)) for word in spaced_words(text)),
+        )
+        for doc_id, text in rows
+    ]
+    ledger = quality.build_ledger(documents(spark, rows))
+    assert_same_rows(ledger.select("doc_id", "n_capitals", "n_lettered_words").collect(), expected)
+
+
 def test_sample_verdicts_reject_junk_and_keep_prose(spark, sample_dir):
     verdicts = quality.quality_verdicts(spark, sample_dir)
     expected = [plain_measurements(*row) for row in sample_rows(sample_dir, "documents", "doc_id", "text")]
