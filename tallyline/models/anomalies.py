@@ -17,16 +17,15 @@ from tallyline.models.history import amount_size
 from tallyline.operators import risk
 from tallyline.operators.event_time import RISK_WINDOWS
 from tallyline.operators.scan import running, total
-from tallyline.operators.skew import HotKeys, key_hash, spread_join
+from tallyline.operators.skew import HotKeys, spread_join
 from tallyline.sources.tables import read_table
 from tallyline.workspace import Scratch, materialize
 
 _GROUPS = {
-    "user": ["user_id"],
-    "user_hour": ["user_id", "hour"],
     "user_minute": ["user_id", "minute"],
-    "user_country": ["user_id", "has_country", "country"],
-    "everyone": [],
+    "user_hour": ["user_id", "hour"],
+    "user_country": ["user_id", "country"],
+    "user": ["user_id"],
     "any_hour": ["hour"],
     "any_country": ["country"],
 }
@@ -45,7 +44,10 @@ _UNITS = 10**6
 
 
 def _with_habits(payments: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add one struct per group with the ``payments``, ``size_sum`` and active ``minutes`` of the payment's own."""
+    """Add how many payments share each group, the size sums of the user and of everyone, and the user's active minutes.
+
+    The groups are looked up one after another, so a payment stays one short row that no task has to reassemble.
+    """
     time = F.col("event_time")
     described = payments.select(
         "seq",
@@ -56,28 +58,20 @@ def _with_habits(payments: DataFrame, scratch: Scratch) -> DataFrame:
         step_number(time, MINUTE_MS).alias("minute"),
         F.rint(amount_size() * _UNITS).cast("decimal(18,0)").alias("size"),
     )
-    hashes = F.array(*[key_hash(columns) for columns in _GROUPS.values()])
-    memberships = described.select("seq", "size", "minute", F.posexplode(hashes).alias("group", "key"))
-    groups = scratch.keep(
-        memberships.groupBy("group", "key").agg(
-            F.count("*").alias("payments"),
-            F.sum("size").cast("double").alias("size_sum"),
-            F.count_distinct(F.when(F.col("group") == list(_GROUPS).index("user"), F.col("minute"))).alias("minutes"),
-        )
-    )
-    hot = HotKeys.among(groups, ["group", "key"], size="payments")
-    counted = hot.join(memberships.select("seq", "group", "key"), groups, spread_by=["seq"])
-
-    def of_group(place: int) -> Column:
-        facts = ("payments", "size_sum", "minutes")
-        return F.struct(*[F.max(F.when(F.col("group") == place, F.col(fact))).alias(fact) for fact in facts])
-
-    habits = counted.groupBy("seq").agg(*[of_group(place).alias(name) for place, name in enumerate(_GROUPS)])
-    return described.join(habits, "seq")
+    count, size_sum = F.count("*"), F.sum("size").cast("double")
+    further_facts = {"user": [size_sum.alias("user_size_sum"), F.count_distinct("minute").alias("user_minutes")]}
+    habits = described
+    for name, keys in _GROUPS.items():
+        counted = f"{name}_payments"
+        totals = scratch.keep(described.groupBy(*keys).agg(count.alias(counted), *further_facts.get(name, [])))
+        # Totals per user compress so well that Spark would broadcast millions of them. A merge join can spill instead.
+        rows = habits.hint("merge") if "user_id" in keys else habits
+        habits = HotKeys.among(totals, keys, size=counted).join(rows, totals, spread_by=["seq"])
+    return habits.crossJoin(described.agg(count.alias("all_payments"), size_sum.alias("all_size_sum")))
 
 
 def _squared_departures() -> dict[str, Column]:
-    own, everyone, size = F.col("user.payments"), F.col("everyone.payments"), F.col("size").cast("double")
+    own, everyone, size = F.col("user_payments"), F.col("all_payments"), F.col("size").cast("double")
 
     def blended(sum_of_others: Column, general_sum: Column, prior: int = _PRIOR_PAYMENTS) -> Column:
         return (sum_of_others + prior * general_sum / everyone) / (own - 1 + prior)
@@ -85,12 +79,12 @@ def _squared_departures() -> dict[str, Column]:
     def squared(log_ratio: Column, unusual_ratio: float) -> Column:
         return (F.greatest(log_ratio, F.lit(0.0)) / math.log(unusual_ratio)) ** 2
 
-    usual_size = blended(F.col("user.size_sum") - size, F.col("everyone.size_sum"))
-    hour_share = blended(F.col("user_hour.payments") - 1, F.col("any_hour.payments"), _PRIOR_PAYMENTS_FOR_HOURS)
-    country_share = blended(F.col("user_country.payments") - 1, F.col("any_country.payments"))
-    usual_pace = (own + _PRIOR_PAYMENTS) / (F.col("user.minutes") + _PRIOR_PAYMENTS)
+    usual_size = blended(F.col("user_size_sum") - size, F.col("all_size_sum"))
+    hour_share = blended(F.col("user_hour_payments") - 1, F.col("any_hour_payments"), _PRIOR_PAYMENTS_FOR_HOURS)
+    country_share = blended(F.col("user_country_payments") - 1, F.col("any_country_payments"))
+    usual_pace = (own + _PRIOR_PAYMENTS) / (F.col("user_minutes") + _PRIOR_PAYMENTS)
     odd_hour = squared(-F.log(24 * hour_share), 1 / (24 * _UNUSUAL_HOUR_SHARE))
-    burst = squared(F.log(F.col("user_minute.payments") / usual_pace), _UNUSUAL_FACTOR)
+    burst = squared(F.log(F.col("user_minute_payments") / usual_pace), _UNUSUAL_FACTOR)
     return {
         "amount": squared((size - usual_size) / _UNITS, _UNUSUAL_FACTOR),
         "time": odd_hour + burst,

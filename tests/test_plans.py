@@ -5,6 +5,8 @@ import re
 import pytest
 
 from tallyline.catalog import JOBS
+from tallyline.models.anomalies import score_payments
+from tallyline.sources.tables import read_table
 from tallyline.workspace import Scratch
 
 
@@ -72,3 +74,20 @@ def test_a_hot_order_costs_one_more_read_however_many_steps_follow(spark, awkwar
 @pytest.mark.parametrize("name", ["top_users_per_province", "hot_user_detection"])
 def test_rankings_are_cut_short_before_their_shuffle(spark, sample_dir, capsys, name):
     assert re.search("WindowGroupLimit.*Partial", plan_of(JOBS[name](spark, sample_dir), capsys))
+
+
+def test_anomaly_scoring_keeps_each_payment_one_row_and_broadcasts_no_user_totals(
+    spark, awkward_dir, capsys, monkeypatch
+):
+    plans, keep = [], Scratch.keep
+
+    def recording_keep(scratch, rows):
+        plans.append(plan_of(rows, capsys))
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", recording_keep)
+    with Scratch(spark) as scratch:
+        final = plan_of(score_payments(read_table(spark, awkward_dir, "pay_events"), scratch), capsys)
+    assert not re.search(r"posexplode|Aggregate\(keys?=\[seq#", "".join([*plans, final]))
+    assert not re.search(r"BroadcastHashJoin \[[^\]]*user_id", final)
+    assert re.search(r"hashpartitioning\(coalesce\(user_id.*_salt", final), "the hot user is still spread"
